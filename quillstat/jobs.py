@@ -3,13 +3,14 @@
 import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from quillstat.plans import (
     catalog,
     cleaning,
     estimates,
     incremental,
+    learning,
     pairs,
     profiles,
     reading,
@@ -17,6 +18,7 @@ from quillstat.plans import (
     texts,
     words,
 )
+from quillstat.sources.outputs import Output
 from quillstat.streaming import jobs as streams
 
 _MODULES = (
@@ -29,6 +31,7 @@ _MODULES = (
     reading,
     pairs,
     estimates,
+    learning,
     incremental,
     streams,
 )
@@ -41,3 +44,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     and function.__module__ == module.__name__
     and not name.startswith("_")
 }
+
+
+def run(spark: SparkSession, name: str, data_dir: str, output_dir: str, **options) -> DataFrame:
+    """Run a job into ``output_dir``. One that stores no tables itself is stored under its name."""
+    job = JOBS[name]
+    if "output_dir" in inspect.signature(job).parameters:
+        return job(spark, data_dir, output_dir, **options)
+    return Output(spark, output_dir).publish(name, job(spark, data_dir, **options))

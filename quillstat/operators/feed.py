@@ -122,9 +122,17 @@ def with_context(token_lines: DataFrame, width: int) -> DataFrame:
     return ends.join(around_blocks, BLOCK_KEY).withColumns(context).drop("head", "tail")
 
 
-def bigrams(token_lines: DataFrame) -> DataFrame:
-    """``book_id, first_word, second_word`` for every two tokens that follow each other."""
-    run = with_context(token_lines, 1).select("book_id", F.concat("before", "tokens").alias("run"))
-    n = F.size("run") - 1
-    neighbours = F.arrays_zip(F.slice("run", 1, n), F.slice("run", 2, n))
-    return run.select("book_id", F.inline(neighbours).alias("first_word", "second_word"))
+def word_pairs(token_lines: DataFrame, width: int = 1) -> DataFrame:
+    """``book_id, first_word, second_word`` for every two tokens at most ``width`` places apart."""
+    runs = with_context(token_lines, width).select(
+        "book_id", F.size("tokens").alias("n_tokens"), F.concat("before", "tokens").alias("run")
+    )
+
+    def at_distance(distance: int) -> Column:
+        n = F.greatest(F.least("n_tokens", F.size("run") - distance), F.lit(0))
+        start = F.size("run") - n + 1
+        earlier = F.slice("run", F.greatest(start - distance, F.lit(1)), n)
+        return F.arrays_zip(earlier, F.slice("run", start, n))
+
+    pairs = F.concat(*map(at_distance, range(1, width + 1)))
+    return runs.select("book_id", F.inline(pairs).alias("first_word", "second_word"))

@@ -64,7 +64,7 @@ def segment_profiles(token_lines: DataFrame, size: int) -> DataFrame:
 def collocation_strengths(token_lines: DataFrame, min_count: int) -> DataFrame:
     """Bigrams seen ``min_count`` times, with their pointwise mutual information in bits."""
     pair = ["first_word", "second_word"]
-    per_book = feed.bigrams(token_lines).groupBy(*pair, "book_id").count()
+    per_book = feed.word_pairs(token_lines).groupBy(*pair, "book_id").count()
     counts = materialize(
         per_book.groupBy(*pair).agg(F.sum("count").alias("count"), F.count("*").alias("n_books"))
     )

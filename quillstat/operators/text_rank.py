@@ -65,7 +65,7 @@ def _scores_distributed(token_lines: DataFrame) -> DataFrame:
     ends = ("first_word", "second_word")
     ways = (F.struct(F.col(a).alias("words"), F.col(b).alias("to")) for a, b in (ends, ends[::-1]))
     weights = stage(
-        feed.bigrams(token_lines)
+        feed.word_pairs(token_lines)
         .where(F.col("first_word") != F.col("second_word"))
         .select("book_id", F.inline(F.array(*ways)))
         .groupBy(*node, "to")

@@ -3,13 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillstat.functions import vectors
 from quillstat.library import Library
-from quillstat.operators import estimates, feed, frequency, pairs
+from quillstat.operators import estimates, feed, frequency, neighbours, pairs, style
 from quillstat.sources.outputs import Output
 
 FREQUENT_ONE_IN = 1000
 PERCENTILES = (5, 25, 50, 75, 95)
 SAMPLE_FRACTION = 0.1
+SIMILAR_AUTHORS = 5
 
 
 def approx_vocabulary_sizes(
@@ -62,6 +64,20 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.score_quantiles(described, ["lang"], PERCENTILES)
 
 
+def approx_similar_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each author, five others with close stop word rates, as partners for a comparison.
+
+    The distances are exact, and about 19 in 20 of the authors named are among the true closest.
+    """
+    library = Library(spark, data_dir)
+    lines = library.lines_with(library.signed_books())
+    habits = style.stop_word_habits(lines, ["author_name"], library.tokenizer)
+    rates = F.transform(vectors.strings(library.tokenizer.stop_words), style.rate_of)
+    points = habits.select(F.col("author_name").alias("id"), rates.alias("vector"))
+    closest = neighbours.nearest_others(points, SIMILAR_AUTHORS)
+    return closest.toDF("author_name", "rank", "similar_author", "distance")
+
+
 def sampled_length_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The library's length class shares from a tenth of its lines, drawn before any shuffle."""
     library = Library(spark, data_dir)

@@ -9,7 +9,7 @@ Keys such as URLs can be too long for a file name, hence the digest. A long text
 several parts, cut at line ends.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillstat.functions.text import BYTE_ORDER_MARK, matches
@@ -36,15 +36,13 @@ def write_corpora(texts: DataFrame, key: str, folder: str, part_chars: int = PAR
 
 def read_corpora(spark: SparkSession, folder: str) -> DataFrame:
     """One row per line of a folder made by ``write_corpora``: its corpus key and ``value``."""
-    lines = spark.read.schema("value STRING, part STRING").text(f"{folder}/text")
-    return _with_key(lines, folder)
+    return _with_key(spark.read.text(f"{folder}/text"), folder, F.col("value"))
 
 
 def list_corpus_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per text file of such a folder: its corpus key and ``n_bytes``."""
-    schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY, part STRING"
-    listing = spark.read.format("binaryFile").schema(schema).load(f"{folder}/text")
-    return _with_key(listing.select("part", F.col("length").alias("n_bytes")), folder)
+    listing = spark.read.format("binaryFile").load(f"{folder}/text")
+    return _with_key(listing, folder, F.col("length").alias("n_bytes"))
 
 
 def read_text_files(spark: SparkSession, *paths: str) -> DataFrame:
@@ -52,6 +50,9 @@ def read_text_files(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.text(list(paths)).select(F.col("_metadata.file_path").alias("corpus"), "value")
 
 
-def _with_key(rows: DataFrame, folder: str) -> DataFrame:
+def _with_key(rows: DataFrame, folder: str, column: Column) -> DataFrame:
     keys = rows.sparkSession.read.parquet(f"{folder}/parts").drop("part_no")
-    return lookup(rows, keys, "part").select(*keys.drop("part").columns, *rows.drop("part").columns)
+    if "part" not in rows.columns:
+        # Without any file there is no folder name from which Spark could learn the column.
+        rows = rows.withColumn("part", F.lit(""))
+    return lookup(rows, keys, "part").select(*keys.drop("part").columns, column)

@@ -7,16 +7,17 @@ line ``-- uses: a, b`` names the other statements that one builds on.
 import re
 from importlib.resources import files
 
-_FOLDERS = ("plans/sql", "streaming/sql")
 _USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
 
+FILES = {
+    path.name.removesuffix(".sql"): path
+    for folder in ("plans/sql", "streaming/sql")
+    for path in (files("quillstat") / folder).iterdir()
+}
+
 
 def _source(name: str) -> str:
-    for folder in _FOLDERS:
-        path = files("quillstat") / folder / f"{name}.sql"
-        if path.is_file():
-            return path.read_text(encoding="utf-8")
-    raise KeyError(f"no SQL statement is named {name}")
+    return FILES[name].read_text(encoding="utf-8")
 
 
 def _needed(name: str) -> list[str]:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -17,6 +18,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -37,14 +40,16 @@ class StreamJob:
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         # A query copies the session's settings as it starts, so they can be taken back right after.
-        borrowed = [name for name in STATE_SETTINGS if self.spark.conf.get(name, None) is None]
-        try:
-            for name in borrowed:
-                self.spark.conf.set(name, STATE_SETTINGS[name])
-            return writer.start()
-        finally:
-            for name in borrowed:
-                self.spark.conf.unset(name)
+        conf = self.spark.conf
+        with _STARTING:
+            borrowed = [name for name in STATE_SETTINGS if conf.get(name, None) is None]
+            try:
+                for name in borrowed:
+                    conf.set(name, STATE_SETTINGS[name])
+                return writer.start()
+            finally:
+                for name in borrowed:
+                    conf.unset(name)
 
 
 def _writer(stream: DataFrame, output: Output) -> DataStreamWriter:

@@ -1,14 +1,17 @@
 """Helpers that the tests share: building small tables, and comparing results."""
 
+import io
 import math
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,12 +20,46 @@ from quillstat.statements import statement
 
 START = datetime(2024, 3, 4, tzinfo=UTC)
 
+# Settings under which small tables get the plans of large ones: no broadcasts, and many partitions.
+LARGE_DATA_PLANS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def at(seconds: float) -> datetime:
     """A time some seconds after a fixed midnight."""
     return START + timedelta(seconds=seconds)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text; the final one if the DataFrame has been collected."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().rsplit("\n+- == Initial Plan ==", 1)[0]
+
+
+def spelled(number: int) -> str:
+    """A made-up word for a number."""
+    return str(number).translate(str.maketrans("0123456789", "bcdfghjklq"))
+
+
 def sample_tables(size: str) -> str:
     """The folder of the sample library of this size."""
     return os.path.join(os.environ["TEST_DATA_DIR"], size)
@@ -54,10 +91,18 @@ def run_sql(query: str, data_dir: str) -> pa.Table:
         return database.sql(query).to_arrow_table()
 
 
+def sql_rows(name: str, data_dir: str) -> list[tuple]:
+    """The rows of the SQL statement ``name``."""
+    return rows_of(run_sql(statement(name), data_dir))
+
+
+def _fetch(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows of a result in a fixed order that doesn't depend on rounding errors."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
+    rows = zip(*(column.to_pylist() for column in _fetch(result).columns), strict=True)
     return sorted(rows, key=lambda row: [str(v) for v in row if not isinstance(v, float)])
 
 
@@ -74,9 +119,9 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, name: str, data_dir: str) -> None:
     """Compare a result's columns, types and rows with those of the SQL statement ``name``."""
-    actual, expected = result.toArrow(), run_sql(statement(name), data_dir)
+    actual, expected = _fetch(result), run_sql(statement(name), data_dir)
     assert actual.column_names == expected.column_names
     assert [t.id for t in actual.schema.types] == [t.id for t in expected.schema.types]
     assert_same_rows(rows_of(actual), rows_of(expected))
