@@ -25,6 +25,11 @@ def period_start(time: Column | str, seconds: int) -> Column:
     return F.timestamp_micros(round_down(F.unix_micros(time), seconds * 1_000_000))
 
 
+def log_likelihood(seen: Column, expected: Column) -> Column:
+    """One cell's term of a log-likelihood ratio, ``seen * ln(seen / expected)``; 0 if unseen."""
+    return F.when(seen > 0, seen * F.ln(F.try_divide(seen, expected))).otherwise(0)
+
+
 def sum_of_logs(n: Column) -> Column:
     """``ln(1) + ... + ln(n)`` without a row for each term."""
 

@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 EM_DASH = "—"
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-# Characters that end a chunk, and the Latin-1 characters that end only a piece. Beyond Latin-1,
-# Unicode separators and decimal digits end a piece.
+# The white space of Latin-1. Beyond Latin-1, white space is the Unicode separators.
+LATIN_1_SPACE = " \t\n\v\f\r\x1c\x1d\x1e\x1f\x85\xa0"
+
+# Characters that end a chunk, and the Latin-1 characters that end a piece inside a chunk.
 CHUNK_BREAKS = " \r\n" + EM_DASH
-PIECE_BREAKS = string.punctuation + string.digits + "\t\v\f\x1c\x1d\x1e\x1f\x85\xa0"
+PIECE_BREAKS = "".join(
+    c for c in string.punctuation + string.digits + LATIN_1_SPACE if c not in CHUNK_BREAKS
+)
 
-# Patterns in Java syntax: white space (to go inside brackets), a word character and a web link.
-WHITE_SPACE = r"\p{Z}\x09-\x0d\x1c-\x1f\x85"
+# Patterns in Java syntax for a word character and for a web link.
 WORD_CHAR = r"[\p{L}\p{N}_]"
 LINK = rf"https?://(?:www[^\n])?{WORD_CHAR}+\.{WORD_CHAR}+(?:/{WORD_CHAR}+)*+/?"
 
@@ -36,8 +39,9 @@ def escape(literal: str) -> str:
 
 
 # Java tests Latin-1 characters that are listed one by one with a single table lookup, whereas every
-# range or category costs a call of its own. Listing them first makes the scan about twice as fast.
+# range or category costs a call of its own. These classes therefore list them first.
 _BEYOND_LATIN_1 = r"[^\x00-\xff]"
+PART_CHAR = rf"[^[{escape(LATIN_1_SPACE)}][{_BEYOND_LATIN_1}&&\p{{Z}}]]"
 PIECE_BREAK = rf"[[{escape(PIECE_BREAKS)}][{_BEYOND_LATIN_1}&&[\p{{Z}}\p{{Nd}}]]]"
 PIECE_CHAR = rf"[^[{escape(PIECE_BREAKS)} \r\n][{_BEYOND_LATIN_1}&&[\p{{Z}}\p{{Nd}}{EM_DASH}]]]"
 
@@ -97,7 +101,7 @@ def count_of(items: Column | str) -> Column:
 
 def parts(text: Column | str) -> Column:
     """The non-empty runs between white space."""
-    return matches(text, f"[^{WHITE_SPACE}]+")
+    return matches(text, f"{PART_CHAR}+")
 
 
 def chunks(text: Column | str) -> Column:

@@ -19,13 +19,12 @@ def _newer_downloads(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The batch's downloads that become current, each with the ``replaced_id`` if there is one."""
     known = stored.select("text_url", downloads.recency().alias("known"))
     is_newer = F.col("known").isNull() | (downloads.recency() > F.col("known"))
-    newer = downloads.current_texts(batch).join(known, "text_url", "left").where(is_newer)
+    newer = downloads.current_downloads(batch).join(known, "text_url", "left").where(is_newer)
     return newer.select(*DOWNLOAD, F.col("known.download_id").alias("replaced_id"))
 
 
 def _passages(batch: DataFrame, wanted: DataFrame) -> DataFrame:
-    texts = downloads.good_texts(batch).join(wanted, "download_id", "left_semi")
-    return fan_out(downloads.text_passages(texts), "download_id", "passage_no")
+    return fan_out(downloads.text_passages(downloads.texts_of(batch, wanted)))
 
 
 class ProfileStore(Store):

@@ -65,9 +65,14 @@ class Library:
         """``lines`` joined with a table that has one row per ``book_id``."""
         return feed.described_lines(self.tables.read("book_lines"), books, how)
 
-    def token_lines(self) -> DataFrame:
-        """The lines that have tokens, with those as an array."""
-        return feed.tokenized(self.lines(), self.tokenizer)
+    def line_blocks(self) -> DataFrame:
+        """The lines of the feed, in blocks and in reading order."""
+        return feed.line_blocks(self.tables.read("book_lines"), "value")
+
+    def token_blocks(self, *content: str) -> DataFrame:
+        """The tokens of the feed, in blocks and in reading order."""
+        book_lines = self.tables.spread(self.tables.read("book_lines"), "book_lines")
+        return feed.token_blocks(book_lines, self.tokenizer, *content)
 
     def count_words(self, rows: DataFrame, *by: str, keep_empty: bool = False) -> DataFrame:
         """The frequency table of the text in column ``value``."""
@@ -83,15 +88,11 @@ class Library:
 
     def current_texts(self, urls: DataFrame | None = None) -> DataFrame:
         """The current text of every URL, or only of those in column ``text_url`` of ``urls``."""
-        log = self.tables.read("book_downloads")
-        if urls is not None:
-            log = lookup(log, urls.select("text_url").distinct(), "text_url", "left_semi")
-        return downloads.current_texts(log)
+        return downloads.current_texts(self.tables.read("book_downloads"), urls)
 
     def passages(self, texts: DataFrame) -> DataFrame:
         """Downloaded texts, cut up and spread for tokenizing."""
-        cut = downloads.text_passages(texts)
-        return self.tables.spread(cut, "book_downloads", "download_id", "passage_no")
+        return self.tables.spread(downloads.text_passages(texts), "book_downloads")
 
     def text_profiles(self, urls: DataFrame | None = None) -> DataFrame:
         """The profile of each of ``current_texts``."""

@@ -11,25 +11,29 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillstat.models.folds import FINAL, TableModel, for_scoring, for_training
+from quillstat.models.folds import (
+    FINAL,
+    TableModel,
+    add_sums,
+    by_fold,
+    for_scoring,
+    for_training,
+    training_sums,
+)
 from quillstat.operators.joins import lookup
 from quillstat.sources.scratch import materialize
 
+MIN_WORD_AUTHORS = 2
 MIN_STANDARD_ERRORS = 2.5
 
 # A word's variance is drawn towards the overall one as if by this many further authors.
 PRIOR_AUTHORS = 2
 
-_MOMENTS = ("n", "years", "squares")
-
-
-def _add_moments(rows: DataFrame, *by: str) -> DataFrame:
-    return rows.groupBy(*by).agg(*(F.sum(name).alias(name) for name in _MOMENTS))
-
 
 def _mean_and_variance() -> tuple[Column, Column]:
-    n, years, squares = map(F.col, _MOMENTS)
-    return years / n, squares / n - (years / n) ** 2
+    n, years, squares = F.col("n"), F.col("years"), F.col("squares")
+    mean = F.try_divide(years, n)
+    return mean, F.try_divide(squares, n) - mean**2
 
 
 @dataclass(frozen=True)
@@ -47,29 +51,30 @@ class EraModel(TableModel):
         """
         dated = books.where(F.col("fold") != FINAL)
         year = F.col("birth_year").cast("double")
-        uses = (
+        moments = {"n": F.lit(1), "years": year, "squares": year * year}
+        per_word = materialize(
             lookup(book_words, dated, "book_id")
             .select("fold", "words", "author_name", "birth_year")
             .distinct()
-            .withColumns({"n": F.lit(1), "years": year, "squares": year**2})
+            .groupBy("words")
+            .agg(*(training_sums(amount).alias(name) for name, amount in moments.items()))
         )
-        own = _add_moments(uses, "fold", "words")
-        per_word = materialize(_add_moments(for_training(own), "fold", "words"))
 
         mean, variance = _mean_and_variance()
-        overall = _add_moments(per_word, "fold").select(
+        all_words = per_word.agg(*(add_sums(name).alias(name) for name in moments))
+        overall = by_fold(all_words, *moments).select(
             "fold", mean.alias("overall_mean"), variance.alias("overall_variance")
         )
         n, overall_variance = F.col("n"), F.col("overall_variance")
         certainty = F.try_divide(n * (mean - F.col("overall_mean")) ** 2, overall_variance)
         width = (n * variance + PRIOR_AUTHORS * overall_variance) / (n + PRIOR_AUTHORS)
         dates = (
-            lookup(per_word, overall, "fold")
-            .where(certainty > MIN_STANDARD_ERRORS**2)
+            lookup(by_fold(per_word, *moments), overall, "fold")
+            .where((n >= MIN_WORD_AUTHORS) & (certainty > MIN_STANDARD_ERRORS**2))
             .select("fold", "words", mean.alias("year"), (certainty / width).alias("weight"))
         )
         typical = for_training(dated).groupBy("fold").agg(F.median(year).alias("typical_year"))
-        return cls(dates, typical)
+        return cls(materialize(dates), typical)
 
     def predict(self, book_words: DataFrame) -> DataFrame:
         """Each book's ``estimated_year``; the median year if it has no period word."""

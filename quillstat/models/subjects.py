@@ -11,7 +11,16 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillstat.models.folds import TableModel, for_scoring, for_training
+from quillstat.functions.numbers import log_likelihood
+from quillstat.models.folds import (
+    FINAL,
+    TableModel,
+    add_sums,
+    by_fold,
+    for_scoring,
+    for_training,
+    training_sums,
+)
 from quillstat.operators.joins import lookup
 from quillstat.operators.ordering import first_rows, top_k
 from quillstat.sources.scratch import materialize
@@ -36,27 +45,21 @@ class SubjectModel(TableModel):
     def train(cls, book_words: DataFrame, books: DataFrame) -> Self:
         """Learn from each book's different ``words``, given its ``fold`` and ``subjects``."""
         shelves = books.select("book_id", "fold", F.explode("subjects").alias("subject"))
-        own = lookup(book_words, shelves, "book_id").groupBy("fold", "subject", "words").count()
-        own = materialize(own)
-
-        def trained(name: str, *by: str) -> DataFrame:
-            summed = own.groupBy("fold", *by).agg(F.sum("count").alias(name))
-            return for_training(summed).groupBy("fold", *by).agg(F.sum(name).alias(name))
-
-        weights = materialize(
-            lookup(trained("size", "subject"), trained("total"), "fold").select(
-                "fold", "subject", (F.col("size") / F.col("total")).alias("share"), "size"
-            )
+        uses = materialize(
+            lookup(book_words, shelves, "book_id")
+            .groupBy("subject", "words")
+            .agg(training_sums(F.lit(1)).alias("seen"))
         )
-        seen, spread = F.col("seen"), F.col("spread")
-        recurring = trained("seen", "subject", "words").where(seen >= MIN_MARKER_BOOKS)
-        spreads = trained("spread", "words").where(spread >= MIN_MARKER_BOOKS)
-        measured = lookup(lookup(recurring, spreads, ["fold", "words"]), weights, ["fold", "subject"])
+        sizes = materialize(uses.groupBy("subject").agg(add_sums("seen").alias("size")))
+        sizes = sizes.withColumn("total", sizes.agg(add_sums("size")).scalar())
+        spreads = uses.groupBy("words").agg(add_sums("seen").alias("spread"))
+        recurring = uses.where(F.get("seen", FINAL) >= MIN_MARKER_BOOKS)
+        joined = lookup(lookup(recurring, spreads, "words"), sizes, "subject")
 
-        expected, elsewhere = spread * F.col("share"), spread - seen
-        evidence = seen * F.ln(seen / expected) + F.when(
-            elsewhere > 0, elsewhere * F.ln(elsewhere / (spread - expected))
-        ).otherwise(0)
+        seen, spread = F.col("seen"), F.col("spread")
+        measured = by_fold(joined, "seen", "spread", "size", "total").where(seen >= MIN_MARKER_BOOKS)
+        expected, elsewhere = spread * F.try_divide("size", "total"), spread - seen
+        evidence = log_likelihood(seen, expected) + log_likelihood(elsewhere, spread - expected)
         significant = measured.where((seen > expected) & (evidence > MIN_LOG_LIKELIHOOD))
         strongest = materialize(
             top_k(significant, ["fold", "words"], [evidence.desc(), "subject"], SUBJECTS_PER_MARKER)

@@ -23,17 +23,17 @@ DIMENSIONS = 48
 CONTEXT_SMOOTHING = 0.75
 
 
-def co_occurrences(token_lines: DataFrame, min_count: int) -> DataFrame:
+def co_occurrences(blocks: DataFrame, min_count: int) -> DataFrame:
     """How often two words, each used ``min_count`` times, stand within ``WINDOW`` tokens."""
     common = materialize(
-        token_lines.select(F.explode("tokens").alias("words"))
+        blocks.select(F.explode("tokens").alias("words"))
         .groupBy("words")
         .count()
         .where(F.col("count") >= min_count)
         .select("words")
     )
     ends = ("first_word", "second_word")
-    pairs = feed.word_pairs(token_lines, WINDOW)
+    pairs = feed.word_pairs(blocks, WINDOW)
     for end in ends:
         pairs = lookup(pairs, common.toDF(end), end, "left_semi")
     ways = (F.struct(F.col(a).alias("words"), F.col(b).alias("context")) for a, b in (ends, ends[::-1]))
@@ -58,10 +58,7 @@ def embed(pair_counts: DataFrame) -> DataFrame:
         .groupBy("words")
         .agg(F.map_from_entries(F.collect_list(F.struct("bucket", "weight"))).alias("weights"))
     )
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(CONTEXT_BUCKETS - 1)),
-        lambda bucket: F.zeroifnull(F.try_element_at("weights", bucket)),
-    )
+    dense = vectors.dense("weights", F.sequence(F.lit(0), F.lit(CONTEXT_BUCKETS - 1)))
     wide = fan_out(sparse, "words").select("words", dense.alias("vector"))
     wide = materialize(wide.withColumn("vector", vectors.unit(F.col("vector"))))
     if wide.count() <= DIMENSIONS:

@@ -26,10 +26,27 @@ def good_texts(downloads: DataFrame) -> DataFrame:
     return downloads.where(is_good()).select("text_url", "download_id", "fetched_at", text)
 
 
-def current_texts(downloads: DataFrame) -> DataFrame:
-    """The latest of ``good_texts`` for each URL."""
-    newest_first = [F.desc("fetched_at"), F.desc("download_id")]
-    return first_rows(good_texts(downloads), ["text_url"], newest_first)
+def current_downloads(downloads: DataFrame) -> DataFrame:
+    """``text_url, download_id, fetched_at`` of each URL's latest good download."""
+    good = downloads.where(is_good()).select("text_url", "download_id", "fetched_at")
+    return first_rows(good, ["text_url"], [F.desc("fetched_at"), F.desc("download_id")])
+
+
+def texts_of(downloads: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``good_texts`` whose ``download_id`` is in ``wanted``."""
+    return good_texts(downloads).join(wanted.select("download_id"), "download_id", "left_semi")
+
+
+def current_texts(downloads: DataFrame, urls: DataFrame | None = None) -> DataFrame:
+    """The latest of ``good_texts`` for each URL, or for each in column ``text_url`` of ``urls``.
+
+    Downloads are chosen by their keys alone and the texts fetched by id afterwards, so the many
+    copies of a much-fetched book never meet in one task.
+    """
+    current = current_downloads(downloads)
+    if urls is not None:
+        current = current.join(urls.select("text_url").distinct(), "text_url", "left_semi")
+    return texts_of(downloads, current)
 
 
 def available_urls(downloads: DataFrame) -> DataFrame:

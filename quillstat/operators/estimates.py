@@ -16,6 +16,7 @@ from quillstat.operators.pairs import PAIR, with_sides
 SKETCH_BITS = 12
 
 QUANTILE_ACCURACY = 10_000
+MERGE_FAN_IN = 256
 
 
 def vocabulary_sketches(words: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -47,8 +48,18 @@ def frequent_words(words: DataFrame, one_in: int) -> DataFrame:
     threshold. Reporting from three quarters of it on therefore misses no word that reaches the
     threshold and admits none below half of it.
     """
-    leaders = F.call_function("approx_top_k", F.col("words"), F.lit(2 * one_in), F.lit(16 * one_in))
-    summary = words.agg(leaders.alias("leaders"), F.count("*").alias("total_words"))
+    counters = F.lit(16 * one_in)
+    # The summaries of all tasks are merged in two steps, since one task couldn't take them all.
+    by_task = words.withColumn("task", F.spark_partition_id())
+    groups = by_task.groupBy(F.floor(F.col("task") / MERGE_FAN_IN)).agg(
+        F.call_function("approx_top_k_accumulate", F.col("words"), counters).alias("summary"),
+        F.count("*").alias("n_words"),
+    )
+    merged = F.call_function("approx_top_k_combine", F.col("summary"), counters)
+    summary = groups.groupBy(F.lit(True)).agg(
+        F.call_function("approx_top_k_estimate", merged, F.lit(2 * one_in)).alias("leaders"),
+        F.sum("n_words").alias("total_words"),
+    )
     listed = summary.select(F.inline("leaders").alias("words", "count_estimate"), "total_words")
     return listed.where(F.col("count_estimate") >= 0.75 * F.col("total_words") / one_in)
 

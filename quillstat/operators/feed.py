@@ -1,48 +1,81 @@
 """The line feed, and work that follows a book's reading order.
 
-Lines are handled in *blocks* of consecutive line numbers. One shuffle by book and block drops
-repeated deliveries, spreads a long book over many tasks, and keeps neighbouring lines together, so
-that counts shrink before they are shuffled and windows need no further shuffle.
+Lines are gathered into *blocks*: one row for up to 1024 consecutive line numbers of a book. That
+single shuffle drops repeated deliveries, most of them before they travel, spreads a long book over
+many tasks, and keeps neighbouring lines together, so that word counts shrink before their own
+shuffle. Inside a block, reading order is the order of an array. Between blocks only small summaries
+are passed on, such as a number of tokens or the last few words.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quillstat.functions.text import count_of
 from quillstat.operators.joins import lookup
-from quillstat.operators.ordering import BLOCK, running_totals
 from quillstat.operators.tokenizer import Tokenizer
 
+BLOCK_KEY = ["book_id", "block"]
 BLOCK_BITS = 10
-BLOCK_KEY = ["book_id", BLOCK]
-
 
-def _in_block() -> WindowSpec:
-    return Window.partitionBy(*BLOCK_KEY).orderBy("line_no")
+# Summaries are passed on within sections of 4096 blocks, and then from section to section.
+SECTION_KEY = ["book_id", "section"]
+SECTION_BITS = 12
 
 
 def _with_block(feed: DataFrame) -> DataFrame:
-    # Stating that the key is filled keeps joins from adding that filter to only some uses of the
-    # feed, which would stop Spark from sharing one shuffle between them.
-    blocked = feed.withColumn(BLOCK, F.shiftright("line_no", BLOCK_BITS))
-    return blocked.where(F.col("book_id").isNotNull() & F.col(BLOCK).isNotNull())
+    # A key that Spark knows to be filled gets no null filters from joins. Those would reach only
+    # some uses of the feed, and stop Spark from sharing one shuffle between them.
+    key = {"book_id": F.col("book_id"), "block": F.shiftright("line_no", BLOCK_BITS)}
+    return feed.withColumns({name: F.coalesce(value, F.lit(0)) for name, value in key.items()})
+
+
+def _gather(feed: DataFrame, *content: str) -> DataFrame:
+    lines = F.collect_set(F.struct("line_no", *content))
+    return _with_block(feed).groupBy(*BLOCK_KEY).agg(lines.alias("lines"))
+
+
+def _unpack(blocks: DataFrame) -> DataFrame:
+    return blocks.select("*", F.inline_outer("lines")).drop("lines")
+
+
+def _attach(blocks: DataFrame, per_block: DataFrame, how: str = "inner") -> DataFrame:
+    """Join small rows to the blocks where those lie, without moving or sorting their text."""
+    return blocks.join(per_block.hint("shuffle_hash"), BLOCK_KEY, how)
+
+
+def line_blocks(feed: DataFrame, *content: str) -> DataFrame:
+    """``book_id, block, lines``: each line once and in order, as ``line_no`` and ``content``."""
+    return _gather(feed, *content).withColumn("lines", F.sort_array("lines"))
+
+
+def token_blocks(feed: DataFrame, tokenizer: Tokenizer, *content: str) -> DataFrame:
+    """``line_blocks`` of the lines that have ``tokens``, and all ``tokens`` of each block.
+
+    Lines are tokenized ahead of the shuffle, so a plan that uses the blocks twice does so once.
+    """
+    # Going through a generator keeps the filter from tokenizing every line a second time.
+    lines = feed.withColumn("tokens", F.explode(F.array(tokenizer.tokens("value"))))
+    blocks = line_blocks(lines.where(F.size("tokens") > 0), "tokens", *content)
+    return blocks.withColumn("tokens", F.flatten("lines.tokens"))
 
 
 def distinct_lines(feed: DataFrame) -> DataFrame:
     """Each line once, as ``book_id, block, line_no, value``."""
-    lines = _with_block(feed).select(*BLOCK_KEY, "line_no", "value")
-    repeated = F.lag("line_no").over(_in_block()).eqNullSafe(F.col("line_no"))
-    return lines.withColumn("repeated", repeated).where(~F.col("repeated")).drop("repeated")
+    return _unpack(_gather(feed, "value"))
 
 
-def described_lines(feed: DataFrame, books: DataFrame, how: str = "inner") -> DataFrame:
-    """``distinct_lines`` joined with a table that has one row per ``book_id``.
+def describe(blocks: DataFrame, feed: DataFrame, books: DataFrame, how: str = "inner") -> DataFrame:
+    """Join the blocks of a feed with a table that has one row per ``book_id``.
 
-    A book's row is copied to each of its blocks. The text is thus joined where it already lies,
-    and a long book is no hot key.
+    A book's row is copied to each of its blocks first, so a long book is no hot key for the text.
     """
-    blocks = lookup(_with_block(feed).select(*BLOCK_KEY).distinct(), books, "book_id")
-    return distinct_lines(feed).join(blocks.hint("shuffle_hash"), BLOCK_KEY, how)
+    return _attach(blocks, lookup(_with_block(feed).select(*BLOCK_KEY).distinct(), books, "book_id"), how)
+
+
+def described_lines(feed: DataFrame, books: DataFrame, how: str = "inner") -> DataFrame:
+    """``distinct_lines`` joined with a table that has one row per ``book_id``."""
+    return _unpack(describe(_gather(feed, "value"), feed, books, how))
 
 
 def line_ranges(feed: DataFrame) -> DataFrame:
@@ -63,76 +96,88 @@ def line_ranges(feed: DataFrame) -> DataFrame:
     )
 
 
-def tokenized(lines: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """The lines that have tokens, with those as the array ``tokens``."""
-    # Going through a generator keeps the filter from tokenizing every line a second time.
-    with_tokens = lines.withColumn("tokens", F.explode(F.array(tokenizer.tokens("value"))))
-    return with_tokens.where(count_of("tokens") > 0)
+def _pass_on(
+    summaries: DataFrame,
+    merge: Callable[[Column], Column],
+    look_around: Callable[[WindowSpec, Column], Column],
+    nothing: Column,
+) -> DataFrame:
+    """Add to each block's ``summary`` what lies ``around`` the block in its book.
 
+    ``merge`` makes one summary from an array of consecutive ones. ``look_around`` extends what lies
+    around a whole window by the summaries that a row sees inside it. It is applied to the sections
+    of a book and then to the blocks of a section, so no task holds all blocks of a long book.
+    """
+    section = F.shiftright("block", SECTION_BITS)
+    sectioned = summaries.withColumn("section", section).repartition(*SECTION_KEY)
+    in_order = F.sort_array(F.collect_list(F.struct("block", "summary")))["summary"]
+    in_book = Window.partitionBy("book_id").orderBy("section")
+    sections = (
+        sectioned.groupBy(*SECTION_KEY)
+        .agg(merge(in_order).alias("summary"))
+        .select(*SECTION_KEY, look_around(in_book, nothing).alias("around"))
+    )
+    in_section = Window.partitionBy(*SECTION_KEY).orderBy("block")
+    joined = sectioned.join(sections.hint("shuffle_hash"), SECTION_KEY)
+    return joined.withColumn("around", look_around(in_section, F.col("around"))).drop("section")
 
-def with_offset(lines: DataFrame, amount: Column) -> DataFrame:
-    """Add ``offset``, the sum of ``amount`` over the book's earlier lines."""
-    summed = running_totals(lines, ["book_id"], ["line_no"], offset=amount)
-    return summed.withColumn("offset", F.col("offset") - amount)
 
+def offsets(blocks: DataFrame, amount: Column) -> DataFrame:
+    """Each block's key, its ``amount``, and as ``offset`` the amounts of the book's earlier blocks."""
 
-def positioned_tokens(token_lines: DataFrame) -> DataFrame:
-    """One row per token with its ``position`` in the book, from 1."""
-    exploded = with_offset(token_lines, F.size("tokens")).select(
-        "book_id", "line_no", "offset", F.posexplode("tokens").alias("at", "words")
-    )
-    position = F.col("offset") + F.col("at") + 1
-    return exploded.select("book_id", "line_no", position.alias("position"), "words")
+    def add_earlier(window: WindowSpec, start: Column) -> Column:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return start + F.zeroifnull(F.sum("summary").over(earlier))
+
+    zero = F.lit(0).cast("long")
+    summaries = blocks.select(*BLOCK_KEY, amount.alias("summary"))
+    passed = _pass_on(summaries, lambda all: F.aggregate(all, zero, lambda a, b: a + b), add_earlier, zero)
+    return passed.withColumnsRenamed({"summary": "amount", "around": "offset"})
 
 
-def with_context(token_lines: DataFrame, width: int) -> DataFrame:
-    """Add ``before`` and ``after``: the up to ``width`` tokens on each side of a line in its book.
+def with_offset(blocks: DataFrame, amount: Column) -> DataFrame:
+    """The blocks with the columns of ``offsets``."""
+    return _attach(blocks, offsets(blocks, amount))
 
-    Every line has a token, so they come from at most ``width`` lines and ``width`` blocks away.
-    Blocks exchange only their first and last tokens.
+
+def with_context(blocks: DataFrame, width: int) -> DataFrame:
+    """Add ``before`` and ``after``: the up to ``width`` tokens on each side of a block in its book.
+
+    Every block has a token, so they come from at most ``width`` blocks away.
     """
-    nothing = F.array().cast("array<string>")
+    none = F.array().cast("array<string>")
 
-    def first(*arrays: Column) -> Column:
-        return F.slice(F.concat(*(F.coalesce(a, nothing) for a in arrays)), 1, width)
+    def ends(head: Column, tail: Column) -> Column:
+        first, last = F.slice(head, 1, width), F.reverse(F.slice(F.reverse(tail), 1, width))
+        return F.struct(first.alias("head"), last.alias("tail"))
 
-    def last(*arrays: Column) -> Column:
-        return F.reverse(first(*(F.reverse(a) for a in reversed(arrays))))
+    def merge(summaries: Column) -> Column:
+        return ends(F.flatten(summaries["head"]), F.flatten(summaries["tail"]))
 
-    def earlier(window: WindowSpec) -> list[Column]:
-        return [F.lag("tail", distance).over(window) for distance in range(width, 0, -1)]
+    def add_neighbours(window: WindowSpec, beyond: Column) -> Column:
+        def neighbour(distance: int, end: str) -> Column:
+            return F.coalesce(F.lead(f"summary.{end}", distance).over(window), none)
 
-    def later(window: WindowSpec) -> list[Column]:
-        return [F.lead("head", distance).over(window) for distance in range(1, width + 1)]
+        later = (neighbour(distance, "head") for distance in range(1, width + 1))
+        earlier = (neighbour(distance, "tail") for distance in range(-width, 0))
+        return ends(F.concat(*later, beyond["head"]), F.concat(beyond["tail"], *earlier))
 
-    ends = token_lines.withColumns({"head": first(F.col("tokens")), "tail": last(F.col("tokens"))})
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "head", "tail")))
-    blocks = ends.groupBy(*BLOCK_KEY).agg(
-        first(F.flatten(in_order["head"])).alias("head"),
-        last(F.flatten(in_order["tail"])).alias("tail"),
-    )
-    in_book = Window.partitionBy("book_id").orderBy(BLOCK)
-    around_blocks = blocks.select(
-        *BLOCK_KEY, last(*earlier(in_book)).alias("before"), first(*later(in_book)).alias("after")
+    summaries = blocks.select(*BLOCK_KEY, ends(F.col("tokens"), F.col("tokens")).alias("summary"))
+    context = _pass_on(summaries, merge, add_neighbours, ends(none, none)).select(
+        *BLOCK_KEY, F.col("around.tail").alias("before"), F.col("around.head").alias("after")
     )
-    context = {
-        "before": last(F.col("before"), *earlier(_in_block())),
-        "after": first(*later(_in_block()), F.col("after")),
-    }
-    return ends.join(around_blocks, BLOCK_KEY).withColumns(context).drop("head", "tail")
+    return _attach(blocks, context)
 
 
-def word_pairs(token_lines: DataFrame, width: int = 1) -> DataFrame:
+def word_pairs(blocks: DataFrame, width: int = 1) -> DataFrame:
     """``book_id, first_word, second_word`` for every two tokens at most ``width`` places apart."""
-    runs = with_context(token_lines, width).select(
-        "book_id", F.size("tokens").alias("n_tokens"), F.concat("before", "tokens").alias("run")
+    runs = with_context(blocks, width).select(
+        "book_id", F.size("tokens").alias("n_tokens"), F.concat("tokens", "after").alias("run")
     )
 
     def at_distance(distance: int) -> Column:
-        n = F.greatest(F.least("n_tokens", F.size("run") - distance), F.lit(0))
-        start = F.size("run") - n + 1
-        earlier = F.slice("run", F.greatest(start - distance, F.lit(1)), n)
-        return F.arrays_zip(earlier, F.slice("run", start, n))
+        seconds = F.slice("run", distance + 1, "n_tokens")
+        return F.arrays_zip(F.slice("run", 1, F.size(seconds)), seconds)
 
     pairs = F.concat(*map(at_distance, range(1, width + 1)))
     return runs.select("book_id", F.inline(pairs).alias("first_word", "second_word"))

@@ -8,6 +8,7 @@ pair than the size of its *smaller* vocabulary.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quillstat.functions.numbers import log_likelihood
 from quillstat.functions.readability import profile_scores
 from quillstat.operators.frequency import count_spectrum, most_frequent_first, profiles
 from quillstat.operators.joins import fan_out, lookup
@@ -113,7 +114,7 @@ def keywords(pairs: DataFrame, counts: DataFrame, k: int) -> DataFrame:
 
     x, y, n, m = map(F.col, ("count", "other_count", "n", "m"))
     rate = (x + y) / (n + m)
-    keyness = 2 * (x * F.ln(x / (n * rate)) + F.when(y > 0, y * F.ln(y / (m * rate))).otherwise(0))
+    keyness = 2 * (log_likelihood(x, n * rate) + log_likelihood(y, m * rate))
     overused = (y == 0) | (x.cast("decimal(19)") * m > y.cast("decimal(19)") * n)
     scored = both.fillna({"other_count": 0}).where(overused).withColumn("keyness", keyness)
     order = [F.round("keyness", KEYNESS_DECIMALS).desc(), "words"]

@@ -1,6 +1,8 @@
-"""Statistics that depend on the order of a book's tokens. All start from ``feed.tokenized``."""
+"""Statistics that depend on the order of a book's tokens. All start from ``feed.token_blocks``."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillstat.functions.lengths import is_complex
@@ -8,91 +10,125 @@ from quillstat.functions.numbers import step_no
 from quillstat.operators import feed
 from quillstat.operators.frequency import with_scores
 from quillstat.operators.joins import lookup
-from quillstat.operators.ordering import BLOCK, running_totals
 from quillstat.sources.scratch import materialize
 
 
-def growth_curves(token_lines: DataFrame, step: int) -> DataFrame:
+def _steps_in_block(step: int) -> Column:
+    """The numbers of the runs of ``step`` tokens that a block with ``feed.offsets`` has a part of."""
+    offset = F.col("offset")
+    return F.sequence(step_no(offset + 1, step), step_no(offset + F.col("amount"), step))
+
+
+def _for_each_token(of_line: Callable[[Column, Column], Column]) -> Column:
+    """One value per token of a block, from an array for each line's number of tokens and index."""
+    return F.flatten(F.transform("lines", lambda line, index: of_line(F.size(line["tokens"]), index)))
+
+
+def _with_line_index(blocks: DataFrame) -> DataFrame:
+    return blocks.withColumn("line_index", _for_each_token(lambda n, index: F.array_repeat(index, n)))
+
+
+def _line_of(token_index: Column) -> Column:
+    return F.get("lines", F.get("line_index", token_index))
+
+
+def growth_curves(blocks: DataFrame, step: int) -> DataFrame:
     """Each book's vocabulary size after every ``step`` tokens and at its end.
 
-    A word is new in the step of its first position. The token that ends a step is kept apart from
-    the other uses of its word, so a step without new words still gets its row.
+    A word is new in the step that holds its first position, and the vocabulary is the running
+    total of new words.
     """
-    position = F.col("position")
-    ends_step = F.when(position % step == 0, position)
-    marks = F.when(ends_step.isNull(), F.array(ends_step)).otherwise(F.array(F.lit(None), ends_step))
-    spans = (
-        feed.positioned_tokens(token_lines)
-        .withColumn("step_end", F.explode(marks))
-        .groupBy("book_id", "words", "step_end")
-        .agg(F.array(F.min(position), F.max(position)).alias("span"))
+    placed = feed.with_offset(blocks, F.size("tokens"))
+    arrivals = (
+        placed.select("book_id", "offset", F.posexplode_outer("tokens").alias("at", "words"))
+        .groupBy("book_id", "words")
+        .agg(step_no(F.min(F.col("offset") + F.col("at") + 1), step).alias("step"))
     )
-    events = spans.select("book_id", "step_end", F.posexplode("span").alias("at", "position"))
-    steps = events.groupBy("book_id", step_no(position, step).alias("step_no")).agg(
-        F.max(position).alias("tokens_read"),
-        F.count_if((F.col("at") == 0) & F.col("step_end").isNull()).alias("new_words"),
+    reached = F.least(F.col("step") * step, F.col("offset") + F.col("amount"))
+    progress = (
+        feed.offsets(blocks, F.size("tokens"))
+        .withColumn("step", F.explode(_steps_in_block(step)))
+        .select("book_id", "step", reached.alias("reached"))
     )
-    blocks = materialize(steps.withColumn(BLOCK, F.shiftright("step_no", feed.BLOCK_BITS)))
-    curves = running_totals(blocks, ["book_id"], ["step_no"], distinct_words=F.col("new_words"))
-    return curves.select("book_id", "tokens_read", "distinct_words", "new_words")
+    steps = materialize(
+        arrivals.unionByName(progress, allowMissingColumns=True)
+        .groupBy("book_id", F.col("step").alias("block"))
+        .agg(F.max("reached").alias("tokens_read"), F.count("words").alias("new_words"))
+    )
+    distinct_words = (F.col("offset") + F.col("new_words")).alias("distinct_words")
+    curves = feed.with_offset(steps, F.col("new_words"))
+    return curves.select("book_id", "tokens_read", distinct_words, "new_words")
 
 
-def segment_profiles(token_lines: DataFrame, size: int) -> DataFrame:
+def segment_profiles(blocks: DataFrame, size: int) -> DataFrame:
     """The lines, totals and scores of each run of ``size`` tokens in a book."""
-    segment = ["book_id", "segment_no"]
-    counts = (
-        feed.positioned_tokens(token_lines)
-        .withColumn("segment_no", step_no(F.col("position"), size))
-        .groupBy(*segment, "words")
+
+    def share_of(segment_no: Column) -> Column:
+        start = F.greatest((segment_no - 1) * size - F.col("offset"), F.lit(0)).cast("int")
+        end = F.least(segment_no * size - F.col("offset"), "amount").cast("int")
+        return F.struct(
+            segment_no.alias("segment_no"),
+            _line_of(start)["line_no"].alias("first_line"),
+            _line_of(end - 1)["line_no"].alias("last_line"),
+            F.slice("tokens", start + 1, end - start).alias("tokens"),
+        )
+
+    segments = (
+        _with_line_index(feed.with_offset(blocks, F.size("tokens")))
+        .select("book_id", F.inline(F.transform(_steps_in_block(size), share_of)))
+        .groupBy("book_id", "segment_no")
         .agg(
-            F.count("*").alias("count"),
-            F.min("line_no").alias("first_line"),
-            F.max("line_no").alias("last_line"),
+            F.min("first_line").alias("first_line"),
+            F.max("last_line").alias("last_line"),
+            F.flatten(F.collect_list("tokens")).alias("tokens"),
         )
     )
-    totals = counts.groupBy(*segment).agg(
-        F.min("first_line").alias("first_line"),
-        F.max("last_line").alias("last_line"),
-        F.sum("count").alias("total_words"),
-        F.count("*").alias("distinct_words"),
-        F.sum(F.when(is_complex("words"), F.col("count")).otherwise(0)).alias("complex_words"),
-        F.sum(F.length("words") * F.col("count")).alias("total_chars"),
-    )
-    return with_scores(totals)
+    totals = {
+        "total_words": F.size("tokens"),
+        "distinct_words": F.size(F.array_distinct("tokens")),
+        "complex_words": F.size(F.filter("tokens", is_complex)),
+        "total_chars": F.length(F.array_join("tokens", "")),
+    }
+    counted = segments.withColumns({name: total.cast("long") for name, total in totals.items()})
+    return with_scores(counted.drop("tokens"))
 
 
-def collocation_strengths(token_lines: DataFrame, min_count: int) -> DataFrame:
+def collocation_strengths(blocks: DataFrame, min_count: int) -> DataFrame:
     """Bigrams seen ``min_count`` times, with their pointwise mutual information in bits."""
     pair = ["first_word", "second_word"]
-    per_book = feed.word_pairs(token_lines).groupBy(*pair, "book_id").count()
+    per_book = feed.word_pairs(blocks).groupBy(*pair, "book_id").count()
     counts = materialize(
         per_book.groupBy(*pair).agg(F.sum("count").alias("count"), F.count("*").alias("n_books"))
     )
     common = counts.where(F.col("count") >= min_count)
     for word in pair:
-        common = lookup(common, counts.groupBy(word).agg(F.sum("count").alias(f"{word}_uses")), word)
+        uses = counts.groupBy(word).agg(F.sum("count").alias(f"{word}_uses"))
+        common = lookup(common, uses, word)
     total = counts.agg(F.sum("count")).scalar()
     lift = (F.col("count") / F.col("first_word_uses")) * (total / F.col("second_word_uses"))
     return common.select(*pair, "count", "n_books", F.log2(lift).alias("pmi"))
 
 
-def in_context(token_lines: DataFrame, keywords: DataFrame, width: int) -> DataFrame:
-    """Every use of ``keywords`` (``book_id, words``) with the ``width`` tokens on either side."""
-    lines = lookup(feed.with_context(token_lines, width), keywords, "book_id")
-    uses = (
-        lines.where(F.array_contains("tokens", F.col("words")))
+def uses_in_context(blocks: DataFrame, width: int) -> DataFrame:
+    """Every use of the word in column ``words``, in blocks that went through ``feed.with_context``."""
+
+    def use(index: Column) -> Column:
+        preceding = F.size("before") + index
+        shown = F.least(preceding, F.lit(width))
+        return F.struct(
+            _line_of(index)["line_no"].alias("line_no"),
+            F.get("token_nos", index).alias("token_no"),
+            "words",
+            F.array_join(F.slice("run", preceding - shown + 1, shown), "").alias("left_context"),
+            F.array_join(F.slice("run", preceding + 2, width), "").alias("right_context"),
+            _line_of(index)["value"].alias("value"),
+        )
+
+    indexes = F.sequence(F.lit(0), F.size("tokens") - 1)
+    found = F.filter(indexes, lambda index: F.get("tokens", index) == F.col("words"))
+    return (
+        _with_line_index(blocks)
+        .withColumn("token_nos", _for_each_token(lambda n, _: F.sequence(F.lit(1), n)))
         .withColumn("run", F.concat("before", "tokens", "after"))
-        .select("*", F.posexplode_outer("tokens").alias("at", "token"))
-        .where(F.col("token") == F.col("words"))
-    )
-    preceding = F.size("before") + F.col("at")
-    shown = F.least(preceding, F.lit(width))
-    return uses.select(
-        "book_id",
-        "line_no",
-        (F.col("at") + 1).alias("token_no"),
-        "words",
-        F.array_join(F.slice("run", preceding - shown + 1, shown), "").alias("left_context"),
-        F.array_join(F.slice("run", preceding + 2, width), "").alias("right_context"),
-        "value",
+        .select("book_id", F.inline(F.transform(found, use)))
     )

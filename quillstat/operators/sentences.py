@@ -3,33 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillstat.functions.text import WHITE_SPACE, count_of, matches
+from quillstat.functions.text import PART_CHAR, matches
 from quillstat.operators import feed
 from quillstat.operators.joins import lookup
 
 # Patterns: a part from its first letter on; the end of a part that closes a sentence, which is a
 # full stop, exclamation or question mark and any closing brackets, underscores and quotes; and a
 # run of vowels, which stands in for a syllable.
-WORD = rf"\p{{L}}[^{WHITE_SPACE}]*"
-SENTENCE_END = rf"""[.!?][)\]_"'’”]*+(?![^{WHITE_SPACE}])"""
+WORD = rf"\p{{L}}{PART_CHAR}*"
+SENTENCE_END = rf"""[.!?][)\]_"'’”]*+(?!{PART_CHAR})"""
 VOWEL_RUN = "[aeiouy]+"
 
 MIN_POLYSYLLABLE = 3
 
 
-def sentence_sizes(lines: DataFrame) -> DataFrame:
-    """``book_id, sentence_no, n_words`` for each sentence that has words.
+def sentence_sizes(blocks: DataFrame) -> DataFrame:
+    """``book_id, sentence_no, n_words`` for each sentence with words in ``feed.line_blocks``.
 
-    Each line is cut at its sentence ends. A fragment belongs to the sentence whose number is the
-    count of all ends before it in the book, which joins fragments across any number of lines.
+    Each block is cut at its sentence ends. A fragment belongs to the sentence whose number is the
+    count of all ends before it in the book, which joins fragments across any number of blocks.
     """
-    one_line = F.replace(F.coalesce("value", F.lit("")), F.lit("\n"), F.lit(" "))
-    fragments = F.split(F.regexp_replace(one_line, SENTENCE_END, "\n"), "\n")
-    placed = feed.with_offset(lines.withColumn("fragments", fragments), F.size("fragments") - 1)
+    texts = blocks.withColumn("text", F.array_join("lines.value", " "))
+    fragments = F.posexplode(F.split("text", SENTENCE_END)).alias("at", "fragment")
     return (
-        placed.select("book_id", "offset", F.posexplode_outer("fragments").alias("at", "fragment"))
+        feed.with_offset(texts, F.regexp_count("text", F.lit(SENTENCE_END)))
+        .select("book_id", "offset", fragments)
         .groupBy("book_id", (F.col("offset") + F.col("at")).alias("sentence_no"))
-        .agg(F.sum(count_of(matches("fragment", WORD))).alias("n_words"))
+        .agg(F.sum(F.regexp_count("fragment", F.lit(WORD))).alias("n_words"))
         .where(F.col("n_words") > 0)
     )
 
@@ -42,16 +42,17 @@ def syllable_counts(pronunciations: DataFrame) -> DataFrame:
     )
 
 
-def spelling_totals(lines: DataFrame, syllables: DataFrame) -> DataFrame:
+def spelling_totals(blocks: DataFrame, syllables: DataFrame) -> DataFrame:
     """Per book, ``n_letters`` and ``n_polysyllables``. Unknown words count their runs of vowels."""
-    letters_only = F.regexp_replace("value", rf"[^\p{{L}}{WHITE_SPACE}]+", "")
+    words = F.explode(matches(F.array_join("lines.value", " "), WORD))
     counts = (
-        lines.select(*feed.BLOCK_KEY, F.explode(matches(letters_only, r"\p{L}+")).alias("letters"))
-        .groupBy(*feed.BLOCK_KEY, "letters")
+        blocks.select(*feed.BLOCK_KEY, words.alias("word"))
+        .groupBy(*feed.BLOCK_KEY, "word")
         .count()
+        .withColumn("letters", F.regexp_replace("word", r"\P{L}+", ""))
         .withColumn("spelling", F.lower("letters"))
     )
-    n_syllables = F.coalesce("syllables", count_of(matches("spelling", VOWEL_RUN)))
+    n_syllables = F.coalesce("syllables", F.regexp_count("spelling", F.lit(VOWEL_RUN)))
     hard_uses = F.when(n_syllables >= MIN_POLYSYLLABLE, F.col("count")).otherwise(0)
     return (
         lookup(counts, syllables, "spelling", "left")

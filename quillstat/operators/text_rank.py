@@ -5,6 +5,8 @@ memory. The graph of a longer book stays distributed and takes one join and aggr
 iteration. Both ways give the same scores.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,60 +14,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillstat.operators import feed
-from quillstat.operators.joins import lookup
-from quillstat.operators.tokenizer import Tokenizer
+from quillstat.operators.joins import fan_out, lookup
 from quillstat.sources.scratch import materialize, stage
 
 ITERATIONS = 10
 DAMPING = 0.85
 BASE_SCORE = 0.15
 
-MAX_BYTES_IN_TASK = 8 * 1024 * 1024
+MAX_BYTES_IN_TASK = 16 * 1024 * 1024
 
 
-def word_scores(
-    book_lines: DataFrame, tokenizer: Tokenizer, max_bytes_in_task: int = MAX_BYTES_IN_TASK
-) -> DataFrame:
-    """``book_id, words, score`` for each different token of each book in a raw line feed."""
-    is_long = F.sum(F.octet_length("value")) > max_bytes_in_task
-    long_books = materialize(
-        book_lines.groupBy("book_id").agg(is_long.alias("is_long")).where("is_long")
-    )
-    if long_books.isEmpty():
-        return _scores_in_task(feed.tokenized(feed.distinct_lines(book_lines), tokenizer))
+def find_long_books(book_lines: DataFrame, max_bytes: int = MAX_BYTES_IN_TASK) -> DataFrame:
+    """The ``book_id`` of the books in a line feed that are too long for one task."""
+    sizes = book_lines.groupBy("book_id").agg(F.sum(F.octet_length("value")).alias("n_bytes"))
+    return stage(sizes.where(F.col("n_bytes") > max_bytes).select("book_id"))
+
 
-    lines = feed.described_lines(book_lines, long_books, "left")
-    short = _scores_in_task(feed.tokenized(lines.where(F.col("is_long").isNull()), tokenizer))
-    long = _scores_distributed(feed.tokenized(lines.where("is_long"), tokenizer))
+def word_scores(blocks: DataFrame, long_books: DataFrame) -> DataFrame:
+    """``book_id, words, score`` for each different token of each book in ``feed.token_blocks``."""
+    blocks = blocks.select(*feed.BLOCK_KEY, "tokens")
+    if long_books.isEmpty():
+        return _scores_in_task(blocks)
+    short = _scores_in_task(lookup(blocks, long_books, "book_id", "left_anti"))
+    long = _scores_distributed(lookup(blocks, long_books, "book_id", "left_semi"))
     return short.unionByName(long)
 
 
-def _scores_in_task(token_lines: DataFrame) -> DataFrame:
-    def score_book(book: pa.Table) -> pa.Table:
-        tokens = pc.list_flatten(book.sort_by("line_no")["tokens"]).combine_chunks()
-        coded = tokens.dictionary_encode()
-        ids, size = coded.indices.to_numpy(), len(coded.dictionary)
-        differ = ids[:-1] != ids[1:]
-        left, right = ids[:-1][differ], ids[1:][differ]
-        source, target = np.concatenate([left, right]), np.concatenate([right, left])
-        strength = np.maximum(np.bincount(source, minlength=size), 1)
-        score = np.ones(size)
-        for _ in range(ITERATIONS):
-            score = BASE_SCORE + DAMPING * np.bincount(target, (score / strength)[source], size)
-        book_id = pa.repeat(book["book_id"][0], size)
-        return pa.table({"book_id": book_id, "words": coded.dictionary, "score": score})
+def _scores_in_task(blocks: DataFrame) -> DataFrame:
+    def score_books(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """All books of a batch are iterated at once, as one graph without links between them."""
+        for books in batches:
+            coded = pc.list_flatten(books["tokens"]).dictionary_encode()
+            book_of, n_words = pc.list_parent_indices(books["tokens"]).to_numpy(), len(coded.dictionary)
+            nodes, node_of = np.unique(book_of * n_words + coded.indices.to_numpy(), return_inverse=True)
+
+            linked = (book_of[:-1] == book_of[1:]) & (node_of[:-1] != node_of[1:])
+            left, right = node_of[:-1][linked], node_of[1:][linked]
+            source, target = np.concatenate([left, right]), np.concatenate([right, left])
+            strength = np.maximum(np.bincount(source, minlength=len(nodes)), 1)
+            score = np.ones(len(nodes))
+            for _ in range(ITERATIONS):
+                inflow = np.bincount(target, (score / strength)[source], len(nodes))
+                score = BASE_SCORE + DAMPING * inflow
+
+            book, word = np.divmod(nodes, n_words)
+            columns = [books["book_id"].take(book), coded.dictionary.take(word), score]
+            yield pa.record_batch(columns, ["book_id", "words", "score"])
 
-    books = token_lines.select("book_id", "line_no", "tokens").groupBy("book_id")
-    return books.applyInArrow(score_book, "book_id BIGINT, words STRING, score DOUBLE")
+    in_order = F.sort_array(F.collect_list(F.struct("block", "tokens")))["tokens"]
+    books = blocks.groupBy("book_id").agg(F.flatten(in_order).alias("tokens"))
+    return books.mapInArrow(score_books, "book_id BIGINT, words STRING, score DOUBLE")
 
 
-def _scores_distributed(token_lines: DataFrame) -> DataFrame:
+def _scores_distributed(blocks: DataFrame) -> DataFrame:
     node = ["book_id", "words"]
-    token_lines = materialize(token_lines.select(*feed.BLOCK_KEY, "line_no", "tokens"))
+    blocks = materialize(fan_out(blocks))
     ends = ("first_word", "second_word")
     ways = (F.struct(F.col(a).alias("words"), F.col(b).alias("to")) for a, b in (ends, ends[::-1]))
     weights = stage(
-        feed.word_pairs(token_lines)
+        feed.word_pairs(blocks)
         .where(F.col("first_word") != F.col("second_word"))
         .select("book_id", F.inline(F.array(*ways)))
         .groupBy(*node, "to")
@@ -81,5 +88,5 @@ def _scores_distributed(token_lines: DataFrame) -> DataFrame:
             .groupBy("book_id", F.col("to").alias("words"))
             .agg(strength, (BASE_SCORE + DAMPING * inflow).alias("score"))
         )
-    words = token_lines.select("book_id", F.explode("tokens").alias("words")).distinct()
+    words = blocks.select("book_id", F.explode("tokens").alias("words")).distinct()
     return words.join(scores.drop("strength"), node, "left").fillna({"score": BASE_SCORE})

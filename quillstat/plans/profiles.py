@@ -78,9 +78,7 @@ def source_profile(
     library = Library(spark, data_dir)
     tokenizer = Library(spark, stop_words_dir or data_dir).tokenizer
     documents = library.tables.read("documents")
-    passages = library.tables.spread(
-        downloads.text_passages(documents), "documents", "doc_id", "passage_no"
-    )
+    passages = library.tables.spread(downloads.text_passages(documents), "documents")
     sizes = documents.groupBy("source").agg(F.count("*").alias("n_documents"))
     return lookup(sizes, frequency.profile_text(passages, ["source"], tokenizer), "source")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quillstat.functions.readability import textbook_scores
 from quillstat.library import Library
-from quillstat.operators import frequency, ordering, reading, sentences
+from quillstat.operators import feed, frequency, ordering, reading, sentences
 
 GROWTH_STEP = 100
 SEGMENT_TOKENS = 500
@@ -15,33 +15,36 @@ CONTEXT_TOKENS = 5
 
 def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's vocabulary size after every hundred tokens: why the scores depend on size."""
-    return reading.growth_curves(Library(spark, data_dir).token_lines(), GROWTH_STEP)
+    return reading.growth_curves(Library(spark, data_dir).token_blocks(), GROWTH_STEP)
 
 
 def segment_readability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores for each run of 500 tokens, which compare fairly between books of any length."""
-    segments = reading.segment_profiles(Library(spark, data_dir).token_lines(), SEGMENT_TOKENS)
+    segments = reading.segment_profiles(Library(spark, data_dir).token_blocks(), SEGMENT_TOKENS)
     return segments.drop("complex_words", "total_chars")
 
 
 def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recurring pairs of neighbouring words, with how far they exceed chance."""
-    token_lines = Library(spark, data_dir).token_lines()
-    return reading.collocation_strengths(token_lines, MIN_COLLOCATION_COUNT)
+    blocks = Library(spark, data_dir).token_blocks()
+    return reading.collocation_strengths(blocks, MIN_COLLOCATION_COUNT)
 
 
 def concordance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every use of each book's most frequent word, between the five tokens on either side."""
     library = Library(spark, data_dir)
-    leaders = ordering.first_rows(
-        library.book_counts(), ["book_id"], frequency.most_frequent_first()
-    )
-    return reading.in_context(library.token_lines(), leaders.drop("count"), CONTEXT_TOKENS)
+    blocks = library.token_blocks("value")
+    words = blocks.select("book_id", F.explode_outer("tokens").alias("words"))
+    counts = frequency.word_counts(words, ["book_id"])
+    keywords = ordering.first_rows(counts, ["book_id"], frequency.most_frequent_first())
+    surrounded = feed.with_context(blocks, CONTEXT_TOKENS)
+    searched = feed.describe(surrounded, library.tables.read("book_lines"), keywords)
+    return reading.uses_in_context(searched, CONTEXT_TOKENS)
 
 
 def sentence_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's number of sentences and their mean, median and greatest length in words."""
-    sizes = sentences.sentence_sizes(Library(spark, data_dir).lines())
+    sizes = sentences.sentence_sizes(Library(spark, data_dir).line_blocks())
     return sizes.groupBy("book_id").agg(
         F.count("*").alias("n_sentences"),
         F.sum("n_words").alias("n_words"),
@@ -57,6 +60,6 @@ def textbook_readability(spark: SparkSession, data_dir: str) -> DataFrame:
     library = Library(spark, data_dir)
     syllables = sentences.syllable_counts(library.tables.read("pronunciations"))
     sizes = sentence_lengths(spark, data_dir).select("book_id", "n_sentences", "n_words")
-    totals = sizes.join(sentences.spelling_totals(library.lines(), syllables), "book_id")
+    totals = sizes.join(sentences.spelling_totals(library.line_blocks(), syllables), "book_id")
     inputs = map(F.col, ("n_words", "n_sentences", "n_polysyllables", "n_letters"))
     return totals.withColumns(textbook_scores(*inputs))

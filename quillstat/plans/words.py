@@ -57,7 +57,8 @@ def word_cloud_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's words weighted by how central they are among their neighbours (TextRank)."""
     library = Library(spark, data_dir)
-    return text_rank.word_scores(library.tables.read("book_lines"), library.tokenizer)
+    long_books = text_rank.find_long_books(library.tables.read("book_lines"))
+    return text_rank.word_scores(library.token_blocks(), long_books)
 
 
 def library_word_ranking(

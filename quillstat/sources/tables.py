@@ -51,14 +51,14 @@ class Tables:
         reader = self.spark.readStream.schema(SCHEMAS[name])
         return reader.option("maxBytesPerTrigger", self._cores * ROW_GROUP_BYTES).parquet(pattern)
 
-    def spread(self, rows: DataFrame, name: str, *keys: str) -> DataFrame:
+    def spread(self, rows: DataFrame, name: str) -> DataFrame:
         """Deal ``rows`` out to all cores if their table is too small to give each a row group.
 
         Rows of a large table are left where they are, which saves shuffling them.
         """
         if files.size_in_bytes(self.spark, self.path(name)) >= self._cores * ROW_GROUP_BYTES:
             return rows
-        return rows.repartition(self._cores, *keys)
+        return rows.repartition(self._cores)
 
     @property
     def _cores(self) -> int:

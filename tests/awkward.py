@@ -55,7 +55,7 @@ def _formats(rng: random.Random, book_id: int) -> dict | None:
 def book_lines(rng: random.Random) -> list[tuple]:
     numbers = {book_id: rng.sample(range(1, 60), rng.randrange(1, 40)) for book_id in range(5, 65)}
     numbers[1] = rng.sample(range(-2000, 6000), 600)
-    numbers[2] = [-(2**61), *range(0, 40_000, 1024), 2**61]
+    numbers[2] = [-(2**61), *range(0, 40_000, 1024), *range(2**22, 2**26, 2**21), 2**61]
     rows = [
         (book_id, line_no, _line(rng, book_id), at(rng.randrange(-20, 250) * 600 + rng.choice([0, 1e-6])))
         for book_id, line_nos in numbers.items()

@@ -9,7 +9,7 @@ from quillstat import Tokenizer
 from quillstat.operators import feed, ordering, text_rank
 from quillstat.sources.tables import SCHEMAS
 from tests import awkward, brute_force
-from tests.support import LARGE_DATA_PLANS, assert_same_rows, settings
+from tests.support import LARGE_DATA_PLANS, assert_same_rows, at, settings
 
 
 @pytest.fixture(autouse=True)
@@ -31,7 +31,17 @@ def table(spark, rows):
 
 @pytest.fixture
 def lines():
-    return awkward.book_lines(random.Random(2))
+    return [*awkward.book_lines(random.Random(2)), (99, 1, "tiny book", at(0))]
+
+
+@pytest.fixture
+def book_lines(spark, lines):
+    return spark.createDataFrame(lines, SCHEMAS["book_lines"])
+
+
+@pytest.fixture
+def blocks(book_lines):
+    return feed.token_blocks(book_lines, Tokenizer())
 
 
 def test_a_large_group_is_cut_into_several_blocks(table):
@@ -65,26 +75,22 @@ def test_as_of_takes_the_latest_entry_that_is_not_later(spark, table, rows):
 
 
 @pytest.mark.parametrize("width", [1, 3])
-def test_word_pairs_run_across_lines_and_blocks(spark, lines, width):
-    distinct = feed.distinct_lines(spark.createDataFrame(lines, SCHEMAS["book_lines"]))
+def test_word_pairs_run_across_lines_and_blocks(blocks, lines, width):
     expected = [
         (book_id, *pair)
         for book_id, words in brute_force.books(lines).items()
         for distance in range(1, width + 1)
         for pair in zip(words, words[distance:], strict=False)
     ]
-    pairs = feed.word_pairs(feed.tokenized(distinct, Tokenizer()), width)
-    assert sorted(pairs.collect()) == sorted(expected)
+    assert sorted(feed.word_pairs(blocks, width).collect()) == sorted(expected)
 
 
-@pytest.mark.parametrize("max_bytes_in_task", [10, text_rank.MAX_BYTES_IN_TASK])
-def test_text_rank_is_the_same_in_a_task_and_distributed(spark, lines, max_bytes_in_task):
-    lines = [*lines, (99, 1, "tiny book", lines[0][3])]
-    book_lines = spark.createDataFrame(lines, SCHEMAS["book_lines"])
+@pytest.mark.parametrize("max_bytes", [10, text_rank.MAX_BYTES_IN_TASK])
+def test_text_rank_is_the_same_in_a_task_and_distributed(book_lines, blocks, lines, max_bytes):
     expected = [
         (book_id, word, score)
         for book_id, words in brute_force.books(lines).items()
         for word, score in brute_force.text_rank(words).items()
     ]
-    scores = text_rank.word_scores(book_lines, Tokenizer(), max_bytes_in_task)
+    scores = text_rank.word_scores(blocks, text_rank.find_long_books(book_lines, max_bytes))
     assert_same_rows(sorted(scores.collect()), sorted(expected))
