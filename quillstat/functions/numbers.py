@@ -15,6 +15,11 @@ def round_down(number: Column, step: int) -> Column:
     return number - F.pmod(number, F.lit(step))
 
 
+def to_places(number: Column, decimals: int) -> Column:
+    """A sort key that ties numbers equal to ``decimals`` places. ``round`` is far slower."""
+    return F.rint(number * 10.0**decimals)
+
+
 def step_no(position: Column, step: int) -> Column:
     """Which run of ``step`` positions holds ``position``; both count from 1."""
     return F.call_function("div", position + (step - 1), F.lit(step))

@@ -26,10 +26,9 @@ class CatalogStore(Store):
         super().__init__(output)
         self.table = KeyedTable(output, "catalog", SCHEMA, ["book_id"])
         if not output.versions:
-            entry = F.struct(*ENTRY)
-            rows = starting_books.select("book_id", entry.alias("entry"), entry.alias("first_entry"))
+            rows = starting_books.select("book_id", F.struct(*ENTRY).alias("entry"))
             with output.commit("start") as version:
-                self.table.upsert(version, rows)
+                self.table.upsert(version, rows.withColumn("first_entry", F.col("entry")))
 
     def read(self) -> DataFrame:
         """Each book's entry, when it was last seen, and how it compares with the starting one."""

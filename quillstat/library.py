@@ -129,5 +129,5 @@ class Library:
         return requests.outcomes(self.parsed_requests(), self.author_directory())
 
     def compared_pairs(self) -> DataFrame:
-        """Every two books that were compared. Jobs use them repeatedly, so they are checkpointed."""
+        """Every two books that were compared, checkpointed because jobs use them repeatedly."""
         return materialize(requests.compared_pairs(self.request_outcomes()))

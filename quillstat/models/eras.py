@@ -47,7 +47,7 @@ class EraModel(TableModel):
     def train(cls, book_words: DataFrame, books: DataFrame) -> Self:
         """Learn from each book's ``words``, given its ``fold``, ``author_name`` and ``birth_year``.
 
-        An author counts once per word, or the pet words of a prolific one would pass as period words.
+        An author counts once per word, or a prolific one's pet words would pass as period words.
         """
         dated = books.where(F.col("fold") != FINAL)
         year = F.col("birth_year").cast("double")

@@ -22,12 +22,12 @@ from quillstat.models.folds import (
     training_sums,
 )
 from quillstat.operators.joins import lookup
-from quillstat.operators.ordering import first_rows, top_k
+from quillstat.operators.ordering import first_rows
 from quillstat.sources.scratch import materialize
 
 MIN_MARKER_BOOKS = 2
 MIN_LOG_LIKELIHOOD = 3.0
-SUBJECTS_PER_MARKER = 3
+MIN_LIFT = 1.5
 
 
 @dataclass(frozen=True)
@@ -57,26 +57,24 @@ class SubjectModel(TableModel):
         joined = lookup(lookup(recurring, spreads, "words"), sizes, "subject")
 
         seen, spread = F.col("seen"), F.col("spread")
-        measured = by_fold(joined, "seen", "spread", "size", "total").where(seen >= MIN_MARKER_BOOKS)
         expected, elsewhere = spread * F.try_divide("size", "total"), spread - seen
         evidence = log_likelihood(seen, expected) + log_likelihood(elsewhere, spread - expected)
-        significant = measured.where((seen > expected) & (evidence > MIN_LOG_LIKELIHOOD))
-        strongest = materialize(
-            top_k(significant, ["fold", "words"], [evidence.desc(), "subject"], SUBJECTS_PER_MARKER)
-        )
-
         lift = (seen + 1) / (expected + 1)
-        handicaps = strongest.groupBy("fold", "subject").agg(
+        marks = (seen >= MIN_MARKER_BOOKS) & (lift > MIN_LIFT) & (evidence > MIN_LOG_LIKELIHOOD)
+        markers = materialize(by_fold(joined, "seen", "spread", "size", "total").where(marks))
+
+        handicaps = markers.groupBy("fold", "subject").agg(
             F.sum((lift - 1) * expected / F.col("size")).alias("handicap")
         )
-        subjects = for_training(shelves).groupBy("fold", "subject").agg(F.count("*").alias("n_books"))
+        n_books = F.count("*").alias("n_books")
+        subjects = for_training(shelves).groupBy("fold", "subject").agg(n_books)
         return cls(
-            markers=strongest.select("fold", "words", "subject", F.ln(lift).alias("weight")),
+            markers=markers.select("fold", "words", "subject", F.ln(lift).alias("weight")),
             subjects=materialize(subjects.join(handicaps, ["fold", "subject"], "left")),
         )
 
     def predict(self, book_words: DataFrame) -> DataFrame:
-        """Each book's ``predicted_subject``; the most common one if none of its words is a marker."""
+        """Each book's ``predicted_subject``; the most common one if it has no marker."""
         votes = (
             lookup(for_scoring(book_words), self.markers, ["fold", "words"])
             .groupBy("book_id", "fold", "subject")

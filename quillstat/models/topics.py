@@ -1,90 +1,154 @@
-"""Themes by latent Dirichlet allocation, fitted with MLlib's online optimizer."""
+"""Themes by non-negative matrix factorisation of the books' TF-IDF vectors.
 
+Books and themes are fitted in turn. Given the themes, each task solves for the mixes of its own
+books and boils them down to sums per word and theme. Spark adds those up, and they determine the
+next themes. Only the themes, a matrix of bounded size, ever leave the executors.
+"""
+
+import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.clustering import LDA, LocalLDAModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillstat.operators.joins import fan_out
+from quillstat.operators.joins import lookup
+from quillstat.operators.ordering import top_k
 from quillstat.sources.outputs import Output, Version
 from quillstat.sources.scratch import materialize
 
-# The model is a dense matrix of topics by words, so its vocabulary needs a bound.
-MAX_VOCABULARY = 8192
+# Tasks receive this module's functions with their code, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+MAX_VOCABULARY = 4096
 MIN_WORD_BOOKS = 2
 MAX_WORD_SHARE = 0.5
 
-ITERATIONS = 30
-BOOKS_PER_ITERATION = 512
-MIN_BATCH_SHARE = 0.05
+ITERATIONS = 16
+SWEEPS = 10
 SEED = 1
 
 
-def theme_words(book_words: DataFrame, n_books: int) -> list[str]:
-    """The most widespread words, leaving out those in so many books that they mark no theme."""
-    spread = F.col("count")
-    telling = spread.between(MIN_WORD_BOOKS, MAX_WORD_SHARE * n_books)
-    words = book_words.groupBy("words").count().where(telling)
-    return [row.words for row in words.orderBy(spread.desc(), "words").take(MAX_VOCABULARY)]
+def _solve(products: np.ndarray, gram: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Non-negative least squares from the normal equations, by coordinate descent."""
+    solution = start.copy()
+    for _ in range(SWEEPS):
+        for topic in np.flatnonzero(gram.diagonal()):
+            step = (products[:, topic] - solution @ gram[topic]) / gram[topic, topic]
+            solution[:, topic] = np.maximum(solution[:, topic] + step, 0)
+    return solution
+
+
+class _Books:
+    """A batch of books as a sparse matrix of books by terms, with rows of length 1."""
+
+    def __init__(self, batch: pa.RecordBatch) -> None:
+        entries = pc.list_flatten(batch["entries"])
+        self.size = len(batch)
+        self.book = pc.list_parent_indices(batch["entries"]).to_numpy()
+        self.term, weight = (entries.field(name).to_numpy() for name in ("term", "weight"))
+        self.weight = weight / np.sqrt(np.bincount(self.book, weight**2))[self.book]
+
+    def mixes(self, themes: np.ndarray) -> np.ndarray:
+        products = self._times(themes, self.term, self.book, self.size)
+        return _solve(products, themes.T @ themes, np.zeros(products.shape))
+
+    def sums(self, themes: np.ndarray) -> np.ndarray:
+        """The normal equations of the themes: one row per term, then one per theme."""
+        mixes = self.mixes(themes)
+        return np.vstack([self._times(mixes, self.book, self.term, len(themes)), mixes.T @ mixes])
+
+    def _times(self, dense: np.ndarray, inner: np.ndarray, outer: np.ndarray, n: int) -> np.ndarray:
+        return np.column_stack([np.bincount(outer, self.weight * c[inner], n) for c in dense.T])
+
+
+def _improve(books: DataFrame, themes: np.ndarray) -> np.ndarray:
+    n_terms, n_topics = themes.shape
+    topics = [f"topic_{topic}" for topic in range(n_topics)]
+
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nothing = np.zeros((n_terms + n_topics, n_topics))
+        sums = sum((_Books(batch).sums(themes) for batch in batches), nothing)
+        yield pa.record_batch([np.arange(len(sums)), *sums.T], ["row", *topics])
+
+    schema = ", ".join(["row BIGINT", *(f"{topic} DOUBLE" for topic in topics)])
+    added = books.mapInArrow(sum_up, schema).groupBy("row").sum(*topics).toArrow()
+    sums = np.column_stack(added.sort_by("row").columns[1:])
+    improved = _solve(sums[:n_terms], sums[n_terms:], themes)
+    return improved / np.maximum(np.linalg.norm(improved, axis=0), np.finfo(float).tiny)
+
+
+def _vectors(book_counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """One row per book. Counts enter by their logarithm, so no pet word becomes a theme."""
+    entry = F.struct("term", (F.log1p("count") * F.col("rarity")).alias("weight"))
+    known = lookup(book_counts, vocabulary, "words", "left")
+    entries = F.collect_list(F.when(F.col("term").isNotNull(), entry))
+    return known.groupBy("book_id").agg(entries.alias("entries"))
 
 
-def _documents(book_words: DataFrame, vectorizer: CountVectorizerModel, words: DataFrame) -> DataFrame:
-    """One vector per book. A word counts once, so no long book or pet word becomes a theme."""
-    known = book_words.join(F.broadcast(words.withColumn("known", F.col("words"))), "words", "left")
-    listed = known.groupBy("book_id").agg(F.collect_set("known").alias("known"))
-    return vectorizer.transform(fan_out(listed, "book_id")).drop("known")
+def choose_vocabulary(book_counts: DataFrame) -> pa.Table:
+    """``words, rarity, term`` of the most widespread words that still tell books apart."""
+    n_books, spread = book_counts.select("book_id").distinct().count(), F.col("count")
+    chosen = (
+        book_counts.groupBy("words")
+        .count()
+        .where(spread.between(MIN_WORD_BOOKS, MAX_WORD_SHARE * n_books))
+        .orderBy(spread.desc(), "words")
+        .limit(MAX_VOCABULARY)
+        .select("words", F.ln(n_books / spread).alias("rarity"))
+        .toArrow()
+    )
+    return chosen.append_column("term", pa.array(range(len(chosen)), pa.int32()))
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """A fitted LDA model with its vocabulary, both as a vectorizer and as ``term, words``."""
+    """The vocabulary, in which each word also has its ``weights`` in all themes."""
 
-    lda: LocalLDAModel
-    vectorizer: CountVectorizerModel
-    words: DataFrame
+    vocabulary: DataFrame
 
     @classmethod
-    def train(cls, book_words: DataFrame, vocabulary: list[str], n_topics: int) -> Self:
-        """Learn ``n_topics`` themes from each book's different ``words``."""
-        spark = book_words.sparkSession
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "known", "features")
-        words = spark.createDataFrame(list(enumerate(vocabulary)), "term INT, words STRING")
-        documents = materialize(
-            _documents(book_words, vectorizer, words).sortWithinPartitions("book_id")
-        )
-        batch_share = min(1.0, max(MIN_BATCH_SHARE, BOOKS_PER_ITERATION / documents.count()))
-        lda = LDA(
-            k=n_topics, maxIter=ITERATIONS, subsamplingRate=batch_share, learningOffset=1.0, seed=SEED
-        )
-        return cls(lda.fit(documents), vectorizer, words)
+    def train(cls, book_counts: DataFrame, vocabulary: pa.Table, n_topics: int) -> Self:
+        """Learn ``n_topics`` themes from a frequency table by ``book_id``."""
+        spark = book_counts.sparkSession
+        books = materialize(_vectors(book_counts, spark.createDataFrame(vocabulary)))
+        themes = np.random.default_rng(SEED).random((len(vocabulary), n_topics))
+        for _ in range(ITERATIONS):
+            themes = _improve(books, themes)
+        weighted = vocabulary.append_column("weights", pa.array(list(themes)))
+        return cls(spark.createDataFrame(weighted))
 
     def leading_words(self, k: int) -> DataFrame:
-        """``topic, rank, words, weight``: the ``k`` most probable words of each theme."""
-        terms = F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("at", "entry")
-        listed = self.lda.describeTopics(k).select("topic", terms)
-        return listed.join(self.words, F.col("entry.termIndices") == F.col("term")).select(
-            "topic", (F.col("at") + 1).alias("rank"), "words", F.col("entry.termWeights").alias("weight")
-        )
-
-    def mixes(self, book_words: DataFrame) -> DataFrame:
-        """``book_id, topic, share``. A book without any known word has all themes equally."""
-        mixed = self.lda.transform(_documents(book_words, self.vectorizer, self.words))
-        rows = mixed.select("book_id", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share"))
-        return rows.withColumn("share", F.coalesce(F.nullifzero("share"), F.lit(1 / self.lda.getK())))
+        """``words, topic, weight, rank``: the ``k`` weightiest words of each theme."""
+        weights = self.vocabulary.select("words", F.posexplode("weights").alias("topic", "weight"))
+        return top_k(weights.where("weight > 0"), ["topic"], [F.desc("weight"), "words"], k)
+
+    def mixes(self, book_counts: DataFrame) -> DataFrame:
+        """``book_id, topic, share``. A book that fits no theme has all of them equally."""
+        fetched = self.vocabulary.orderBy("term").limit(MAX_VOCABULARY).toArrow()
+        themes = np.array(fetched["weights"].to_pylist())
+
+        def mix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                mixes = _Books(batch).mixes(themes)
+                mixes[~mixes.any(axis=1)] = 1
+                shares = mixes / mixes.sum(axis=1, keepdims=True)
+                yield pa.record_batch({"book_id": batch["book_id"], "shares": list(shares)})
+
+        books = _vectors(book_counts, self.vocabulary)
+        mixed = books.mapInArrow(mix, "book_id BIGINT, shares ARRAY<DOUBLE>")
+        return mixed.select("book_id", F.posexplode("shares").alias("topic", "share"))
 
     def save(self, version: Version) -> None:
         """Store the model."""
-        self.lda.save(version.path("model/lda"))
-        version.write("model/words", self.words)
+        version.write("model/vocabulary", self.vocabulary)
 
     @classmethod
     def load(cls, output: Output) -> Self:
         """The model that the last run stored, ready for new books."""
-        words = output.read("model/words")
-        vocabulary = [row.words for row in words.orderBy("term").take(MAX_VOCABULARY)]
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "known", "features")
-        return cls(LocalLDAModel.load(output.latest().path("model/lda")), vectorizer, words)
+        return cls(output.read("model/vocabulary"))

@@ -32,12 +32,10 @@ def co_occurrences(blocks: DataFrame, min_count: int) -> DataFrame:
         .where(F.col("count") >= min_count)
         .select("words")
     )
-    ends = ("first_word", "second_word")
     pairs = feed.word_pairs(blocks, WINDOW)
-    for end in ends:
+    for end in ("first_word", "second_word"):
         pairs = lookup(pairs, common.toDF(end), end, "left_semi")
-    ways = (F.struct(F.col(a).alias("words"), F.col(b).alias("context")) for a, b in (ends, ends[::-1]))
-    return pairs.select(F.inline(F.array(*ways))).groupBy("words", "context").count()
+    return feed.both_ways(pairs).groupBy("words", F.col("neighbour").alias("context")).count()
 
 
 def embed(pair_counts: DataFrame) -> DataFrame:
@@ -59,11 +57,11 @@ def embed(pair_counts: DataFrame) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("bucket", "weight"))).alias("weights"))
     )
     dense = vectors.dense("weights", F.sequence(F.lit(0), F.lit(CONTEXT_BUCKETS - 1)))
-    wide = fan_out(sparse, "words").select("words", dense.alias("vector"))
+    wide = fan_out(sparse).select("words", dense.alias("vector"))
     wide = materialize(wide.withColumn("vector", vectors.unit(F.col("vector"))))
     if wide.count() <= DIMENSIONS:
         return wide
     features = wide.withColumn("features", array_to_vector("vector"))
-    reduced = PCA(k=DIMENSIONS, inputCol="features", outputCol="reduced").fit(features).transform(features)
-    narrow = reduced.select("words", vector_to_array("reduced").alias("vector"))
+    pca = PCA(k=DIMENSIONS, inputCol="features", outputCol="reduced").fit(features)
+    narrow = pca.transform(features).select("words", vector_to_array("reduced").alias("vector"))
     return narrow.withColumn("vector", vectors.unit(F.col("vector")))

@@ -64,13 +64,14 @@ def search(authors: DataFrame, catalog_books: DataFrame) -> DataFrame:
         lookup(name_terms, term_sizes, "term", "left")
         .groupBy("name")
         .agg(F.min(F.struct(F.zeroifnull("count"), "term"))["term"].alias("term"))
+        .withColumn("wanted", wanted)
     )
     candidates = lookup(lookup(rarest, postings, "term"), indexed, "book_id")
     tiers = F.when(
         _says_complete_works(F.col("terms")), F.lit([names.COMPLETE_TIER, names.PARTIAL_TIER])
     ).otherwise(F.lit([names.PARTIAL_TIER]))
-    hits = candidates.where(_has_all(F.col("terms"), wanted))
-    return hits.withColumn("tier", F.explode(tiers)).drop("term", "terms")
+    hits = candidates.where(_has_all(F.col("terms"), F.col("wanted")))
+    return hits.withColumn("tier", F.explode(tiers)).drop("term", "terms", "wanted")
 
 
 def first_hits(hits: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def first_hits(hits: DataFrame) -> DataFrame:
 
 
 def strict_choices(hits: DataFrame) -> DataFrame:
-    """Per name, the first hit of the first tier in which that hit is the author's and has a text."""
+    """Per name, the first hit of the first tier where that hit is the author's and has a text."""
     valid = names.is_by("author_name", F.col("name")) & F.col("text_url").isNotNull()
     return first_rows(first_hits(hits).where(valid), ["name"], ["tier"])
 

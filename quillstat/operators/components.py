@@ -3,17 +3,20 @@
 In each pass every node joins the neighbour, or itself, that comes first in a fresh pseudo-random
 order, and the graph is rewritten in terms of those leaders. A pass is one aggregation and two
 lookups, so a node may have any number of links, and the graph shrinks by a constant factor per pass
-whatever its shape: a chain of a million nodes takes about as many passes as a tree.
+whatever its shape: a chain of a million nodes takes about as many passes as a tree. Once a count
+shows that few links are left, one task finishes them, which saves a long tail of tiny passes.
 """
 
-from itertools import count
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillstat.operators.joins import lookup
 from quillstat.sources.scratch import stage
 
+MAX_LINKS_IN_TASK = 100_000
+
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` with their leaders, where they have one."""
@@ -27,22 +30,36 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     return votes.groupBy("node").agg(F.min("first")["end"].alias("component"))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def _finish_in_task(links: DataFrame) -> DataFrame:
+    def label(table: pa.Table) -> pa.Table:
+        coded = pa.concat_arrays([*table["a"].chunks, *table["b"].chunks]).dictionary_encode()
+        ends = coded.indices.to_numpy().reshape(2, -1)
+        leader = np.arange(len(coded.dictionary))
+        while np.ptp(leader[ends], axis=0).any():
+            np.minimum.at(leader, leader[ends].max(axis=0), leader[ends].min(axis=0))
+            while (leader != leader[leader]).any():
+                leader = leader[leader]
+        return pa.table({"node": coded.dictionary, "component": coded.dictionary.take(leader)})
+
+    node_type = links.schema["a"].dataType.simpleString()
+    return links.groupBy().applyInArrow(label, f"node {node_type}, component {node_type}")
+
+
+def connected_components(links: DataFrame, max_links_in_task: int = MAX_LINKS_IN_TASK) -> DataFrame:
     """``node, component`` for every node of a two-column table of links between different nodes.
 
     A component is named after an arbitrary one of its nodes.
     """
-    links = stage(links.toDF("a", "b"))
+    links = stage(links.toDF("a", "b").distinct())
     passes = []
-    for seed in count():
-        leaders = stage(_choose_leaders(links, seed))
+    while links.count() > max_links_in_task:
+        leaders = stage(_choose_leaders(links, seed=len(passes)))
         passes.append(leaders)
         moved = _follow(_follow(links, "a", leaders), "b", leaders).where("a != b")
-        links = stage(moved.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct())
-        if links.isEmpty():
-            break
+        ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+        links = stage(moved.select(*ends).distinct())
 
-    components = passes.pop()
+    components = stage(_finish_in_task(links))
     for leaders in reversed(passes):
         components = _follow(leaders, "component", components)
     return components

@@ -38,7 +38,8 @@ def pair_jaccard(pairs: DataFrame, text_sketches: DataFrame) -> DataFrame:
     both = F.theta_intersection(F.theta_intersection(a, b), either)
     ratio = F.theta_sketch_estimate(both) / F.theta_sketch_estimate(either)
     estimate = F.coalesce(ratio, F.when(a.isNotNull() | b.isNotNull(), 0.0))
-    return with_sides(pairs, text_sketches, "left").select(*PAIR, estimate.alias("jaccard_estimate"))
+    sketched = with_sides(pairs, text_sketches, "left")
+    return sketched.select(*PAIR, estimate.alias("jaccard_estimate"))
 
 
 def frequent_words(words: DataFrame, one_in: int) -> DataFrame:

@@ -70,7 +70,8 @@ def describe(blocks: DataFrame, feed: DataFrame, books: DataFrame, how: str = "i
 
     A book's row is copied to each of its blocks first, so a long book is no hot key for the text.
     """
-    return _attach(blocks, lookup(_with_block(feed).select(*BLOCK_KEY).distinct(), books, "book_id"), how)
+    keys = _with_block(feed).select(*BLOCK_KEY).distinct()
+    return _attach(blocks, lookup(keys, books, "book_id"), how)
 
 
 def described_lines(feed: DataFrame, books: DataFrame, how: str = "inner") -> DataFrame:
@@ -123,15 +124,18 @@ def _pass_on(
 
 
 def offsets(blocks: DataFrame, amount: Column) -> DataFrame:
-    """Each block's key, its ``amount``, and as ``offset`` the amounts of the book's earlier blocks."""
+    """Each block's key and ``amount``, and as ``offset`` the sum over its book's earlier blocks."""
+    zero = F.lit(0).cast("long")
+
+    def add_up(amounts: Column) -> Column:
+        return F.aggregate(amounts, zero, lambda so_far, more: so_far + more)
 
     def add_earlier(window: WindowSpec, start: Column) -> Column:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return start + F.zeroifnull(F.sum("summary").over(earlier))
 
-    zero = F.lit(0).cast("long")
     summaries = blocks.select(*BLOCK_KEY, amount.alias("summary"))
-    passed = _pass_on(summaries, lambda all: F.aggregate(all, zero, lambda a, b: a + b), add_earlier, zero)
+    passed = _pass_on(summaries, add_up, add_earlier, zero)
     return passed.withColumnsRenamed({"summary": "amount", "around": "offset"})
 
 
@@ -181,3 +185,12 @@ def word_pairs(blocks: DataFrame, width: int = 1) -> DataFrame:
 
     pairs = F.concat(*map(at_distance, range(1, width + 1)))
     return runs.select("book_id", F.inline(pairs).alias("first_word", "second_word"))
+
+
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """``book_id, words, neighbour``: each of ``word_pairs`` as seen from either of its words."""
+    views = F.array(
+        F.struct(F.col("first_word").alias("words"), F.col("second_word").alias("neighbour")),
+        F.struct(F.col("second_word").alias("words"), F.col("first_word").alias("neighbour")),
+    )
+    return pairs.select("book_id", F.inline(views))

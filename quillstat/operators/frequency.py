@@ -82,7 +82,7 @@ def class_totals(words: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def class_shares(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """From profiles or ``class_totals``, each ``length_class`` with its ``counts`` and ``share``."""
+    """From profiles or ``class_totals``, each ``length_class`` with ``counts`` and ``share``."""
     classes = (
         F.struct(F.lit(label).alias("length_class"), F.col(name).alias("counts"))
         for label, name in CLASS_COLUMNS.items()

@@ -8,7 +8,7 @@ pair than the size of its *smaller* vocabulary.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillstat.functions.numbers import log_likelihood
+from quillstat.functions.numbers import log_likelihood, to_places
 from quillstat.functions.readability import profile_scores
 from quillstat.operators.frequency import count_spectrum, most_frequent_first, profiles
 from quillstat.operators.joins import fan_out, lookup
@@ -18,6 +18,9 @@ from quillstat.sources.scratch import materialize
 PAIR = ["url_a", "url_b"]
 KEYNESS_DECIMALS = 6
 
+# A vocabulary is joined with its pairs in this many shards, so a popular text fills no single task.
+SHARDS = 32
+
 
 def paired_urls(pairs: DataFrame) -> DataFrame:
     """The ``text_url`` of both sides of every pair."""
@@ -65,7 +68,11 @@ def overlaps(pairs: DataFrame, counts: DataFrame) -> DataFrame:
         F.when(size_a <= size_b, url_a).when(size_a > size_b, url_b).alias("text_url"),
         F.when(size_a <= size_b, url_b).otherwise(url_a).alias("other_url"),
     )
-    own_words = lookup(fan_out(smaller_first, *PAIR), counts, "text_url")
+    own_words = lookup(
+        fan_out(smaller_first, *PAIR).withColumn("shard", F.explode(F.lit(list(range(SHARDS))))),
+        counts.withColumn("shard", F.pmod(F.hash("words"), SHARDS)),
+        ["text_url", "shard"],
+    )
     common = (
         lookup(own_words, _as_other(counts), ["other_url", "words"])
         .groupBy(*PAIR)
@@ -98,7 +105,8 @@ def keywords(pairs: DataFrame, counts: DataFrame, k: int) -> DataFrame:
     n, m = F.col("own.total_words"), F.col("other.total_words")
     # Against a vanishingly short text, rounding makes different counts tie; then all words compete.
     counts_tell_apart = F.log1p(m / n) > 10.0**-KEYNESS_DECIMALS
-    depth = F.least("own.distinct_words", F.when(counts_tell_apart, F.col("other.distinct_words") + k))
+    enough = F.when(counts_tell_apart, F.col("other.distinct_words") + k)
+    depth = F.least("own.distinct_words", enough)
     places = fan_out(sides, *PAIR).select(
         *PAIR,
         "side",
@@ -117,14 +125,14 @@ def keywords(pairs: DataFrame, counts: DataFrame, k: int) -> DataFrame:
     keyness = 2 * (log_likelihood(x, n * rate) + log_likelihood(y, m * rate))
     overused = (y == 0) | (x.cast("decimal(19)") * m > y.cast("decimal(19)") * n)
     scored = both.fillna({"other_count": 0}).where(overused).withColumn("keyness", keyness)
-    order = [F.round("keyness", KEYNESS_DECIMALS).desc(), "words"]
+    order = [to_places(F.col("keyness"), KEYNESS_DECIMALS).desc(), "words"]
     return top_k(scored, [*PAIR, "side"], order, k).select(
         *PAIR, "side", "rank", "words", "count", "other_count", "keyness"
     )
 
 
 def equal_size_scores(pairs: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each side's scores with the longer text thinned, in expectation, to the shorter one's size."""
+    """Each side's scores with the longer text thinned, in expectation, to the other's size."""
     counts = materialize(counts)
     spectra = (
         count_spectrum(counts, ["text_url"])

@@ -1,7 +1,5 @@
 """Statistics that depend on the order of a book's tokens. All start from ``feed.token_blocks``."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,18 +12,15 @@ from quillstat.sources.scratch import materialize
 
 
 def _steps_in_block(step: int) -> Column:
-    """The numbers of the runs of ``step`` tokens that a block with ``feed.offsets`` has a part of."""
+    """The numbers of the runs of ``step`` tokens that overlap a block with ``feed.offsets``."""
     offset = F.col("offset")
     return F.sequence(step_no(offset + 1, step), step_no(offset + F.col("amount"), step))
 
 
-def _for_each_token(of_line: Callable[[Column, Column], Column]) -> Column:
-    """One value per token of a block, from an array for each line's number of tokens and index."""
-    return F.flatten(F.transform("lines", lambda line, index: of_line(F.size(line["tokens"]), index)))
-
-
 def _with_line_index(blocks: DataFrame) -> DataFrame:
-    return blocks.withColumn("line_index", _for_each_token(lambda n, index: F.array_repeat(index, n)))
+    """Add an array that tells for each token of a block which of its ``lines`` has it."""
+    per_line = F.transform("lines", lambda line, i: F.array_repeat(i, F.size(line["tokens"])))
+    return blocks.withColumn("line_index", F.flatten(per_line))
 
 
 def _line_of(token_index: Column) -> Column:
@@ -110,7 +105,7 @@ def collocation_strengths(blocks: DataFrame, min_count: int) -> DataFrame:
 
 
 def uses_in_context(blocks: DataFrame, width: int) -> DataFrame:
-    """Every use of the word in column ``words``, in blocks that went through ``feed.with_context``."""
+    """Every use of the word in column ``words``, in blocks from ``feed.with_context``."""
 
     def use(index: Column) -> Column:
         preceding = F.size("before") + index
@@ -124,11 +119,12 @@ def uses_in_context(blocks: DataFrame, width: int) -> DataFrame:
             _line_of(index)["value"].alias("value"),
         )
 
+    token_nos = F.transform("lines", lambda line: F.sequence(F.lit(1), F.size(line["tokens"])))
     indexes = F.sequence(F.lit(0), F.size("tokens") - 1)
     found = F.filter(indexes, lambda index: F.get("tokens", index) == F.col("words"))
     return (
         _with_line_index(blocks)
-        .withColumn("token_nos", _for_each_token(lambda n, _: F.sequence(F.lit(1), n)))
+        .withColumn("token_nos", F.flatten(token_nos))
         .withColumn("run", F.concat("before", "tokens", "after"))
         .select("book_id", F.inline(F.transform(found, use)))
     )

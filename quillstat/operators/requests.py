@@ -44,7 +44,7 @@ def by_tier(authors: DataFrame) -> DataFrame:
 
 
 def with_books(parsed: DataFrame, directory: DataFrame) -> DataFrame:
-    """Add ``book_1`` and ``book_2``: each name's row of the directory as a struct, if it has one."""
+    """Add ``book_1`` and ``book_2``: each name's row of the directory as a struct, or null."""
     book = F.struct(*(column for column in directory.columns if column != "name"))
     for slot in SLOTS:
         books = directory.select(F.col("name").alias(f"name_{slot}"), book.alias(f"book_{slot}"))
@@ -113,7 +113,7 @@ def sessions(request_outcomes: DataFrame) -> DataFrame:
 
 
 def mentions(requests_with_books: DataFrame) -> DataFrame:
-    """One row per request and different ``typed_name``, with its ``partner`` and if ``resolved``."""
+    """``typed_name, partner, resolved`` once for each different name in each request."""
 
     def mention(typed: Column, partner: Column, resolved: Column) -> Column:
         return F.struct(

@@ -88,9 +88,14 @@ def listed_books(decoded: DataFrame) -> DataFrame:
 
 
 def answers(decoded: DataFrame) -> DataFrame:
-    """Each usable response with its ``hit``: the first book, unless the response counts none."""
-    hit = F.when(~F.col("total_hits").eqNullSafe(0), F.get("books", 0))
-    return usable(decoded).select("search_text", "response_id", "fetched_at", hit.alias("hit"))
+    """Each usable response with its ``hit``: the first book, unless the response counts none.
+
+    The hit gains the field ``name``, the one typed name that its author answers to.
+    """
+    first = F.when(~F.col("total_hits").eqNullSafe(0), F.get("books", 0))
+    hit = F.col("hit").withField("name", names.catalog_name("hit.author_name"))
+    with_hits = usable(decoded).withColumn("hit", first)
+    return with_hits.select("search_text", "response_id", "fetched_at", hit.alias("hit"))
 
 
 def latest_answers(all_answers: DataFrame) -> DataFrame:
@@ -101,7 +106,7 @@ def latest_answers(all_answers: DataFrame) -> DataFrame:
 
 def is_valid_hit(hit: Column, name: Column) -> Column:
     """Whether a hit is by the typed author and has a plain text; never null."""
-    return names.is_by(hit["author_name"], name) & hit["text_url"].isNotNull()
+    return hit["name"].eqNullSafe(name) & hit["text_url"].isNotNull()
 
 
 def author_directory(latest: DataFrame) -> DataFrame:
@@ -110,9 +115,7 @@ def author_directory(latest: DataFrame) -> DataFrame:
     A hit is valid for one typed name only, the one spelled by its own author. So books can be
     chosen from the answers alone, once per author instead of once per request.
     """
-    named = latest.where(F.col("hit.text_url").isNotNull()).select(
-        names.catalog_name("hit.author_name").alias("name"), "search_text", "hit"
-    )
+    named = latest.where(F.col("hit.text_url").isNotNull()).select("hit.name", "search_text", "hit")
     tier = F.coalesce(
         *(
             F.when(F.col("search_text") == text, tier)

@@ -35,7 +35,7 @@ def sentence_sizes(blocks: DataFrame) -> DataFrame:
 
 
 def syllable_counts(pronunciations: DataFrame) -> DataFrame:
-    """``spelling, syllables`` by each word's first pronunciation; a vowel ends in a stress digit."""
+    """``spelling, syllables`` by each word's first pronunciation. Vowels end in a digit."""
     vowels = F.size(F.filter("phones", lambda phone: phone.rlike(r"[0-9]\z")))
     return pronunciations.groupBy(F.col("word").alias("spelling")).agg(
         F.min_by(vowels, "variant_no").alias("syllables")

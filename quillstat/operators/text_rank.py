@@ -35,6 +35,7 @@ def word_scores(blocks: DataFrame, long_books: DataFrame) -> DataFrame:
     blocks = blocks.select(*feed.BLOCK_KEY, "tokens")
     if long_books.isEmpty():
         return _scores_in_task(blocks)
+    blocks = materialize(blocks)
     short = _scores_in_task(lookup(blocks, long_books, "book_id", "left_anti"))
     long = _scores_distributed(lookup(blocks, long_books, "book_id", "left_semi"))
     return short.unionByName(long)
@@ -45,8 +46,9 @@ def _scores_in_task(blocks: DataFrame) -> DataFrame:
         """All books of a batch are iterated at once, as one graph without links between them."""
         for books in batches:
             coded = pc.list_flatten(books["tokens"]).dictionary_encode()
-            book_of, n_words = pc.list_parent_indices(books["tokens"]).to_numpy(), len(coded.dictionary)
-            nodes, node_of = np.unique(book_of * n_words + coded.indices.to_numpy(), return_inverse=True)
+            word_of, n_words = coded.indices.to_numpy(), len(coded.dictionary)
+            book_of = pc.list_parent_indices(books["tokens"]).to_numpy()
+            nodes, node_of = np.unique(book_of * n_words + word_of, return_inverse=True)
 
             linked = (book_of[:-1] == book_of[1:]) & (node_of[:-1] != node_of[1:])
             left, right = node_of[:-1][linked], node_of[1:][linked]
@@ -69,14 +71,9 @@ def _scores_in_task(blocks: DataFrame) -> DataFrame:
 def _scores_distributed(blocks: DataFrame) -> DataFrame:
     node = ["book_id", "words"]
     blocks = materialize(fan_out(blocks))
-    ends = ("first_word", "second_word")
-    ways = (F.struct(F.col(a).alias("words"), F.col(b).alias("to")) for a, b in (ends, ends[::-1]))
+    pairs = feed.word_pairs(blocks).where(F.col("first_word") != F.col("second_word"))
     weights = stage(
-        feed.word_pairs(blocks)
-        .where(F.col("first_word") != F.col("second_word"))
-        .select("book_id", F.inline(F.array(*ways)))
-        .groupBy(*node, "to")
-        .agg(F.count("*").alias("weight"))
+        feed.both_ways(pairs).groupBy(*node, "neighbour").agg(F.count("*").alias("weight"))
     )
     # Weights are symmetric, so those that flow into a word add up to its strength again.
     strength = F.sum("weight").alias("strength")
@@ -85,7 +82,7 @@ def _scores_distributed(blocks: DataFrame) -> DataFrame:
     for _ in range(ITERATIONS):
         scores = materialize(
             lookup(weights, scores, node)
-            .groupBy("book_id", F.col("to").alias("words"))
+            .groupBy("book_id", F.col("neighbour").alias("words"))
             .agg(strength, (BASE_SCORE + DAMPING * inflow).alias("score"))
         )
     words = blocks.select("book_id", F.explode("tokens").alias("words")).distinct()

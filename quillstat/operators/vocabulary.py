@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quillstat.functions.numbers import step_no, sum_of_logs, sum_of_squared_logs
+from quillstat.functions.numbers import step_no, sum_of_logs, sum_of_squared_logs, to_places
 from quillstat.operators.frequency import count_spectrum
 from quillstat.operators.joins import lookup
 from quillstat.operators.ordering import top_k
@@ -84,7 +84,7 @@ def tf_idf_leaders(book_counts: DataFrame, k: int) -> DataFrame:
     spread = counts.groupBy("words").agg(F.count("*").alias("n_books"))
     rarity = F.ln(sizes.agg(F.count("total_words")).scalar() / F.col("n_books"))
     weighted = lookup(counts, spread, "words").withColumn("weight", F.col("count") * rarity)
-    leaders = top_k(weighted, ["book_id"], [F.round("weight", 9).desc(), "words"], k)
+    leaders = top_k(weighted, ["book_id"], [to_places(F.col("weight"), 9).desc(), "words"], k)
     score = F.col("weight") / F.col("total_words")
     return leaders.join(sizes, "book_id").select(
         "book_id", "rank", "words", "count", "n_books", score.alias("score")
@@ -140,7 +140,7 @@ def trends(counts: DataFrame, period: str, min_count: int) -> DataFrame:
 
 
 def widespread_words(book_counts: DataFrame, by: str, min_books: int) -> DataFrame:
-    """The words that at least half the books of a group have, in groups of ``min_books`` or more."""
+    """The words in at least half of a group's books, for groups of ``min_books`` or more."""
     counts = materialize(book_counts)
     sizes = counts.groupBy(by, "book_id").agg(F.sum("count").alias("total_words"))
     groups = sizes.groupBy(by).agg(F.count("total_words").alias("group_books"))

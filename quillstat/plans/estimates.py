@@ -40,7 +40,7 @@ def approx_vocabulary_sizes(
 def approx_pair_overlap(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The Jaccard index of each compared pair, from one stored sketch per text (``text_sketches``)."""
+    """The Jaccard index of each compared pair, from the stored ``text_sketches`` alone."""
     library = Library(spark, data_dir)
     compared = library.compared_pairs()
     passages = library.passages(library.current_texts(pairs.paired_urls(compared)))
@@ -72,7 +72,7 @@ def approx_similar_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     library = Library(spark, data_dir)
     lines = library.lines_with(library.signed_books())
     habits = style.stop_word_habits(lines, ["author_name"], library.tokenizer)
-    rates = F.transform(vectors.strings(library.tokenizer.stop_words), style.rate_of)
+    rates = style.rates_of(vectors.strings(library.tokenizer.stop_words))
     points = habits.select(F.col("author_name").alias("id"), rates.alias("vector"))
     closest = neighbours.nearest_others(points, SIMILAR_AUTHORS)
     return closest.toDF("author_name", "rank", "similar_author", "distance")

@@ -15,7 +15,9 @@ def catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     return store.load(library.tables.read("catalog_responses"))
 
 
-def word_count_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def word_count_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Word counts over all downloaded books, where a newer text takes the place of the older."""
     library = Library(spark, data_dir)
     store = WordCountStore(Output(spark, output_dir), library.tokenizer)

@@ -79,7 +79,7 @@ def unresolved_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     reason = (
         F.when(F.col("response_id").isNull(), "no_response")
         .when(F.col("hit").isNull(), "no_hits")
-        .when(~names.is_by("hit.author_name", F.col("name")), "other_author")
+        .when(~F.col("hit.name").eqNullSafe(F.col("name")), "other_author")
         .otherwise("no_text_url")
     )
     answered = lookup(searches, latest, "search_text", "left")

@@ -45,7 +45,7 @@ def text_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 
 def text_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The lines of every downloaded book, as read from the text files that it is first stored in."""
+    """The lines of every downloaded book, read from the text files that it is first stored in."""
     return corpus_files.read_corpora(spark, _write_corpora(spark, data_dir, output_dir))
 
 

@@ -129,7 +129,8 @@ def stop_word_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = library.tables.read("stop_words").select(
         "lang", F.concat("word", F.lit(" ")).alias("words"), F.lit(True).alias("listed")
     )
-    return lookup(candidates, listed.distinct(), ["lang", "words"], "left").fillna({"listed": False})
+    flagged = lookup(candidates, listed.distinct(), ["lang", "words"], "left")
+    return flagged.fillna({"listed": False})
 
 
 def word_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ PART_CHARS = 1024 * 1024
 
 
 def write_corpora(texts: DataFrame, key: str, folder: str, part_chars: int = PART_CHARS) -> None:
-    """Write column ``text`` of a table with one row per ``key`` to a new folder, with LF line ends."""
+    """Write the ``text`` of each ``key`` to a new folder, with LF line ends."""
     text = F.regexp_replace("text", r"\r\n?", "\n")
     cut = matches(text, rf"(?s)(?=.).{{0,{part_chars}}}+[^\n]*\n?")
     parts = texts.select(key, F.posexplode(cut).alias("part_no", "value"))
@@ -47,7 +47,8 @@ def list_corpus_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_text_files(spark: SparkSession, *paths: str) -> DataFrame:
     """``corpus, value`` for each line of any text files, each file being a corpus."""
-    return spark.read.text(list(paths)).select(F.col("_metadata.file_path").alias("corpus"), "value")
+    lines = spark.read.text(list(paths))
+    return lines.select(F.col("_metadata.file_path").alias("corpus"), "value")
 
 
 def _with_key(rows: DataFrame, folder: str, column: Column) -> DataFrame:

@@ -45,7 +45,7 @@ class Tables:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def stream(self, name: str) -> DataFrame:
-        """A table as a stream of the files that it has and gains, a row group per core at a time."""
+        """A table as a stream of its old and new files, about a row group per core at a time."""
         # The file source takes a single file only when the path is a pattern.
         pattern = f"{self.folder}/{{{name}.parquet}}"
         reader = self.spark.readStream.schema(SCHEMAS[name])

@@ -42,7 +42,9 @@ def stream_daily_top_words(
     return lines.daily_lists(feed, library.tokenizer, Output(spark, output_dir)).catch_up()
 
 
-def stream_new_words(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_new_words(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """A register of when and where each word first entered the library."""
     library = Library(spark, data_dir)
     feed = library.tables.stream("book_lines")
@@ -52,7 +54,7 @@ def stream_new_words(spark: SparkSession, data_dir: str, output_dir: str | None
 def stream_book_deliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Each book's deliveries, which pauses of over half an hour separate, and if they have holes."""
+    """Each book's deliveries between pauses of over half an hour, and whether they have holes."""
     feed = Tables(spark, data_dir).stream("book_lines")
     return lines.deliveries(feed, Output(spark, output_dir)).catch_up()
 

@@ -145,9 +145,9 @@ def _number_by_pauses(spans: DataFrame) -> DataFrame:
 
     The window sees at most two rows per half hour of a book, however many lines it has.
     """
-    in_time = Window.partitionBy("book_id").orderBy("started_at")
     micros = F.unix_micros("started_at")
-    earlier = Window.partitionBy("book_id").orderBy(micros).rangeBetween(Window.unboundedPreceding, -1)
+    in_time = Window.partitionBy("book_id").orderBy(micros)
+    earlier = in_time.rangeBetween(Window.unboundedPreceding, -1)
     pause = micros - F.max(F.unix_micros("ended_at")).over(earlier)
     marked = spans.withColumn("opens", pause > MAX_PAUSE_SECONDS * 1_000_000)
     return marked.withColumn("span", F.count_if("opens").over(in_time))

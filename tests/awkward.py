@@ -1,4 +1,4 @@
-"""A small library full of awkward rows. All names, links and broken texts are made up for the tests.
+"""A small library full of awkward rows. All names, links and texts are made up for the tests.
 
 It has nulls wherever they are allowed, repeated rows, ties in every ordering, values on both sides
 of every limit, line numbers that are negative or huge, and one book with a third of all lines.
@@ -44,7 +44,8 @@ def _author(rng: random.Random, book_id: int) -> str | None:
 
 def _title(rng: random.Random) -> str | None:
     about = "A Life of {} {}".format(*rng.choice(PEOPLE))
-    return rng.choice(["Poems", "The Complete\nWorks", "Works, complete", "Incomplete works", about, None])
+    collected = ["The Complete\nWorks", "Works, complete", "Incomplete works"]
+    return rng.choice(["Poems", *collected, about, None])
 
 
 def _formats(rng: random.Random, book_id: int) -> dict | None:
@@ -53,11 +54,14 @@ def _formats(rng: random.Random, book_id: int) -> dict | None:
 
 
 def book_lines(rng: random.Random) -> list[tuple]:
+    def read_at():
+        return at(rng.randrange(-20, 250) * 600 + rng.choice([0, 1e-6]))
+
     numbers = {book_id: rng.sample(range(1, 60), rng.randrange(1, 40)) for book_id in range(5, 65)}
     numbers[1] = rng.sample(range(-2000, 6000), 600)
     numbers[2] = [-(2**61), *range(0, 40_000, 1024), *range(2**22, 2**26, 2**21), 2**61]
     rows = [
-        (book_id, line_no, _line(rng, book_id), at(rng.randrange(-20, 250) * 600 + rng.choice([0, 1e-6])))
+        (book_id, line_no, _line(rng, book_id), read_at())
         for book_id, line_nos in numbers.items()
         for line_no in line_nos
     ]
@@ -67,7 +71,8 @@ def book_lines(rng: random.Random) -> list[tuple]:
         70: [None],
         71: ["one\ntwo. three\rfour", "five.\r\n", "every word once"],
     }
-    rows += [(b, n, value, at(0)) for b, values in special.items() for n, value in enumerate(values)]
+    for book_id, values in special.items():
+        rows += [(book_id, line_no, value, at(0)) for line_no, value in enumerate(values)]
     rows += rng.choices(rows, k=150)
     rng.shuffle(rows)
     return rows
@@ -99,18 +104,22 @@ def catalog_books(rng: random.Random) -> list[tuple]:
 
 def book_downloads(rng: random.Random) -> list[tuple]:
     def text(book_id: int) -> str:
-        lines = (_line(rng, book_id) + rng.choice(["\n", "\r", "\r\n"]) for _ in range(rng.randrange(1, 30)))
+        size = rng.randrange(1, 30)
+        lines = (_line(rng, book_id) + rng.choice(["\n", "\r", "\r\n"]) for _ in range(size))
         return rng.choice(["", BOM, BOM * 2]) + "".join(lines) + rng.choice(["", "last"])
 
+    def fetched_at():
+        return at(rng.randrange(8) * 300 + rng.choice([0, 0.0015]))
+
     statuses = [200] * 6 + [404, None]
     fetches = [
-        (url(b), at(rng.randrange(8) * 300 + rng.choice([0, 0.0015])), rng.choice(statuses), text(b))
+        (url(b), fetched_at(), rng.choice(statuses), text(b))
         for b in [*range(17), *rng.choices(range(17), k=30), *[0] * 20]
     ]
     fetches += [(fetches[0][0], at(2100), 200, fetches[0][3]), (url(1), at(9000), 200, None)]
     bare = {17: "", 18: BOM, 19: "\n", 20: "The of 123.", 21: None}
     fetches += [(url(b), at(600), 200, value) for b, value in bare.items()]
-    fetches += [(url(17), at(0), 200, "withdrawn words"), (url(22), at(0), 503, "<html>busy</html>")]
+    fetches += [(url(17), at(0), 200, "withdrawn words"), (url(22), at(0), 503, "<p>busy</p>")]
     rng.shuffle(fetches)
     return [(download_id, *fetch) for download_id, fetch in enumerate(fetches)]
 

@@ -7,7 +7,13 @@ import pytest
 from quillstat.jobs import JOBS
 from quillstat.statements import FILES
 from tests import awkward
-from tests.support import LARGE_DATA_PLANS, assert_matches_sql, sample_tables, settings, write_tables
+from tests.support import (
+    LARGE_DATA_PLANS,
+    assert_matches_sql,
+    sample_tables,
+    settings,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
@@ -22,7 +28,8 @@ def runs(request, spark, tmp_path_factory):
     def run(name):
         return JOBS[name](spark, data_dir).toArrow()
 
-    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+    tests = (test for test in request.session.items if test.module is request.module)
+    cases = (test.callspec.params for test in tests)
     selected = [case["name"] for case in cases if case["runs"] == request.param]
     plans = LARGE_DATA_PLANS if request.param == "awkward" else {}
     with settings(spark, plans), ThreadPoolExecutor(4) as pool:

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from statistics import mode
 
 import numpy as np
 import pytest
@@ -46,7 +47,7 @@ def text(book_id):
 
 
 def write_library(folder, labels, texts=text):
-    """A library of the books in ``labels``, plus a repeated line, a null and a book of stop words."""
+    """The books in ``labels``, plus a repeated line, a null and a book of stop words."""
     lines = [(b, n, value, at(0)) for b in labels for n, value in enumerate(texts(b))]
     lines += [lines[0], (lines[0][0], 99, None, at(0)), (-1, 1, "a about 12", at(0))]
     catalog = [
@@ -104,7 +105,8 @@ def test_books_are_dated(spark, planted, new_books, tmp_path):
 
 def test_subjects_are_recognised(spark, planted, new_books, tmp_path):
     predictions = learning.subject_prediction(spark, planted, str(tmp_path))
-    assert {row.book_id for row in predictions.collect() if not row.labelled} == set(range(0, N_BOOKS, 11))
+    unlabelled = {row.book_id for row in predictions.collect() if not row.labelled}
+    assert unlabelled == set(range(0, N_BOOKS, 11))
     assert share_right(predictions, 2) > 0.95
     output = Output(spark, str(tmp_path))
     assert output.read("report").first().accuracy > 0.95
@@ -112,7 +114,8 @@ def test_subjects_are_recognised(spark, planted, new_books, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "job, chance", [(learning.authorship_attribution, 1 / N_AUTHORS), (learning.subject_prediction, 1 / 4)]
+    "job, chance",
+    [(learning.authorship_attribution, 1 / N_AUTHORS), (learning.subject_prediction, 1 / 4)],
 )
 def test_a_book_does_not_learn_its_own_label(spark, mislabelled, tmp_path, job, chance):
     job(spark, mislabelled, str(tmp_path))
@@ -130,7 +133,11 @@ def test_an_authors_own_year_has_no_effect_on_their_books(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "job, field",
-    [(learning.authorship_attribution, 0), (learning.era_estimation, 1), (learning.subject_prediction, 2)],
+    [
+        (learning.authorship_attribution, 0),
+        (learning.era_estimation, 1),
+        (learning.subject_prediction, 2),
+    ],
 )
 def test_two_labelled_books_are_enough_to_predict_each_other(spark, tmp_path, job, field):
     predictions = job(spark, write_library(tmp_path, {1: truth(1), 9: truth(9)}))
@@ -145,7 +152,7 @@ def test_topics_recover_the_subjects(spark, tmp_path):
     mixes = learning.book_topics(spark, data_dir, str(tmp_path / "out"), n_topics=8).toPandas()
     assert np.allclose(mixes.groupby("book_id").share.sum(), [1] * 120)
     main = mixes.loc[mixes.groupby("book_id").share.idxmax()]
-    told = [Counter(word[:3] for word in words.split()).most_common(1)[0][0] for words in main.leading_words]
+    told = [mode(word[:3] for word in words.split()) for words in main.leading_words]
     assert np.mean([truth(b)[2] == subject for b, subject in zip(main.book_id, told)]) > 0.9
 
     stored = TopicModel.load(Output(spark, str(tmp_path / "out")))
@@ -171,7 +178,8 @@ def test_two_spellings_of_a_word_are_each_others_nearest(spark, tmp_path):
 
 def test_style_clusters_have_settled(spark, tmp_path):
     sample = sample_tables("sf0.01")
-    books = learning.book_style_clusters(spark, sample, str(tmp_path)).toPandas().set_index("book_id")
+    clustered = learning.book_style_clusters(spark, sample, str(tmp_path))
+    books = clustered.toPandas().set_index("book_id")
     audits = {row[0]: row for row in sql_rows("cleaning_loss_audit", sample)}
     expected = {
         b: (chars / n, hard / n, audits[b][4] / audits[b][3])

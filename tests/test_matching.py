@@ -42,11 +42,14 @@ def test_no_name_within_two_edits_is_missed(spark, end_chars):
     assert sorted(found.collect()) == sorted(match for match in measured if match[2] <= 2)
 
 
-def test_components_of_a_long_chain_a_star_and_a_ring(spark):
+@pytest.mark.parametrize("max_links_in_task", [0, 50, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_ring(spark, max_links_in_task):
     chain = [(n, n + 1) for n in range(300)]
     star = [(1000, n) for n in range(1001, 1400)]
     ring = [(2000, 2001), (2001, 2002), (2002, 2000), (2001, 2000)]
-    found = connected_components(spark.createDataFrame(chain + star + ring))
+    links = chain + star + ring
+    random.Random(1).shuffle(links)
+    found = connected_components(spark.createDataFrame(links), max_links_in_task)
     groups = found.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     expected = [range(301), range(1000, 1400), range(2000, 2003)]
     assert sorted(row.nodes for row in groups.collect()) == list(map(list, expected))
@@ -63,7 +66,8 @@ def test_keywords_against_a_vanishingly_short_text_are_still_exact(spark):
 
 
 def test_neighbours_are_found_in_pure_noise(spark):
-    assert share_within_true_neighbours(spark, np.random.default_rng(1).normal(size=(2500, 40))) > 0.9
+    vectors = np.random.default_rng(1).normal(size=(2500, 40))
+    assert share_within_true_neighbours(spark, vectors) > 0.9
 
 
 def test_neighbours_with_a_third_of_all_points_equal_and_cells_cut_into_tiles(spark, monkeypatch):

@@ -21,7 +21,9 @@ def many_partitions(spark):
 @pytest.fixture
 def rows():
     rng = random.Random(3)
-    return [(rng.choice("aaaabcd"), i, float(rng.choice([5, 5, rng.randrange(40)]))) for i in range(400)]
+    return [
+        (rng.choice("aaaabcd"), i, float(rng.choice([5, 5, rng.randrange(40)]))) for i in range(400)
+    ]
 
 
 @pytest.fixture

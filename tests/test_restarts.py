@@ -68,7 +68,7 @@ def test_late_and_repeated_rows_over_three_runs(spark, tmp_path, name):
 
 
 @pytest.mark.parametrize("name", ["stream_corpus_profile", "word_count_merge", "catalog_upsert"])
-def test_a_stop_before_the_commit_leaves_the_table_readable_and_loses_nothing(spark, tmp_path, name):
+def test_a_stop_before_the_commit_changes_and_loses_nothing(spark, tmp_path, name):
     feed = Deliveries(tmp_path, name)
     arguments = (spark, feed.data_dir, str(feed.output_dir))
     feed.deliver(0)

@@ -87,7 +87,7 @@ def test_options_switch_the_quirks_off(spark):
 def test_words_are_the_exploded_tokens(spark):
     texts = [*set(random_texts(500)), None]
     rows = spark.createDataFrame(list(enumerate(texts)), "id INT, value STRING")
-    expected = sorted((i, word) for i, text in enumerate(texts) for word in brute_force.tokens(text))
+    expected = sorted((i, w) for i, text in enumerate(texts) for w in brute_force.tokens(text))
     assert sorted(Tokenizer().words(rows, ["id"]).collect()) == expected
 
     kept = Tokenizer().words(rows, ["id"], keep_empty=True).collect()
