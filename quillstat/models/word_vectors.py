@@ -32,10 +32,12 @@ def co_occurrences(blocks: DataFrame, min_count: int) -> DataFrame:
         .where(F.col("count") >= min_count)
         .select("words")
     )
-    pairs = feed.word_pairs(blocks, WINDOW)
-    for end in ("first_word", "second_word"):
+    ends = ["first_word", "second_word"]
+    pairs = feed.word_pairs(blocks, WINDOW).groupBy(*ends).count()
+    for end in ends:
         pairs = lookup(pairs, common.toDF(end), end, "left_semi")
-    return feed.both_ways(pairs).groupBy("words", F.col("neighbour").alias("context")).count()
+    grouped = feed.both_ways(pairs).groupBy("words", F.col("neighbour").alias("context"))
+    return grouped.agg(F.sum("count").alias("count"))
 
 
 def embed(pair_counts: DataFrame) -> DataFrame:

@@ -26,8 +26,8 @@ SECTION_BITS = 12
 def _with_block(feed: DataFrame) -> DataFrame:
     # A key that Spark knows to be filled gets no null filters from joins. Those would reach only
     # some uses of the feed, and stop Spark from sharing one shuffle between them.
-    key = {"book_id": F.col("book_id"), "block": F.shiftright("line_no", BLOCK_BITS)}
-    return feed.withColumns({name: F.coalesce(value, F.lit(0)) for name, value in key.items()})
+    block = F.coalesce(F.shiftright("line_no", BLOCK_BITS), F.lit(0))
+    return feed.where(F.col("book_id").isNotNull()).withColumn("block", block)
 
 
 def _gather(feed: DataFrame, *content: str) -> DataFrame:
@@ -188,9 +188,9 @@ def word_pairs(blocks: DataFrame, width: int = 1) -> DataFrame:
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
-    """``book_id, words, neighbour``: each of ``word_pairs`` as seen from either of its words."""
+    """Two rows for each of ``word_pairs``: either of its ``words`` with its ``neighbour``."""
     views = F.array(
         F.struct(F.col("first_word").alias("words"), F.col("second_word").alias("neighbour")),
         F.struct(F.col("second_word").alias("words"), F.col("first_word").alias("neighbour")),
     )
-    return pairs.select("book_id", F.inline(views))
+    return pairs.select("*", F.inline(views)).drop("first_word", "second_word")

@@ -7,6 +7,7 @@ from quillstat.functions import names
 from quillstat.functions.text import count_of, parts
 from quillstat.operators.joins import lookup
 from quillstat.operators.ordering import first_rows
+from quillstat.operators.repeats import once
 
 SLOTS = (1, 2)
 
@@ -19,7 +20,7 @@ def parse(requests: DataFrame) -> DataFrame:
 
     Both names are null if the request is malformed. Works on streams too.
     """
-    cut = requests.dropDuplicates(["request_id"]).withColumn("parts", parts("raw"))
+    cut = once(requests, ["request_id"]).withColumn("parts", parts("raw"))
     name_1, name_2 = names.requested_names(F.col("parts"))
     parsed = {"n_parts": count_of("parts"), "name_1": name_1, "name_2": name_2}
     return cut.withColumns(parsed).drop("parts")

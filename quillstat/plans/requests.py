@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from quillstat.functions import names
 from quillstat.library import Library
-from quillstat.operators import ordering, requests, responses
-from quillstat.operators.joins import lookup
+from quillstat.operators import frequency, ordering, report, requests, responses
+from quillstat.operators.joins import fan_out, lookup
 from quillstat.sources.outputs import Output
 from quillstat.sources.scratch import materialize
 
@@ -31,6 +31,27 @@ def compare_authors(spark: SparkSession, data_dir: str, output_dir: str | None =
         return version.write("comparisons", comparisons)
 
 
+def comparison_report(
+    spark: SparkSession, data_dir: str, *, request: str | None = None
+) -> DataFrame:
+    """The full report, word lists included, on both authors of every request that can be served.
+
+    Given a ``request`` such as ``"ann reed, bo ng"``, it answers that instead of the logged ones.
+    """
+    library = Library(spark, data_dir)
+    parsed = library.parsed_requests()
+    if request is not None:
+        parsed = requests.parse(spark.createDataFrame([(0, request)], ["request_id", "raw"]))
+    outcomes = requests.outcomes(parsed, library.author_directory())
+    authors = materialize(requests.accepted_authors(outcomes).select(*AUTHOR, "text_url"))
+
+    passages = library.passages(library.current_texts(authors))
+    counts = materialize(library.count_words(passages, "text_url", keep_empty=True))
+    profiles = frequency.profiles(counts, ["text_url"])
+    lines = report.report_lines(counts.dropna(), profiles, ["text_url"])
+    return lookup(fan_out(authors), lines, "text_url")
+
+
 def author_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The book chosen for both authors of every request that can be served.
 

@@ -29,7 +29,7 @@ def stream_corpus_profile(
 ) -> DataFrame:
     """Every book's totals and scores, kept current while its lines arrive."""
     library = Library(spark, data_dir)
-    feed = library.tables.stream("book_lines")
+    feed = library.tables.spread(library.tables.stream("book_lines"), "book_lines")
     return lines.profiles(feed, library.tokenizer, Output(spark, output_dir)).catch_up()
 
 
@@ -47,7 +47,7 @@ def stream_new_words(
 ) -> DataFrame:
     """A register of when and where each word first entered the library."""
     library = Library(spark, data_dir)
-    feed = library.tables.stream("book_lines")
+    feed = library.tables.spread(library.tables.stream("book_lines"), "book_lines")
     return lines.first_uses(feed, library.tokenizer, Output(spark, output_dir)).catch_up()
 
 

@@ -8,6 +8,7 @@ from quillstat.functions.numbers import period_start
 from quillstat.functions.text import count_of
 from quillstat.operators import frequency
 from quillstat.operators.ordering import first_rows, top_k
+from quillstat.operators.repeats import once
 from quillstat.operators.tokenizer import Tokenizer
 from quillstat.sources.outputs import KeyedTable, Output, Version
 from quillstat.streaming.runner import StreamJob, commit_batches, upsert_rows
@@ -26,7 +27,7 @@ DELIVERY_SCHEMA = (
 
 
 def _first_deliveries(lines: DataFrame) -> DataFrame:
-    return lines.dropDuplicates(["book_id", "line_no"])
+    return once(lines, ["book_id", "line_no"])
 
 
 def word_counts(lines: DataFrame, tokenizer: Tokenizer, output: Output) -> StreamJob:
@@ -87,11 +88,8 @@ def profiles(lines: DataFrame, tokenizer: Tokenizer, output: Output) -> StreamJo
         stored = table.read().join(gains, "book_id", "left_semi").select(*gains.columns)
         table.upsert(version, frequency.with_scores(add_up(stored.unionByName(gains))))
 
-    new_words = (
-        lines.select("book_id", F.explode(F.array_distinct(tokenizer.tokens("value"))))
-        .dropDuplicates()
-        .select("book_id", F.lit(1).alias("distinct_words"))
-    )
+    words = tokenizer.words(lines, ["book_id"])
+    new_words = once(words, words.columns).select("book_id", F.lit(1).alias("distinct_words"))
     new_lines = _line_totals(_first_deliveries(lines), tokenizer)
     increments = new_lines.unionByName(new_words, allowMissingColumns=True)
     return commit_batches(increments, output, revise_profiles, table.read)

@@ -144,6 +144,14 @@ def test_a_rerun_from_the_command_line_replaces_the_result(spark, data_dir, tmp_
     assert rows_of(stored.select("request_id")) == [(0,), (0,), (2,), (2,), (4,), (4,)]
 
 
+def test_one_request_can_be_typed_on_the_command_line(spark, data_dir, tmp_path):
+    folders = ["--input", data_dir, "--output", str(tmp_path / "out")]
+    main(["comparison_report", *folders, "--request", "bo ng, ann reed"])
+    lines = Output(spark, str(tmp_path / "out")).read("comparison_report")
+    assert rows_of(lines.where("section = 'all'")) == [(0, 2, "doc:1", "all", 1, "king ", 2, None)]
+    assert lines.where("section = 'scores'").count() == 6
+
+
 def test_the_command_line_stores_the_result_of_any_job(spark, data_dir, tmp_path):
     documents = write_tables(tmp_path / "documents", documents=[(1, "The king", "en", "web")])
     folders = ["--input", documents, "--output", str(tmp_path / "out")]
