@@ -5,17 +5,25 @@ from pyspark.sql import functions as F
 
 from quillstat.incremental.store import Store
 from quillstat.operators import responses
+from quillstat.operators.ordering import first_rows
 from quillstat.sources.outputs import KeyedTable, Output, Version
 
 ENTRY = ("title", "author_name", "text_url")
 SIGHTING = ("fetched_at", "response_id", "result_no")
+SIGHTING_TYPE = "STRUCT<fetched_at: TIMESTAMP, response_id: BIGINT, result_no: INT>"
 
-SCHEMA = """
-    book_id BIGINT,
-    entry STRUCT<title: STRING, author_name: STRING, text_url: STRING>,
-    first_entry STRUCT<title: STRING, author_name: STRING, text_url: STRING>,
-    sighting STRUCT<fetched_at: TIMESTAMP, response_id: BIGINT, result_no: INT>
-"""
+
+def _stored_form(books: DataFrame) -> DataFrame:
+    """Each book's entry and outcome, followed by what later merges need to know about it."""
+    outcome = (
+        F.when(F.col("first_entry").isNull(), "inserted")
+        .when(F.col("first_entry") == F.struct(*ENTRY), "unchanged")
+        .otherwise("updated")
+    )
+    seen_at = F.col("sighting.fetched_at").alias("seen_at")
+    return books.select(
+        "book_id", *ENTRY, seen_at, outcome.alias("outcome"), "first_entry", "sighting"
+    )
 
 
 class CatalogStore(Store):
@@ -24,32 +32,22 @@ class CatalogStore(Store):
     def __init__(self, output: Output, starting_books: DataFrame) -> None:
         """Open the store, and fill it from ``starting_books`` if it is new."""
         super().__init__(output)
-        self.table = KeyedTable(output, "catalog", SCHEMA, ["book_id"])
+        unseen = {"first_entry": F.struct(*ENTRY), "sighting": F.lit(None).cast(SIGHTING_TYPE)}
+        start = _stored_form(starting_books.withColumns(unseen))
+        self.table = KeyedTable(output, "catalog", start.schema, ["book_id"])
         if not output.versions:
-            rows = starting_books.select("book_id", F.struct(*ENTRY).alias("entry"))
             with output.commit("start") as version:
-                self.table.upsert(version, rows.withColumn("first_entry", F.col("entry")))
+                self.table.upsert(version, start)
 
     def read(self) -> DataFrame:
         """Each book's entry, when it was last seen, and how it compares with the starting one."""
-        outcome = (
-            F.when(F.col("first_entry").isNull(), "inserted")
-            .when(F.col("first_entry") == F.col("entry"), "unchanged")
-            .otherwise("updated")
-        )
-        seen_at = F.col("sighting.fetched_at").alias("seen_at")
-        return self.table.read().select("book_id", "entry.*", seen_at, outcome.alias("outcome"))
+        return self.table.read().drop("first_entry", "sighting")
 
     def _apply(self, version: Version, batch: DataFrame) -> None:
-        seen = F.struct(F.struct(*SIGHTING).alias("sighting"), F.struct(*ENTRY).alias("entry"))
-        newest = (
-            responses.listed_books(responses.decode(batch))
-            .where(F.col("book_id").isNotNull())
-            .groupBy("book_id")
-            .agg(F.max(seen).alias("seen"))
-        )
-        is_news = F.col("sighting").isNull() | (F.col("seen.sighting") > F.col("sighting"))
-        news = newest.join(self.table.read(), "book_id", "left").where(is_news)
-        self.table.upsert(
-            version, news.select("book_id", "seen.entry", "first_entry", "seen.sighting")
-        )
+        seen = responses.listed_books(responses.decode(batch)).dropna(subset="book_id")
+        newest = first_rows(seen, ["book_id"], [F.desc(column) for column in SIGHTING])
+        known = self.table.read().select("book_id", "first_entry", "sighting")
+        sighting = F.struct(*SIGHTING)
+        is_news = F.col("sighting").isNull() | (sighting > F.col("sighting"))
+        news = newest.join(known, "book_id", "left").where(is_news)
+        self.table.upsert(version, _stored_form(news.withColumn("sighting", sighting)))

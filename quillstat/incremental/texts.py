@@ -24,7 +24,8 @@ def _newer_downloads(batch: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _passages(batch: DataFrame, wanted: DataFrame) -> DataFrame:
-    return fan_out(downloads.text_passages(downloads.texts_of(batch, wanted)))
+    passages = downloads.text_passages(downloads.texts_of(batch, wanted))
+    return fan_out(passages, "download_id", "passage_no")
 
 
 class ProfileStore(Store):
@@ -56,9 +57,7 @@ class WordCountStore(Store):
         super().__init__(output)
         self.tokenizer = tokenizer
         self.texts = KeyedTable(output, "texts", DOWNLOAD_SCHEMA, ["text_url"])
-        self.counts = KeyedTable(
-            output, "word_counts", WORD_COUNTS_SCHEMA, ["words"], keep=F.col("count") > 0
-        )
+        self.counts = KeyedTable(output, "word_counts", WORD_COUNTS_SCHEMA, ["words"])
 
     def read(self) -> DataFrame:
         """Each word with its ``count`` and the ``n_texts`` that have it."""
@@ -69,7 +68,7 @@ class WordCountStore(Store):
         self.texts.upsert(version, newer.select(*DOWNLOAD))
 
         words = self.tokenizer.words(_passages(batch, newer), ["download_id"])
-        added = version.write("text_words", frequency.word_counts(words, ["download_id"]))
+        added = version.append("text_words", frequency.word_counts(words, ["download_id"]))
         withdrawn = lookup(
             self.output.read_appended("text_words", TEXT_WORDS_SCHEMA),
             newer.select(F.col("replaced_id").alias("download_id")).dropna(),
@@ -90,4 +89,4 @@ class WordCountStore(Store):
             (F.zeroifnull("count") + F.col("more_uses")).alias("count"),
             (F.zeroifnull("n_texts") + F.col("more_texts")).alias("n_texts"),
         )
-        self.counts.upsert(version, updated)
+        self.counts.upsert(version, updated, deleted=F.col("count") == 0)

@@ -27,9 +27,12 @@ class Library:
     @cached_property
     def stop_lists(self) -> dict[str, set[str]]:
         """The stop words of each language."""
-        rows = self.tables.read("stop_words").take(MAX_STOP_WORDS + 1)
+        table = self.tables.read("stop_words")
+        rows = table.take(MAX_STOP_WORDS + 1)
         if len(rows) > MAX_STOP_WORDS:
-            raise ValueError(f"stop_words may have at most {MAX_STOP_WORDS} rows")
+            rows = table.distinct().take(MAX_STOP_WORDS + 1)
+        if len(rows) > MAX_STOP_WORDS:
+            raise ValueError(f"stop_words may have at most {MAX_STOP_WORDS} different rows")
         lists = defaultdict(set)
         for row in rows:
             lists[row.lang].add(row.word)

@@ -59,7 +59,7 @@ def embed(pair_counts: DataFrame) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("bucket", "weight"))).alias("weights"))
     )
     dense = vectors.dense("weights", F.sequence(F.lit(0), F.lit(CONTEXT_BUCKETS - 1)))
-    wide = fan_out(sparse).select("words", dense.alias("vector"))
+    wide = fan_out(sparse, F.hash("words")).select("words", dense.alias("vector"))
     wide = materialize(wide.withColumn("vector", vectors.unit(F.col("vector"))))
     if wide.count() <= DIMENSIONS:
         return wide

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,7 +22,10 @@ def lookup(
     return rows.join(keyed, key == F.col("lookup_key"), how).drop("lookup_key")
 
 
-def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread rows that are about to multiply, which Spark would pack into few tasks by size."""
+def fan_out(rows: DataFrame, key: Column | str, *more_keys: str) -> DataFrame:
+    """Spread rows that are about to multiply, which Spark would pack into few tasks by size.
+
+    Spark skips this for rows that were just grouped by the same key; pass the key's hash then.
+    """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(partitions, key, *more_keys)

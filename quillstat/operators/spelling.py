@@ -28,7 +28,7 @@ def _keyed(strings: DataFrame, column: str, end_chars: int) -> DataFrame:
     core = F.when(F.length(column) > 2 * end_chars, ends).otherwise(F.col(column))
     zero = F.lit(0)
     return (
-        fan_out(strings)
+        fan_out(strings, F.hash(column))
         .withColumn("core", core)
         .withColumn("later", F.explode(F.sequence(zero, F.length("core"))))
         .withColumn("shorter", _without("core", "later"))

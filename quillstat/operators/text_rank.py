@@ -70,7 +70,7 @@ def _scores_in_task(blocks: DataFrame) -> DataFrame:
 
 def _scores_distributed(blocks: DataFrame) -> DataFrame:
     node = ["book_id", "words"]
-    blocks = materialize(fan_out(blocks))
+    blocks = materialize(fan_out(blocks, *feed.BLOCK_KEY))
     pairs = feed.word_pairs(blocks).where(F.col("first_word") != F.col("second_word"))
     weights = stage(
         feed.both_ways(pairs).groupBy(*node, "neighbour").agg(F.count("*").alias("weight"))

@@ -9,7 +9,7 @@ from quillstat.sources.outputs import Output
 
 
 def catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The local catalog with every book that the remote one has listed since merged in."""
+    """The local catalog with the books of all responses merged in, kept in ``catalog``."""
     library = Library(spark, data_dir)
     store = CatalogStore(Output(spark, output_dir), library.books())
     return store.load(library.tables.read("catalog_responses"))
@@ -18,14 +18,14 @@ def catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
 def word_count_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Word counts over all downloaded books, where a newer text takes the place of the older."""
+    """Word counts over the current texts of all downloaded books, kept in ``word_counts``."""
     library = Library(spark, data_dir)
     store = WordCountStore(Output(spark, output_dir), library.tokenizer)
     return store.load(library.tables.read("book_downloads"))
 
 
 def profile_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The profile of every downloaded book, computed only for texts that are new."""
+    """The profile of every downloaded book, computed once and kept in ``profiles``."""
     library = Library(spark, data_dir)
     store = ProfileStore(Output(spark, output_dir), library.tokenizer)
     return store.load(library.tables.read("book_downloads"))

@@ -49,7 +49,7 @@ def comparison_report(
     counts = materialize(library.count_words(passages, "text_url", keep_empty=True))
     profiles = frequency.profiles(counts, ["text_url"])
     lines = report.report_lines(counts.dropna(), profiles, ["text_url"])
-    return lookup(fan_out(authors), lines, "text_url")
+    return lookup(fan_out(authors, "request_id"), lines, "text_url")
 
 
 def author_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

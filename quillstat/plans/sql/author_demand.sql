@@ -1,7 +1,8 @@
 -- Requests, sessions, successes and the top partner of each typed name.
 -- uses: validate_author
 WITH mentions AS (
-  SELECT request_id, session_id, lower(first_name || ' ' || last_name) AS typed_name, bool_or(valid) AS resolved
+  SELECT request_id, session_id, lower(first_name || ' ' || last_name) AS typed_name,
+    bool_or(valid) AS resolved
   FROM latest_answers JOIN unique_requests USING (request_id) GROUP BY ALL
 ), partners AS (
   SELECT a.typed_name, b.typed_name AS top_partner, count(*) AS shared

@@ -1,7 +1,8 @@
 -- The books that have all terms of each search.
 -- uses: parse_author_requests, book_facts
 WITH names AS (
-  SELECT DISTINCT first_name, last_name, regexp_extract_all(lower(first_name || ' ' || last_name), '[\pL\p{Nd}]+') AS terms
+  SELECT DISTINCT first_name, last_name,
+    regexp_extract_all(lower(first_name || ' ' || last_name), '[\pL\p{Nd}]+') AS terms
   FROM parse_author_requests
 ), searches AS (
   SELECT first_name, last_name, unnest([1, 2]) AS tier,
@@ -13,6 +14,7 @@ WITH names AS (
   FROM book_facts
 )
 SELECT first_name, last_name, tier, book_id,
-  row_number() OVER (PARTITION BY first_name, last_name, tier ORDER BY result_rank NULLS LAST, book_id) AS hit_no
+  row_number() OVER (PARTITION BY first_name, last_name, tier ORDER BY result_rank NULLS LAST,
+    book_id) AS hit_no
 FROM (SELECT *, unnest(wanted) AS term FROM searches) JOIN postings USING (term)
 GROUP BY first_name, last_name, tier, book_id, result_rank HAVING count(*) = max(len(wanted))

@@ -3,7 +3,8 @@
 WITH seen AS (
   SELECT book_id, title, author_name, text_url, fetched_at
   FROM catalog_scan JOIN usable_responses USING (response_id) WHERE book_id IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY book_id ORDER BY fetched_at DESC, response_id DESC, result_no DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY book_id ORDER BY fetched_at DESC, response_id DESC,
+    result_no DESC) = 1
 )
 SELECT book_id, s.title, s.author_name, s.text_url, fetched_at AS seen_at,
   CASE WHEN b.book_id IS NULL THEN 'inserted'
@@ -12,4 +13,5 @@ SELECT book_id, s.title, s.author_name, s.text_url, fetched_at AS seen_at,
     ELSE 'unchanged' END AS outcome
 FROM seen s LEFT JOIN book_facts b USING (book_id)
 UNION ALL
-SELECT book_id, title, author_name, text_url, NULL, 'unchanged' FROM book_facts ANTI JOIN seen USING (book_id)
+SELECT book_id, title, author_name, text_url, NULL, 'unchanged' FROM book_facts
+ANTI JOIN seen USING (book_id)

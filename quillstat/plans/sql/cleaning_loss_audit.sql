@@ -13,7 +13,8 @@ WITH chunks AS (
     count(*) FILTER (NOT regexp_full_match(words, '[\p{L}\p{M}]+ ')) AS dirty_words
   FROM clean_tokens GROUP BY ALL
 )
-SELECT book_id, n_lines, coalesce(n_chunks, 0) AS n_chunks, coalesce(n_pieces, 0)::BIGINT AS n_pieces,
+SELECT book_id, n_lines, coalesce(n_chunks, 0) AS n_chunks,
+  coalesce(n_pieces, 0)::BIGINT AS n_pieces,
   coalesce(stop_pieces, 0)::BIGINT AS stop_pieces, coalesce(lost_pieces, 0)::BIGINT AS lost_pieces,
   coalesce(total_words, 0) AS total_words, coalesce(dirty_words, 0) AS dirty_words
 FROM feed_books LEFT JOIN cut USING (book_id) LEFT JOIN kept USING (book_id)

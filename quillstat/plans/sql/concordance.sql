@@ -5,8 +5,10 @@ WITH keywords AS (
   QUALIFY row_number() OVER (PARTITION BY book_id ORDER BY count DESC, words) = 1
 ), contexts AS (
   SELECT book_id, line_no, token_no, words,
-    coalesce(string_agg(words, '') OVER (reading ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING), '') AS left_context,
-    coalesce(string_agg(words, '') OVER (reading ROWS BETWEEN 1 FOLLOWING AND 5 FOLLOWING), '') AS right_context
+    coalesce(string_agg(words, '') OVER (reading ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING), '')
+      AS left_context,
+    coalesce(string_agg(words, '') OVER (reading ROWS BETWEEN 1 FOLLOWING AND 5 FOLLOWING), '')
+      AS right_context
   FROM read_tokens WINDOW reading AS (PARTITION BY book_id ORDER BY position)
 )
 SELECT contexts.*, value

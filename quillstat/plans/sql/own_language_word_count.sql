@@ -8,4 +8,5 @@ WITH pieces AS (
   FROM pieces ANTI JOIN stop_words ON stop_lang = lang AND piece = word
   GROUP BY stop_lang, book_id, line_no, chunk_no
 )
-SELECT stop_lang, words, count(*) AS count, count(DISTINCT book_id) AS n_books FROM tokens GROUP BY ALL
+SELECT stop_lang, words, count(*) AS count, count(DISTINCT book_id) AS n_books FROM tokens
+GROUP BY ALL

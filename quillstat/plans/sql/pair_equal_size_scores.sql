@@ -8,6 +8,7 @@ WITH thinned AS (
   FROM pair_sides JOIN text_counts USING (text_url) GROUP BY ALL
 )
 SELECT url_a, url_b, side, m AS common_size, v AS expected_distinct,
-  0.4e0 * (m / v + 100 * c / m) AS fog_index, 5.8e0 * l / m - 29.6e0 * m / v - 16 AS coleman_liau_index,
+  0.4e0 * (m / v + 100 * c / m) AS fog_index,
+  5.8e0 * l / m - 29.6e0 * m / v - 16 AS coleman_liau_index,
   sqrt(30 * c / v) + 3 AS smog_grade
 FROM thinned

@@ -8,6 +8,7 @@ WITH scored AS (
   LEFT JOIN text_counts other ON other.text_url = other_url AND other.words = own.words
 )
 SELECT url_a, url_b, side,
-  row_number() OVER (PARTITION BY url_a, url_b, side ORDER BY round(keyness, 6) DESC, words)::INT AS rank,
+  row_number() OVER (PARTITION BY url_a, url_b, side ORDER BY round(keyness, 6) DESC, words)::INT
+    AS rank,
   words, x AS count, y AS other_count, keyness
 FROM scored WHERE x * m > y * n QUALIFY rank <= 10

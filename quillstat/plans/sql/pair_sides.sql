@@ -2,7 +2,8 @@
 -- uses: compared_pairs, profile_refresh
 SELECT url_a, url_b, side, own.*, other_url, other.total_words AS other_size
 FROM (
-  SELECT *, unnest(['a', 'b']) AS side, unnest([url_a, url_b]) AS own_url, unnest([url_b, url_a]) AS other_url
+  SELECT *, unnest(['a', 'b']) AS side, unnest([url_a, url_b]) AS own_url,
+    unnest([url_b, url_a]) AS other_url
   FROM compared_pairs
 )
 JOIN profile_refresh own ON own.text_url = own_url

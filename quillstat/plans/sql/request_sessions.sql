@@ -3,10 +3,12 @@
 WITH counted AS (
   SELECT * FROM request_statuses WHERE session_id IS NOT NULL
   QUALIFY count(*) FILTER (status = 'compared') OVER (
-    PARTITION BY session_id ORDER BY requested_at, request_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    PARTITION BY session_id ORDER BY requested_at,
+    request_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
   ) = 0
 ), sessions AS (
-  SELECT session_id, max(request_id) FILTER (status = 'compared') AS request_id, count(*) AS attempts,
+  SELECT session_id, max(request_id) FILTER (status = 'compared') AS request_id,
+    count(*) AS attempts,
     count(*) FILTER (status = 'malformed') AS malformed,
     count(*) FILTER (status IN ('unresolved', 'no_text')) AS refused
   FROM counted GROUP BY session_id

@@ -7,7 +7,8 @@ WITH dictionary AS (
   SELECT book_id, regexp_replace(part, '\PL', '', 'g') AS letters FROM line_parts
 ), totals AS (
   SELECT book_id, sum(length(letters))::BIGINT AS n_letters,
-    count(*) FILTER (coalesce(syllables, len(regexp_extract_all(lower(letters), '[aeiouy]+'))) >= 3) AS n_polysyllables
+    count(*) FILTER (coalesce(syllables, len(regexp_extract_all(lower(letters), '[aeiouy]+'))) >= 3)
+      AS n_polysyllables
   FROM spelled LEFT JOIN dictionary ON word = lower(letters) WHERE letters <> '' GROUP BY ALL
 )
 SELECT book_id, n_sentences, n_words, n_letters, n_polysyllables,

@@ -9,5 +9,6 @@ WITH marked AS (
   FROM marked QUALIFY position % 100 = 0 OR position = max(position) OVER (PARTITION BY book_id)
 )
 SELECT *,
-  distinct_words - lag(distinct_words, 1, 0) OVER (PARTITION BY book_id ORDER BY tokens_read) AS new_words
+  distinct_words - lag(distinct_words, 1, 0) OVER (PARTITION BY book_id ORDER BY tokens_read)
+    AS new_words
 FROM checkpoints

@@ -28,6 +28,9 @@ from quillstat.sources.scratch import new_folder
 MARKER = "_COMMITTED"
 MAX_LAYERS = 32
 
+# Endings of the folders of tables that span several versions.
+ADDITIONS, CHANGES, SNAPSHOT = "_additions", "_changes", "_snapshot"
+
 _FOLDER_NAME = re.compile(r"(?P<number>\d+)-(?P<label>\w+)-[0-9a-f]{8}")
 
 
@@ -44,6 +47,10 @@ class Version:
         """Where a table of this version lies."""
         return f"{self.folder}/{table}"
 
+    def has(self, table: str) -> bool:
+        """Whether this version has such a table."""
+        return files.exists(self.spark, self.path(table))
+
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         """A table of this version."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
@@ -54,6 +61,10 @@ class Version:
         rows.write.parquet(self.path(table), partitionBy=list(partition_by) or None)
         return self.read(table, rows.schema).select(*rows.columns)
 
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Like ``write``, but the rows add to those of earlier versions."""
+        return self.write(table + ADDITIONS, rows)
+
 
 class Output:
     """The committed versions of one job's output; a new scratch folder if none is given."""
@@ -80,12 +91,19 @@ class Output:
         return self.versions[-1]
 
     def read(self, table: str) -> DataFrame:
-        """A table as the last complete run wrote it."""
-        return self.latest().read(table)
+        """A table as of the last commit, whether its job rewrites, appends to or updates it."""
+        latest = self.latest()
+        if latest.has(table + ADDITIONS):
+            return self.read_appended(table, latest.read(table + ADDITIONS).schema)
+        if latest.has(table + CHANGES):
+            schema = latest.read(table + CHANGES).drop("deleted").schema
+            key = [field.name for field in schema if field.metadata.get("is_key")]
+            return KeyedTable(self, table, schema, key).read()
+        return latest.read(table)
 
     def read_appended(self, table: str, schema: StructType | str) -> DataFrame:
-        """The rows that all versions together wrote to a table."""
-        paths = [version.path(table) for version in self.versions]
+        """The rows that all versions together appended to a table."""
+        paths = [version.path(table + ADDITIONS) for version in self.versions]
         return self.spark.read.schema(schema).parquet(*paths)
 
     @contextmanager
@@ -110,58 +128,51 @@ class KeyedTable:
     """A table that every version of an output updates by key.
 
     A version stores only the rows that it changes, and they replace all earlier rows with their
-    key; a row for which ``keep`` is false deletes them. Once ``MAX_LAYERS`` sets of changes have
-    piled up, a version also stores the whole table, and readers start from that snapshot.
+    key. Once ``MAX_LAYERS`` sets of changes have piled up, a version also stores the whole table,
+    and readers start from that snapshot.
     """
 
     def __init__(
-        self,
-        output: Output,
-        name: str,
-        schema: StructType | str,
-        key: Sequence[str],
-        keep: Column | None = None,
+        self, output: Output, name: str, schema: StructType | str, key: Sequence[str]
     ) -> None:
         self.output = output
-        self.changes, self.snapshot = f"{name}_changes", f"{name}_snapshot"
-        self.schema = schema
+        self.name = name
         self.key = list(key)
-        self.keep = F.lit(True) if keep is None else keep
+        self.no_rows = output.spark.createDataFrame([], schema).limit(0)
 
     def read(self) -> DataFrame:
         """The rows as of the last committed version."""
         layers = self._layers()
-        if not layers:
-            return self.output.read_appended(self.changes, self.schema).where(F.lit(False))
-        return self._combine(layers)
-
-    def upsert(self, version: Version, changed: DataFrame) -> DataFrame:
-        """Store a version's changed rows, even if there are none, and return them as stored."""
-        stored = version.write(self.changes, changed)
-        if len(self._versions_in_use()) >= MAX_LAYERS:
-            version.write(self.snapshot, self._combine([*self._layers(), stored]))
-        return stored
-
-    def _versions_in_use(self) -> list[tuple[Version, str]]:
-        """The last snapshot and the changes since, oldest first."""
-        in_use = []
+        return self._combine(layers).drop("deleted") if layers else self.no_rows
+
+    def upsert(self, version: Version, changed: DataFrame, deleted: Column | bool = False) -> None:
+        """Store a version's changed rows, even if none. A ``deleted`` row removes its key."""
+        changed = changed.withColumn("deleted", F.lit(deleted))
+        for column in self.key:
+            changed = changed.withMetadata(column, {"is_key": True})
+        version.write(self.name + CHANGES, changed)
+        layers = self._layers()
+        if len(layers) >= MAX_LAYERS:
+            whole = self._combine([*layers, version.path(self.name + CHANGES)])
+            version.write(self.name + SNAPSHOT, whole)
+
+    def _layers(self) -> list[str]:
+        """The paths of the last snapshot and the changes since, oldest first."""
+        paths = []
         for version in reversed(self.output.versions):
-            if files.exists(version.spark, version.path(self.snapshot)):
-                return [(version, self.snapshot), *in_use]
-            in_use.insert(0, (version, self.changes))
-        return in_use
-
-    def _layers(self) -> list[DataFrame]:
-        return [version.read(table, self.schema) for version, table in self._versions_in_use()]
-
-    def _combine(self, layers: list[DataFrame]) -> DataFrame:
-        base, *later = layers
-        if not later:
-            return base.where(self.keep)
-        numbered = (rows.withColumn("layer", F.lit(i)) for i, rows in enumerate(later))
-        changed = reduce(DataFrame.unionByName, numbered)
-        untouched = base.join(changed, self.key, "left_anti").select(*base.columns)
-        if len(later) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("layer"))
-            changed = changed.withColumn("age", F.rank().over(newest_first)).where("age = 1")
-        return untouched.unionByName(changed.select(*base.columns)).where(self.keep)
+            if version.has(self.name + SNAPSHOT):
+                return [version.path(self.name + SNAPSHOT), *paths]
+            paths.insert(0, version.path(self.name + CHANGES))
+        return paths
+
+    def _combine(self, layers: list[str]) -> DataFrame:
+        schema = self.no_rows.withColumn("deleted", F.lit(False)).schema
+        rows, *later = (self.output.spark.read.schema(schema).parquet(path) for path in layers)
+        if later:
+            numbered = (layer.withColumn("layer", F.lit(i)) for i, layer in enumerate(later))
+            changed = reduce(DataFrame.unionByName, numbered)
+            age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("layer")))
+            newest = changed.withColumn("age", age).where("age = 1") if later[1:] else changed
+            untouched = rows.join(changed, self.key, "left_anti")
+            rows = untouched.select(*schema.names).union(newest.select(*schema.names))
+        return rows.where(~F.col("deleted"))

@@ -18,7 +18,7 @@ from quillstat.streaming import lines, requests
 def stream_word_count(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Every book's word counts, kept current while its lines arrive."""
+    """Every book's word counts, kept current in ``word_counts`` while its lines arrive."""
     library = Library(spark, data_dir)
     feed = library.tables.stream("book_lines")
     return lines.word_counts(feed, library.tokenizer, Output(spark, output_dir)).catch_up()
@@ -27,7 +27,7 @@ def stream_word_count(
 def stream_corpus_profile(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Every book's totals and scores, kept current while its lines arrive."""
+    """Every book's totals and scores, kept current in ``profiles`` while its lines arrive."""
     library = Library(spark, data_dir)
     feed = library.tables.spread(library.tables.stream("book_lines"), "book_lines")
     return lines.profiles(feed, library.tokenizer, Output(spark, output_dir)).catch_up()
@@ -36,7 +36,7 @@ def stream_corpus_profile(
 def stream_daily_top_words(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The twenty most frequent words of each day, corrected when late lines arrive."""
+    """Each day's twenty most frequent words, in ``daily_top_words``, corrected for late lines."""
     library = Library(spark, data_dir)
     feed = library.tables.stream("book_lines")
     return lines.daily_lists(feed, library.tokenizer, Output(spark, output_dir)).catch_up()
@@ -45,7 +45,7 @@ def stream_daily_top_words(
 def stream_new_words(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """A register of when and where each word first entered the library."""
+    """When and where each word first entered the library, in the register ``first_uses``."""
     library = Library(spark, data_dir)
     feed = library.tables.spread(library.tables.stream("book_lines"), "book_lines")
     return lines.first_uses(feed, library.tokenizer, Output(spark, output_dir)).catch_up()
@@ -54,7 +54,7 @@ def stream_new_words(
 def stream_book_deliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Each book's deliveries between pauses of over half an hour, and whether they have holes."""
+    """Each book's ``deliveries`` between pauses of over half an hour, and if they have holes."""
     feed = Tables(spark, data_dir).stream("book_lines")
     return lines.deliveries(feed, Output(spark, output_dir)).catch_up()
 
@@ -62,7 +62,7 @@ def stream_book_deliveries(
 def stream_compare_authors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Both authors' scores, or the reason for refusal, for each request as it arrives.
+    """Both authors' scores, or the reason for refusal, added to ``answers`` for each request.
 
     The books that any name could lead to are scored once, before the stream starts.
     """
@@ -77,7 +77,7 @@ def stream_compare_authors(
 def stream_author_demand(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Requests per author in six-hour windows that start every hour."""
+    """Requests per author in six-hour windows that start every hour, in ``author_demand``."""
     arrivals = Tables(spark, data_dir).stream("author_requests")
     return requests.author_demand(arrivals, Output(spark, output_dir)).catch_up()
 
@@ -85,7 +85,10 @@ def stream_author_demand(
 def stream_search_downloads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The downloads that follow each catalog answer, with their delay and success."""
+    """The downloads that follow each catalog answer, with their delay and success.
+
+    They are appended to the plain Parquet folder ``search_downloads``.
+    """
     tables = Tables(spark, data_dir)
     answers, fetches = tables.stream("catalog_responses"), tables.stream("book_downloads")
     return requests.downloads_after_searches(answers, fetches, Output(spark, output_dir)).catch_up()

@@ -30,7 +30,7 @@ def comparisons(arrivals: DataFrame, scored_directory: DataFrame, output: Output
         return requests.outcomes(parsed, scored_directory).select("request_id", "status", *figures)
 
     def append_answers(version: Version, batch: DataFrame) -> None:
-        version.write("answers", answer(version.write("requests", batch)))
+        version.append("answers", answer(version.write("requests", batch)))
 
     parsed = requests.parse(arrivals).select("request_id", "name_1", "name_2")
     schema = answer(parsed).schema

@@ -59,7 +59,7 @@ def _writer(stream: DataFrame, output: Output) -> DataStreamWriter:
 def commit_batches(
     stream: DataFrame,
     output: Output,
-    apply: Callable[[Version, DataFrame], object],
+    apply: Callable[[Version, DataFrame], None],
     read: Callable[[], DataFrame],
 ) -> StreamJob:
     """Hand the new and changed rows of each micro-batch to ``apply``, as one commit each."""

@@ -3,14 +3,17 @@
 import io
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -48,6 +51,18 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def side_by_side(request: pytest.FixtureRequest, run: Callable[[str], object]) -> dict[str, Future]:
+    """For a fixture, finish ``run`` for the ``name`` of each selected test that uses the fixture.
+
+    A job on small tables keeps only one core busy, so several run at a time.
+    """
+    fixture, variant = request.fixturename, getattr(request, "param", None)
+    cases = (t.callspec.params for t in request.session.items if fixture in t.fixturenames)
+    names = [case["name"] for case in cases if case.get(fixture) == variant]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text; the final one if the DataFrame has been collected."""
     with redirect_stdout(io.StringIO()) as printed:
@@ -124,4 +139,15 @@ def assert_matches_sql(result: DataFrame | pa.Table, name: str, data_dir: str) -
     actual, expected = _fetch(result), run_sql(statement(name), data_dir)
     assert actual.column_names == expected.column_names
     assert [t.id for t in actual.schema.types] == [t.id for t in expected.schema.types]
-    assert_same_rows(rows_of(actual), rows_of(expected))
+    assert len(actual) == len(expected)
+    inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
+    plain = (field.name for field in actual.schema if not pa.types.is_nested(field.type))
+    order = [(column, "ascending") for column in plain if column not in inexact]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for column in actual.column_names:
+        got, wanted = actual[column], expected[column]
+        if column in inexact:
+            assert got.is_null().equals(wanted.is_null()), column
+            np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=1e-9, err_msg=column)
+        elif not got.equals(wanted):
+            assert got.to_pylist() == wanted.to_pylist(), column

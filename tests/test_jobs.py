@@ -1,7 +1,5 @@
 """Every job, end to end, on the sample library, on awkward rows and on no rows at all."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from quillstat.jobs import JOBS
@@ -12,28 +10,22 @@ from tests.support import (
     assert_matches_sql,
     sample_tables,
     settings,
+    side_by_side,
     write_tables,
 )
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def runs(request, spark, tmp_path_factory):
-    """An input folder and the finished run of each selected job. Jobs run side by side."""
+    """An input folder and the finished run of each selected job."""
     if request.param == "sample":
         data_dir = sample_tables("sf0.01")
     else:
         rows = awkward.tables() if request.param == "awkward" else {}
         data_dir = write_tables(tmp_path_factory.mktemp(request.param), **rows)
 
-    def run(name):
-        return JOBS[name](spark, data_dir).toArrow()
-
-    tests = (test for test in request.session.items if test.module is request.module)
-    cases = (test.callspec.params for test in tests)
-    selected = [case["name"] for case in cases if case["runs"] == request.param]
-    plans = LARGE_DATA_PLANS if request.param == "awkward" else {}
-    with settings(spark, plans), ThreadPoolExecutor(4) as pool:
-        return data_dir, {name: pool.submit(run, name) for name in selected}
+    with settings(spark, LARGE_DATA_PLANS if request.param == "awkward" else {}):
+        return data_dir, side_by_side(request, lambda name: JOBS[name](spark, data_dir).toArrow())
 
 
 @pytest.mark.parametrize("name", JOBS)

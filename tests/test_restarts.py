@@ -14,7 +14,7 @@ from quillstat.sources.outputs import Output
 from quillstat.sources.tables import SCHEMAS
 from quillstat.streaming import lines
 from tests import awkward
-from tests.support import append_rows, assert_matches_sql, at, rows_of, write_tables
+from tests.support import append_rows, assert_matches_sql, at, rows_of, side_by_side, write_tables
 
 ARRIVING_TABLES = {
     "stream_word_count": ["book_lines"],
@@ -30,6 +30,19 @@ ARRIVING_TABLES = {
     "profile_refresh": ["book_downloads"],
 }
 
+STORED_TABLES = {
+    "stream_word_count": "word_counts",
+    "stream_corpus_profile": "profiles",
+    "stream_daily_top_words": "daily_top_words",
+    "stream_new_words": "first_uses",
+    "stream_book_deliveries": "deliveries",
+    "stream_compare_authors": "answers",
+    "stream_author_demand": "author_demand",
+    "catalog_upsert": "catalog",
+    "word_count_merge": "word_counts",
+    "profile_refresh": "profiles",
+}
+
 
 class Deliveries:
     """An input folder whose arriving tables fill up in three random portions."""
@@ -58,13 +71,27 @@ def stopping_before_the_commit():
             yield
 
 
+@pytest.fixture(scope="module")
+def three_runs(request, spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("portions")
+
+    def run(name):
+        feed = Deliveries(folder / name, name)
+        for portion in range(3):
+            feed.deliver(portion)
+            result = JOBS[name](spark, feed.data_dir, str(feed.output_dir))
+        return feed, result
+
+    return side_by_side(request, run)
+
+
 @pytest.mark.parametrize("name", ARRIVING_TABLES)
-def test_late_and_repeated_rows_over_three_runs(spark, tmp_path, name):
-    feed = Deliveries(tmp_path, name)
-    for portion in range(3):
-        feed.deliver(portion)
-        result = JOBS[name](spark, feed.data_dir, str(feed.output_dir))
+def test_late_and_repeated_rows_over_three_runs(spark, three_runs, name):
+    feed, result = three_runs[name].result()
     assert_matches_sql(result, name, feed.data_dir)
+    if name in STORED_TABLES:
+        stored = Output(spark, str(feed.output_dir)).read(STORED_TABLES[name])
+        assert_matches_sql(stored.select(*result.columns), name, feed.data_dir)
 
 
 @pytest.mark.parametrize("name", ["stream_corpus_profile", "word_count_merge", "catalog_upsert"])

@@ -39,11 +39,13 @@ def test_a_keyed_table_follows_a_dict_through_snapshots(spark, tmp_path, monkeyp
     schema, expected = "key INT, value INT", {}
     for changes in [{1: 1, 2: 1, 3: 1}, {1: 2, 4: 1}, {1: 3, 2: 0}, {3: 0}, {}, {2: 5, 4: 0}]:
         output = Output(spark, str(tmp_path))
-        table = KeyedTable(output, "pairs", schema, ["key"], keep=F.col("value") > 0)
+        table = KeyedTable(output, "pairs", schema, ["key"])
+        rows = spark.createDataFrame(list(changes.items()), schema)
         with output.commit() as version:
-            table.upsert(version, spark.createDataFrame(list(changes.items()), schema))
+            table.upsert(version, rows, deleted=F.col("value") == 0)
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert rows_of(table.read()) == sorted(expected.items())
+    assert rows_of(Output(spark, str(tmp_path)).read("pairs")) == sorted(expected.items())
     assert len(list(tmp_path.glob("*/pairs_snapshot"))) == 1
 
 
