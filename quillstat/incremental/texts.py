@@ -42,7 +42,8 @@ class ProfileStore(Store):
         return self.table.read()
 
     def _apply(self, version: Version, batch: DataFrame) -> None:
-        passages = _passages(batch, _newer_downloads(batch, self.table.read()))
+        newer = version.write("replacements", _newer_downloads(batch, self.table.read()))
+        passages = _passages(batch, newer)
         self.table.upsert(version, frequency.profile_text(passages, DOWNLOAD, self.tokenizer))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quillstat.operators import catalog, downloads, feed, frequency, requests, responses
 from quillstat.operators.joins import lookup
 from quillstat.operators.tokenizer import Tokenizer
-from quillstat.sources.scratch import materialize
+from quillstat.sources.scratch import materialize, stage
 from quillstat.sources.tables import Tables
 
 DEFAULT_LANGUAGE = "en"
@@ -89,9 +89,17 @@ class Library:
         """The profile of each book in the feed."""
         return frequency.profile_text(self.lines(), ["book_id"], self.tokenizer)
 
+    @cached_property
+    def current_downloads(self) -> DataFrame:
+        """The keys of each URL's latest good download. They cost a scan, so they are staged."""
+        return stage(downloads.current_downloads(self.tables.read("book_downloads")))
+
     def current_texts(self, urls: DataFrame | None = None) -> DataFrame:
         """The current text of every URL, or only of those in column ``text_url`` of ``urls``."""
-        return downloads.current_texts(self.tables.read("book_downloads"), urls)
+        wanted = self.current_downloads
+        if urls is not None:
+            wanted = stage(wanted.join(urls.select("text_url").distinct(), "text_url", "left_semi"))
+        return downloads.texts_of(self.tables.read("book_downloads"), wanted)
 
     def passages(self, texts: DataFrame) -> DataFrame:
         """Downloaded texts, cut up and spread for tokenizing."""
@@ -120,12 +128,9 @@ class Library:
 
     def author_directory(self) -> DataFrame:
         """The book that each name leads to, and whether it ``has_text``."""
-        available = downloads.available_urls(self.tables.read("book_downloads"))
+        available = self.current_downloads.select("text_url", F.lit(True).alias("has_text"))
         directory = responses.author_directory(self.latest_answers())
-        flagged = lookup(
-            directory, available.withColumn("has_text", F.lit(True)), "text_url", "left"
-        )
-        return flagged.fillna({"has_text": False})
+        return lookup(directory, available, "text_url", "left").fillna({"has_text": False})
 
     def request_outcomes(self) -> DataFrame:
         """Every request once, with its two books and its ``status``."""

@@ -21,7 +21,7 @@ from quillstat.models.folds import (
     training_sums,
 )
 from quillstat.operators.joins import lookup
-from quillstat.sources.scratch import materialize
+from quillstat.sources.scratch import materialize, stage
 
 MIN_WORD_AUTHORS = 2
 MIN_STANDARD_ERRORS = 2.5
@@ -74,7 +74,7 @@ class EraModel(TableModel):
             .select("fold", "words", mean.alias("year"), (certainty / width).alias("weight"))
         )
         typical = for_training(dated).groupBy("fold").agg(F.median(year).alias("typical_year"))
-        return cls(materialize(dates), typical)
+        return cls(stage(dates), typical)
 
     def predict(self, book_words: DataFrame) -> DataFrame:
         """Each book's ``estimated_year``; the median year if it has no period word."""

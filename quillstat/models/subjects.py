@@ -23,7 +23,7 @@ from quillstat.models.folds import (
 )
 from quillstat.operators.joins import lookup
 from quillstat.operators.ordering import first_rows
-from quillstat.sources.scratch import materialize
+from quillstat.sources.scratch import materialize, stage
 
 MIN_MARKER_BOOKS = 2
 MIN_LOG_LIKELIHOOD = 3.0
@@ -50,7 +50,7 @@ class SubjectModel(TableModel):
             .groupBy("subject", "words")
             .agg(training_sums(F.lit(1)).alias("seen"))
         )
-        sizes = materialize(uses.groupBy("subject").agg(add_sums("seen").alias("size")))
+        sizes = stage(uses.groupBy("subject").agg(add_sums("seen").alias("size")))
         sizes = sizes.withColumn("total", sizes.agg(add_sums("size")).scalar())
         spreads = uses.groupBy("words").agg(add_sums("seen").alias("spread"))
         recurring = uses.where(F.get("seen", FINAL) >= MIN_MARKER_BOOKS)
@@ -61,7 +61,7 @@ class SubjectModel(TableModel):
         evidence = log_likelihood(seen, expected) + log_likelihood(elsewhere, spread - expected)
         lift = (seen + 1) / (expected + 1)
         marks = (seen >= MIN_MARKER_BOOKS) & (lift > MIN_LIFT) & (evidence > MIN_LOG_LIKELIHOOD)
-        markers = materialize(by_fold(joined, "seen", "spread", "size", "total").where(marks))
+        markers = stage(by_fold(joined, "seen", "spread", "size", "total").where(marks))
 
         handicaps = markers.groupBy("fold", "subject").agg(
             F.sum((lift - 1) * expected / F.col("size")).alias("handicap")
@@ -70,7 +70,7 @@ class SubjectModel(TableModel):
         subjects = for_training(shelves).groupBy("fold", "subject").agg(n_books)
         return cls(
             markers=markers.select("fold", "words", "subject", F.ln(lift).alias("weight")),
-            subjects=materialize(subjects.join(handicaps, ["fold", "subject"], "left")),
+            subjects=stage(subjects.join(handicaps, ["fold", "subject"], "left")),
         )
 
     def predict(self, book_words: DataFrame) -> DataFrame:

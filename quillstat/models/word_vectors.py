@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quillstat.functions import vectors
 from quillstat.operators import feed
 from quillstat.operators.joins import fan_out, lookup
-from quillstat.sources.scratch import materialize
+from quillstat.sources.scratch import materialize, stage
 
 WINDOW = 3
 CONTEXT_BUCKETS = 384
@@ -24,8 +24,8 @@ CONTEXT_SMOOTHING = 0.75
 
 
 def co_occurrences(blocks: DataFrame, min_count: int) -> DataFrame:
-    """How often two words, each used ``min_count`` times, stand within ``WINDOW`` tokens."""
-    common = materialize(
+    """How often two different words of ``min_count`` uses stand within ``WINDOW`` tokens."""
+    common = stage(
         blocks.select(F.explode("tokens").alias("words"))
         .groupBy("words")
         .count()
@@ -33,17 +33,20 @@ def co_occurrences(blocks: DataFrame, min_count: int) -> DataFrame:
         .select("words")
     )
     ends = ["first_word", "second_word"]
-    pairs = feed.word_pairs(blocks, WINDOW).groupBy(*ends).count()
+    pairs = (
+        feed.word_pairs(blocks, WINDOW)
+        .where("first_word != second_word")
+        .groupBy(F.least(*ends).alias("first_word"), F.greatest(*ends).alias("second_word"))
+        .count()
+    )
     for end in ends:
         pairs = lookup(pairs, common.toDF(end), end, "left_semi")
-    grouped = feed.both_ways(pairs).groupBy("words", F.col("neighbour").alias("context"))
-    return grouped.agg(F.sum("count").alias("count"))
+    return feed.both_ways(materialize(pairs)).withColumnRenamed("neighbour", "context")
 
 
-def embed(pair_counts: DataFrame) -> DataFrame:
+def embed(counts: DataFrame) -> DataFrame:
     """``words, vector``: a unit vector for each word of ``co_occurrences``."""
-    counts = materialize(pair_counts)
-    uses = materialize(counts.groupBy("words").agg(F.sum("count").alias("uses")))
+    uses = stage(counts.groupBy("words").agg(F.sum("count").alias("uses")))
     weight = F.pow("uses", CONTEXT_SMOOTHING)
     contexts = uses.select(
         F.col("words").alias("context"), (weight / uses.agg(F.sum(weight)).scalar()).alias("chance")

@@ -11,9 +11,9 @@ from quillstat.functions import text as T
 from quillstat.functions.lengths import LARGE, MEDIUM, SMALL, length_class
 from quillstat.operators.tokenizer import Tokenizer
 
-# Expected ranges in per mille, ends included: tokens among raw words, and classes among tokens.
-KEPT_RANGE = (400, 600)
-CLASS_RANGES = {SMALL: (700, 900), MEDIUM: (75, 200), LARGE: (0, 50)}
+# Expected shares, ends included: of tokens among raw words, and of each class among tokens.
+KEPT_RANGE = (0.4, 0.6)
+CLASS_RANGES = {SMALL: (0.7, 0.9), MEDIUM: (0.075, 0.2), LARGE: (0.0, 0.05)}
 
 
 def _total(items: Column | str) -> Column:
@@ -43,9 +43,10 @@ def range_checks(lines: DataFrame, by: Sequence[str], tokenizer: Tokenizer) -> D
     def class_total(label: str) -> Column:
         return _total(F.filter("tokens", lambda token: length_class(token) == label)).alias(label)
 
-    def within(part: str, whole: str, bounds: tuple[int, int]) -> Column:
-        low, high = (F.col(whole) * bound for bound in bounds)
-        return (F.col("total_words") > 0) & (F.col(part) * 1000).between(low, high)
+    def within(part: str, whole: str, bounds: tuple[float, float]) -> Column:
+        # Decimals keep a share that lies exactly on a bound from failing by a rounding error.
+        low, high = (F.col(whole) * F.lit(bound).cast("decimal(4, 3)") for bound in bounds)
+        return (F.col("total_words") > 0) & F.col(part).between(low, high)
 
     totals = (
         lines.withColumn("tokens", tokenizer.tokens("value"))

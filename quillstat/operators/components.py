@@ -50,9 +50,9 @@ def connected_components(links: DataFrame, max_links_in_task: int = MAX_LINKS_IN
 
     A component is named after an arbitrary one of its nodes.
     """
-    links = stage(links.toDF("a", "b").distinct())
+    links = links.toDF("a", "b").distinct()
     passes = []
-    while links.count() > max_links_in_task:
+    while not passes or links.count() > max_links_in_task:
         leaders = stage(_choose_leaders(links, seed=len(passes)))
         passes.append(leaders)
         moved = _follow(_follow(links, "a", leaders), "b", leaders).where("a != b")

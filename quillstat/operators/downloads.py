@@ -33,25 +33,12 @@ def current_downloads(downloads: DataFrame) -> DataFrame:
 
 
 def texts_of(downloads: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``good_texts`` whose ``download_id`` is in ``wanted``."""
-    return good_texts(downloads).join(wanted.select("download_id"), "download_id", "left_semi")
-
-
-def current_texts(downloads: DataFrame, urls: DataFrame | None = None) -> DataFrame:
-    """The latest of ``good_texts`` for each URL, or for each in column ``text_url`` of ``urls``.
+    """The ``good_texts`` whose ``download_id`` is in ``wanted``.
 
-    Downloads are chosen by their keys alone and the texts fetched by id afterwards, so the many
-    copies of a much-fetched book never meet in one task.
+    Choosing downloads by their keys and fetching the texts afterwards keeps the many copies of a
+    much-fetched book from meeting in one task.
     """
-    current = current_downloads(downloads)
-    if urls is not None:
-        current = current.join(urls.select("text_url").distinct(), "text_url", "left_semi")
-    return texts_of(downloads, current)
-
-
-def available_urls(downloads: DataFrame) -> DataFrame:
-    """The URLs that have a current text."""
-    return downloads.where(is_good()).select("text_url").distinct()
+    return good_texts(downloads).join(wanted.select("download_id"), "download_id", "left_semi")
 
 
 def fetch_states(downloads: DataFrame) -> DataFrame:

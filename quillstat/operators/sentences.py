@@ -44,12 +44,12 @@ def syllable_counts(pronunciations: DataFrame) -> DataFrame:
 
 def spelling_totals(blocks: DataFrame, syllables: DataFrame) -> DataFrame:
     """Per book, ``n_letters`` and ``n_polysyllables``. Unknown words count their runs of vowels."""
-    words = F.explode(matches(F.array_join("lines.value", " "), WORD))
+    spaced = F.array_join(matches(F.array_join("lines.value", " "), WORD), " ")
+    words = F.split(F.regexp_replace(spaced, r"[^\p{L} ]+", ""), " ")
     counts = (
-        blocks.select(*feed.BLOCK_KEY, words.alias("word"))
-        .groupBy(*feed.BLOCK_KEY, "word")
+        blocks.select(*feed.BLOCK_KEY, F.explode(words).alias("letters"))
+        .groupBy(*feed.BLOCK_KEY, "letters")
         .count()
-        .withColumn("letters", F.regexp_replace("word", r"\P{L}+", ""))
         .withColumn("spelling", F.lower("letters"))
     )
     n_syllables = F.coalesce("syllables", F.regexp_count("spelling", F.lit(VOWEL_RUN)))

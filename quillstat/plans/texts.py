@@ -25,7 +25,7 @@ def corpus_report(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     library = Library(spark, data_dir)
     counts = library.count_words(library.passages(library.current_texts()), *TEXT)
-    urls = downloads.available_urls(library.tables.read("book_downloads"))
+    urls = library.current_downloads.select(*TEXT)
     with Output(spark, output_dir).commit() as version:
         classed = counts.withColumn("length_class", length_class("words"))
         counts = version.write("word_counts", classed, ["length_class"]).drop("length_class")

@@ -35,8 +35,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet, so that the planner learns the true size.
 
-    Loops need this: a checkpoint inherits the size estimate of its plan, which every self-join
-    squares.
+    A checkpoint inherits the size estimate of its plan. That keeps a small result of a large input
+    from being broadcast before the other side is shuffled, and in a loop it grows without bound.
     """
     path = new_folder(rows.sparkSession)
     rows.write.parquet(path)

@@ -1,8 +1,8 @@
 import pytest
 
 from quillstat import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests import awkward
+from tests.support import sample_tables, write_tables
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -19,3 +19,11 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     return session
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def either_library(request, tmp_path):
+    """The input folder of the sample library, and then that of the awkward one."""
+    if request.param == "sample":
+        return sample_tables("sf0.01")
+    return write_tables(tmp_path / "awkward", **awkward.tables())

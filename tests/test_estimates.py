@@ -13,7 +13,7 @@ from quillstat.operators import estimates
 from quillstat.plans import estimates as jobs
 from quillstat.statements import statement
 from tests import brute_force
-from tests.support import at, rows_of, run_sql, sample_tables, spelled, sql_rows, write_tables
+from tests.support import at, rows_of, run_sql, spelled, sql_rows, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -96,10 +96,9 @@ def test_jaccard_of_large_vocabularies(spark):
         assert abs(estimate - exact) <= 0.01 + 0.1 * exact
 
 
-def test_every_compared_pair_gets_an_estimate(spark):
-    sample = sample_tables("sf0.01")
-    exact = {row[:2]: row[6] for row in sql_rows("pair_vocabulary_overlap", sample)}
-    found = {row[:2]: row[2] for row in jobs.approx_pair_overlap(spark, sample).collect()}
+def test_every_compared_pair_gets_an_estimate(spark, either_library):
+    exact = {row[:2]: row[6] for row in sql_rows("pair_vocabulary_overlap", either_library)}
+    found = {row[:2]: row[2] for row in rows_of(jobs.approx_pair_overlap(spark, either_library))}
     assert found == pytest.approx(exact, abs=0.02)
 
 
@@ -127,11 +126,10 @@ def test_sampled_shares(spark, data_dir, lines, books):
     assert rows_of(jobs.sampled_length_shares(spark, data_dir)) == found
 
 
-def test_quantiles_are_scores_of_books_at_the_right_places(spark):
-    sample = sample_tables("sf0.01")
+def test_quantiles_are_scores_of_books_at_the_right_places(spark, either_library):
     profiles = f"({statement('corpus_profile')}) LEFT JOIN catalog_books USING (book_id)"
-    scored = run_sql(f"FROM {profiles} WHERE total_words > 0", sample).to_pylist()
-    found = jobs.approx_score_quantiles(spark, sample).collect()
+    scored = run_sql(f"FROM {profiles} WHERE total_words > 0", either_library).to_pylist()
+    found = jobs.approx_score_quantiles(spark, either_library).collect()
     assert len(found) == 15 * len({book["lang"] for book in scored})
     for lang, name, percentile, n_books, estimate in found:
         scores = np.sort([book[name] for book in scored if book["lang"] == lang])
@@ -140,15 +138,14 @@ def test_quantiles_are_scores_of_books_at_the_right_places(spark):
         assert abs(places - n_books * percentile / 100).min() <= n_books / 100 + 1
 
 
-def test_similar_authors(spark):
-    sample = sample_tables("sf0.01")
+def test_similar_authors(spark, either_library):
     uses = f"""
         SELECT authors[1].name AS author, if(is_stop, piece, '') AS word, count(*) AS n
         FROM ({statement("line_pieces")}) JOIN catalog_books USING (book_id) GROUP BY ALL
     """
-    counts = run_sql(uses, sample).to_pandas().pivot_table("n", "author", "word", fill_value=0)
+    counts = run_sql(uses, either_library).to_pandas().pivot_table("n", "author", "word").fillna(0)
     rates = counts.div(counts.sum(axis=1), axis=0).drop(columns="")
-    found = jobs.approx_similar_authors(spark, sample).collect()
+    found = jobs.approx_similar_authors(spark, either_library).collect()
     assert len(found) == 5 * len(rates)
     close = 0
     for author, _, other, distance in found:

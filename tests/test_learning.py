@@ -16,7 +16,7 @@ from quillstat.models.topics import TopicModel
 from quillstat.operators import style
 from quillstat.plans import learning
 from quillstat.sources.outputs import Output
-from tests.support import at, rows_of, sample_tables, spelled, sql_rows, write_tables
+from tests.support import at, rows_of, spelled, sql_rows, write_tables
 
 N_BOOKS, N_AUTHORS = 300, 60
 SUBJECTS = ["sea", "war", "law", "art"]
@@ -176,14 +176,13 @@ def test_two_spellings_of_a_word_are_each_others_nearest(spark, tmp_path):
     assert sum((f"olde{spelled(n)} ", f"new{spelled(n)} ") in listed for n in range(40)) >= 38
 
 
-def test_style_clusters_have_settled(spark, tmp_path):
-    sample = sample_tables("sf0.01")
-    clustered = learning.book_style_clusters(spark, sample, str(tmp_path))
+def test_style_clusters_have_settled(spark, either_library, tmp_path):
+    clustered = learning.book_style_clusters(spark, either_library, str(tmp_path))
     books = clustered.toPandas().set_index("book_id")
-    audits = {row[0]: row for row in sql_rows("cleaning_loss_audit", sample)}
+    audits = {row[0]: row for row in sql_rows("cleaning_loss_audit", either_library)}
     expected = {
         b: (chars / n, hard / n, audits[b][4] / audits[b][3])
-        for b, n, _, hard, chars, *_ in sql_rows("corpus_profile", sample)
+        for b, n, _, hard, chars, *_ in sql_rows("corpus_profile", either_library)
         if n
     }
     measures = books[list(style.MEASURES)]
