@@ -7,6 +7,8 @@ a word of seven letters is already ``medium``.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quillstat.functions.text import count_of
+
 # The class labels as they appear in reports, and the longest token of the first two classes.
 SMALL, MEDIUM, LARGE = "Small", "medium", "Large"
 MAX_SMALL_LENGTH = 7
@@ -29,3 +31,17 @@ def length_class(word: Column | str) -> Column:
 def is_complex(word: Column | str) -> Column:
     """Whether a token counts as hard in the readability scores, which is when it isn't small."""
     return F.length(word) > MAX_SMALL_LENGTH
+
+
+def token_totals(lengths: Column | str) -> dict[str, Column]:
+    """From an array of token lengths, the totals of a profile that can be added up across rows."""
+    n_words = count_of(lengths)
+    n_complex = count_of(F.filter(lengths, lambda length: length > MAX_SMALL_LENGTH))
+    n_large = count_of(F.filter(lengths, lambda length: length > MAX_MEDIUM_LENGTH))
+    n_chars = F.zeroifnull(F.aggregate(lengths, F.lit(0), lambda so_far, length: so_far + length))
+    return {
+        "total_words": n_words.cast("long"),
+        "complex_words": n_complex.cast("long"),
+        "total_chars": n_chars.cast("long"),
+        "large_words": n_large.cast("long"),
+    }

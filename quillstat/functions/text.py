@@ -30,7 +30,7 @@ PIECE_BREAKS = "".join(
 WORD_CHAR = r"[\p{L}\p{N}_]"
 LINK = rf"https?://(?:www[^\n])?{WORD_CHAR}+\.{WORD_CHAR}+(?:/{WORD_CHAR}+)*+/?"
 
-PASSAGE_CHARS = 32_768
+PASSAGE_CHARS = 256 * 1024
 
 
 def escape(literal: str) -> str:
@@ -91,7 +91,8 @@ def count_urls(text: Column | str) -> Column:
 
 def strip_byte_order_marks(text: Column | str) -> Column:
     """Drop the byte-order marks at the start of a text."""
-    return F.ltrim(text, F.lit(BYTE_ORDER_MARK))
+    is_marked = F.startswith(text, F.lit(BYTE_ORDER_MARK))
+    return F.coalesce(F.when(is_marked, F.regexp_replace(text, f"^{BYTE_ORDER_MARK}+", "")), text)
 
 
 def count_of(items: Column | str) -> Column:

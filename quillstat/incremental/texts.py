@@ -44,7 +44,7 @@ class ProfileStore(Store):
     def _apply(self, version: Version, batch: DataFrame) -> None:
         newer = version.write("replacements", _newer_downloads(batch, self.table.read()))
         passages = _passages(batch, newer)
-        self.table.upsert(version, frequency.profile_text(passages, DOWNLOAD, self.tokenizer))
+        self.table.upsert(version, frequency.profile_passages(passages, DOWNLOAD, self.tokenizer))
 
 
 class WordCountStore(Store):

@@ -85,9 +85,10 @@ class Library:
         """The frequency table of each book in the feed."""
         return self.count_words(self.lines(), "book_id")
 
-    def book_profiles(self) -> DataFrame:
+    def book_profiles(self, tokenizer: Tokenizer | None = None) -> DataFrame:
         """The profile of each book in the feed."""
-        return frequency.profile_text(self.lines(), ["book_id"], self.tokenizer)
+        passages = feed.block_passages(self.tables.read("book_lines"))
+        return frequency.profile_passages(passages, ["book_id"], tokenizer or self.tokenizer)
 
     @cached_property
     def current_downloads(self) -> DataFrame:
@@ -108,7 +109,7 @@ class Library:
     def text_profiles(self, urls: DataFrame | None = None) -> DataFrame:
         """The profile of each of ``current_texts``."""
         passages = self.passages(self.current_texts(urls))
-        return frequency.profile_text(passages, ["text_url"], self.tokenizer)
+        return frequency.profile_passages(passages, ["text_url"], self.tokenizer)
 
     def parsed_requests(self) -> DataFrame:
         """Every request once, with its two names."""

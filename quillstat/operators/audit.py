@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillstat.functions import text as T
-from quillstat.functions.lengths import LARGE, MEDIUM, SMALL, length_class
+from quillstat.functions.lengths import CLASS_COLUMNS, LARGE, MEDIUM, SMALL
+from quillstat.operators.frequency import sum_token_totals, with_token_totals
 from quillstat.operators.tokenizer import Tokenizer
 
 # Expected shares, ends included: of tokens among raw words, and of each class among tokens.
@@ -22,9 +23,9 @@ def _total(items: Column | str) -> Column:
 
 def cleaning_losses(lines: DataFrame, by: Sequence[str], tokenizer: Tokenizer) -> DataFrame:
     """Per corpus, how its pieces divide into stop words, tokens and words lost to a later piece."""
-    cut = lines.withColumns({"pieces": T.pieces("value"), "tokens": tokenizer.tokens("value")})
-    dirty = F.filter("tokens", lambda token: token.rlike(r"[^\p{L}\p{M} ]"))
-    n_pieces, n_tokens = _total("pieces"), _total("tokens")
+    cut = lines.withColumns({"pieces": T.pieces("value"), "kept": tokenizer.kept_pieces("value")})
+    dirty = F.filter("kept", lambda piece: piece.rlike(r"[^\p{L}\p{M}]"))
+    n_pieces, n_tokens = _total("pieces"), _total("kept")
     n_stop_words = _total(F.filter("pieces", tokenizer.is_stop_word))
     return cut.groupBy(*by).agg(
         F.count("*").alias("n_lines"),
@@ -40,25 +41,15 @@ def cleaning_losses(lines: DataFrame, by: Sequence[str], tokenizer: Tokenizer) -
 def range_checks(lines: DataFrame, by: Sequence[str], tokenizer: Tokenizer) -> DataFrame:
     """Per corpus, whether its token count and class shares lie in the expected ranges."""
 
-    def class_total(label: str) -> Column:
-        return _total(F.filter("tokens", lambda token: length_class(token) == label)).alias(label)
-
     def within(part: str, whole: str, bounds: tuple[float, float]) -> Column:
         # Decimals keep a share that lies exactly on a bound from failing by a rounding error.
         low, high = (F.col(whole) * F.lit(bound).cast("decimal(4, 3)") for bound in bounds)
-        return (F.col("total_words") > 0) & F.col(part).between(low, high)
+        return (F.col("total_words") > 0) & F.zeroifnull(part).between(low, high)
 
-    totals = (
-        lines.withColumn("tokens", tokenizer.tokens("value"))
-        .groupBy(*by)
-        .agg(
-            _total(T.parts("value")).alias("raw_words"),
-            _total("tokens").alias("total_words"),
-            *map(class_total, CLASS_RANGES),
-        )
-    )
+    raw_words = _total(T.parts("value")).alias("raw_words")
+    totals = sum_token_totals(with_token_totals(lines, tokenizer), by, raw_words)
     checks = {"count_ok": within("total_words", "raw_words", KEPT_RANGE)}
     for label, bounds in CLASS_RANGES.items():
-        checks[f"{label.lower()}_ok"] = within(label, "total_words", bounds)
+        checks[f"{label.lower()}_ok"] = within(CLASS_COLUMNS[label], "total_words", bounds)
     checks["passed"] = reduce(and_, checks.values())
-    return totals.withColumns(checks).drop(*CLASS_RANGES)
+    return totals.withColumns(checks).select(*by, "raw_words", "total_words", *checks)

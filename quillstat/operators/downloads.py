@@ -59,12 +59,13 @@ def text_lines(texts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def text_passages(texts: DataFrame) -> DataFrame:
-    """Replace column ``text`` with ``passage_no`` and ``value``; every text gives at least one row.
+    """Replace column ``text`` with one or more rows of ``is_whole``, ``passage_no`` and ``value``.
 
     Passages have the same tokens as their text, but can be tokenized in little memory and apart.
     """
-    passages = F.posexplode(T.passages(F.col("text"))).alias("passage_no", "value")
-    return texts.select("*", passages).drop("text")
+    cut = texts.withColumn("text", T.passages(F.col("text")))
+    passages = F.posexplode_outer("text").alias("passage_no", "value")
+    return cut.withColumn("is_whole", F.size("text") == 1).select("*", passages).drop("text")
 
 
 def revision_texts(downloads: DataFrame) -> DataFrame:

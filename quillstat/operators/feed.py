@@ -30,6 +30,10 @@ def _with_block(feed: DataFrame) -> DataFrame:
     return feed.where(F.col("book_id").isNotNull()).withColumn("block", block)
 
 
+def _block_keys(feed: DataFrame) -> DataFrame:
+    return _with_block(feed).select(*BLOCK_KEY).distinct()
+
+
 def _gather(feed: DataFrame, *content: str) -> DataFrame:
     lines = F.collect_set(F.struct("line_no", *content))
     return _with_block(feed).groupBy(*BLOCK_KEY).agg(lines.alias("lines"))
@@ -70,8 +74,7 @@ def describe(blocks: DataFrame, feed: DataFrame, books: DataFrame, how: str = "i
 
     A book's row is copied to each of its blocks first, so a long book is no hot key for the text.
     """
-    keys = _with_block(feed).select(*BLOCK_KEY).distinct()
-    return _attach(blocks, lookup(keys, books, "book_id"), how)
+    return _attach(blocks, lookup(_block_keys(feed), books, "book_id"), how)
 
 
 def described_lines(feed: DataFrame, books: DataFrame, how: str = "inner") -> DataFrame:
@@ -79,6 +82,13 @@ def described_lines(feed: DataFrame, books: DataFrame, how: str = "inner") -> Da
     return _unpack(describe(_gather(feed, "value"), feed, books, how))
 
 
+def block_passages(feed: DataFrame) -> DataFrame:
+    """Each block's lines, in any order, as one ``value``, and whether that ``is_whole`` book."""
+    books = _block_keys(feed).groupBy("book_id").agg((F.count("*") == 1).alias("is_whole"))
+    blocks = describe(_gather(feed, "value"), feed, books)
+    return blocks.select("book_id", "is_whole", F.array_join("lines.value", "\n").alias("value"))
+
+
 def line_ranges(feed: DataFrame) -> DataFrame:
     """Per book, the number of different lines and the lowest and highest line number.
 

@@ -9,12 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quillstat.functions.lengths import CLASS_COLUMNS, is_complex, length_class
+from quillstat.functions.lengths import CLASS_COLUMNS, is_complex, length_class, token_totals
 from quillstat.functions.readability import SCORE_COLUMNS, profile_scores
+from quillstat.functions.text import count_of
 from quillstat.operators.ordering import BLOCK, in_blocks, running_totals, top_k
 from quillstat.operators.tokenizer import Tokenizer
 
 TOTAL_COLUMNS = ("total_words", "distinct_words", "complex_words", "total_chars")
+TOKEN_TOTALS = ("total_words", "complex_words", "total_chars", "large_words")
 PROFILE_COLUMNS = (*TOTAL_COLUMNS, *CLASS_COLUMNS.values(), *SCORE_COLUMNS)
 PROFILE_SCHEMA = ", ".join(
     f"{name} {'DOUBLE' if name in SCORE_COLUMNS else 'BIGINT'}" for name in PROFILE_COLUMNS
@@ -76,6 +78,47 @@ def profile_text(rows: DataFrame, by: Sequence[str], tokenizer: Tokenizer) -> Da
     return profiles(word_counts(tokenizer.words(rows, by, keep_empty=True), by), by)
 
 
+def with_token_totals(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Add the ``kept_pieces`` and the ``token_totals`` of each row's ``value``."""
+    lengths = F.transform("kept_pieces", lambda piece: F.length(piece) + int(tokenizer.pad))
+    cut = rows.withColumn("kept_pieces", tokenizer.kept_pieces("value"))
+    return cut.withColumn("lengths", lengths).withColumns(token_totals("lengths")).drop("lengths")
+
+
+def sum_token_totals(rows: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
+    """Per corpus, the sums of ``token_totals``, all three classes and any ``more`` aggregates."""
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in TOKEN_TOTALS)
+    n_words, n_complex, _, n_large = map(F.col, TOKEN_TOTALS)
+    sizes = map(F.nullifzero, (n_words - n_complex, n_complex - n_large, n_large))
+    classes = dict(zip(CLASS_COLUMNS.values(), sizes, strict=True))
+    return rows.groupBy(*by).agg(*more, *sums).withColumns(classes)
+
+
+def profile_passages(passages: DataFrame, by: Sequence[str], tokenizer: Tokenizer) -> DataFrame:
+    """``profile_text`` for rows that say whether their ``value`` ``is_whole`` corpus.
+
+    All totals are worked out inside the row. Only a corpus of several rows shuffles its words, to
+    find those that the rows have in common.
+    """
+    is_whole, vocabulary = F.col("is_whole"), F.col("vocabulary")
+    measured = (
+        with_token_totals(passages, tokenizer)
+        .withColumn("vocabulary", F.array_distinct("kept_pieces"))
+        .withColumn("distinct_words", F.when(is_whole, count_of(vocabulary)))
+    )
+    # A row's totals travel with the first of its words.
+    opens_row = F.zeroifnull("at") == 0
+    carried = (*TOKEN_TOTALS, "distinct_words")
+    merged = (
+        measured.select("*", F.posexplode_outer(F.when(~is_whole, vocabulary)).alias("at", "word"))
+        .groupBy(*by, "word")
+        .agg(*(F.sum(F.when(opens_row, F.col(name))).alias(name) for name in carried))
+    )
+    distinct_words = F.count("word") + F.zeroifnull(F.sum("distinct_words"))
+    totals = sum_token_totals(merged, by, distinct_words.alias("distinct_words"))
+    return with_scores(totals).select(*by, *PROFILE_COLUMNS)
+
+
 def class_totals(words: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The token totals of a profile alone. They need no frequency table, so no word is shuffled."""
     return words.groupBy(*by).agg(F.count("words").alias("total_words"), *_class_sums(F.lit(1)))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillstat.functions.lengths import is_complex
+from quillstat.functions.lengths import token_totals
 from quillstat.functions.numbers import step_no
 from quillstat.operators import feed
 from quillstat.operators.frequency import with_scores
@@ -78,14 +78,11 @@ def segment_profiles(blocks: DataFrame, size: int) -> DataFrame:
             F.flatten(F.collect_list("tokens")).alias("tokens"),
         )
     )
-    totals = {
-        "total_words": F.size("tokens"),
-        "distinct_words": F.size(F.array_distinct("tokens")),
-        "complex_words": F.size(F.filter("tokens", is_complex)),
-        "total_chars": F.length(F.array_join("tokens", "")),
-    }
-    counted = segments.withColumns({name: total.cast("long") for name, total in totals.items()})
-    return with_scores(counted.drop("tokens"))
+    distinct_words = F.size(F.array_distinct("tokens")).cast("long")
+    totals = segments.withColumn("lengths", F.transform("tokens", F.length)).withColumns(
+        token_totals("lengths") | {"distinct_words": distinct_words}
+    )
+    return with_scores(totals.drop("tokens", "lengths"))
 
 
 def collocation_strengths(blocks: DataFrame, min_count: int) -> DataFrame:

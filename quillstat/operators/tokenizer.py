@@ -40,8 +40,11 @@ class Tokenizer:
 
     def tokens(self, text: Column | str) -> Column:
         """The tokens of a text as an array, in order; null for null."""
-        kept = F.filter(self._candidates(text), lambda piece: ~self.is_stop_word(piece))
-        return F.transform(kept, self._finish)
+        return F.transform(self.kept_pieces(text), self._finish)
+
+    def kept_pieces(self, text: Column | str) -> Column:
+        """``tokens`` without the trailing space, which is cheaper where they are only counted."""
+        return F.filter(self._candidates(text), lambda piece: ~self.is_stop_word(piece))
 
     def words(
         self, rows: DataFrame, by: Sequence[str] = (), text: str = "value", keep_empty: bool = False

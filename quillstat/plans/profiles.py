@@ -25,7 +25,7 @@ def corrected_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Book profiles with links removed, all pieces of compounds kept and true word lengths."""
     library = Library(spark, data_dir)
     tokenizer = Tokenizer(library.stop_words, all_pieces=True, pad=False, strip_urls=True)
-    return frequency.profile_text(library.lines(), ["book_id"], tokenizer)
+    return library.book_profiles(tokenizer)
 
 
 def corpus_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_readability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores for each run of 500 tokens, which compare fairly between books of any length."""
     segments = reading.segment_profiles(Library(spark, data_dir).token_blocks(), SEGMENT_TOKENS)
-    return segments.drop("complex_words", "total_chars")
+    return segments.drop("complex_words", "total_chars", "large_words")
 
 
 def collocations(spark: SparkSession, data_dir: str) -> DataFrame:

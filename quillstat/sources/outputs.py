@@ -34,6 +34,11 @@ ADDITIONS, CHANGES, SNAPSHOT = "_additions", "_changes", "_snapshot"
 _FOLDER_NAME = re.compile(r"(?P<number>\d+)-(?P<label>\w+)-[0-9a-f]{8}")
 
 
+def _no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    # The limit lets the planner see that the table is empty and drop joins with it.
+    return spark.createDataFrame([], schema).limit(0)
+
+
 @dataclass(frozen=True)
 class Version:
     """The folder of one run or batch."""
@@ -104,6 +109,8 @@ class Output:
     def read_appended(self, table: str, schema: StructType | str) -> DataFrame:
         """The rows that all versions together appended to a table."""
         paths = [version.path(table + ADDITIONS) for version in self.versions]
+        if not paths:
+            return _no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     @contextmanager
@@ -138,7 +145,7 @@ class KeyedTable:
         self.output = output
         self.name = name
         self.key = list(key)
-        self.no_rows = output.spark.createDataFrame([], schema).limit(0)
+        self.no_rows = _no_rows(output.spark, schema)
 
     def read(self) -> DataFrame:
         """The rows as of the last committed version."""

@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quillstat.functions.lengths import CLASS_COLUMNS, is_complex, length_class
 from quillstat.functions.numbers import period_start
-from quillstat.functions.text import count_of
 from quillstat.operators import frequency
 from quillstat.operators.ordering import first_rows, top_k
 from quillstat.operators.repeats import once
@@ -76,41 +74,31 @@ def profiles(lines: DataFrame, tokenizer: Tokenizer, output: Output) -> StreamJo
     table = KeyedTable(output, "profiles", PROFILE_SCHEMA, ["book_id"])
 
     def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("book_id").agg(
+        return frequency.sum_token_totals(
+            rows,
+            ["book_id"],
             F.sum("n_lines").alias("n_lines"),
             F.max("last_read_at").alias("last_read_at"),
-            *(F.zeroifnull(F.sum(name)).alias(name) for name in frequency.TOTAL_COLUMNS),
-            *(F.nullifzero(F.sum(name)).alias(name) for name in CLASS_COLUMNS.values()),
+            F.zeroifnull(F.sum("distinct_words")).alias("distinct_words"),
         )
 
     def revise_profiles(version: Version, increments: DataFrame) -> None:
         gains = version.write("gains", add_up(increments))
-        stored = table.read().join(gains, "book_id", "left_semi").select(*gains.columns)
-        table.upsert(version, frequency.with_scores(add_up(stored.unionByName(gains))))
+        stored = table.read().join(gains, "book_id", "left_semi")
+        revised = add_up(stored.select(*gains.columns).unionByName(gains))
+        table.upsert(version, frequency.with_scores(revised).select(*stored.columns))
 
     words = tokenizer.words(lines, ["book_id"])
     new_words = once(words, words.columns).select("book_id", F.lit(1).alias("distinct_words"))
-    new_lines = _line_totals(_first_deliveries(lines), tokenizer)
+    new_lines = (
+        frequency.with_token_totals(_first_deliveries(lines), tokenizer)
+        .withColumns({"n_lines": F.lit(1), "last_read_at": F.col("read_at")})
+        .drop("line_no", "value", "read_at", "kept_pieces")
+    )
     increments = new_lines.unionByName(new_words, allowMissingColumns=True)
     return commit_batches(increments, output, revise_profiles, table.read)
 
 
-def _line_totals(lines: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    classes = F.transform("tokens", length_class)
-    return lines.withColumn("tokens", tokenizer.tokens("value")).select(
-        "book_id",
-        F.lit(1).alias("n_lines"),
-        F.col("read_at").alias("last_read_at"),
-        count_of("tokens").alias("total_words"),
-        count_of(F.filter("tokens", is_complex)).alias("complex_words"),
-        F.length(F.array_join("tokens", "")).alias("total_chars"),
-        *(
-            (count_of("tokens") - count_of(F.array_remove(classes, label))).alias(name)
-            for label, name in CLASS_COLUMNS.items()
-        ),
-    )
-
-
 def deliveries(lines: DataFrame, output: Output) -> StreamJob:
     """Each book's runs of lines that were read without a long pause.
 

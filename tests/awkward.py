@@ -120,6 +120,8 @@ def book_downloads(rng: random.Random) -> list[tuple]:
     bare = {17: "", 18: BOM, 19: "\n", 20: "The of 123.", 21: None}
     fetches += [(url(b), at(600), 200, value) for b, value in bare.items()]
     fetches += [(url(17), at(0), 200, "withdrawn words"), (url(22), at(0), 503, "<p>busy</p>")]
+    long_text = "\n".join(_line(rng, line_no // 1000) for line_no in range(10_000))
+    fetches.append((url(2), at(3000), 200, long_text))
     rng.shuffle(fetches)
     return [(download_id, *fetch) for download_id, fetch in enumerate(fetches)]
 
@@ -172,7 +174,7 @@ def author_requests(rng: random.Random) -> list[tuple]:
 def tables(seed: int = 1) -> dict[str, list[tuple]]:
     """The rows of all input tables."""
     rng = random.Random(seed)
-    texts = ["\n".join(_line(rng, 0) for _ in range(size)) for size in (1, 5, 5, 9, 3000)]
+    texts = ["\n".join(_line(rng, 0) for _ in range(size)) for size in (1, 5, 5, 9, 10_000)]
     sources = ["a", "a", None, "A", "b"]
     return {
         "book_lines": book_lines(rng),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quillstat import Tokenizer
 from quillstat.functions.lengths import length_class
 from quillstat.functions.numbers import sum_of_logs, sum_of_squared_logs
+from quillstat.functions.text import passages
 from quillstat.operators import audit, frequency
 from quillstat.plans.profiles import source_profile
 from tests.support import rows_of, sample_tables
@@ -31,6 +32,14 @@ def test_profiles(corpora):
     ]
 
 
+def test_profiles_are_the_same_from_whole_texts_and_from_passages(corpora):
+    expected = rows_of(frequency.profile_text(corpora, ["corpus"], Tokenizer()))
+    cut = corpora.withColumn("value", F.explode(passages(F.col("value"), 9)))
+    for rows, is_whole in ((corpora, True), (cut, False)):
+        flagged = rows.withColumn("is_whole", F.lit(is_whole))
+        assert rows_of(frequency.profile_passages(flagged, ["corpus"], Tokenizer())) == expected
+
+
 def test_one_corpus_needs_no_key(corpora):
     counts = frequency.word_counts(Tokenizer().words(corpora.where("corpus = 'a'")))
     assert frequency.profiles(counts).first()[:4] == (8, 6, 2, 53)
