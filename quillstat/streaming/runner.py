@@ -40,12 +40,16 @@ class StreamJob:
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         # A query copies the session's settings as it starts, so they can be taken back right after.
-        conf = self.spark.conf
+        conf, context = self.spark.conf, self.spark.sparkContext
+        wanted = dict(STATE_SETTINGS)
+        if context.master.startswith("local"):
+            # Each partition opens a state store, and Spark's default of 200 swamps one machine.
+            wanted["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
         with _STARTING:
-            borrowed = [name for name in STATE_SETTINGS if conf.get(name, None) is None]
+            borrowed = [name for name in wanted if conf.get(name, None) is None]
             try:
                 for name in borrowed:
-                    conf.set(name, STATE_SETTINGS[name])
+                    conf.set(name, wanted[name])
                 return writer.start()
             finally:
                 for name in borrowed:
