@@ -98,7 +98,8 @@ def lenient_choices(catalog_books: DataFrame) -> DataFrame:
     )
     return (
         catalog_books.where(F.col("text_url").isNotNull())
-        .select(preference.alias("book"), F.explode(credited).alias("name"))
+        .withColumn("book", preference)
+        .select("book", F.explode(credited).alias("name"))
         .groupBy("name")
         .agg(F.count("*").alias("n_candidates"), F.min("book").alias("book"))
         .select("name", "n_candidates", "book.tier", "book.book_id", "book.text_url")

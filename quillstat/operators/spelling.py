@@ -18,23 +18,29 @@ MAX_EDITS = 2
 END_CHARS = 20
 
 
-def _without(text: str, place: str) -> Column:
+def _without(text: Column, place: Column) -> Column:
     """``text`` less the character at ``place``, which counts from 1; place 0 removes nothing."""
-    return F.concat(F.left(text, F.col(place) - 1), F.substr(text, F.col(place) + 1))
+    return F.concat(F.left(text, place - 1), F.substr(text, place + 1))
+
+
+def _deletion_keys(text: Column) -> Column:
+    """The hashes of the different strings that up to two deletions leave of ``text``."""
+
+    def places(last: Column) -> Column:
+        return F.sequence(F.lit(0), F.greatest(last, F.lit(0)))
+
+    def after_deleting(later: Column) -> Column:
+        shorter = _without(text, later)
+        return F.transform(places(later - 1), lambda place: F.xxhash64(_without(shorter, place)))
+
+    return F.array_distinct(F.flatten(F.transform(places(F.length(text)), after_deleting)))
 
 
 def _keyed(strings: DataFrame, column: str, end_chars: int) -> DataFrame:
     ends = F.concat(F.left(column, F.lit(end_chars)), F.right(column, F.lit(end_chars)))
     core = F.when(F.length(column) > 2 * end_chars, ends).otherwise(F.col(column))
-    zero = F.lit(0)
-    return (
-        fan_out(strings, F.hash(column))
-        .withColumn("core", core)
-        .withColumn("later", F.explode(F.sequence(zero, F.length("core"))))
-        .withColumn("shorter", _without("core", "later"))
-        .withColumn("earlier", F.explode(F.sequence(zero, F.greatest(F.col("later") - 1, zero))))
-        .select(column, F.xxhash64(_without("shorter", "earlier")).alias("key"))
-    )
+    cores = fan_out(strings, F.hash(column)).withColumn("core", core)
+    return cores.select(column, F.explode(_deletion_keys(F.col("core"))).alias("key"))
 
 
 def near_matches(typed: DataFrame, known: DataFrame, end_chars: int = END_CHARS) -> DataFrame:
