@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The bitmap of ``sieve`` has at most this many 64-bit words, however many keys there are.
+SIEVE_WORDS = 1 << 20
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -27,5 +30,23 @@ def fan_out(rows: DataFrame, key: Column | str, *more_keys: str) -> DataFrame:
 
     Spark skips this for rows that were just grouped by the same key; pass the key's hash then.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, key, *more_keys)
+    return rows.repartition(shuffle_partitions(rows), key, *more_keys)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives to a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def sieve(rows: DataFrame, keys: DataFrame, on: str, how: str = "left_semi") -> DataFrame:
+    """The rows that may have a partner in ``keys``, or with ``left_anti`` all the others.
+
+    This keeps wide rows out of the shuffle of a selective join. The keys are broadcast as a bitmap
+    of bounded size, which lets more rows through as it fills up but never holds back a partner.
+    """
+    spot = F.xxhash64(on)
+    word = F.pmod(F.shiftright(spot, 6), F.lit(SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), spot.bitwiseAND(63).cast("int"))
+    bitmap = keys.groupBy(word.alias("sieve_word")).agg(F.bit_or(bit).alias("sieve_bits"))
+    is_set = (word == F.col("sieve_word")) & (bit.bitwiseAND(F.col("sieve_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, how)

@@ -77,6 +77,8 @@ def spelled(number: int) -> str:
 
 def sample_tables(size: str) -> str:
     """The folder of the sample library of this size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], size)
 
 
