@@ -1,8 +1,11 @@
 """The few file system calls that DataFrame readers and writers don't offer.
 
-They go through Hadoop, so they work on every file system that Spark can read.
+Those that take a session go through Hadoop, so they work on every file system that Spark can read.
 """
 
+import re
+
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +20,11 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def in_task(uri: str) -> tuple[FileSystem, str]:
+    """The PyArrow file system and path by which a task reaches a ``full_uri``."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
@@ -39,5 +47,40 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is there already."""
+    write_bytes(spark, path, b"")
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes, overwrite: bool = False) -> None:
+    """Write a small file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, overwrite)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+class OwnFolder:
+    """A folder that this process has made, and that goes when its Spark application ends."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._file_system, self._location = _locate(spark, path)
+        if self._file_system.exists(self._location):
+            raise FileExistsError(path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self, name: str) -> None:
+        """Remove something inside the folder ahead of time."""
+        self._file_system.delete(self._location.suffix(f"/{name}"), True)

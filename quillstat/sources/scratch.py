@@ -1,23 +1,45 @@
-"""Intermediate results, kept in shared storage so that they outlive any executor."""
+"""Intermediate results, kept in shared storage so that they outlive any executor.
 
+Staged tables lie in a folder that each Spark application makes for itself and removes as it ends.
+"""
+
+import io
 import tempfile
 import uuid
+import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from pathlib import Path
+from threading import RLock
+from weakref import WeakKeyDictionary, WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quillstat.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_LOCK = RLock()
+_LOCAL_FOLDERS, _STAGING_FOLDERS, _SHIPPED = WeakKeyDictionary(), WeakKeyDictionary(), WeakSet()
+_STAGED: ContextVar[list[str]] = ContextVar("staged")
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may go without one. It gets a temporary folder for as long as it lives.
+    """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="quillstat-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    with _LOCK:
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        if not folder:
+            if context.master.partition("[")[0] != "local":
+                raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors reach")
+            made = tempfile.TemporaryDirectory(prefix="quillstat-", ignore_cleanup_errors=True)
+            _LOCAL_FOLDERS[context], folder = made, made.name
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
     return folder
 
 
@@ -26,6 +48,13 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/quillstat-{uuid.uuid4().hex}"
 
 
+def _staging_folder(spark: SparkSession) -> files.OwnFolder:
+    with _LOCK:
+        if spark.sparkContext not in _STAGING_FOLDERS:
+            _STAGING_FOLDERS[spark.sparkContext] = files.OwnFolder(spark, new_folder(spark))
+        return _STAGING_FOLDERS[spark.sparkContext]
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a reliable checkpoint, for a plan that uses them repeatedly."""
     shared_folder(rows.sparkSession)
@@ -38,6 +67,37 @@ def stage(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of its plan. That keeps a small result of a large input
     from being broadcast before the other side is shuffled, and in a loop it grows without bound.
     """
-    path = new_folder(rows.sparkSession)
+    name = uuid.uuid4().hex
+    _STAGED.get([]).append(name)
+    path = f"{_staging_folder(rows.sparkSession).path}/{name}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def released(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that a block stages as soon as it ends. It must store its results."""
+    staged = []
+    outer = _STAGED.set(staged)
+    try:
+        yield
+    finally:
+        _STAGED.reset(outer)
+        for name in staged:
+            _staging_folder(spark).remove(name)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let tasks import this package even where it isn't installed on the executors."""
+    package = Path(__file__).parents[1]
+    with _LOCK:
+        # A package that was imported from an archive has been submitted with the application.
+        if spark.sparkContext in _SHIPPED or not package.is_dir():
+            return
+        with zipfile.ZipFile(content := io.BytesIO(), "w") as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        path = f"{_staging_folder(spark).path}/quillstat-{uuid.uuid4().hex}.zip"
+        files.write_bytes(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(files.full_uri(spark, path))
+        _SHIPPED.add(spark.sparkContext)
