@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from quillstat.llm.arrays import text_slices
 from quillstat.llm.columns import whole_text
 from quillstat.llm.encoding import ID, TokenizerFile, encode
+from quillstat.sources.scratch import ship_library
 
 POOL_TOKENS = 8_000_000
 
@@ -64,6 +65,7 @@ def pack(
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
+    ship_library(docs.sparkSession)
 
     def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
         for batch in text_slices(batches):

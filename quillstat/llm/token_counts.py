@@ -11,13 +11,14 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillstat.llm.arrays import text_ranges
 from quillstat.llm.columns import whole_text
 from quillstat.llm.encoding import TokenizerFile
 from quillstat.llm.transducer import START, WORD_START, Transducer, check_supported
+from quillstat.sources.scratch import ship_library
 
 CHUNK_BYTES = 128
 CHUNKS_AT_ONCE = 4096
@@ -31,11 +32,7 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     No begin or end token is added, and the string of a special token counts as that one token. A
     null or empty text has 0 tokens. Every row is counted on its own, repeated or not.
     """
-    return docs.withColumn("n_tokens", token_count(whole_text(), tokenizer))
-
-
-def token_count(text: Column, tokenizer: TokenizerFile) -> Column:
-    """The number of tokens in a text that is not null."""
+    ship_library(docs.sparkSession)
     check_supported(tokenizer)
 
     @F.arrow_udf("long")
@@ -45,7 +42,7 @@ def token_count(text: Column, tokenizer: TokenizerFile) -> Column:
             counts[rows] = count_texts(_compiled(tokenizer), texts[rows])
         return pa.array(counts)
 
-    return count(text)
+    return docs.withColumn("n_tokens", count(whole_text()))
 
 
 @lru_cache(maxsize=1)

@@ -21,10 +21,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 
 from quillstat.llm import perfect_hash
 from quillstat.llm.encoding import ID
+from quillstat.sources.files import in_task
 
 DIGEST = np.dtype([("part", ">u4"), ("hash", "<u8"), ("fingerprint", "<u4")])
 
@@ -66,7 +66,7 @@ class TokenFiles:
     @classmethod
     def open(cls, folder: str) -> "TokenFiles":
         """The files of a finished store."""
-        file_system, path = FileSystem.from_uri(folder)
+        file_system, path = in_task(folder)
         with file_system.open_input_stream(f"{path}/store.json") as file:
             return cls(folder, **json.loads(file.read()))
 
@@ -126,12 +126,12 @@ class TokenFiles:
             file.write(json.dumps(layout).encode())
 
     def _open(self, kind: str, number: int) -> pa.NativeFile:
-        file_system, path = FileSystem.from_uri(self.folder)
+        file_system, path = in_task(self.folder)
         return file_system.open_input_file(f"{path}/{_name(kind, number)}")
 
     @contextmanager
     def _create(self, name: str) -> Iterator[pa.NativeFile]:
-        file_system, path = FileSystem.from_uri(self.folder)
+        file_system, path = in_task(self.folder)
         target = f"{path}/{name}"
         attempt = f"{target}.{uuid.uuid4().hex}.tmp"
         file_system.create_dir(target.rpartition("/")[0])
