@@ -13,6 +13,7 @@ from quillstat import build_session
 from quillstat.llm import jaccard, jobs, quality, secret_scan
 from quillstat.llm.columns import nested, unnested
 from quillstat.sources.outputs import Output
+from quillstat.sources.scratch import released
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +61,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     docs = jobs.read_table(spark, sf_dir)
     with Output(spark, output_dir).commit() as version:
         for name, apply in STAGES:
-            docs = version.write(name, apply(spark, docs, sf_dir))
+            with released(spark):
+                docs = version.write(name, apply(spark, docs, sf_dir))
     return docs
 
 
