@@ -1,11 +1,13 @@
 """Token ids from the ``tokenizers`` library, which sees each distinct word only once.
 
-The supported tokenizers never join a character with the white space after it. A text can therefore
-be cut at those places, and the ids of its parts, put end to end, are exactly the ids of the text.
+Common tokenizers never join a character with the white space after it, nor a letter with the
+punctuation after it. A text can therefore be cut at those places, and the ids of its parts, put end
+to end, are exactly the ids of the text.
 """
 
 import json
 import os
+import string
 from dataclasses import dataclass, field
 from functools import lru_cache
 from pathlib import Path
@@ -19,13 +21,15 @@ from quillstat.llm.arrays import binaries_of, bytes_of
 # Ids travel between operators as binaries of little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
 
-MAX_CACHED_WORDS = 500_000
+MAX_CACHED_WORDS = 1_000_000
 MAX_CACHED_WORD_BYTES = 64
 
 # The word pattern of tokenizers that drop white space before they apply their model.
 _WORDS_ONLY = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_WIDE_SPACES = [chr(code).encode() for code in range(0x80, 0x3001) if chr(code).isspace()]
-_WIDE_SPACE_ENDINGS = [int.from_bytes(space[-2:]) for space in _WIDE_SPACES]
+
+# What a byte may be cut off for being, as bits. Accents, Greek and Cyrillic end at U+045F.
+_SPACE, _PUNCTUATION = 1, 2
+_LAST_COMMON_LETTER = 0x45F
 
 
 @dataclass(frozen=True)
@@ -60,8 +64,7 @@ def encode(file: TokenizerFile, texts: pa.Array, end_id: int) -> tuple[np.ndarra
     known = _known_ids(file)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[offsets] = True
-    if known.may_cut:
-        is_cut[_word_ends(data)] = True
+    is_cut[known.word_ends(data)] = True
     cuts = np.flatnonzero(is_cut)
 
     parts = binaries_of(data, cuts).dictionary_encode()
@@ -72,11 +75,18 @@ def encode(file: TokenizerFile, texts: pa.Array, end_id: int) -> tuple[np.ndarra
     return np.insert(id_bytes.view(ID), starts[1:], end_id), starts + np.arange(len(starts))
 
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The positions of the spaces and line feeds that follow something other than white space."""
-    at = np.flatnonzero(((data[2:] == 0x20) | (data[2:] == 0x0A)) & (data[1:-1] > 0x20)) + 2
-    endings = data[at - 2].astype(np.uint16) << 8 | data[at - 1]
-    return at[~np.isin(endings, _WIDE_SPACE_ENDINGS, kind="table")]
+def _cuts_after() -> np.ndarray:
+    """By the last two bytes of a part, what may be cut off after it."""
+    allowed = np.zeros((256, 256), np.uint8)
+    allowed[:, 0x21:] = _SPACE
+    allowed[:, list(string.ascii_letters.encode())] |= _PUNCTUATION
+    for character in map(chr, range(0x80, 0x3001)):
+        ending = tuple(character.encode()[-2:])
+        if character.isspace():
+            allowed[ending] = 0
+        elif character.isalpha() and ord(character) <= _LAST_COMMON_LETTER:
+            allowed[ending] |= _PUNCTUATION
+    return allowed
 
 
 class _KnownIds(dict):
@@ -84,14 +94,25 @@ class _KnownIds(dict):
 
     def __init__(self, file: TokenizerFile) -> None:
         self.tokenizer = file.build()
-        self.may_cut = _respects_word_ends(file.settings())
+        self.allowed, self.kinds = _cuts_after(), np.zeros(256, np.uint8)
+        if _respects_word_ends(settings := file.settings()):
+            special = "".join(token["content"] for token in settings["added_tokens"])
+            self.kinds[[ord(c) for c in string.punctuation if c not in special]] = _PUNCTUATION
+            self.kinds[list(b" \n")] = _SPACE
+
+    def word_ends(self, data: np.ndarray) -> np.ndarray:
+        """The positions in UTF-8 text at which it may be cut."""
+        at = np.flatnonzero(self.kinds.take(data[2:]) != 0) + 2
+        return at[self.allowed[data[at - 2], data[at - 1]] & self.kinds[data[at]] != 0]
 
     def __missing__(self, part: bytes) -> bytes:
         encoded = self.tokenizer.encode(part.decode(), add_special_tokens=False)
         ids = np.array(encoded.ids, ID).tobytes()
         if len(part) <= MAX_CACHED_WORD_BYTES:
             if len(self) >= MAX_CACHED_WORDS:
-                self.clear()
+                # The words that came first tend to be the common ones.
+                while len(self) > MAX_CACHED_WORDS // 2:
+                    self.popitem()
             self[part] = ids
         return ids
 
