@@ -7,6 +7,7 @@ from quillstat.incremental.store import Store
 from quillstat.operators import responses
 from quillstat.operators.ordering import first_rows
 from quillstat.sources.outputs import KeyedTable, Output, Version
+from quillstat.sources.scratch import stage
 
 ENTRY = ("title", "author_name", "text_url")
 SIGHTING = ("fetched_at", "response_id", "result_no")
@@ -29,13 +30,15 @@ def _stored_form(books: DataFrame) -> DataFrame:
 class CatalogStore(Store):
     """Title, author and text URL of each book, as of the newest response that listed it."""
 
+    identity = ("response_id", "search_text", "fetched_at", "http_status")
+
     def __init__(self, output: Output, starting_books: DataFrame) -> None:
         """Open the store, and fill it from ``starting_books`` if it is new."""
         super().__init__(output)
         unseen = {"first_entry": F.struct(*ENTRY), "sighting": F.lit(None).cast(SIGHTING_TYPE)}
         start = _stored_form(starting_books.withColumns(unseen))
         self.table = KeyedTable(output, "catalog", start.schema, ["book_id"])
-        if not output.versions:
+        if output.last() is None:
             with output.commit("start") as version:
                 self.table.upsert(version, start)
 
@@ -45,8 +48,8 @@ class CatalogStore(Store):
 
     def _apply(self, version: Version, batch: DataFrame) -> None:
         seen = responses.listed_books(responses.decode(batch)).dropna(subset="book_id")
-        newest = first_rows(seen, ["book_id"], [F.desc(column) for column in SIGHTING])
-        known = self.table.read().select("book_id", "first_entry", "sighting")
+        newest = stage(first_rows(seen, ["book_id"], [F.desc(column) for column in SIGHTING]))
+        known = self.table.read(near=newest).select("book_id", "first_entry", "sighting")
         sighting = F.struct(*SIGHTING)
         is_news = F.col("sighting").isNull() | (sighting > F.col("sighting"))
         news = newest.join(known, "book_id", "left").where(is_news)

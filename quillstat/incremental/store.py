@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quillstat.functions.numbers import period_start
 from quillstat.sources.outputs import Output, Version
+from quillstat.sources.scratch import released
 
 WEEK_SECONDS = 7 * 24 * 3600
 
@@ -14,6 +15,9 @@ WEEK_SECONDS = 7 * 24 * 3600
 class Store(ABC):
     """A table in an output folder that is kept up to date from a log with a ``fetched_at``."""
 
+    # The columns that tell the rows of the log apart, so that its texts need not be read for that.
+    identity: tuple[str, ...]
+
     def __init__(self, output: Output) -> None:
         self.output = output
 
@@ -28,20 +32,22 @@ class Store(ABC):
     def merge(self, batch: DataFrame, label: str) -> None:
         """Merge any rows of the log, unless a batch with this label is done."""
         if not self.output.has(label):
-            with self.output.commit(label) as version:
+            with released(self.output.spark), self.output.commit(label) as version:
                 self._apply(version, batch)
 
     def load(self, log: DataFrame, period_seconds: int = WEEK_SECONDS) -> DataFrame:
         """Merge a whole log, one period at a time, and return the table.
 
-        A label includes the period's number of rows. When the log has grown since the last call,
-        exactly the periods that gained rows, however late, are merged again.
+        A label includes a checksum of the period's rows. Exactly those periods are therefore merged
+        whose rows differ from every batch before, be it that the log has gained rows, however late,
+        has dropped some, or is another log altogether.
         """
         time = F.col("fetched_at")
-        periods = log.groupBy(F.unix_seconds(period_start(time, period_seconds))).count()
-        for start, n_rows in sorted(periods.collect()):
+        checksum = F.sum(F.xxhash64(*self.identity).cast("decimal(38)"))
+        periods = log.groupBy(F.unix_seconds(period_start(time, period_seconds))).agg(checksum)
+        for start, content in sorted(periods.collect()):
             end = start + period_seconds
             since, until = (F.timestamp_seconds(F.lit(bound)) for bound in (start, end))
-            label = f"from_{start}_to_{end}_rows_{n_rows}".replace("-", "minus_")
+            label = f"from_{start}_to_{end}_{int(content) % 2**64:016x}".replace("-", "minus_")
             self.merge(log.where((time >= since) & (time < until)), label)
         return self.read()

@@ -8,6 +8,7 @@ from quillstat.operators import downloads, frequency
 from quillstat.operators.joins import fan_out, lookup
 from quillstat.operators.tokenizer import Tokenizer
 from quillstat.sources.outputs import KeyedTable, Output, Version
+from quillstat.sources.scratch import stage
 
 DOWNLOAD = ["text_url", "download_id", "fetched_at"]
 DOWNLOAD_SCHEMA = "text_url STRING, download_id BIGINT, fetched_at TIMESTAMP"
@@ -15,12 +16,17 @@ TEXT_WORDS_SCHEMA = "download_id BIGINT, words STRING, count BIGINT"
 WORD_COUNTS_SCHEMA = "words STRING, count BIGINT, n_texts BIGINT"
 
 
-def _newer_downloads(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The batch's downloads that become current, each with the ``replaced_id`` if there is one."""
-    known = stored.select("text_url", downloads.recency().alias("known"))
+def _newer_downloads(batch: DataFrame, stored: KeyedTable, *more: str) -> DataFrame:
+    """The batch's downloads that become current.
+
+    Where one has ``replaced`` another, that struct has the other's id and ``more`` of its columns.
+    """
+    offered = stage(downloads.current_downloads(batch))
+    replaced = F.struct("download_id", *more).alias("replaced")
+    known = stored.read(near=offered)
+    known = known.select("text_url", downloads.recency().alias("known"), replaced)
     is_newer = F.col("known").isNull() | (downloads.recency() > F.col("known"))
-    newer = downloads.current_downloads(batch).join(known, "text_url", "left").where(is_newer)
-    return newer.select(*DOWNLOAD, F.col("known.download_id").alias("replaced_id"))
+    return offered.join(known, "text_url", "left").where(is_newer).select(*DOWNLOAD, "replaced")
 
 
 def _passages(batch: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -31,6 +37,8 @@ def _passages(batch: DataFrame, wanted: DataFrame) -> DataFrame:
 class ProfileStore(Store):
     """One profile per URL, that of its current text."""
 
+    identity = (*DOWNLOAD, "http_status")
+
     def __init__(self, output: Output, tokenizer: Tokenizer) -> None:
         super().__init__(output)
         self.tokenizer = tokenizer
@@ -42,7 +50,7 @@ class ProfileStore(Store):
         return self.table.read()
 
     def _apply(self, version: Version, batch: DataFrame) -> None:
-        newer = version.write("replacements", _newer_downloads(batch, self.table.read()))
+        newer = version.write("replacements", _newer_downloads(batch, self.table))
         passages = _passages(batch, newer)
         self.table.upsert(version, frequency.profile_passages(passages, DOWNLOAD, self.tokenizer))
 
@@ -51,13 +59,16 @@ class WordCountStore(Store):
     """Word counts over all current texts.
 
     The counts of each text are kept as well, so a replaced text can be withdrawn without its
-    download, which the log may have dropped by then.
+    download, which the log may have dropped by then. Each text notes the version that has its
+    counts, and a batch reads no other version than those of the texts that it replaces.
     """
 
+    identity = (*DOWNLOAD, "http_status")
+
     def __init__(self, output: Output, tokenizer: Tokenizer) -> None:
         super().__init__(output)
         self.tokenizer = tokenizer
-        self.texts = KeyedTable(output, "texts", DOWNLOAD_SCHEMA, ["text_url"])
+        self.texts = KeyedTable(output, "texts", f"{DOWNLOAD_SCHEMA}, version STRING", ["text_url"])
         self.counts = KeyedTable(output, "word_counts", WORD_COUNTS_SCHEMA, ["words"])
 
     def read(self) -> DataFrame:
@@ -65,18 +76,16 @@ class WordCountStore(Store):
         return self.counts.read()
 
     def _apply(self, version: Version, batch: DataFrame) -> None:
-        newer = version.write("replacements", _newer_downloads(batch, self.texts.read()))
-        self.texts.upsert(version, newer.select(*DOWNLOAD))
+        newer = version.write("replacements", _newer_downloads(batch, self.texts, "version"))
+        self.texts.upsert(version, newer.select(*DOWNLOAD, F.lit(version.name).alias("version")))
 
         words = self.tokenizer.words(_passages(batch, newer), ["download_id"])
         added = version.append("text_words", frequency.word_counts(words, ["download_id"]))
-        withdrawn = lookup(
-            self.output.read_appended("text_words", TEXT_WORDS_SCHEMA),
-            newer.select(F.col("replaced_id").alias("download_id")).dropna(),
-            "download_id",
-            "left_semi",
-        )
-        moves = (
+        replaced = newer.select("replaced.*").dropna()
+        holders = [row.version for row in replaced.select("version").distinct().collect()]
+        held = self.output.read_appended("text_words", TEXT_WORDS_SCHEMA, holders)
+        withdrawn = lookup(held, replaced, "download_id", "left_semi")
+        moves = stage(
             added.withColumn("sign", F.lit(1))
             .unionByName(withdrawn.withColumn("sign", F.lit(-1)))
             .groupBy("words")
@@ -85,7 +94,7 @@ class WordCountStore(Store):
                 F.sum("sign").alias("more_texts"),
             )
         )
-        updated = moves.join(self.counts.read(), "words", "left").select(
+        updated = moves.join(self.counts.read(near=moves), "words", "left").select(
             "words",
             (F.zeroifnull("count") + F.col("more_uses")).alias("count"),
             (F.zeroifnull("n_texts") + F.col("more_texts")).alias("n_texts"),

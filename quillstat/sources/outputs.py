@@ -5,18 +5,19 @@ at the very end::
 
     <output>/000000-run-5f0c2a9e/comparisons/part-*.parquet
     <output>/000000-run-5f0c2a9e/_COMMITTED
+    <output>/_CURRENT
 
 Readers see committed folders only. A rerun therefore replaces all tables of a job at once, a run
-that stops half way changes nothing, and no file is ever overwritten or deleted. An output folder
-takes one writer at a time.
+that stops half way changes nothing, and no table is ever overwritten or deleted. For other tools,
+``_CURRENT`` holds the name of the last committed folder. An output takes one writer at a time.
 """
 
+import json
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,11 +26,12 @@ from pyspark.sql.types import StructType
 from quillstat.sources import files
 from quillstat.sources.scratch import new_folder
 
-MARKER = "_COMMITTED"
+MARKER, POINTER = "_COMMITTED", "_CURRENT"
 MAX_LAYERS = 32
+MIN_BUCKETS = 8
 
-# Endings of the folders of tables that span several versions.
-ADDITIONS, CHANGES, SNAPSHOT = "_additions", "_changes", "_snapshot"
+# Endings of the folders and files of tables that span several versions.
+ADDITIONS, CHANGES, SNAPSHOT, LAYERS = "_additions", "_changes", "_snapshot", "_layers.json"
 
 _FOLDER_NAME = re.compile(r"(?P<number>\d+)-(?P<label>\w+)-[0-9a-f]{8}")
 
@@ -48,6 +50,11 @@ class Version:
     number: int
     label: str
 
+    @property
+    def name(self) -> str:
+        """The name of the folder."""
+        return self.folder.rpartition("/")[2]
+
     def path(self, table: str) -> str:
         """Where a table of this version lies."""
         return f"{self.folder}/{table}"
@@ -82,33 +89,44 @@ class Output:
             Version(spark, f"{self.folder}/{name[0]}", int(name["number"]), name["label"])
             for name in named
         )
-        committed = (version for version in found if files.exists(spark, version.path(MARKER)))
-        self.versions = sorted(committed, key=lambda version: version.number)
+        self._begun = sorted(found, key=lambda version: version.number)
+
+    @property
+    def versions(self) -> list[Version]:
+        """All committed versions, oldest first."""
+        return [version for version in self._begun if version.has(MARKER)]
 
     def has(self, label: str) -> bool:
         """Whether a batch with this label was committed."""
-        return any(version.label == label for version in self.versions)
+        return any(version.has(MARKER) for version in self._begun if version.label == label)
+
+    def last(self) -> Version | None:
+        """The version that was committed last, if any was."""
+        return next((version for version in reversed(self._begun) if version.has(MARKER)), None)
 
     def latest(self) -> Version:
         """The version that was committed last."""
-        if not self.versions:
+        if (version := self.last()) is None:
             raise FileNotFoundError(f"nothing has been committed to {self.folder}")
-        return self.versions[-1]
+        return version
 
     def read(self, table: str) -> DataFrame:
         """A table as of the last commit, whether its job rewrites, appends to or updates it."""
         latest = self.latest()
         if latest.has(table + ADDITIONS):
             return self.read_appended(table, latest.read(table + ADDITIONS).schema)
-        if latest.has(table + CHANGES):
-            schema = latest.read(table + CHANGES).drop("deleted").schema
-            key = [field.name for field in schema if field.metadata.get("is_key")]
-            return KeyedTable(self, table, schema, key).read()
+        if latest.has(table + LAYERS):
+            stored = json.loads(files.read_bytes(self.spark, latest.path(table + LAYERS)))
+            schema = StructType.fromJson(stored["schema"])
+            return KeyedTable(self, table, schema, stored["key"]).read()
         return latest.read(table)
 
-    def read_appended(self, table: str, schema: StructType | str) -> DataFrame:
-        """The rows that all versions together appended to a table."""
-        paths = [version.path(table + ADDITIONS) for version in self.versions]
+    def read_appended(
+        self, table: str, schema: StructType | str, versions: Iterable[str] | None = None
+    ) -> DataFrame:
+        """The rows that all versions, or those with the given names, appended to a table."""
+        names = (version.name for version in self.versions) if versions is None else versions
+        paths = [f"{self.folder}/{name}/{table}{ADDITIONS}" for name in names]
         if not paths:
             return _no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -116,14 +134,15 @@ class Output:
     @contextmanager
     def commit(self, label: str = "run") -> Iterator[Version]:
         """Open the next version. It becomes visible when the block ends without an error."""
-        number = self.versions[-1].number + 1 if self.versions else 0
+        number = last.number + 1 if (last := self.last()) else 0
         name = f"{number:06d}-{label}-{uuid.uuid4().hex[:8]}"
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"a label may hold only letters, digits and underscores: {label!r}")
         version = Version(self.spark, f"{self.folder}/{name}", number, label)
+        self._begun.append(version)
         yield version
         files.create_marker(self.spark, version.path(MARKER))
-        self.versions.append(version)
+        files.write_bytes(self.spark, f"{self.folder}/{POINTER}", name.encode(), overwrite=True)
 
     def publish(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Commit a version that has one table, and return that table."""
@@ -134,9 +153,10 @@ class Output:
 class KeyedTable:
     """A table that every version of an output updates by key.
 
-    A version stores only the rows that it changes, and they replace all earlier rows with their
-    key. Once ``MAX_LAYERS`` sets of changes have piled up, a version also stores the whole table,
-    and readers start from that snapshot.
+    A version stores only the rows that it changes, as a new layer, and they replace all earlier
+    rows with their key. Keys are hashed into buckets, one for each core of the application that
+    made the table. A batch reads only the buckets that it touches, and a bucket is rewritten as one
+    layer when it has more than ``MAX_LAYERS``. ``<name>_layers.json`` lists each bucket's layers.
     """
 
     def __init__(
@@ -147,39 +167,62 @@ class KeyedTable:
         self.key = list(key)
         self.no_rows = _no_rows(output.spark, schema)
 
-    def read(self) -> DataFrame:
-        """The rows as of the last committed version."""
-        layers = self._layers()
-        return self._combine(layers).drop("deleted") if layers else self.no_rows
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows as of the last commit: all, or those in the buckets of the keys in ``near``."""
+        buckets = self._buckets()
+        if near is not None and any(buckets):
+            touched = near.select(self._bucket(len(buckets))).distinct().collect()
+            buckets = [buckets[number] for (number,) in touched]
+        return self._combine(buckets).drop("deleted", "layer") if any(buckets) else self.no_rows
 
     def upsert(self, version: Version, changed: DataFrame, deleted: Column | bool = False) -> None:
         """Store a version's changed rows, even if none. A ``deleted`` row removes its key."""
+        buckets = self._buckets()
         changed = changed.withColumn("deleted", F.lit(deleted))
-        for column in self.key:
-            changed = changed.withMetadata(column, {"is_key": True})
-        version.write(self.name + CHANGES, changed)
-        layers = self._layers()
-        if len(layers) >= MAX_LAYERS:
-            whole = self._combine([*layers, version.path(self.name + CHANGES)])
-            version.write(self.name + SNAPSHOT, whole)
-
-    def _layers(self) -> list[str]:
-        """The paths of the last snapshot and the changes since, oldest first."""
-        paths = []
-        for version in reversed(self.output.versions):
-            if version.has(self.name + SNAPSHOT):
-                return [version.path(self.name + SNAPSHOT), *paths]
-            paths.insert(0, version.path(self.name + CHANGES))
-        return paths
-
-    def _combine(self, layers: list[str]) -> DataFrame:
-        schema = self.no_rows.withColumn("deleted", F.lit(False)).schema
-        rows, *later = (self.output.spark.read.schema(schema).parquet(path) for path in layers)
-        if later:
-            numbered = (layer.withColumn("layer", F.lit(i)) for i, layer in enumerate(later))
-            changed = reduce(DataFrame.unionByName, numbered)
+        for number, layer in self._write(version, CHANGES, changed, len(buckets)):
+            buckets[number].append(layer)
+        if deep := [layers for layers in buckets if len(layers) > MAX_LAYERS]:
+            whole = self._combine(deep)
+            buckets = [[] if len(layers) > MAX_LAYERS else layers for layers in buckets]
+            for number, layer in self._write(version, SNAPSHOT, whole, len(buckets)):
+                buckets[number].append(layer)
+        listed = {"key": self.key, "schema": self.no_rows.schema.jsonValue(), "buckets": buckets}
+        content = json.dumps(listed).encode()
+        files.write_bytes(version.spark, version.path(self.name + LAYERS), content)
+
+    def _buckets(self) -> list[list[str]]:
+        """For each bucket, the paths of its layers below the output folder, oldest first."""
+        spark = self.output.spark
+        if last := self.output.last():
+            return json.loads(files.read_bytes(spark, last.path(self.name + LAYERS)))["buckets"]
+        return [[] for _ in range(max(MIN_BUCKETS, spark.sparkContext.defaultParallelism))]
+
+    def _bucket(self, n_buckets: int) -> Column:
+        key = (F.col(name).cast(self.no_rows.schema[name].dataType) for name in self.key)
+        return F.pmod(F.xxhash64(*key), F.lit(n_buckets))
+
+    def _write(
+        self, version: Version, ending: str, rows: DataFrame, n_buckets: int
+    ) -> Iterator[tuple[int, str]]:
+        table = self.name + ending
+        rows = rows.withColumns({"layer": F.lit(version.number), "bucket": self._bucket(n_buckets)})
+        rows.hint("rebalance", "bucket").write.parquet(version.path(table), partitionBy="bucket")
+        for folder in files.list_names(version.spark, version.path(table)):
+            if folder.startswith("bucket="):
+                yield int(folder.removeprefix("bucket=")), f"{version.name}/{table}/{folder}"
+
+    def _combine(self, buckets: list[list[str]]) -> DataFrame:
+        schema = self.no_rows.withColumns({"deleted": F.lit(False), "layer": F.lit(0)}).schema
+
+        def scan(layers: Iterable[str]) -> DataFrame:
+            paths = (f"{self.output.folder}/{layer}" for layer in layers)
+            return self.output.spark.read.schema(schema).parquet(*paths)
+
+        rows = scan(layers[0] for layers in buckets if layers)
+        if later := [layer for layers in buckets for layer in layers[1:]]:
+            changed = scan(later)
             age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("layer")))
-            newest = changed.withColumn("age", age).where("age = 1") if later[1:] else changed
+            newest = changed.withColumn("age", age).where("age = 1")
             untouched = rows.join(changed, self.key, "left_anti")
             rows = untouched.select(*schema.names).union(newest.select(*schema.names))
         return rows.where(~F.col("deleted"))

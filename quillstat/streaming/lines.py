@@ -56,7 +56,7 @@ def daily_lists(lines: DataFrame, tokenizer: Tokenizer, output: Output) -> Strea
 
     def revise_lists(version: Version, changed: DataFrame) -> None:
         risers = version.write("risers", leaders(changed))
-        listed = table.read().join(risers, "day_start", "left_semi")
+        listed = table.read(near=risers).join(risers, "day_start", "left_semi")
         current = first_rows(listed.unionByName(risers), ["day_start", "words"], [F.desc("count")])
         table.upsert(version, leaders(current))
 
@@ -84,18 +84,22 @@ def profiles(lines: DataFrame, tokenizer: Tokenizer, output: Output) -> StreamJo
 
     def revise_profiles(version: Version, increments: DataFrame) -> None:
         gains = version.write("gains", add_up(increments))
-        stored = table.read().join(gains, "book_id", "left_semi")
+        stored = table.read(near=gains).join(gains, "book_id", "left_semi")
         revised = add_up(stored.select(*gains.columns).unionByName(gains))
         table.upsert(version, frequency.with_scores(revised).select(*stored.columns))
 
-    words = tokenizer.words(lines, ["book_id"])
-    new_words = once(words, words.columns).select("book_id", F.lit(1).alias("distinct_words"))
-    new_lines = (
-        frequency.with_token_totals(_first_deliveries(lines), tokenizer)
-        .withColumns({"n_lines": F.lit(1), "last_read_at": F.col("read_at")})
-        .drop("line_no", "value", "read_at", "kept_pieces")
+    # A line becomes one row for itself and one for each of its different words. Both kinds of row
+    # pass one check for repeats, so the line is tokenized once.
+    entries = F.array_prepend(F.array_distinct(F.coalesce("kept_pieces", F.array())), F.lit(None))
+    measured = frequency.with_token_totals(lines, tokenizer).withColumn("word", F.explode(entries))
+    is_line = F.col("word").isNull()
+    figures = {"line_no": F.col("line_no"), "n_lines": F.lit(1), "last_read_at": F.col("read_at")}
+    figures |= {name: F.col(name) for name in frequency.TOKEN_TOTALS}
+    rows = measured.select(
+        "book_id", "word", *(F.when(is_line, value).alias(name) for name, value in figures.items())
     )
-    increments = new_lines.unionByName(new_words, allowMissingColumns=True)
+    increments = once(rows, ["book_id", "line_no", "word"])
+    increments = increments.withColumn("distinct_words", F.when(~is_line, 1))
     return commit_batches(increments, output, revise_profiles, table.read)
 
 
@@ -119,7 +123,7 @@ def deliveries(lines: DataFrame, output: Output) -> StreamJob:
             F.col("line_no").alias("last_line"),
         )
         spans = version.write("spans", _fuse_spans(single_lines))
-        stored = table.read().join(spans, "book_id", "left_semi")
+        stored = table.read(near=spans).join(spans, "book_id", "left_semi")
         table.upsert(version, _fuse_spans(_number_by_pauses(stored.unionByName(spans))))
 
     new_lines = _first_deliveries(lines.select("book_id", "line_no", "read_at"))

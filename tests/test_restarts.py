@@ -1,10 +1,13 @@
 """Streams and incremental stores, fed in several batches and stopped at the worst moments."""
 
+import json
 import random
+import re
 from contextlib import contextmanager
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from quillstat import Library
 from quillstat.incremental.texts import ProfileStore, WordCountStore
@@ -14,7 +17,15 @@ from quillstat.sources.outputs import Output
 from quillstat.sources.tables import SCHEMAS
 from quillstat.streaming import lines
 from tests import awkward
-from tests.support import append_rows, assert_matches_sql, at, rows_of, side_by_side, write_tables
+from tests.support import (
+    append_rows,
+    assert_matches_sql,
+    at,
+    rows_of,
+    side_by_side,
+    spelled,
+    write_tables,
+)
 
 ARRIVING_TABLES = {
     "stream_word_count": ["book_lines"],
@@ -164,3 +175,51 @@ def test_only_periods_that_gained_rows_are_merged_again(spark, tmp_path):
     append_rows(tmp_path, "book_downloads", [(3, "doc:2", at(month), 200, "kept kept")])
     assert rows_of(store.load(library.tables.read("book_downloads"))) == [("kept ", 3, 2)]
     assert len(store.output.versions) == 3
+
+
+def logged_book(name, number, word):
+    """The table and row by which a store learns of a made-up book, always in the same week."""
+    if name != "catalog_upsert":
+        return "book_downloads", (number, f"doc:{word}", at(number), 200, word)
+    body = json.dumps({"results": [{"id": number, "title": word}]})
+    return "catalog_responses", (number, word, at(number), 200, body)
+
+
+@pytest.mark.parametrize("name", ["catalog_upsert", "word_count_merge", "profile_refresh"])
+def test_batches_of_equal_size_from_one_week_are_told_apart(spark, tmp_path, name):
+    def load(folder, *numbers):
+        tables, rows = zip(*(logged_book(name, n, spelled(n)) for n in numbers))
+        data_dir = write_tables(tmp_path / folder, **{tables[0]: rows})
+        return data_dir, JOBS[name](spark, data_dir, str(tmp_path / "out"))
+
+    assert load("monday", 1)[1].count() == 1
+    assert load("tuesday", 2)[1].count() == 2
+    assert load("log", 2, 3)[1].count() == 3
+    assert load("log that lost and gained a row", 3, 4)[1].count() == 4
+
+    versions = Output(spark, str(tmp_path / "out")).versions
+    _, replayed = load("replay", 4, 3)
+    assert Output(spark, str(tmp_path / "out")).versions == versions
+    assert_matches_sql(replayed, name, load("everything", 1, 2, 3, 4)[0])
+
+
+def test_a_small_batch_reads_only_the_versions_and_buckets_it_touches(spark, tmp_path, monkeypatch):
+    def merge(number, url, text):
+        rows = [(number, url, at(number), 200, text)]
+        store.merge(spark.createDataFrame(rows, SCHEMAS["book_downloads"]), f"batch{number}")
+
+    store = WordCountStore(Output(spark), Library(spark, write_tables(tmp_path)).tokenizer)
+    for number in range(3):
+        merge(number, f"doc:{number}", " ".join(map(spelled, range(1 + 50 * (number != 1)))))
+
+    parquet, opened = DataFrameReader.parquet, []
+
+    def noting(reader, *paths):
+        opened.extend(path for path in paths if re.search("-batch[012]-", path))
+        return parquet(reader, *paths)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", noting)
+    merge(3, "doc:1", f"{spelled(0)} {spelled(0)}")
+    assert [path for path in opened if "text_words" in path and "-batch1-" not in path] == []
+    assert len({path.rpartition("/")[2] for path in opened if "word_counts" in path}) == 1
+    assert rows_of(store.read().where("count > 2")) == [(f"{spelled(0)} ", 4, 3)]
