@@ -1,42 +1,36 @@
-"""Themes by non-negative matrix factorisation of the books' TF-IDF vectors.
+"""Themes by non-negative factorisation of which books have which words.
 
-Books and themes are fitted in turn. Given the themes, each task solves for the mixes of its own
-books and boils them down to sums per word and theme. Spark adds those up, and they determine the
-next themes. Only the themes, a matrix of bounded size, ever leave the executors.
+MLlib's alternating least squares fits the factors of books and words in distributed blocks, and
+trusts each occurrence by its TF-IDF weight (Hu, Koren and Volinsky, 2008). Every word takes part,
+and the vocabulary stays a table throughout. Only sums per pair of themes leave the executors.
 """
 
-import sys
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quillstat.functions import vectors
 from quillstat.operators.joins import lookup
-from quillstat.operators.ordering import top_k
+from quillstat.operators.matrices import gram_matrix
+from quillstat.operators.ordering import numbered, top_k
 from quillstat.sources.outputs import Output, Version
-from quillstat.sources.scratch import materialize
+from quillstat.sources.scratch import ship_library, stage
 
-# Tasks receive this module's functions with their code, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-MAX_VOCABULARY = 4096
-MIN_WORD_BOOKS = 2
-MAX_WORD_SHARE = 0.5
-
-ITERATIONS = 16
-SWEEPS = 10
+ITERATIONS = 10
+CONFIDENCE = 1.0
+REGULARIZATION = 0.1
+SWEEPS = 30
 SEED = 1
 
 
-def _solve(products: np.ndarray, gram: np.ndarray, start: np.ndarray) -> np.ndarray:
+def _solve(products: np.ndarray, gram: np.ndarray) -> np.ndarray:
     """Non-negative least squares from the normal equations, by coordinate descent."""
-    solution = start.copy()
+    solution = np.zeros(products.shape)
     for _ in range(SWEEPS):
         for topic in np.flatnonzero(gram.diagonal()):
             step = (products[:, topic] - solution @ gram[topic]) / gram[topic, topic]
@@ -44,84 +38,40 @@ def _solve(products: np.ndarray, gram: np.ndarray, start: np.ndarray) -> np.ndar
     return solution
 
 
-class _Books:
-    """A batch of books as a sparse matrix of books by terms, with rows of length 1."""
-
-    def __init__(self, batch: pa.RecordBatch) -> None:
-        entries = pc.list_flatten(batch["entries"])
-        self.size = len(batch)
-        self.book = pc.list_parent_indices(batch["entries"]).to_numpy()
-        self.term, weight = (entries.field(name).to_numpy() for name in ("term", "weight"))
-        self.weight = weight / np.sqrt(np.bincount(self.book, weight**2))[self.book]
-
-    def mixes(self, themes: np.ndarray) -> np.ndarray:
-        products = self._times(themes, self.term, self.book, self.size)
-        return _solve(products, themes.T @ themes, np.zeros(products.shape))
-
-    def sums(self, themes: np.ndarray) -> np.ndarray:
-        """The normal equations of the themes: one row per term, then one per theme."""
-        mixes = self.mixes(themes)
-        return np.vstack([self._times(mixes, self.book, self.term, len(themes)), mixes.T @ mixes])
-
-    def _times(self, dense: np.ndarray, inner: np.ndarray, outer: np.ndarray, n: int) -> np.ndarray:
-        return np.column_stack([np.bincount(outer, self.weight * c[inner], n) for c in dense.T])
-
-
-def _improve(books: DataFrame, themes: np.ndarray) -> np.ndarray:
-    n_terms, n_topics = themes.shape
-    topics = [f"topic_{topic}" for topic in range(n_topics)]
-
-    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nothing = np.zeros((n_terms + n_topics, n_topics))
-        sums = sum((_Books(batch).sums(themes) for batch in batches), nothing)
-        yield pa.record_batch([np.arange(len(sums)), *sums.T], ["row", *topics])
-
-    schema = ", ".join(["row BIGINT", *(f"{topic} DOUBLE" for topic in topics)])
-    added = books.mapInArrow(sum_up, schema).groupBy("row").sum(*topics).toArrow()
-    sums = np.column_stack(added.sort_by("row").columns[1:])
-    improved = _solve(sums[:n_terms], sums[n_terms:], themes)
-    return improved / np.maximum(np.linalg.norm(improved, axis=0), np.finfo(float).tiny)
-
-
-def _vectors(book_counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """One row per book. Counts enter by their logarithm, so no pet word becomes a theme."""
-    entry = F.struct("term", (F.log1p("count") * F.col("rarity")).alias("weight"))
-    known = lookup(book_counts, vocabulary, "words", "left")
-    entries = F.collect_list(F.when(F.col("term").isNotNull(), entry))
-    return known.groupBy("book_id").agg(entries.alias("entries"))
-
-
-def choose_vocabulary(book_counts: DataFrame) -> pa.Table:
-    """``words, rarity, term`` of the most widespread words that still tell books apart."""
-    n_books, spread = book_counts.select("book_id").distinct().count(), F.col("count")
-    chosen = (
-        book_counts.groupBy("words")
-        .count()
-        .where(spread.between(MIN_WORD_BOOKS, MAX_WORD_SHARE * n_books))
-        .orderBy(spread.desc(), "words")
-        .limit(MAX_VOCABULARY)
-        .select("words", F.ln(n_books / spread).alias("rarity"))
-        .toArrow()
-    )
-    return chosen.append_column("term", pa.array(range(len(chosen)), pa.int32()))
+def _tf_idf() -> Column:
+    """Counts enter by their logarithm, so no pet word becomes a theme."""
+    return F.log1p("count") * F.col("rarity")
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """The vocabulary, in which each word also has its ``weights`` in all themes."""
+    """The vocabulary, in which each word has its ``rarity`` and its ``weights`` in all themes."""
 
     vocabulary: DataFrame
 
     @classmethod
-    def train(cls, book_counts: DataFrame, vocabulary: pa.Table, n_topics: int) -> Self:
-        """Learn ``n_topics`` themes from a frequency table by ``book_id``."""
-        spark = book_counts.sparkSession
-        books = materialize(_vectors(book_counts, spark.createDataFrame(vocabulary)))
-        themes = np.random.default_rng(SEED).random((len(vocabulary), n_topics))
-        for _ in range(ITERATIONS):
-            themes = _improve(books, themes)
-        weighted = vocabulary.append_column("weights", pa.array(list(themes)))
-        return cls(spark.createDataFrame(weighted))
+    def train(cls, book_counts: DataFrame, n_topics: int) -> Self:
+        """Learn ``n_topics`` themes from a frequency table by ``book_id`` that has some row."""
+        books = stage(numbered(book_counts.select("book_id").distinct(), [], ["book_id"], "user"))
+        rarity = F.ln((books.count() + 1) / F.count("*")).alias("rarity")
+        words = stage(numbered(book_counts.groupBy("words").agg(rarity), [], ["words"], "item"))
+        uses = lookup(lookup(book_counts, books, "book_id"), words, "words")
+        blocks = book_counts.sparkSession.sparkContext.defaultParallelism
+        fitted = ALS(
+            rank=n_topics,
+            maxIter=ITERATIONS,
+            regParam=REGULARIZATION,
+            alpha=CONFIDENCE,
+            implicitPrefs=True,
+            nonnegative=True,
+            numUserBlocks=blocks,
+            numItemBlocks=blocks,
+            seed=SEED,
+        ).fit(stage(uses.select("user", "item", _tf_idf().alias("rating"))))
+
+        factors = words.join(fitted.itemFactors.toDF("item", "factors"), "item")
+        weights = F.transform("factors", lambda factor: factor * F.col("rarity"))
+        return cls(stage(factors.select("words", "rarity", weights.alias("weights"))))
 
     def leading_words(self, k: int) -> DataFrame:
         """``words, topic, weight, rank``: the ``k`` weightiest words of each theme."""
@@ -129,20 +79,26 @@ class TopicModel:
         return top_k(weights.where("weight > 0"), ["topic"], [F.desc("weight"), "words"], k)
 
     def mixes(self, book_counts: DataFrame) -> DataFrame:
-        """``book_id, topic, share``. A book that fits no theme has all of them equally."""
-        fetched = self.vocabulary.orderBy("term").limit(MAX_VOCABULARY).toArrow()
-        themes = np.array(fetched["weights"].to_pylist())
-
-        def mix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                mixes = _Books(batch).mixes(themes)
-                mixes[~mixes.any(axis=1)] = 1
-                shares = mixes / mixes.sum(axis=1, keepdims=True)
-                yield pa.record_batch({"book_id": batch["book_id"], "shares": list(shares)})
-
-        books = _vectors(book_counts, self.vocabulary)
-        mixed = books.mapInArrow(mix, "book_id BIGINT, shares ARRAY<DOUBLE>")
-        return mixed.select("book_id", F.posexplode("shares").alias("topic", "share"))
+        """``book_id, topic, share``: the themes that add up to each book's TF-IDF vector best.
+
+        The shares of a book that fits no theme, as one of unknown words doesn't, are null.
+        """
+        ship_library(book_counts.sparkSession)
+        n_topics = len(self.vocabulary.first()["weights"])
+        gram = gram_matrix(self.vocabulary, "weights", n_topics)
+
+        @F.arrow_udf("array<double>")
+        def amounts(products: pa.Array) -> pa.Array:
+            mixes = _solve(products.flatten().to_numpy().reshape(-1, n_topics), gram)
+            return pa.array(list(mixes * np.sqrt(gram.diagonal())), pa.list_(pa.float64()))
+
+        sums = (F.sum(_tf_idf() * F.get("weights", topic)) for topic in range(n_topics))
+        known = lookup(book_counts, self.vocabulary, "words", "left")
+        books = known.groupBy("book_id").agg(F.array(*map(F.zeroifnull, sums)).alias("products"))
+        mixed = books.withColumn("mix", amounts("products"))
+        mixed = mixed.withColumn("total", vectors.total(F.col("mix")))
+        topics = mixed.select("*", F.posexplode_outer("mix").alias("topic", "amount"))
+        return topics.select("book_id", "topic", F.try_divide("amount", "total").alias("share"))
 
     def save(self, version: Version) -> None:
         """Store the model."""

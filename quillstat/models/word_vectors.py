@@ -1,19 +1,18 @@
-"""Word vectors from counts: positive pointwise mutual information, reduced by PCA.
+"""Word vectors from counts: positive pointwise mutual information, reduced by a truncated SVD.
 
 This finds neighbours about as well as skip-gram training does (Levy, Goldberg and Dagan, 2015), and
 needs one aggregation over the text instead of a model that every task updates. The vocabulary stays
 a table throughout; contexts are hashed, so only a matrix of fixed size is ever decomposed.
 """
 
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillstat.functions import vectors
-from quillstat.operators import feed
+from quillstat.operators import feed, matrices
 from quillstat.operators.joins import fan_out, lookup
-from quillstat.sources.scratch import materialize, stage
+from quillstat.sources.scratch import stage
 
 WINDOW = 3
 CONTEXT_BUCKETS = 384
@@ -23,15 +22,14 @@ DIMENSIONS = 48
 CONTEXT_SMOOTHING = 0.75
 
 
-def co_occurrences(blocks: DataFrame, min_count: int) -> DataFrame:
-    """How often two different words of ``min_count`` uses stand within ``WINDOW`` tokens."""
-    common = stage(
-        blocks.select(F.explode("tokens").alias("words"))
-        .groupBy("words")
-        .count()
-        .where(F.col("count") >= min_count)
-        .select("words")
-    )
+def common_words(blocks: DataFrame, min_count: int) -> DataFrame:
+    """The ``words`` that have at least ``min_count`` uses."""
+    counts = blocks.select(F.explode("tokens").alias("words")).groupBy("words").count()
+    return stage(counts.where(F.col("count") >= min_count).select("words"))
+
+
+def co_occurrences(blocks: DataFrame) -> DataFrame:
+    """How often any two different words, common or rare, stand within ``WINDOW`` tokens."""
     ends = ["first_word", "second_word"]
     pairs = (
         feed.word_pairs(blocks, WINDOW)
@@ -39,13 +37,11 @@ def co_occurrences(blocks: DataFrame, min_count: int) -> DataFrame:
         .groupBy(F.least(*ends).alias("first_word"), F.greatest(*ends).alias("second_word"))
         .count()
     )
-    for end in ends:
-        pairs = lookup(pairs, common.toDF(end), end, "left_semi")
-    return feed.both_ways(materialize(pairs)).withColumnRenamed("neighbour", "context")
+    return feed.both_ways(stage(pairs)).withColumnRenamed("neighbour", "context")
 
 
-def embed(counts: DataFrame) -> DataFrame:
-    """``words, vector``: a unit vector for each word of ``co_occurrences``."""
+def embed(counts: DataFrame, words: DataFrame) -> DataFrame:
+    """A unit ``vector`` of ``DIMENSIONS`` for each of ``words`` that has ``co_occurrences``."""
     uses = stage(counts.groupBy("words").agg(F.sum("count").alias("uses")))
     weight = F.pow("uses", CONTEXT_SMOOTHING)
     contexts = uses.select(
@@ -55,7 +51,7 @@ def embed(counts: DataFrame) -> DataFrame:
     # A random sign makes contexts that share a bucket cancel out instead of adding up.
     sign = F.signum(F.xxhash64("context"))
     sparse = (
-        lookup(lookup(counts, uses, "words"), contexts, "context")
+        lookup(lookup(counts, uses.join(words, "words"), "words"), contexts, "context")
         .groupBy("words", F.pmod(F.hash("context"), CONTEXT_BUCKETS).alias("bucket"))
         .agg(F.sum(sign * association).alias("weight"))
         .groupBy("words")
@@ -63,10 +59,7 @@ def embed(counts: DataFrame) -> DataFrame:
     )
     dense = vectors.dense("weights", F.sequence(F.lit(0), F.lit(CONTEXT_BUCKETS - 1)))
     wide = fan_out(sparse, F.hash("words")).select("words", dense.alias("vector"))
-    wide = materialize(wide.withColumn("vector", vectors.unit(F.col("vector"))))
-    if wide.count() <= DIMENSIONS:
-        return wide
-    features = wide.withColumn("features", array_to_vector("vector"))
-    pca = PCA(k=DIMENSIONS, inputCol="features", outputCol="reduced").fit(features)
-    narrow = pca.transform(features).select("words", vector_to_array("reduced").alias("vector"))
+    wide = stage(wide.withColumn("vector", vectors.unit(F.col("vector"))))
+    _, axes = np.linalg.eigh(matrices.gram_matrix(wide, "vector", CONTEXT_BUCKETS))
+    narrow = wide.withColumn("vector", matrices.times("vector", axes[:, -DIMENSIONS:]))
     return narrow.withColumn("vector", vectors.unit(F.col("vector")))

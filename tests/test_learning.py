@@ -9,6 +9,7 @@ import pytest
 
 from quillstat import Library
 from quillstat.functions.stop_words import ENGLISH
+from quillstat.models import word_vectors
 from quillstat.models.authors import AuthorModel
 from quillstat.models.eras import EraModel
 from quillstat.models.subjects import SubjectModel
@@ -160,6 +161,52 @@ def test_topics_recover_the_subjects(spark, tmp_path):
     assert list(again.loc[again.groupby("book_id").share.idxmax()].topic) == list(main.topic)
 
 
+def test_a_theme_of_rare_words_is_found_among_thousands_of_widespread_ones(spark, tmp_path):
+    def lines(book_id):
+        rng = random.Random(book_id)
+        if book_id < 8:
+            return [" ".join("rare" + spelled(n) for n in rng.sample(range(400), 300))]
+        return [" ".join(SUBJECTS[book_id % 2] + spelled(n) for n in rng.sample(range(2500), 1200))]
+
+    data_dir = write_library(tmp_path / "in", {b: truth(b) for b in range(100)}, lines)
+    mixes = learning.book_topics(spark, data_dir, str(tmp_path / "out"), n_topics=3)
+    main = mixes.where("book_id < 8 AND share > 0.9").collect()
+    assert len(main) == 8
+    assert all(word.startswith("rare") for row in main for word in row.leading_words.split())
+    assert TopicModel.load(Output(spark, str(tmp_path / "out"))).vocabulary.count() == 5400
+
+
+def test_three_books_have_topics_and_a_book_of_unknown_words_has_none(spark, tmp_path):
+    data_dir = write_library(tmp_path / "in", {b: truth(b) for b in (0, 7, 14)})
+    mixes = learning.book_topics(spark, data_dir, str(tmp_path / "out"), n_topics=3).toPandas()
+    assert np.allclose(mixes.groupby("book_id").share.sum(), [1, 1, 1])
+    stranger = spark.createDataFrame([(9, "unheard ", 1)], ["book_id", "words", "count"])
+    mixed = TopicModel.load(Output(spark, str(tmp_path / "out"))).mixes(stranger)
+    assert rows_of(mixed) == [(9, topic, None) for topic in range(3)]
+
+
+def test_a_common_word_among_rare_ones_has_neighbours(spark, tmp_path):
+    def lines(book_id):
+        if book_id:
+            return ["salt sea sail"] * 20
+        return [f"lonely once{spelled(n)}" for n in range(50)]
+
+    data_dir = write_library(tmp_path, {b: truth(b) for b in range(2)}, lines)
+    found = learning.word_neighbours(spark, data_dir).where("words = 'lonely '")
+    assert {row.neighbour for row in found.collect()} == {"salt ", "sea ", "sail "}
+
+
+@pytest.mark.parametrize("n_words", [1, 48, 49])
+def test_word_vectors_have_one_shape_for_any_number_of_words(spark, n_words):
+    pairs = [(f"w{n}", f"c{n + step}") for n in range(n_words) for step in range(3)]
+    rows = [(*pair[::turn], 2) for pair in pairs for turn in (1, -1)]
+    counts = spark.createDataFrame(rows, ["words", "context", "count"])
+    words = counts.select("words").where("words LIKE 'w%'").distinct()
+    vectors = np.array([row.vector for row in word_vectors.embed(counts, words).collect()])
+    assert vectors.shape == (n_words, word_vectors.DIMENSIONS)
+    assert np.allclose(np.linalg.norm(vectors, axis=1), 1)
+
+
 def test_two_spellings_of_a_word_are_each_others_nearest(spark, tmp_path):
     def phrases(book_id):
         rng = random.Random(book_id)

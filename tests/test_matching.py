@@ -81,3 +81,23 @@ def test_neighbours_with_a_third_of_all_points_equal_and_cells_cut_into_tiles(sp
 def test_few_points_get_all_others(spark, n_points):
     vectors = np.random.default_rng(3).integers(0, 2, size=(n_points, 2)).astype(float)
     assert share_within_true_neighbours(spark, vectors) == 1
+
+
+def test_comparisons_per_point_stay_level_at_ten_times_the_points(spark, monkeypatch):
+    tiles, comparisons = neighbours._tiles, []
+
+    def counting(members):
+        pairs = (F.count_if("asks") * F.count_if(~F.col("asks"))).alias("pairs")
+        comparisons[-1] += members.groupBy("cell").agg(pairs).agg(F.sum("pairs")).first()[0]
+        return tiles(members)
+
+    monkeypatch.setattr(neighbours, "_tiles", counting)
+    for n_points in (3000, 30_000):
+        comparisons.append(0)
+        vectors = np.random.default_rng(4).normal(size=(n_points, 12))
+        found = neighbours.nearest_others(as_points(spark, vectors), 5).toPandas()
+        assert len(found) == 5 * n_points
+        fifth = [np.sort(np.linalg.norm(vectors - vector, axis=1))[5] for vector in vectors[:300]]
+        some = found[found["id"] < 300]
+        assert (some["distance"] <= np.take(fifth, some["id"]) + 1e-12).mean() > 0.9
+    assert comparisons[1] / 30_000 < 1.4 * comparisons[0] / 3000
