@@ -9,6 +9,7 @@ from quillstat.plans import (
     catalog,
     cleaning,
     estimates,
+    folders,
     incremental,
     learning,
     pairs,
@@ -25,6 +26,7 @@ _MODULES = (
     requests,
     catalog,
     texts,
+    folders,
     cleaning,
     words,
     profiles,

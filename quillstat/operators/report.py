@@ -34,3 +34,13 @@ def report_lines(counts: DataFrame, profiles: DataFrame, by: Sequence[str] = ())
     figures = profiles.select(*by, F.inline(F.array(*classes, *scores)))
     lists = word_lists(counts, by).withColumnRenamed("words", "label")
     return lists.unionByName(figures, allowMissingColumns=True)
+
+
+def check_lines(checks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``section, rank, label, passed``: each single test of ``audit.range_checks``."""
+    tests = (name for name in checks.columns if name.endswith("_ok"))
+    lines = (
+        F.struct(F.lit(rank).alias("rank"), F.lit(name).alias("label"), F.col(name).alias("passed"))
+        for rank, name in enumerate(tests, 1)
+    )
+    return checks.select(*by, F.lit("checks").alias("section"), F.inline(F.array(*lines)))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quillstat.functions import text as T
 from quillstat.library import Library
 from quillstat.operators import audit
+from quillstat.sources.corpus_files import read_text_files
 from quillstat.sources.outputs import Output
 
 LINE = ["book_id", "line_no"]
@@ -71,14 +72,20 @@ def cleaning_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_range_checks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    text_dir: str | None = None,
 ) -> DataFrame:
     """Per book, whether its token count and length classes look like ordinary English.
 
-    Stores ``range_checks`` and ``failing_books``. A failing book is a finding, not an error.
+    Stores ``range_checks`` and ``failing_books``. A failing book is a finding, not an error. Given
+    a ``text_dir``, it checks the files there instead, each under its path as ``corpus``.
     """
     library = Library(spark, data_dir)
-    checks = audit.range_checks(library.lines(), ["book_id"], library.tokenizer)
+    lines = library.lines() if text_dir is None else read_text_files(spark, text_dir)
+    checks = audit.range_checks(lines, lines.columns[:1], library.tokenizer)
     with Output(spark, output_dir).commit() as version:
         stored = version.write("range_checks", checks)
         version.write("failing_books", stored.where(~F.col("passed")))

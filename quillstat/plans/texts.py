@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from quillstat.functions.lengths import length_class
 from quillstat.library import Library
-from quillstat.operators import downloads, frequency, report
+from quillstat.operators import chapters, downloads, frequency, report
 from quillstat.sources import corpus_files
 from quillstat.sources.outputs import Output
+from quillstat.sources.scratch import released, stage
 
 TEXT = ["text_url"]
 
@@ -17,25 +18,47 @@ def corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return downloads.text_lines(Library(spark, data_dir).current_texts(), TEXT)
 
 
-def corpus_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def corpus_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    text_dir: str | None = None,
+) -> DataFrame:
     """The full report on every downloaded book: four word lists, class totals and scores.
 
     Stores ``word_counts`` with one folder per length class, ``profiles``, the chart data
-    ``word_cloud`` and ``length_classes``, and ``report``. Texts are tokenized once.
+    ``word_cloud`` and ``length_classes``, and ``report``. Texts are tokenized once. Given a
+    ``text_dir``, it reports on the files there instead, with their paths as ``text_url``.
     """
     library = Library(spark, data_dir)
-    counts = library.count_words(library.passages(library.current_texts()), *TEXT)
-    urls = library.current_downloads.select(*TEXT)
-    with Output(spark, output_dir).commit() as version:
+    with released(spark), Output(spark, output_dir).commit() as version:
+        if text_dir is None:
+            texts = library.passages(library.current_texts())
+        else:
+            texts = corpus_files.read_text_files(spark, text_dir).toDF(*TEXT, "value")
+        with_empty_texts = stage(library.count_words(texts, *TEXT, keep_empty=True))
+        counts = with_empty_texts.dropna()
         classed = counts.withColumn("length_class", length_class("words"))
-        counts = version.write("word_counts", classed, ["length_class"]).drop("length_class")
-        with_empty_texts = counts.unionByName(urls, allowMissingColumns=True)
+        version.write("word_counts", classed, ["length_class"])
         profiles = version.write("profiles", frequency.profiles(with_empty_texts, TEXT))
         version.write("word_cloud", frequency.cloud_weights(counts, TEXT))
         version.write("length_classes", frequency.class_shares(profiles, TEXT))
         return version.write("report", report.report_lines(counts, profiles, TEXT))
 
 
+def book_chapters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every downloaded book's table of contents, so that its chapters can be analysed alone.
+
+    Stores ``contents``, and in ``lines`` every line with its ``part_no``, in reading order.
+    """
+    library = Library(spark, data_dir)
+    lines = chapters.with_parts(corpus_lines(spark, data_dir), "text_url")
+    with Output(spark, output_dir).commit() as version:
+        stored = version.write("lines", lines)
+        return version.write("contents", chapters.contents(stored, "text_url", library.tokenizer))
+
+
 def text_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every downloaded book as text files, in ``corpora``, and list what each book takes."""
     listing = corpus_files.list_corpus_files(spark, _write_corpora(spark, data_dir, output_dir))

@@ -1,59 +1,161 @@
 """Corpora as plain UTF-8 text files.
 
-Layout::
+Spark's file sources keep an entry for every file in one process. Here the list of files is a table
+like any other, and tasks write, list and read the files, so there may be any number of them.
 
-    <folder>/text/part=<digest of the corpus key>-<part number>/*.txt
-    <folder>/parts/*.parquet      which corpus each part belongs to
+``write_corpora`` makes this layout::
+
+    <folder>/text/<first digits of the digest>/<digest of the corpus key>-<part number>.txt
+    <folder>/parts/*.parquet      each file's corpus key, path and size
 
 Keys such as URLs can be too long for a file name, hence the digest. A long text is written as
 several parts, cut at line ends.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from quillstat.functions.text import BYTE_ORDER_MARK, matches
-from quillstat.operators.joins import fan_out, lookup
-from quillstat.sources.scratch import materialize
+import re
+import uuid
+from collections.abc import Iterable, Iterator
 
-PART_CHARS = 1024 * 1024
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from quillstat.functions import text as T
+from quillstat.operators.joins import fan_out
+from quillstat.sources import files
+from quillstat.sources.scratch import ship_library, stage
 
-def write_corpora(texts: DataFrame, key: str, folder: str, part_chars: int = PART_CHARS) -> None:
-    """Write the ``text`` of each ``key`` to a new folder, with LF line ends."""
-    text = F.regexp_replace("text", r"\r\n?", "\n")
-    cut = matches(text, rf"(?s)(?=.).{{0,{part_chars}}}+[^\n]*\n?")
-    parts = texts.select(key, F.posexplode(cut).alias("part_no", "value"))
-    name = F.format_string("%s-%06d", F.sha2(F.col(key).cast("string"), 256), "part_no")
-    parts = materialize(fan_out(parts.withColumn("part", name), "part"))
+PART_SIZE = 1024 * 1024
 
-    # The writer adds a final line end, and the reader drops a byte-order mark that opens a file.
-    value = F.regexp_replace("value", r"\n\z", "")
-    guard = F.when(F.col("value").startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK).otherwise("")
-    parts.select("part", F.concat(guard, value)).write.partitionBy("part").text(f"{folder}/text")
-    parts.select("part", key, "part_no").write.parquet(f"{folder}/parts")
+_BUCKET_DIGITS = 3
+_BATCH_BYTES = 8 * PART_SIZE
+_SEARCH_BYTES = 4096
+_LINE_END = re.compile(rb"\r\n?|\n")
 
 
-def read_corpora(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per line of a folder made by ``write_corpora``: its corpus key and ``value``."""
-    return _with_key(spark.read.text(f"{folder}/text"), folder, F.col("value"))
+def write_corpora(texts: DataFrame, key: str, folder: str, part_chars: int = PART_SIZE) -> None:
+    """Write the ``text`` of each ``key`` to a new folder, with an LF after every line."""
+    text = F.regexp_replace("text", r"\r\n?|(?<=[^\r\n])\z", "\n")
+    cut = T.matches(text, rf"(?s)(?=.).{{0,{part_chars}}}+[^\n]*\n?")
+    parts = texts.select(key, F.posexplode(cut).alias("part_no", "text"))
+    digest = F.sha2(F.col(key).cast("string"), 256)
+    bucket = F.left(digest, F.lit(_BUCKET_DIGITS))
+    path = F.format_string("text/%s/%s-%06d.txt", bucket, digest, "part_no")
+    write_files(parts.withColumn("path", path), folder).write.parquet(f"{folder}/parts")
 
 
 def list_corpus_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per text file of such a folder: its corpus key and ``n_bytes``."""
-    listing = spark.read.format("binaryFile").load(f"{folder}/text")
-    return _with_key(listing, folder, F.col("length").alias("n_bytes"))
-
+    """Per file of a folder made by ``write_corpora``: its key, ``part_no, path, n_bytes``."""
+    return spark.read.parquet(f"{folder}/parts")
 
-def read_text_files(spark: SparkSession, *paths: str) -> DataFrame:
-    """``corpus, value`` for each line of any text files, each file being a corpus."""
-    lines = spark.read.text(list(paths))
-    return lines.select(F.col("_metadata.file_path").alias("corpus"), "value")
 
-
-def _with_key(rows: DataFrame, folder: str, column: Column) -> DataFrame:
-    keys = rows.sparkSession.read.parquet(f"{folder}/parts").drop("part_no")
-    if "part" not in rows.columns:
-        # Without any file there is no folder name from which Spark could learn the column.
-        rows = rows.withColumn("part", F.lit(""))
-    return lookup(rows, keys, "part").select(*keys.drop("part").columns, column)
+def read_corpora(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per line of such a folder: its corpus key and ``value``."""
+    listing = list_corpus_files(spark, folder)
+    parts = _read_files(listing, folder, PART_SIZE)
+    return _lines(parts, listing.columns[0]).dropna(subset="value")
+
+
+def read_text_files(spark: SparkSession, folder: str, part_bytes: int = PART_SIZE) -> DataFrame:
+    """``corpus, value`` for each line of the files in any folder and its subfolders.
+
+    A file's corpus is its path below the folder, and an empty file has one null value. Names that
+    start with a dot are skipped. Leading byte-order marks are no text, and bytes that are not UTF-8
+    become U+FFFD.
+    """
+    parts = _read_files(_list_folder(spark, folder), folder, part_bytes)
+    text = F.when(F.col("offset") == 0, T.strip_byte_order_marks("text")).otherwise(F.col("text"))
+    parts = parts.where("offset = 0 OR text != ''").withColumn("text", text)
+    return _lines(parts.withColumnRenamed("path", "corpus"), "corpus")
+
+
+def write_files(rows: DataFrame, folder: str) -> DataFrame:
+    """Replace ``text`` with its ``n_bytes``, writing it to ``path`` below a folder on the way.
+
+    A file is renamed into place once it is whole, so a task may run any number of times.
+    """
+    ship_library(rows.sparkSession)
+    uri = files.full_uri(rows.sparkSession, folder)
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = files.in_task(uri)
+        for batch in batches:
+            for path, text in zip(batch["path"].to_pylist(), batch["text"]):
+                parent = f"{root}/{path}".rpartition("/")[0]
+                attempt = f"{parent}/.{uuid.uuid4().hex}"
+                file_system.create_dir(parent)
+                with file_system.open_output_stream(attempt) as file:
+                    file.write(text.as_buffer())
+                file_system.move(attempt, f"{root}/{path}")
+            yield batch.drop_columns("text")
+
+    sized = fan_out(rows, "path").withColumn("n_bytes", F.octet_length("text").cast("long"))
+    return sized.mapInArrow(write, sized.drop("text").schema)
+
+
+def _lines(parts: DataFrame, key: str) -> DataFrame:
+    return parts.select(key, F.explode_outer(T.lines("text")).alias("value"))
+
+
+def _list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``path, n_bytes`` of all files. The subfolders of each level are listed side by side."""
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(folder)
+    ship_library(spark)
+    uri = files.full_uri(spark, folder)
+    schema = pa.schema({"path": pa.string(), "n_bytes": pa.int64()})
+
+    def list_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = files.in_task(uri)
+        for batch in batches:
+            for prefix in batch["path"].to_pylist():
+                entries = [
+                    {"path": prefix + entry.base_name, "n_bytes": entry.size}
+                    for entry in file_system.get_file_info(FileSelector(f"{root}/{prefix}"))
+                    if entry.type in (FileType.File, FileType.Directory)
+                    and not entry.base_name.startswith(".")
+                ]
+                yield pa.RecordBatch.from_pylist(entries, schema)
+
+    found, folders = None, spark.range(1).select(F.lit("").alias("path"))
+    while not folders.isEmpty():
+        level = stage(fan_out(folders, "path").mapInArrow(list_entries, from_arrow_schema(schema)))
+        found = level if found is None else found.union(level)
+        folders = level.where("n_bytes IS NULL").select(F.concat("path", F.lit("/")).alias("path"))
+    return found.dropna()
+
+
+def _read_files(listing: DataFrame, folder: str, part_bytes: int) -> DataFrame:
+    """A row per ``offset`` of each file, with the ``text`` of the lines that start in that part."""
+    ship_library(listing.sparkSession)
+    uri = files.full_uri(listing.sparkSession, folder)
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = files.in_task(uri)
+        for batch in batches:
+            texts, n_bytes = [], 0
+            for done, row in enumerate(batch.select(["path", "offset"]).to_pylist(), 1):
+                with file_system.open_input_file(f"{root}/{row['path']}") as file:
+                    begin, end = (_line_start(file, row["offset"] + n) for n in (0, part_bytes))
+                    texts.append(file.read_at(end - begin, begin).decode(errors="replace"))
+                n_bytes += end - begin
+                if n_bytes >= _BATCH_BYTES or done == len(batch):
+                    yield batch[done - len(texts) : done].append_column("text", pa.array(texts))
+                    texts, n_bytes = [], 0
+
+    offsets = F.sequence(F.lit(0), F.greatest(F.col("n_bytes") - 1, F.lit(0)), F.lit(part_bytes))
+    parts = fan_out(listing.withColumn("offset", F.explode(offsets)), "path", "offset")
+    return parts.mapInArrow(read, parts.withColumn("text", F.lit(None).cast("string")).schema)
+
+
+def _line_start(file: pa.NativeFile, position: int) -> int:
+    """The first place from ``position`` on at which a line starts, or else the end of the file."""
+    while 0 < position < file.size():
+        # One more byte is read than is searched, to see whether a CR has an LF after it.
+        end = _LINE_END.search(file.read_at(_SEARCH_BYTES + 1, position - 1))
+        if end and end.start() < _SEARCH_BYTES:
+            return position - 1 + end.end()
+        position += _SEARCH_BYTES
+    return min(position, file.size())

@@ -1,8 +1,9 @@
-"""Every job, end to end, on the sample library, on awkward rows and on no rows at all."""
+"""Every job on tables, end to end, on the sample library, on awkward rows and on no rows at all."""
 
 import pytest
 
 from quillstat.jobs import JOBS
+from quillstat.plans import folders
 from quillstat.statements import FILES
 from tests import awkward
 from tests.support import (
@@ -28,7 +29,7 @@ def runs(request, spark, tmp_path_factory):
         return data_dir, side_by_side(request, lambda name: JOBS[name](spark, data_dir).toArrow())
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", [name for name in JOBS if not hasattr(folders, name)])
 def test_job_runs_and_agrees_with_its_sql(runs, name):
     data_dir, finished = runs
     result = finished[name].result()

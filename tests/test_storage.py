@@ -3,10 +3,14 @@
 import re
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from quillstat.plans.cleaning import corpus_range_checks
+from quillstat.plans.folders import text_folder_report
 from quillstat.plans.texts import corpus_report, text_sink
 from quillstat.plans.words import library_word_ranking, word_index
 from quillstat.sources import corpus_files, outputs, postings, scratch
@@ -35,7 +39,7 @@ def test_a_failed_run_leaves_the_last_result_in_place(spark, tmp_path):
 
 
 def test_a_keyed_table_follows_a_dict_through_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(outputs, "MAX_LAYERS", 3)
+    monkeypatch.setattr(outputs, "MAX_LAYERS", 2)
     schema, expected = "key INT, value INT", {}
     for changes in [{1: 1, 2: 1, 3: 1}, {1: 2, 4: 1}, {1: 3, 2: 0}, {3: 0}, {}, {2: 5, 4: 0}]:
         output = Output(spark, str(tmp_path))
@@ -46,7 +50,35 @@ def test_a_keyed_table_follows_a_dict_through_snapshots(spark, tmp_path, monkeyp
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert rows_of(table.read()) == sorted(expected.items())
     assert rows_of(Output(spark, str(tmp_path)).read("pairs")) == sorted(expected.items())
-    assert len(list(tmp_path.glob("*/pairs_snapshot"))) == 1
+    assert list(tmp_path.glob("*/pairs_snapshot"))
+
+
+def test_only_a_bucket_with_too_many_layers_is_rewritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "MAX_LAYERS", 3)
+    output = Output(spark, str(tmp_path))
+    table = KeyedTable(output, "numbers", "id BIGINT", ["id"])
+    for size in (100, 1, 1, 1, 1):
+        with output.commit() as version:
+            table.upsert(version, spark.range(size))
+    assert table.read().count() == 100
+    assert len(list(tmp_path.glob("*/numbers_snapshot/bucket=*"))) == 1
+
+
+def test_one_fixed_file_leads_other_tools_to_the_current_table(spark, tmp_path):
+    for size in (2, 3):
+        Output(spark, str(tmp_path)).publish("numbers", spark.range(size))
+    assert len(pq.read_table(tmp_path / (tmp_path / "_CURRENT").read_text() / "numbers")) == 3
+
+
+def test_tables_staged_in_a_block_are_released_and_no_others(spark):
+    def location(rows):
+        return Path(urlparse(rows.inputFiles()[0]).path)
+
+    kept = scratch.stage(spark.range(1))
+    with scratch.released(spark):
+        passing = location(scratch.stage(kept))
+        assert passing.exists()
+    assert location(kept).exists() and not passing.parent.exists()
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -71,12 +103,58 @@ def test_text_files_lose_and_add_nothing(spark, tmp_path):
     assert sorted(corpus_files.read_corpora(spark, str(tmp_path)).collect()) == sorted(expected)
 
 
-def test_any_text_files_can_be_read_as_corpora(spark, tmp_path):
-    (tmp_path / "a.txt").write_text("\ufeffone\ntwo", encoding="utf-8")
-    (tmp_path / "b.txt").write_text("three\n", encoding="utf-8")
-    lines = corpus_files.read_text_files(spark, str(tmp_path)).collect()
-    found = sorted((Path(row.corpus).name, row.value) for row in lines)
-    assert found == [("a.txt", "one"), ("a.txt", "two"), ("b.txt", "three")]
+@pytest.mark.parametrize("part_bytes", [1, 5, corpus_files.PART_SIZE])
+def test_any_text_files_can_be_read_as_corpora(spark, tmp_path, part_bytes):
+    # The last file is deliberately not UTF-8.
+    contents = {
+        "a.txt": "\ufeff\ufeffone\r\n\r\ntwo é\r\ufeffthree".encode(),
+        "b c/_[d]/a.txt": b"x" * 4096 + b"\r\n\n",
+        "empty": b"",
+        ".hidden": b"no text",
+        "latin.txt": b"caf\xe9\n",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    assert rows_of(corpus_files.read_text_files(spark, str(tmp_path), part_bytes)) == [
+        *(("a.txt", line) for line in ("", "one", "two é", "\ufeffthree")),
+        *(("b c/_[d]/a.txt", line) for line in ("", "x" * 4096)),
+        ("empty", None),
+        ("latin.txt", "caf\ufffd"),
+    ]
+
+
+def test_the_plan_of_reading_corpora_lists_none_of_their_files(spark, tmp_path):
+    texts = spark.range(200).withColumn("text", F.lit("line"))
+    corpus_files.write_corpora(texts, "id", str(tmp_path))
+    lines = corpus_files.read_corpora(spark, str(tmp_path))
+    assert lines.count() == len(list(tmp_path.glob("text/*/*.txt"))) == 200
+    assert all(path.endswith(".parquet") for path in lines.inputFiles())
+
+
+def test_reports_and_checks_on_a_folder_of_text_files(spark, tmp_path):
+    ordinary = "the king " * 8 + "of richard"
+    (texts := tmp_path / "texts").mkdir()
+    (texts / "good.txt").write_text(ordinary)
+    (texts / "empty.txt").touch()
+
+    report = text_folder_report(spark, str(texts), str(tmp_path / "out"))
+    assert report.where("file_name = 'empty.txt'").count() == 10
+    assert rows_of(report.where("section = 'all'").select("file_name", "label", "count")) == [
+        ("good.txt", "king ", 8),
+        ("good.txt", "richard ", 1),
+    ]
+    verdicts = report.where("section = 'checks'").groupBy("file_name", "passed").count()
+    assert rows_of(verdicts) == [("empty.txt", False, 4), ("good.txt", True, 4)]
+    failing = Output(spark, str(tmp_path / "out")).read("failing_files")
+    assert rows_of(failing.select("corpus")) == [("empty.txt",)]
+
+    data_dir = write_tables(tmp_path / "in", stop_words=[("the", "en"), ("of", "en")])
+    lines = corpus_report(spark, data_dir, text_dir=str(texts))
+    assert rows_of(lines) == rows_of(report.where("section != 'checks'").drop("passed"))
+    checks = corpus_range_checks(spark, data_dir, text_dir=str(texts))
+    assert rows_of(checks.select("corpus", "passed")) == [("empty.txt", False), ("good.txt", True)]
+    assert sorted(path.read_text() for path in texts.iterdir()) == ["", ordinary]
 
 
 def test_a_rerun_counts_no_earlier_files(spark, tmp_path):
