@@ -15,13 +15,15 @@ def _parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
-        command.add_argument("--input", required=True, help="folder of the input tables")
+        command.add_argument("--input", required=True, help="folder of the tables or texts")
         command.add_argument("--output", required=True, help="folder for this job's tables")
         command.add_argument("--show", type=int, default=20, help="result rows to print")
         for option in inspect.signature(job).parameters.values():
-            if option.kind is option.KEYWORD_ONLY:
+            flag = "--" + option.name.replace("_", "-")
+            if option.default is False:
+                command.add_argument(flag, action="store_true")
+            elif option.kind is option.KEYWORD_ONLY:
                 kind = str if option.default is None else type(option.default)
-                flag = "--" + option.name.replace("_", "-")
                 command.add_argument(flag, type=kind, default=option.default)
     return parser
 

@@ -1,13 +1,14 @@
 """One folder of input tables, seen as the cleaned relations that jobs start from."""
 
 from collections import defaultdict
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillstat.operators import catalog, downloads, feed, frequency, requests, responses
-from quillstat.operators.joins import lookup
+from quillstat.operators.joins import lookup, sieve
 from quillstat.operators.tokenizer import Tokenizer
 from quillstat.sources.scratch import materialize, stage
 from quillstat.sources.tables import Tables
@@ -21,8 +22,37 @@ MAX_STOP_WORDS = 100_000
 class Library:
     """Views of the tables in ``data_dir``, lazy unless they say otherwise."""
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
-        self.tables = Tables(spark, data_dir)
+    def __init__(self, spark: SparkSession, data_dir: str, **replaced: DataFrame) -> None:
+        self.tables = Tables(spark, data_dir, replaced)
+
+    def with_tables(self, **replaced: DataFrame) -> "Library":
+        """This library with other rows in place of some of its tables."""
+        return Library(self.tables.spark, self.tables.folder, **self.tables.replaced | replaced)
+
+    def asked(self, request: str | None = None, ignore_case: bool = False) -> "Library":
+        """This library as it answers one typed ``request``, or else all logged ones.
+
+        One request makes four searches and leads to two URLs at most, which become filters of the
+        scans. With ``ignore_case``, requests are read as if they had been typed in lower case.
+        """
+        if request is None:
+            typed = self.tables.read("author_requests")
+        else:
+            typed = self.tables.spark.range(1).toDF("request_id").withColumn("raw", F.lit(request))
+        if ignore_case:
+            typed = typed.withColumn("raw", F.lower("raw"))
+        library = self.with_tables(author_requests=typed)
+        if request is None:
+            return library
+        searches = requests.by_tier(library.requested_authors())
+        library = library._narrowed("catalog_responses", "search_text", searches)
+        books = responses.author_directory(library.latest_answers())
+        return library._narrowed("book_downloads", "text_url", books)
+
+    def _narrowed(self, table: str, column: str, few_rows: DataFrame) -> "Library":
+        values = [value for (value,) in few_rows.select(column).collect()]
+        wanted = self.tables.read(table).where(F.col(column).isin(values))
+        return self.with_tables(**{table: wanted})
 
     @cached_property
     def stop_lists(self) -> dict[str, set[str]]:
@@ -56,6 +86,19 @@ class Library:
         """``book_id, author_name`` of the books that have an author."""
         return self.books().select("book_id", "author_name").dropna()
 
+    def by_author(self, work: Callable[[DataFrame], DataFrame], how: str = "inner") -> DataFrame:
+        """Apply ``work`` to the ``lines`` of signed books, or with ``left`` to those of all books.
+
+        The lines have an ``author_id``, the least ``book_id`` of their author. It stands for
+        ``author_name`` until the end, so that a name is never copied to each of its author's words.
+        """
+        signed = self.signed_books()
+        authors = signed.groupBy("author_name").agg(F.min("book_id").alias("author_id"))
+        books = lookup(signed, authors, "author_name").drop("author_name")
+        result = work(self.lines_with(books, how))
+        columns = ("author_name" if name == "author_id" else name for name in result.columns)
+        return lookup(result, authors, "author_id").select(*columns)
+
     def feed_books(self) -> DataFrame:
         """The ``book_id`` of every book in the line feed."""
         return self.tables.read("book_lines").select("book_id").distinct()
@@ -90,25 +133,21 @@ class Library:
         passages = feed.block_passages(self.tables.read("book_lines"))
         return frequency.profile_passages(passages, ["book_id"], tokenizer or self.tokenizer)
 
-    @cached_property
-    def current_downloads(self) -> DataFrame:
-        """The keys of each URL's latest good download. They cost a scan, so they are staged."""
-        return stage(downloads.current_downloads(self.tables.read("book_downloads")))
-
     def current_texts(self, urls: DataFrame | None = None) -> DataFrame:
         """The current text of every URL, or only of those in column ``text_url`` of ``urls``."""
-        wanted = self.current_downloads
-        if urls is not None:
-            wanted = stage(wanted.join(urls.select("text_url").distinct(), "text_url", "left_semi"))
-        return downloads.texts_of(self.tables.read("book_downloads"), wanted)
+        log = self.tables.read("book_downloads")
+        if urls is None:
+            return downloads.current_texts(log)
+        likely = downloads.current_texts(sieve(log, urls, "text_url"))
+        return likely.join(urls.select("text_url").distinct(), "text_url")
 
     def passages(self, texts: DataFrame) -> DataFrame:
         """Downloaded texts, cut up and spread for tokenizing."""
         return self.tables.spread(downloads.text_passages(texts), "book_downloads")
 
-    def text_profiles(self, urls: DataFrame | None = None) -> DataFrame:
-        """The profile of each of ``current_texts``."""
-        passages = self.passages(self.current_texts(urls))
+    def text_profiles(self, texts: DataFrame) -> DataFrame:
+        """The profile of each of some ``current_texts``."""
+        passages = self.passages(texts)
         return frequency.profile_passages(passages, ["text_url"], self.tokenizer)
 
     def parsed_requests(self) -> DataFrame:
@@ -129,14 +168,21 @@ class Library:
 
     def author_directory(self) -> DataFrame:
         """The book that each name leads to, and whether it ``has_text``."""
-        available = self.current_downloads.select("text_url", F.lit(True).alias("has_text"))
-        directory = responses.author_directory(self.latest_answers())
-        return lookup(directory, available, "text_url", "left").fillna({"has_text": False})
+        available = downloads.current_downloads(self.tables.read("book_downloads"))
+        return responses.with_has_text(responses.author_directory(self.latest_answers()), available)
 
     def request_outcomes(self) -> DataFrame:
         """Every request once, with its two books and its ``status``."""
         return requests.outcomes(self.parsed_requests(), self.author_directory())
 
+    def outcomes_and_texts(self) -> tuple[DataFrame, DataFrame]:
+        """``request_outcomes`` and the texts that they may need, from one scan of the downloads."""
+        directory = stage(responses.author_directory(self.latest_answers()))
+        asked_for = self.requested_authors().select("name").distinct()
+        texts = stage(self.current_texts(directory.join(asked_for, "name")))
+        directory = responses.with_has_text(directory, texts)
+        return stage(requests.outcomes(self.parsed_requests(), directory)), texts
+
     def compared_pairs(self) -> DataFrame:
         """Every two books that were compared, checkpointed because jobs use them repeatedly."""
         return materialize(requests.compared_pairs(self.request_outcomes()))

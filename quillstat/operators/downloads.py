@@ -26,18 +26,19 @@ def good_texts(downloads: DataFrame) -> DataFrame:
     return downloads.where(is_good()).select("text_url", "download_id", "fetched_at", text)
 
 
+def current_texts(downloads: DataFrame) -> DataFrame:
+    """The latest of each URL's ``good_texts``. A task passes on only one text of each URL."""
+    newest_first = [F.desc("fetched_at"), F.desc("download_id")]
+    return first_rows(good_texts(downloads), ["text_url"], newest_first)
+
+
 def current_downloads(downloads: DataFrame) -> DataFrame:
     """``text_url, download_id, fetched_at`` of each URL's latest good download."""
-    good = downloads.where(is_good()).select("text_url", "download_id", "fetched_at")
-    return first_rows(good, ["text_url"], [F.desc("fetched_at"), F.desc("download_id")])
+    return current_texts(downloads).drop("text")
 
 
 def texts_of(downloads: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``good_texts`` whose ``download_id`` is in ``wanted``.
-
-    Choosing downloads by their keys and fetching the texts afterwards keeps the many copies of a
-    much-fetched book from meeting in one task.
-    """
+    """The ``good_texts`` whose ``download_id`` is in ``wanted``."""
     return good_texts(downloads).join(wanted.select("download_id"), "download_id", "left_semi")
 
 

@@ -50,3 +50,19 @@ def sieve(rows: DataFrame, keys: DataFrame, on: str, how: str = "left_semi") ->
     bitmap = keys.groupBy(word.alias("sieve_word")).agg(F.bit_or(bit).alias("sieve_bits"))
     is_set = (word == F.col("sieve_word")) & (bit.bitwiseAND(F.col("sieve_bits")) != 0)
     return rows.join(F.broadcast(bitmap), is_set, how)
+
+
+def multiply(
+    rows: DataFrame, table: DataFrame, on: str, salt: str, rows_per_salt: int
+) -> DataFrame:
+    """Join ``rows`` with a ``table`` that has many rows per key, spreading the result evenly.
+
+    Spark splits a hot key by the size of a join's input, which says little about its output here.
+    The rows of a key are therefore dealt into small groups by their ``salt`` column, and each group
+    gets its own copy of the key's part of the table. ``rows`` is read several times.
+    """
+    salts = rows.groupBy(on).agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
+    dealt = lookup(rows, salts, on).withColumn("salt", F.pmod(F.xxhash64(salt), "salts"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    copied = lookup(table, salts, on).withColumn("salt", every_salt)
+    return fan_out(dealt, on, "salt").join(copied, [on, "salt"]).drop("salt", "salts")

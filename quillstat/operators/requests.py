@@ -14,6 +14,10 @@ SLOTS = (1, 2)
 # What became of a request.
 MALFORMED, UNRESOLVED, NO_TEXT, COMPARED = "malformed", "unresolved", "no_text", "compared"
 
+# What a message may name, and the messages that say why a request is refused.
+MESSAGE_DETAILS = ("author_name", "title", "text_url")
+REFUSALS = ("wrong_form", "not_found", "no_text")
+
 
 def parse(requests: DataFrame) -> DataFrame:
     """Each request once, with ``n_parts`` and the structs ``name_1`` and ``name_2``.
@@ -82,6 +86,40 @@ def refusals(request_outcomes: DataFrame) -> DataFrame:
     return refused.select("request_id", "raw", F.col("status").alias("reason"))
 
 
+def messages(request_outcomes: DataFrame) -> DataFrame:
+    """What each request is told, by ``message_no``. It stops at the first author without a text."""
+
+    def message(text: str, slot: int | None = None, *details: str) -> Column:
+        known = {name: F.col(f"book_{slot}.{name}") for name in details}
+        if slot:
+            known["author_name"] = names.full_name(F.col(f"name_{slot}"))
+        fields = (F.lit(known.get(name)).cast("string").alias(name) for name in MESSAGE_DETAILS)
+        about = F.lit(slot).cast("int").alias("slot")
+        return F.struct(F.lit(text).alias("message"), about, *fields)
+
+    told, goes_on = [], F.col("status") != MALFORMED
+    for slot in SLOTS:
+        book = F.col(f"book_{slot}")
+        is_complete = book["coverage"].eqNullSafe("complete")
+        steps = [
+            (is_complete, message("found_complete", slot, "text_url")),
+            (~is_complete, message("no_complete_works", slot)),
+            (book["coverage"] == "partial", message("found_partial", slot, "title", "text_url")),
+            (book.isNull(), message("not_found", slot)),
+            (~book["has_text"], message("no_text", slot, "text_url")),
+        ]
+        told += [F.when(goes_on & applies, step) for applies, step in steps]
+        goes_on &= book["has_text"]
+    closing = (
+        F.when(F.col("status") == MALFORMED, message("wrong_form"))
+        .when(is_accepted(), message("accepted"))
+        .otherwise(message("choose_again"))
+    )
+    in_order = F.posexplode(F.array_compact(F.array(*told, closing))).alias("at", "told")
+    rows = request_outcomes.select("request_id", in_order)
+    return rows.select("request_id", (F.col("at") + 1).alias("message_no"), "told.*")
+
+
 def compared_pairs(request_outcomes: DataFrame) -> DataFrame:
     """``url_a < url_b`` for every two different books that were compared, with ``n_requests``."""
     urls = F.col("book_1.text_url"), F.col("book_2.text_url")

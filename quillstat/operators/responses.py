@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillstat.functions import names
+from quillstat.operators.joins import lookup
 from quillstat.operators.ordering import first_rows
 
 PLAIN_TEXT = "text/plain"
@@ -126,3 +127,9 @@ def author_directory(latest: DataFrame) -> DataFrame:
     best = found.groupBy("name").agg(F.min(F.struct("tier", "hit")).alias("best"))
     coverage = names.coverage(F.col("best.tier")).alias("coverage")
     return best.select("name", coverage, "best.hit.title", "best.hit.text_url")
+
+
+def with_has_text(directory: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add whether each book ``has_text``, given one row for each ``text_url`` that has."""
+    available = texts.select("text_url", F.lit(True).alias("has_text"))
+    return lookup(directory, available, "text_url", "left").fillna({"has_text": False})

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from quillstat.functions import names
 from quillstat.library import Library
 from quillstat.operators import frequency, ordering, report, requests, responses
-from quillstat.operators.joins import fan_out, lookup
+from quillstat.operators.joins import lookup, multiply
 from quillstat.sources.outputs import Output
-from quillstat.sources.scratch import materialize
+from quillstat.sources.scratch import materialize, released, stage
 
 AUTHOR = ["request_id", "slot"]
+REQUESTS_PER_SALT = 16
 
 # An answer that comes this soon after a request still counts as the answer to it.
 ANSWER_SECONDS = 60
@@ -23,33 +24,51 @@ def compare_authors(spark: SparkSession, data_dir: str, output_dir: str | None =
     name it, and only if one does.
     """
     library = Library(spark, data_dir)
-    outcomes = materialize(library.request_outcomes())
-    authors = requests.accepted_authors(outcomes)
-    comparisons = lookup(authors, library.text_profiles(authors), "text_url")
-    with Output(spark, output_dir).commit() as version:
+    with released(spark), Output(spark, output_dir).commit() as version:
+        outcomes, texts = library.outcomes_and_texts()
+        authors = requests.accepted_authors(outcomes)
+        comparisons = lookup(authors, library.text_profiles(_chosen(texts, authors)), "text_url")
         version.write("refused_requests", requests.refusals(outcomes))
         return version.write("comparisons", comparisons)
 
 
 def comparison_report(
-    spark: SparkSession, data_dir: str, *, request: str | None = None
+    spark: SparkSession, data_dir: str, *, request: str | None = None, ignore_case: bool = False
 ) -> DataFrame:
     """The full report, word lists included, on both authors of every request that can be served.
 
-    Given a ``request`` such as ``"ann reed, bo ng"``, it answers that instead of the logged ones.
+    Each line names its author, the coverage and the title of the book. Any other request has one
+    line, in section ``refused``, whose label is the reason. Given a ``request`` such as
+    ``"ann reed, bo ng"``, it answers that instead of the logged ones.
     """
-    library = Library(spark, data_dir)
-    parsed = library.parsed_requests()
-    if request is not None:
-        parsed = requests.parse(spark.createDataFrame([(0, request)], ["request_id", "raw"]))
-    outcomes = requests.outcomes(parsed, library.author_directory())
-    authors = materialize(requests.accepted_authors(outcomes).select(*AUTHOR, "text_url"))
-
-    passages = library.passages(library.current_texts(authors))
-    counts = materialize(library.count_words(passages, "text_url", keep_empty=True))
+    library = Library(spark, data_dir).asked(request, ignore_case)
+    outcomes, texts = library.outcomes_and_texts()
+    author_name = F.concat_ws(" ", "first_name", "last_name").alias("author_name")
+    book = "coverage", "title", "text_url"
+    authors = requests.accepted_authors(outcomes).select(*AUTHOR, author_name, *book)
+
+    passages = library.passages(_chosen(texts, authors))
+    counts = stage(library.count_words(passages, "text_url", keep_empty=True))
     profiles = frequency.profiles(counts, ["text_url"])
     lines = report.report_lines(counts.dropna(), profiles, ["text_url"])
-    return lookup(fan_out(authors, "request_id"), lines, "text_url")
+    served = multiply(authors, lines, "text_url", "request_id", REQUESTS_PER_SALT)
+    served = served.select(*authors.columns, *lines.columns[1:])
+
+    reasons = requests.messages(outcomes).where(F.col("message").isin(*requests.REFUSALS))
+    line = {"section": F.lit("refused"), "rank": F.lit(1), "label": F.col("message")}
+    refused = reasons.withColumns(line).drop("message", "message_no")
+    return served.unionByName(refused, allowMissingColumns=True)
+
+
+def request_answers(
+    spark: SparkSession, data_dir: str, *, request: str | None = None, ignore_case: bool = False
+) -> DataFrame:
+    """What each request is told: its form is wrong, an author isn't found, or which work is used.
+
+    Given a ``request``, it answers that instead of the logged ones.
+    """
+    library = Library(spark, data_dir).asked(request, ignore_case)
+    return requests.messages(library.request_outcomes())
 
 
 def author_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -57,9 +76,9 @@ def author_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     Stores each chosen book once in ``texts``, and who uses which in ``author_texts``.
     """
-    library = Library(spark, data_dir)
-    authors = materialize(requests.accepted_authors(library.request_outcomes()))
-    chosen = library.current_texts(authors).withColumn("n_chars", F.length("text").cast("long"))
+    outcomes, texts = Library(spark, data_dir).outcomes_and_texts()
+    authors = requests.accepted_authors(outcomes)
+    chosen = _chosen(texts, authors).withColumn("n_chars", F.length("text").cast("long"))
     with Output(spark, output_dir).commit() as version:
         texts = version.write("texts", chosen).select("text_url", "download_id", "n_chars")
         return version.write("author_texts", lookup(authors, texts, "text_url"))
@@ -143,3 +162,7 @@ def requests_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("text_url").alias("current_url"),
         (~F.col("then.text_url").eqNullSafe(F.col("text_url"))).alias("changed"),
     )
+
+
+def _chosen(texts: DataFrame, authors: DataFrame) -> DataFrame:
+    return texts.join(authors.select("text_url").distinct(), "text_url")

@@ -1,6 +1,7 @@
 """The input tables: ``<name>.parquet`` in one folder, each a file or a folder of files."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,10 +32,11 @@ ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 @dataclass(frozen=True)
 class Tables:
-    """Reads the tables of one folder with their declared schemas."""
+    """Reads the tables of one folder with their schemas, except for the ``replaced`` ones."""
 
     spark: SparkSession
     folder: str
+    replaced: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def path(self, name: str) -> str:
         """Where a table is stored."""
@@ -42,6 +44,8 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """A table as it is now."""
+        if name in self.replaced:
+            return self.replaced[name]
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def stream(self, name: str) -> DataFrame:

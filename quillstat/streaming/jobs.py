@@ -5,12 +5,14 @@ Each job processes the files that have arrived, returns its table and stops. Run
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quillstat.functions.readability import SCORE_COLUMNS
 from quillstat.library import Library
+from quillstat.operators import responses
 from quillstat.operators.joins import lookup
 from quillstat.sources.outputs import Output
-from quillstat.sources.scratch import materialize, stage
+from quillstat.sources.scratch import stage
 from quillstat.sources.tables import Tables
 from quillstat.streaming import lines, requests
 
@@ -67,9 +69,10 @@ def stream_compare_authors(
     The books that any name could lead to are scored once, before the stream starts.
     """
     library = Library(spark, data_dir)
-    directory = materialize(library.author_directory())
-    scores = library.text_profiles(directory).select("text_url", *SCORE_COLUMNS)
-    scored = stage(lookup(directory, scores, "text_url", "left"))
+    directory = stage(responses.author_directory(library.latest_answers()))
+    profiles = library.text_profiles(library.current_texts(directory))
+    scores = profiles.select("text_url", F.lit(True).alias("has_text"), *SCORE_COLUMNS)
+    scored = stage(lookup(directory, scores, "text_url", "left").fillna({"has_text": False}))
     arrivals = library.tables.stream("author_requests")
     return requests.comparisons(arrivals, scored, Output(spark, output_dir)).catch_up()
 

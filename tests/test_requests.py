@@ -1,17 +1,34 @@
 """From requests to books. All names, addresses and broken responses are made up for the tests."""
 
 import json
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
+from quillstat import Library
 from quillstat.__main__ import main
 from quillstat.functions import names
 from quillstat.operators import requests, responses
 from quillstat.plans.catalog import catalog_scan
-from quillstat.plans.requests import author_corpus, compare_authors, parse_author_requests
+from quillstat.plans.requests import (
+    author_corpus,
+    compare_authors,
+    comparison_report,
+    parse_author_requests,
+    request_answers,
+)
 from quillstat.sources.outputs import Output
-from tests.support import append_rows, at, rows_of, write_tables
+from tests.support import (
+    LARGE_DATA_PLANS,
+    append_rows,
+    at,
+    plan_of,
+    rows_of,
+    settings,
+    spelled,
+    write_tables,
+)
 
 
 def answer(*books):
@@ -148,10 +165,63 @@ def test_one_request_can_be_typed_on_the_command_line(spark, data_dir, tmp_path)
     folders = ["--input", data_dir, "--output", str(tmp_path / "out")]
     main(["comparison_report", *folders, "--request", "bo ng, ann reed"])
     lines = Output(spark, str(tmp_path / "out")).read("comparison_report")
-    assert rows_of(lines.where("section = 'all'")) == [(0, 2, "doc:1", "all", 1, "king ", 2, None)]
+    assert rows_of(lines.where("section = 'all'")) == [
+        (0, 2, "ann reed", "complete", "Complete Works", "doc:1", "all", 1, "king ", 2, None)
+    ]
     assert lines.where("section = 'scores'").count() == 6
 
 
+def test_capitals_are_refused_with_a_reason_unless_case_is_ignored(spark, data_dir, tmp_path):
+    refused = comparison_report(spark, data_dir, request="bo ng, Ann Reed")
+    assert rows_of(refused.select("slot", "author_name", "section", "label")) == [
+        (2, "Ann Reed", "refused", "not_found")
+    ]
+    folders = ["--input", data_dir, "--output", str(tmp_path / "out")]
+    main(["request_answers", *folders, "--request", "bo ng, Ann Reed", "--ignore-case"])
+    answers = Output(spark, str(tmp_path / "out")).read("request_answers")
+    assert rows_of(answers)[-1][2] == "accepted"
+
+
+def test_every_request_is_told_what_became_of_it(spark, data_dir):
+    append_rows(data_dir, "author_requests", [(5, 1, at(5), "ed gray, ann reed")])
+    assert rows_of(request_answers(spark, data_dir).where("request_id IN (0, 1, 3, 5)")) == [
+        (0, 1, "found_complete", 1, "ann reed", None, "doc:1"),
+        (0, 2, "no_complete_works", 2, "bo ng", None, None),
+        (0, 3, "found_partial", 2, "bo ng", "Tales", "doc:3"),
+        (0, 4, "accepted", None, None, None, None),
+        (1, 1, "no_complete_works", 1, "bo ng", None, None),
+        (1, 2, "found_partial", 1, "bo ng", "Tales", "doc:3"),
+        (1, 3, "no_complete_works", 2, "di fox", None, None),
+        (1, 4, "not_found", 2, "di fox", None, None),
+        (1, 5, "choose_again", None, None, None, None),
+        (3, 1, "wrong_form", None, None, None, None),
+        (5, 1, "no_complete_works", 1, "ed gray", None, None),
+        (5, 2, "found_partial", 1, "ed gray", "Lost", "doc:4"),
+        (5, 3, "no_text", 1, "ed gray", None, "doc:4"),
+        (5, 4, "choose_again", None, None, None, None),
+    ]
+
+
+def test_one_request_pushes_its_searches_and_urls_into_the_scans(spark, data_dir):
+    tables = Library(spark, data_dir).asked("bo ng, ann reed").tables
+    assert "PushedFilters: [In(search_text" in plan_of(tables.read("catalog_responses"))
+    assert "PushedFilters: [In(text_url, [doc:1,doc:3])" in plan_of(tables.read("book_downloads"))
+
+
+def test_the_reports_on_a_popular_author_are_spread_over_the_tasks(spark, data_dir):
+    people = [spelled(n) for n in range(60)]
+    for n, name in enumerate(people, 100):
+        found = answer(("Poems", f"{name}, al", name))
+        append_rows(data_dir, "catalog_responses", [(n, f"al {name}", at(0), 200, found)])
+        append_rows(data_dir, "book_downloads", [(n, name, at(0), 200, " ".join(people))])
+    typed = (f"al {people[n % 59]}, al {people[n % 3 and n % 60]}" for n in range(3000))
+    append_rows(data_dir, "author_requests", [(n, 1, at(0), r) for n, r in enumerate(typed, 100)])
+    with settings(spark, LARGE_DATA_PLANS | {"spark.sql.shuffle.partitions": "64"}):
+        served = comparison_report(spark, data_dir).where("section != 'refused'")
+        loads = [row["count"] for row in served.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(loads) > 50 and max(loads) < 3 * median(loads)
+
+
 def test_the_command_line_stores_the_result_of_any_job(spark, data_dir, tmp_path):
     documents = write_tables(tmp_path / "documents", documents=[(1, "The king", "en", "web")])
     folders = ["--input", documents, "--output", str(tmp_path / "out")]
