@@ -5,6 +5,8 @@ single shuffle drops repeated deliveries, most of them before they travel, sprea
 many tasks, and keeps neighbouring lines together, so that word counts shrink before their own
 shuffle. Inside a block, reading order is the order of an array. Between blocks only small summaries
 are passed on, such as a number of tokens or the last few words.
+
+Where the order of lines doesn't matter, a block is split further into *bundles* of bounded bytes.
 """
 
 from collections.abc import Callable
@@ -18,6 +20,10 @@ from quillstat.operators.tokenizer import Tokenizer
 BLOCK_KEY = ["book_id", "block"]
 BLOCK_BITS = 10
 
+# A bundle has at most 2**24 bytes of text, or else a single line.
+BUNDLE_KEY = [*BLOCK_KEY, "bundle"]
+BUNDLE_BITS = 24
+
 # Summaries are passed on within sections of 4096 blocks, and then from section to section.
 SECTION_KEY = ["book_id", "section"]
 SECTION_BITS = 12
@@ -39,13 +45,29 @@ def _gather(feed: DataFrame, *content: str) -> DataFrame:
     return _with_block(feed).groupBy(*BLOCK_KEY).agg(lines.alias("lines"))
 
 
-def _unpack(blocks: DataFrame) -> DataFrame:
-    return blocks.select("*", F.inline_outer("lines")).drop("lines")
+def _bundles(feed: DataFrame) -> DataFrame:
+    """``lines`` per bundle. The longer a line is, the fewer line numbers its bundle spans."""
+    length_bits = F.ceil(F.log2(F.octet_length("value")))
+    n_bundles = F.pow(2, F.least(length_bits - BUNDLE_BITS, F.lit(0)) + BLOCK_BITS).cast("int")
+    is_long = F.octet_length("value") > 2 ** (BUNDLE_BITS - BLOCK_BITS)
+    bundle = F.zeroifnull(F.when(is_long, n_bundles + F.pmod("line_no", n_bundles)))
+    lines = F.collect_set(F.struct("line_no", "value")).alias("lines")
+    return _with_block(feed).withColumn("bundle", bundle).groupBy(*BUNDLE_KEY).agg(lines)
+
+
+def _bundle_keys(bundles: DataFrame) -> DataFrame:
+    # Looking at the lines makes Spark take the keys from the bundles' shuffle, not from a new scan.
+    return bundles.where(F.size("lines") > 0).select(*BUNDLE_KEY)
+
+
+def _unpack(bundles: DataFrame) -> DataFrame:
+    return bundles.select("*", F.inline_outer("lines")).drop("bundle", "lines")
 
 
 def _attach(blocks: DataFrame, per_block: DataFrame, how: str = "inner") -> DataFrame:
-    """Join small rows to the blocks where those lie, without moving or sorting their text."""
-    return blocks.join(per_block.hint("shuffle_hash"), BLOCK_KEY, how)
+    """Join small rows to blocks or bundles where those lie, so no text is moved or sorted."""
+    key = BUNDLE_KEY if "bundle" in blocks.columns else BLOCK_KEY
+    return blocks.join(per_block.hint("shuffle_hash"), key, how)
 
 
 def line_blocks(feed: DataFrame, *content: str) -> DataFrame:
@@ -66,7 +88,7 @@ def token_blocks(feed: DataFrame, tokenizer: Tokenizer, *content: str) -> DataFr
 
 def distinct_lines(feed: DataFrame) -> DataFrame:
     """Each line once, as ``book_id, block, line_no, value``."""
-    return _unpack(_gather(feed, "value"))
+    return _unpack(_bundles(feed))
 
 
 def describe(blocks: DataFrame, feed: DataFrame, books: DataFrame, how: str = "inner") -> DataFrame:
@@ -79,14 +101,18 @@ def describe(blocks: DataFrame, feed: DataFrame, books: DataFrame, how: str = "i
 
 def described_lines(feed: DataFrame, books: DataFrame, how: str = "inner") -> DataFrame:
     """``distinct_lines`` joined with a table that has one row per ``book_id``."""
-    return _unpack(describe(_gather(feed, "value"), feed, books, how))
+    bundles = _bundles(feed)
+    return _unpack(_attach(bundles, lookup(_bundle_keys(bundles), books, "book_id"), how))
 
 
 def block_passages(feed: DataFrame) -> DataFrame:
-    """Each block's lines, in any order, as one ``value``, and whether that ``is_whole`` book."""
-    books = _block_keys(feed).groupBy("book_id").agg((F.count("*") == 1).alias("is_whole"))
-    blocks = describe(_gather(feed, "value"), feed, books)
-    return blocks.select("book_id", "is_whole", F.array_join("lines.value", "\n").alias("value"))
+    """Each bundle's lines, in any order, as one ``value``, and whether that ``is_whole`` book."""
+    bundles = _bundles(feed)
+    first = (F.min(name).alias(name) for name in ("block", "bundle"))
+    books = _bundle_keys(bundles).groupBy("book_id").agg(*first, F.count("*").alias("n_bundles"))
+    is_whole = F.col("n_bundles").eqNullSafe(1).alias("is_whole")
+    text = F.array_join("lines.value", "\n").alias("value")
+    return _attach(bundles, books, "left").select("book_id", is_whole, text)
 
 
 def line_ranges(feed: DataFrame) -> DataFrame:

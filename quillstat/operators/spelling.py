@@ -9,7 +9,7 @@ does not bring its bearers together.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillstat.operators.joins import fan_out
+from quillstat.operators.joins import fan_out, lookup
 
 MAX_EDITS = 2
 
@@ -36,20 +36,31 @@ def _deletion_keys(text: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(places(F.length(text)), after_deleting)))
 
 
-def _keyed(strings: DataFrame, column: str, end_chars: int) -> DataFrame:
+def _tagged(strings: DataFrame, column: str, end_chars: int) -> DataFrame:
+    """Add the short tag that travels with a string's keys: itself, or its ends and its digest."""
     ends = F.concat(F.left(column, F.lit(end_chars)), F.right(column, F.lit(end_chars)))
     core = F.when(F.length(column) > 2 * end_chars, ends).otherwise(F.col(column))
-    cores = fan_out(strings, F.hash(column)).withColumn("core", core)
-    return cores.select(column, F.explode(_deletion_keys(F.col("core"))).alias("key"))
+    digest = F.when(F.length(column) > 2 * end_chars, F.md5(column))
+    return strings.withColumn(f"{column}_tag", F.struct(core.alias("core"), digest.alias("digest")))
+
+
+def _keyed(tagged: DataFrame, column: str) -> DataFrame:
+    tags = fan_out(tagged.select(f"{column}_tag"), F.hash(f"{column}_tag"))
+    return tags.withColumn("key", F.explode(_deletion_keys(F.col(f"{column}_tag.core"))))
 
 
 def near_matches(typed: DataFrame, known: DataFrame, end_chars: int = END_CHARS) -> DataFrame:
-    """Every pair from two one-column tables within ``MAX_EDITS``, with its ``distance``."""
+    """Every pair from two one-column tables within ``MAX_EDITS``, with its ``distance``.
+
+    Neither table may have a string twice.
+    """
     (left,), (right,) = typed.columns, known.columns
+    typed, known = _tagged(typed, left, end_chars), _tagged(known, right, end_chars)
     # The keys are hundreds of times larger than Spark estimates, so neither side may be broadcast.
-    candidates = _keyed(typed, left, end_chars).join(
-        _keyed(known, right, end_chars).hint("merge"), "key"
-    )
-    distance = F.levenshtein(left, right, MAX_EDITS)
-    measured = candidates.select(left, right).distinct().withColumn("distance", distance)
+    candidates = _keyed(typed, left).join(_keyed(known, right).hint("merge"), "key").drop("key")
+    one, other = F.col(f"{left}_tag"), F.col(f"{right}_tag")
+    is_long = F.coalesce(one["digest"], other["digest"]).isNotNull()
+    close = candidates.where(is_long | (F.levenshtein(one["core"], other["core"], MAX_EDITS) >= 0))
+    whole = lookup(lookup(close.distinct(), typed, f"{left}_tag"), known, f"{right}_tag")
+    measured = whole.select(left, right, F.levenshtein(left, right, MAX_EDITS).alias("distance"))
     return measured.where(F.col("distance") >= 0)

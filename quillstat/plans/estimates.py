@@ -70,8 +70,9 @@ def approx_similar_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     The distances are exact, and about 19 in 20 of the authors named are among the true closest.
     """
     library = Library(spark, data_dir)
-    lines = library.lines_with(library.signed_books())
-    habits = style.stop_word_habits(lines, ["author_name"], library.tokenizer)
+    habits = library.by_author(
+        lambda lines: style.stop_word_habits(lines, ["author_id"], library.tokenizer)
+    )
     rates = style.rates_of(vectors.strings(library.tokenizer.stop_words))
     points = habits.select(F.col("author_name").alias("id"), rates.alias("vector"))
     closest = neighbours.nearest_others(points, SIMILAR_AUTHORS)

@@ -1,5 +1,7 @@
 """Profiles of books, authors and whole collections: totals, length classes and scores."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,11 +88,10 @@ def source_profile(
 def author_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of each author over all their books together."""
     library = Library(spark, data_dir)
-    signed = library.signed_books()
-    books = library.feed_books().join(signed, "book_id")
+    books = library.feed_books().join(library.signed_books(), "book_id")
     sizes = books.groupBy("author_name").agg(F.count("*").alias("n_books"))
-    pooled = frequency.profile_text(library.lines_with(signed), ["author_name"], library.tokenizer)
-    return sizes.join(pooled, "author_name")
+    pooled = partial(frequency.profile_text, by=["author_id"], tokenizer=library.tokenizer)
+    return sizes.join(library.by_author(pooled), "author_name")
 
 
 def profile_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

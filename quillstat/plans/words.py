@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quillstat.functions.lengths import LARGE, MEDIUM, SMALL, length_class
 from quillstat.functions.numbers import round_down
 from quillstat.library import DEFAULT_LANGUAGE, Library
-from quillstat.operators import frequency, text_rank, vocabulary
+from quillstat.operators import capitals, frequency, text_rank, vocabulary
 from quillstat.operators.joins import lookup
 from quillstat.operators.tokenizer import Tokenizer
 from quillstat.sources import postings
@@ -45,8 +45,17 @@ def large_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's twenty favourite words, overall and in each length class."""
     library = Library(spark, data_dir)
-    counts = library.count_words(library.lines_with(library.signed_books()), "author_name")
-    return frequency.word_lists(counts, ["author_name"])
+
+    def favourites(lines: DataFrame) -> DataFrame:
+        return frequency.word_lists(library.count_words(lines, "author_id"), ["author_id"])
+
+    return library.by_author(favourites)
+
+
+def proper_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each book's names of people and places, which lower-casing makes look like other words."""
+    library = Library(spark, data_dir)
+    return capitals.names(capitals.cased_tokens(library.lines(), library.tokenizer))
 
 
 def word_cloud_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,16 +109,22 @@ def distinctive_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def author_exclusive_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signature words: those that one author has in several books and no other author has."""
     library = Library(spark, data_dir)
-    lines = library.lines_with(library.signed_books())
-    counts = library.count_words(lines, "author_name", "book_id")
-    return vocabulary.exclusive_words(counts, "author_name", MIN_SIGNATURE_BOOKS)
+
+    def signatures(lines: DataFrame) -> DataFrame:
+        counts = library.count_words(lines, "author_id", "book_id")
+        return vocabulary.exclusive_words(counts, "author_id", MIN_SIGNATURE_BOOKS)
+
+    return library.by_author(signatures)
 
 
 def word_length_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's distribution of word lengths, next to that of the whole library."""
     library = Library(spark, data_dir)
-    counts = library.count_words(library.lines_with(library.signed_books(), "left"), "author_name")
-    return vocabulary.length_spectra(counts, "author_name").dropna(subset="author_name")
+
+    def spectra(lines: DataFrame) -> DataFrame:
+        return vocabulary.length_spectra(library.count_words(lines, "author_id"), "author_id")
+
+    return library.by_author(spectra, "left")
 
 
 def era_word_trends(spark: SparkSession, data_dir: str) -> DataFrame:

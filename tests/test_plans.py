@@ -3,13 +3,23 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from quillstat import Library, library
 from quillstat.jobs import JOBS
-from quillstat.operators import feed
+from quillstat.operators import feed, spelling
 from quillstat.operators.joins import lookup
-from tests.support import LARGE_DATA_PLANS, plan_of, sample_tables, settings, spelled, write_tables
+from tests.support import (
+    LARGE_DATA_PLANS,
+    at,
+    plan_of,
+    rows_of,
+    sample_tables,
+    settings,
+    spelled,
+    write_tables,
+)
 
 TINY_SKEW_LIMITS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1kb",
@@ -76,3 +86,46 @@ def test_the_size_of_the_stop_lists_is_checked(spark, tmp_path):
     too_many = [(spelled(n), "en") for n in range(library.MAX_STOP_WORDS + 1)]
     with pytest.raises(ValueError, match="stop_words"):
         Library(spark, write_tables(tmp_path, stop_words=too_many)).book_counts()
+
+
+@pytest.mark.parametrize("job", ["compare_authors", "author_corpus", "corpus_report"])
+def test_downloaded_texts_are_scanned_once(spark, monkeypatch, job):
+    write, plans = DataFrameWriter.parquet, []
+
+    def noting(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    plans.append(plan_of(JOBS[job](spark, sample_tables("sf0.001"))))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*http_status#\d+,text#", "".join(plans))) == 1
+
+
+def test_long_lines_are_gathered_into_rows_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(feed, "BUNDLE_BITS", 14)
+    lines = spark.range(1000).selectExpr(
+        "1L AS book_id", "id % 500 AS line_no", "repeat('x', pow(2, id % 500 % 14)) AS value"
+    )
+    passages = feed.block_passages(lines).collect()
+    assert max(len(row.value.replace("\n", "")) for row in passages) <= 2**14
+    assert not any(row.is_whole for row in passages)
+    assert rows_of(feed.distinct_lines(lines).select(*lines.columns)) == rows_of(lines.distinct())
+
+
+@pytest.mark.parametrize(
+    "job", ["top_words", "author_profile", "author_exclusive_words", "word_length_spectrum"]
+)
+def test_a_huge_author_name_is_not_copied_to_every_word(spark, tmp_path, job):
+    name = "Long" * 25_000
+    lines = [(b, n, f"{spelled(n)} " * 20, at(0)) for b in (1, 2) for n in range(200)]
+    lines += [(3, n, f"once{spelled(n)} " * 20, at(0)) for n in range(50_000)]
+    catalog = [(b, None, None, [{"name": name}], None, None, None) for b in (1, 2, 3)]
+    result = JOBS[job](spark, write_tables(tmp_path, book_lines=lines, catalog_books=catalog))
+    assert rows_of(result.select("author_name").distinct()) == [(name,)]
+
+
+def test_a_huge_name_is_matched_whole(spark):
+    name = "".join(map(spelled, range(22_000)))
+    typed = spark.createDataFrame([(name[:500] + name[501:],), (name[:500] + name[503:],)], ["a"])
+    found = spelling.near_matches(typed, spark.createDataFrame([(name,)], ["b"]))
+    assert rows_of(found.select("b", "distance")) == [(name, 1)]
