@@ -107,7 +107,7 @@ class _Subspaces:
     def blocks(self, units: np.ndarray) -> np.ndarray:
         """The rounded and rotated vectors, indexed by block, vector and axis."""
         rotated = np.rint(units * _SCALE) @ self.rotation
-        return np.ascontiguousarray(rotated.reshape(len(units), -1, BLOCK_DIMENSIONS).swapaxes(0, 1))
+        return rotated.reshape(len(units), -1, BLOCK_DIMENSIONS).swapaxes(0, 1).copy()
 
     def cell_of(self, points: np.ndarray) -> np.ndarray:
         """The cell that each point of a block lies in."""

@@ -40,7 +40,8 @@ def standard_mix(docs: DataFrame) -> mixing.Mix:
 
 def standard_packing(docs: DataFrame) -> DataFrame:
     """The pieces of byte-level sequences of ``SEQUENCE_TOKENS``, each document ending in id 0."""
-    return packing.pack(docs, TokenizerFile.load(BYTE_TOKENIZER), end_id=0, capacity=SEQUENCE_TOKENS)
+    tokenizer = TokenizerFile.load(BYTE_TOKENIZER)
+    return packing.pack(docs, tokenizer, end_id=0, capacity=SEQUENCE_TOKENS)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,9 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), 0.98)
 
 
-def stored_token_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stored_token_ids(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write a token store, and report on each document as it is fetched back through the index."""
     docs, tokenizer = read_table(spark, data_dir), TokenizerFile.load(WORD_TOKENIZER)
     store = token_store.write_store(docs, output_dir or new_folder(spark), tokenizer, end_id=2)
@@ -99,7 +102,8 @@ def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's length in bytes and in tokens, and whether it exceeds one sequence."""
-    docs = token_counts.count_tokens(read_table(spark, data_dir), TokenizerFile.load(BYTE_TOKENIZER))
+    tokenizer = TokenizerFile.load(BYTE_TOKENIZER)
+    docs = token_counts.count_tokens(read_table(spark, data_dir), tokenizer)
     n_bytes = F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes")
     over_limit = (F.col("n_tokens") > SEQUENCE_TOKENS).alias("over_limit")
     return docs.select("doc_id", n_bytes, "n_tokens", over_limit)

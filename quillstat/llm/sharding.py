@@ -89,7 +89,7 @@ def _family_table(families: list[list[Branch | Shard]]) -> Column:
 def _winner(key_hash: Column, children: Column) -> Column:
     def race(child: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64(key_hash, child["name"]), 11) + 1) / 2.0**53
-        return F.struct((-F.ln(uniform) / child["weight"]).alias("wait"), child["place"].alias("at"))
+        return F.struct(-F.ln(uniform) / child["weight"], child["place"].alias("at"))
 
     return F.array_min(F.transform(children, race))["at"]
 

@@ -119,14 +119,15 @@ def _write_shard(
 
 
 def _in_whole_store(written: DataFrame) -> DataFrame:
-    """Add ``start`` and ``copy``, which depend on earlier shards. The window has a row per shard."""
+    """Add ``start`` and ``copy``, which depend on earlier shards. The window sees only shards."""
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     before = written.groupBy("shard").agg(
         F.zeroifnull(F.sum(F.count("*")).over(earlier)).alias("rows_before"),
         F.zeroifnull(F.sum(F.sum("n_tokens")).over(earlier)).alias("ids_before"),
     )
     number, start = F.col("rows_before") + F.col("number"), F.col("ids_before") + F.col("offset")
-    counted = lookup(written, stage(before), "shard").withColumns({"number": number, "start": start})
+    counted = lookup(written, stage(before), "shard")
+    counted = counted.withColumns({"number": number, "start": start})
     firsts = counted.groupBy("doc_id").agg(F.min("number").alias("first"))
     copy = (F.col("number") - F.col("first")).alias("copy")
     return lookup(counted, firsts, "doc_id").select("doc_id", copy, *(name for name, _ in PLACE))

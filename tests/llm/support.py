@@ -46,9 +46,9 @@ def odd_rows() -> list[tuple]:
         (5, " \t\r\n\x0b\x0c", "c"),
         (6, "one", None),
         (7, "ONE ", None),
-        (8, "Ünï côde \U0001f600 é\x00  x\x1cy\x85 İ ΣΑΣ ﻿", "é"),
+        (8, "Ünï\u00a0côde \U0001f600 e\u0301\x00 \u2003x\x1cy\x85 İ ΣΑΣ \ufeff", "é"),
         (9, "it's  <|endoftext|> we'll\n\n\n  stop<|endoftext|>", "\U0001f600"),
-        (-(2**63), prose(5, 55), "￿"),
+        (-(2**63), prose(5, 55), "\uffff"),
         (2**63 - 1, prose(6, 300_000), "long"),
     ]
 

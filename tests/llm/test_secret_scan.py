@@ -113,7 +113,7 @@ def test_the_allow_list_suppresses_harmless_strings(spark):
 def test_redaction_masks_overlapping_spans_once_and_nothing_else(spark):
     key = "0a1b2c3d4e5f6071" * 2
     texts = {
-        f'﻿\U0001f600 token = "{key}"﻿ x': '﻿\U0001f600 token = "[REDACTED]"﻿ x',
+        f'\ufeff\U0001f600 token = "{key}"\ufeffx': '\ufeff\U0001f600 token = "[REDACTED]"\ufeffx',
         f"{key} é passwd:hunter2.x{key}": "[REDACTED] é passwd:[REDACTED]",
         "é secret=abcdef " * 20_000: "é secret=[REDACTED] " * 20_000,
         "token: short": "token: short",

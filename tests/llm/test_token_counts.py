@@ -12,9 +12,9 @@ from tests.llm.support import bag, frame, library_ids, prose
 from tests.support import plan_of
 
 PARTS = [
-    *"' 's 't 're 've 'm 'll 'd 'S r e l a the ing 1 23 ! ... - é é ß Σ 中文 ٣ ½".split(),
-    *[" ", " ", "  ", "\n", "\r\n", "\t", "\x0b", "\x1c", "\x00", "\x85", "\xa0", "à", " "],
-    *["​", "　", "́", "\U0001f600", "\U0001e4d0", "<|endoftext|>", "<|endof"],
+    *"' 's 't 're 've 'm 'll 'd 'S r e l a the ing 1 23 ! ... - é e\u0301 ß Σ 中文 ٣ ½".split(),
+    *[" ", " ", "  ", "\n", "\r\n", "\t", "\x0b", "\x1c", "\x00", "\x85", "\xa0", "à", "\u2003"],
+    *["\u200b", "\u3000", "\u0301", "\U0001f600", "\U0001e4d0", "<|endoftext|>", "<|endof"],
 ]
 RUNS = ["a" * 20_001, "-" * 9000, "ab" * 5000, " " * 700, "\n" * 701 + "x", "0" * 3000, "中" * 900]
 
