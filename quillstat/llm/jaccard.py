@@ -1,10 +1,11 @@
 """An exact Jaccard join on word shingles, by adaptive multi-match prefixes (Wang et al., 2012).
 
-Order all shingles from rare to common. If two sets share enough to link, their first m common
-shingles lie within their prefixes, made m - 1 shingles longer than a single match needs. Each
-document picks its m from the counts of its shingles: a longer prefix reads more postings, but only
-partners that match m times are verified. Shingles that no other document has come first and take
-no part, so most documents leave the join before it starts.
+Order all shingles from rare to common. If two sets share enough to link, their first common shingle
+lies within their basic prefixes, and their first m within prefixes that are m - 1 shingles longer.
+Each document picks its m from the counts of its shingles: a longer prefix costs more to match, but
+only partners that match m times are verified. Pairs meet on the basic prefixes, and the longer ones
+complete their counts. Shingles that no other document has come first and take no part, so most
+documents leave the join before it starts.
 
 Only the groups are wanted, so a group of near copies is never expanded into its pairs. Documents
 first meet one anchor per shingle, which joins up such groups. They then meet all documents of other
@@ -68,9 +69,9 @@ class Similarity:
         """The fewest shingles that a set shares with any partner."""
         return -(-self.percent * size // 100)
 
-    def overlap_with_larger(self, size: int) -> int:
-        """The fewest shingles that a set shares with a partner that is no smaller."""
-        return -(-2 * self.percent * size // (100 + self.percent))
+    def overlap_needed(self, sizes: Column) -> Column:
+        """The fewest shingles with which two sets link, given the sum of their sizes."""
+        return F.ceil(self.percent * sizes / (100 + self.percent))
 
     def margin(self, overlap: Column, sizes: Column) -> Column:
         """Not negative if sets whose sizes add up to ``sizes`` link with this overlap."""
@@ -170,11 +171,8 @@ class _Shingles:
         order = np.argsort(partners, kind="stable")
         matches = required_matches(partners[order], similarity)
         shared = shingles[order[size - n_shared :]]
-        unused = min(
-            similarity.overlap_with_any(size) - matches,
-            similarity.overlap_with_larger(size) - MAX_MATCHES,
-        )
-        return size - n_shared, matches, shared[: n_shared - unused], shared
+        prefix = shared[: n_shared - similarity.overlap_with_any(size) + MAX_MATCHES]
+        return size - n_shared, matches, prefix, shared
 
 
 def _text_digest() -> Column:
@@ -194,7 +192,7 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     joining = sets.where(F.col("matches").isNotNull())
     firsts = first_rows(joining.drop("shared", "doc_id", "text_digest"), ["set_digest"], ["node"])
     firsts = stage(firsts)
-    links = _links(_postings(firsts), joining.select("node", "size", "shared"), similarity)
+    links = _links(firsts, joining, similarity)
 
     first_nodes = firsts.select("set_digest", F.col("node").alias("first"))
     rows = lookup(sets, first_nodes, "set_digest", "left")
@@ -202,33 +200,34 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return with_component_id(rows, links, "doc_id")
 
 
-def _postings(sets: DataFrame) -> DataFrame:
-    """A row per prefix ``shingle``, with the number of shingles that come after it as ``rest``."""
-    rows = sets.select("*", F.posexplode("prefix").alias("place", "shingle"))
-    rest = F.col("size") - F.col("n_private") - F.col("place") - 1
-    return rows.select("shingle", "node", "size", "n_private", "matches", rest.alias("rest"))
+def _links(prefixes: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Enough links to connect everything that all links connect."""
 
+    def linked(met: DataFrame) -> DataFrame:
+        return stage(_verified(_candidates(met, prefixes, similarity), sets, similarity))
 
-def _links(postings: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Enough links to connect everything that all links connect."""
-    first = stage(_verified(_meet_anchors(postings, similarity), sets, similarity))
-    others = _meet_other_groups(with_group(postings, first), similarity)
-    return first.union(stage(_verified(others, sets, similarity)))
+    postings = _postings(prefixes, similarity)
+    first = linked(_meet_anchors(postings))
+    return first.union(linked(_meet_other_groups(with_group(postings, first), similarity)))
 
 
-def _side(name: str, *more: str) -> Column:
-    return F.struct("size", "node", "rest", *more).alias(name)
+def _postings(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """A row per ``shingle`` of a basic prefix. ``rest`` counts it and all shingles after it."""
+    rows = prefixes.select("*", F.posexplode("prefix").alias("place", "shingle"))
+    rest = F.col("size") - F.col("n_private") - F.col("place")
+    basic = rows.where(100 * rest >= similarity.percent * F.col("size"))
+    return basic.select("shingle", "node", "size", "n_private", "matches", rest.alias("rest"))
 
 
-def _in_probing_prefix(similarity: Similarity) -> Column:
-    return 100 * (F.col("rest") + F.col("matches")) >= similarity.percent * F.col("size")
+def _side(name: str, *more: str) -> Column:
+    return F.struct("size", "node", "rest", *more).alias(name)
 
 
-def _meet_anchors(postings: DataFrame, similarity: Similarity) -> DataFrame:
+def _meet_anchors(postings: DataFrame) -> DataFrame:
     """Pair each posting ``x`` with ``y``, that of the most typical document with its shingle."""
     typical = F.min(F.struct((F.col("n_private") / F.col("size")).alias("share"), _side("y")))
     anchors = postings.groupBy("shingle").agg(typical["y"].alias("y"), F.count("*").alias("n"))
-    probes = postings.where(_in_probing_prefix(similarity)).select("shingle", _side("x", "matches"))
+    probes = postings.select("shingle", _side("x", "matches"))
     return lookup(probes, anchors.where("n > 1"), "shingle").where("x.node != y.node")
 
 
@@ -245,8 +244,8 @@ def _meet_other_groups(postings: DataFrame, similarity: Similarity) -> DataFrame
     postings = lookup(postings, disputed.where("n_groups > 1"), "shingle")
     postings = stage(postings.withColumn("inside", F.col("group") == F.col("largest")))
 
-    size, rest, matches = F.col("size"), F.col("rest"), F.col("matches")
-    indexed = postings.where(similarity.margin(rest + MAX_MATCHES, 2 * size) >= 0)
+    size, rest = F.col("size"), F.col("rest")
+    indexed = postings.where(similarity.margin(rest, 2 * size) >= 0)
     indexed = indexed.withColumnRenamed("inside", "lane")
     lanes = indexed.groupBy("shingle", "lane").agg(
         F.ceil(F.count("*") / POSTINGS_PER_SALT).alias("salts"),
@@ -257,10 +256,10 @@ def _meet_other_groups(postings: DataFrame, similarity: Similarity) -> DataFrame
     index = lookup(indexed, lanes, ["shingle", "lane"]).select(
         "shingle", "lane", F.pmod(F.xxhash64("node"), "salts").alias("salt"), _side("y", "group")
     )
-    probes = lookup(postings.where(_in_probing_prefix(similarity)), lanes, "shingle").where(
+    probes = lookup(postings, lanes, "shingle").where(
         ~(F.col("inside") & F.col("lane"))
-        & (similarity.margin(rest + matches, size + F.col("least_size")) >= 0)
-        & (similarity.margin(matches, size) + F.col("best_margin") >= 0)
+        & (similarity.margin(rest, size + F.col("least_size")) >= 0)
+        & (similarity.percent * size <= F.col("best_margin"))
     )
     salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
     probes = probes.select("shingle", "lane", salt, _side("x", "matches", "group"))
@@ -269,16 +268,32 @@ def _meet_other_groups(postings: DataFrame, similarity: Similarity) -> DataFrame
     return met.where(is_smaller & (F.col("x.group") != F.col("y.group")))
 
 
-def _verified(met: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of documents that met on as many shingles as ``x`` requires, and do link."""
-    at_best = F.least("x.rest", "y.rest") + F.col("x.matches")
-    in_time = met.where(similarity.margin(at_best, F.col("x.size") + F.col("y.size")) >= 0)
-    pairs = in_time.groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"), "x.matches")
-    candidates = pairs = stage(pairs.count().where("count >= matches").select("a", "b"))
+def _with_both(pairs: DataFrame, documents: DataFrame, *columns: str) -> DataFrame:
+    """Add some columns of the documents ``a`` and ``b`` as the structs ``x`` and ``y``."""
+    described = pairs
+    for end, name in ("ax", "by"):
+        wanted = documents.select(F.col("node").alias(end), F.struct(*columns).alias(name))
+        described = lookup(described, sieve(wanted, pairs, end), end)
+    return described
+
+
+def _candidates(met: DataFrame, prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs that met early enough, and whose prefixes match as often as ``x`` requires."""
+    needed = similarity.overlap_needed(F.col("x.size") + F.col("y.size"))
+    pair = F.col("x.node").alias("a"), F.col("y.node").alias("b"), "x.matches"
+    counted = stage(met.where(F.least("x.rest", "y.rest") >= needed).groupBy(*pair).count())
+
+    def lengthened(side: Column) -> Column:
+        length = side["size"] - side["n_private"] - needed + F.col("matches")
+        return F.slice(side["prefix"], 1, length.cast("int"))
+
+    n_matches = F.size(F.array_intersect(lengthened(F.col("x")), lengthened(F.col("y"))))
+    short = _with_both(counted.where("count < matches"), prefixes, "size", "n_private", "prefix")
+    completed = short.where(n_matches >= F.col("matches")).select("a", "b")
+    return stage(counted.where("count >= matches").select("a", "b").union(completed))
+
 
-    for end in "ab":
-        wanted = sieve(sets.toDF(end, f"size_{end}", f"shared_{end}"), candidates, end)
-        pairs = lookup(pairs, wanted, end)
-    overlap = F.size(F.array_intersect("shared_a", "shared_b")).cast("long")
-    linked = similarity.margin(overlap, F.col("size_a") + F.col("size_b")) >= 0
-    return pairs.where(linked).select("a", "b")
+def _verified(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    needed = similarity.overlap_needed(F.col("x.size") + F.col("y.size"))
+    overlap = F.size(F.array_intersect("x.shared", "y.shared"))
+    return _with_both(candidates, sets, "size", "shared").where(overlap >= needed).select("a", "b")

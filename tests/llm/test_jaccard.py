@@ -66,13 +66,13 @@ def test_the_limit_is_inclusive_and_only_ascii_case_is_ignored(spark):
 
 
 def test_a_large_group_and_a_common_passage_are_not_expanded_into_pairs(spark, monkeypatch):
-    verify, met = jaccard._verified, []
+    choose, met = jaccard._candidates, []
 
     def counting(meetings, *others):
         met.append(meetings.select("x.node", "y.node").distinct().count())
-        return verify(meetings, *others)
+        return choose(meetings, *others)
 
-    monkeypatch.setattr(jaccard, "_verified", counting)
+    monkeypatch.setattr(jaccard, "_candidates", counting)
     generator = random.Random(0)
     copies = [edited(prose(1, 200), generator, 2) for _ in range(1000)]
     quoting = [f"{prose(seed, 12)} {prose(2, 60)}" for seed in range(10, 1010)]
