@@ -14,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from quillstat.llm.arrays import binaries_of, bytes_of
@@ -21,8 +22,9 @@ from quillstat.llm.arrays import binaries_of, bytes_of
 # Ids travel between operators as binaries of little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
 
-MAX_CACHED_WORDS = 1_000_000
-MAX_CACHED_WORD_BYTES = 64
+# A worker remembers the ids of about a million words.
+CACHE_BYTES = 48 << 20
+_MAX_CACHE_CHUNKS = 256
 
 # The word pattern of tokenizers that drop white space before they apply their model.
 _WORDS_ONLY = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -68,9 +70,7 @@ def encode(file: TokenizerFile, texts: pa.Array, end_id: int) -> tuple[np.ndarra
     cuts = np.flatnonzero(is_cut)
 
     parts = binaries_of(data, cuts).dictionary_encode()
-    distinct = parts.dictionary.to_numpy(zero_copy_only=False)
-    encoded = pa.array(map(known.__getitem__, distinct), pa.large_binary(), size=len(distinct))
-    id_bytes, part_offsets = bytes_of(encoded.take(parts.indices))
+    id_bytes, part_offsets = bytes_of(known.ids_of(parts.dictionary).take(parts.indices))
     starts = part_offsets[np.searchsorted(cuts, offsets)] // ID.itemsize
     return np.insert(id_bytes.view(ID), starts[1:], end_id), starts + np.arange(len(starts))
 
@@ -89,11 +89,12 @@ def _cuts_after() -> np.ndarray:
     return allowed
 
 
-class _KnownIds(dict):
+class _KnownIds:
     """The ids of the parts of texts, encoded on demand and remembered within a bound."""
 
     def __init__(self, file: TokenizerFile) -> None:
         self.tokenizer = file.build()
+        self.cache = pa.schema({"part": pa.binary(), "ids": pa.large_binary()}).empty_table()
         self.allowed, self.kinds = _cuts_after(), np.zeros(256, np.uint8)
         if _respects_word_ends(settings := file.settings()):
             special = "".join(token["content"] for token in settings["added_tokens"])
@@ -105,16 +106,26 @@ class _KnownIds(dict):
         at = np.flatnonzero(self.kinds.take(data[2:]) != 0) + 2
         return at[self.allowed[data[at - 2], data[at - 1]] & self.kinds[data[at]] != 0]
 
-    def __missing__(self, part: bytes) -> bytes:
+    def ids_of(self, parts: pa.Array) -> pa.Array:
+        """The ids of each of some different parts."""
+        places = pc.index_in(self.cache["part"], value_set=parts)
+        old, is_new = places.drop_null().to_numpy(), np.ones(len(parts), bool)
+        is_new[old] = False
+        new_parts = parts.filter(is_new)
+        new_ids = pa.array(map(self._encode, new_parts.to_pylist()), pa.large_binary())
+        ids = pa.concat_arrays([*self.cache["ids"].filter(places.is_valid()).chunks, new_ids])
+
+        self.cache = pa.concat_tables([self.cache, pa.table({"part": new_parts, "ids": new_ids})])
+        while self.cache.nbytes > CACHE_BYTES:
+            # The words that came first tend to be the common ones.
+            self.cache = self.cache[: len(self.cache) // 2]
+        if self.cache["part"].num_chunks > _MAX_CACHE_CHUNKS:
+            self.cache = self.cache.combine_chunks()
+        return ids.take(np.argsort(np.concatenate([old, np.flatnonzero(is_new)])))
+
+    def _encode(self, part: bytes) -> bytes:
         encoded = self.tokenizer.encode(part.decode(), add_special_tokens=False)
-        ids = np.array(encoded.ids, ID).tobytes()
-        if len(part) <= MAX_CACHED_WORD_BYTES:
-            if len(self) >= MAX_CACHED_WORDS:
-                # The words that came first tend to be the common ones.
-                while len(self) > MAX_CACHED_WORDS // 2:
-                    self.popitem()
-            self[part] = ids
-        return ids
+        return np.array(encoded.ids, ID).tobytes()
 
 
 @lru_cache(maxsize=1)

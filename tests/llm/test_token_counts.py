@@ -74,11 +74,11 @@ def test_a_tokenizer_of_another_kind_is_refused(spark):
 
 @pytest.mark.parametrize("name", [jobs.BYTE_TOKENIZER, jobs.WORD_TOKENIZER])
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(name, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_CACHED_WORDS", 500)
-    texts = [*tricky_texts(), *RUNS]
-    ids, offsets = encode(TokenizerFile.load(name), pa.array(["skipped", *texts])[1:], end_id=7)
-    found = [part.tolist() for part in np.split(ids, offsets[1:-1])]
-    assert found == [[*expected, 7] for expected in library_ids(name, texts)]
+    monkeypatch.setattr(encoding, "CACHE_BYTES", 100_000)
+    for texts in ([""], tricky_texts(100), tricky_texts(), RUNS, tricky_texts(500), [" a"], [" a"]):
+        ids, offsets = encode(TokenizerFile.load(name), pa.array(["skipped", *texts])[1:], end_id=7)
+        found = [part.tolist() for part in np.split(ids, offsets[1:-1])]
+        assert found == [[*expected, 7] for expected in library_ids(name, texts)]
 
 
 def test_a_tokenizer_that_may_join_words_gets_whole_texts():
