@@ -68,6 +68,25 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different 64-bit hashes in order, and the place of each hash among them.
+
+    Sorting values is several times faster than sorting indices, so each index rides in the low bits
+    of its hash. Hashes that differ in those bits alone are put in order afterwards.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    packed = np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64))
+    order = (packed & low_bits).view(np.int64)
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order.take(np.argsort(ordered, kind="stable"))
+        ordered = hashes.take(order)
+    is_new, places = np.ones(len(hashes), bool), np.empty(len(hashes), np.int64)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    places[order] = np.cumsum(is_new) - 1
+    return ordered[is_new], places
+
+
 def roll(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
     """The hashes of n-grams that have grown by one word each."""
     return scramble(hashes) + following
@@ -93,8 +112,12 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, which is the same in all tasks."""
+        return self.vocabulary_hashes().take(self.codes)
+
+    def vocabulary_hashes(self) -> np.ndarray:
+        """The hash of each entry of the vocabulary, which may hold the empty string unused."""
         words = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))[self.codes]
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
     def lengths(self) -> np.ndarray:
         """The number of code points in each word."""

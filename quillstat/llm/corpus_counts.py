@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from quillstat.llm.arrays import binaries_of, bytes_of, offsets_of, text_slices
+from quillstat.llm.arrays import binaries_of, bytes_of, distinct_hashes, offsets_of, text_slices
 from quillstat.operators.joins import fan_out, shuffle_partitions
 from quillstat.sources.scratch import ship_library
 
@@ -68,9 +68,10 @@ def map_with_counts(
             return schema.empty_table()
         (content,) = waiting["content"]
         analysis = analyse(pa.ipc.open_stream(content.as_buffer()).read_next_batch())
-        keys, places = np.unique(analysis.keys, return_inverse=True)
+        keys, places = distinct_hashes(analysis.keys)
         totals = _from_varints(bytes_of(answers.sort_by("sender")["counts"])[0])
-        return analysis.finish(totals.reshape(len(keys), analysis.amounts.shape[1])[places])
+        totals = totals.reshape(len(keys), analysis.amounts.shape[1])
+        return analysis.finish(totals.take(places, axis=0))
 
     # The fixed order makes a task that is run again cut the same slices.
     ordered = docs.sortWithinPartitions(F.xxhash64("text"), *docs.columns)
@@ -108,17 +109,17 @@ def _ask(
 def _answer(requests: pa.Table, key_bytes: int) -> pa.Table:
     endings, offsets = bytes_of(requests["content"])
     keys = np.zeros((len(endings) // key_bytes, 8), np.uint8)
-    keys[:, :key_bytes] = endings.reshape(-1, key_bytes)
+    keys[:, -key_bytes:] = endings.reshape(-1, key_bytes)
     amounts = _from_varints(bytes_of(requests["counts"])[0]).reshape(len(keys), -1)
     _, places, sums = _add_up(keys.view("<u8").ravel(), amounts)
-    totals = _to_varints(sums[places], offsets // key_bytes)
+    totals = _to_varints(sums.take(places, axis=0), offsets // key_bytes)
     nothing = pa.nulls(len(requests), pa.binary())
     return pa.table([requests["sender"], requests["address"], nothing, totals], schema=_MESSAGE)
 
 
 def _add_up(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys in order, each key's place among them, and the sums of their amounts."""
-    distinct, places = np.unique(keys, return_inverse=True)
+    distinct, places = distinct_hashes(keys)
     sums = np.empty((len(distinct), amounts.shape[1]), np.int64)
     for column, amount in enumerate(amounts.T):
         sums[:, column] = np.bincount(places, amount)

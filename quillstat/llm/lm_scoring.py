@@ -12,11 +12,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillstat.llm.arrays import Words, owners_of, roll, scramble, text_slices
+from quillstat.llm.arrays import Words, distinct_hashes, owners_of, roll, scramble, text_slices
 from quillstat.llm.columns import whole_text
 from quillstat.llm.corpus_counts import map_with_counts
 from quillstat.operators.joins import lookup, sieve
@@ -79,8 +78,10 @@ def _count_words(texts: DataFrame) -> tuple[int, int]:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
-            words, uses = np.unique(Words.of(rows["text"]).hashes(), return_counts=True)
-            yield pa.record_batch({"word": words.view(np.int64), "uses": uses})
+            words = Words.of(rows["text"])
+            uses = np.bincount(words.codes, minlength=len(words.vocabulary))
+            hashes = words.vocabulary_hashes().view(np.int64)
+            yield pa.record_batch({"word": hashes, "uses": uses}).filter(uses > 0)
 
     partial_counts = texts.select("text").mapInArrow(count, "word long, uses long")
     vocabulary = partial_counts.groupBy("word").agg(F.sum("uses").alias("uses"))
@@ -114,35 +115,40 @@ class _Grams:
         # Column 0 counts for the target model, and column 1 for the background model.
         in_target = rows["in_target"].to_numpy(zero_copy_only=False)
         self.in_model = np.stack([in_target, np.ones(len(rows), bool)], axis=1).astype(np.int32)
-        per_token = [self.in_model[self.owners]] * smoothing.order
+        per_token = [self.in_model.take(self.owners, axis=0)] * smoothing.order
         self.amounts = np.concatenate([*per_token, self.in_model * self.n_tokens[:, None]])
 
     def finish(self, totals: np.ndarray) -> pa.Table:
         """The entropies of each document."""
-        model_sizes = totals[-len(self.rows) :] - self.in_model * self.n_tokens[:, None]
-        scales = (model_sizes[:, :1] / np.maximum(model_sizes, 1))[self.owners]
-        context, prior = model_sizes[self.owners] * scales, self.vocabulary_size
-        chance = 1 / self.vocabulary_size
-        for order in range(self.smoothing.order):
-            counts = self._counts_elsewhere(order, totals) * scales
-            chance = (counts + prior * chance) / (context + prior)
-            if not order:
-                n_ends = counts[self.offsets[1:] - 1]
-            context, prior = self._previous(counts, n_ends), self.smoothing.prior
-
-        entropies = np.add.reduceat(-np.log2(chance), self.offsets[:-1]) / self.n_tokens[:, None]
-        columns = [self.rows["doc_id"], self.rows["in_target"], self.n_tokens, *entropies.T]
+        uses, n_texts = self._uses_in_own_text(), len(self.rows)
+        elsewhere = [totals[:, model] - self.amounts[:, model] * uses for model in (0, 1)]
+        entropies = (self._entropies(counts, elsewhere[0][-n_texts:]) for counts in elsewhere)
+        columns = [self.rows["doc_id"], self.rows["in_target"], self.n_tokens, *entropies]
         return pa.table(columns, schema=_SCORES)
 
+    def _entropies(self, counts: np.ndarray, matched_sizes: np.ndarray) -> np.ndarray:
+        """Each text's loss per token under one model, whose counts are scaled to a given size."""
+        by_order, sizes = np.split(counts, [-len(self.rows)])
+        scales = matched_sizes / np.maximum(sizes, 1)
+        by_order = by_order.reshape(self.smoothing.order, -1) * scales.take(self.owners)
+        n_ends = by_order[0, self.offsets[1:] - 1]
+
+        chance = (by_order[0] + 1) / (matched_sizes + self.vocabulary_size).take(self.owners)
+        prior = self.smoothing.prior
+        for shorter, longer in zip(by_order, by_order[1:]):
+            chance = (longer + prior * chance) / (self._previous(shorter, n_ends) + prior)
+        return -np.add.reduceat(np.log2(chance), self.offsets[:-1]) / self.n_tokens
+
     def _previous(self, values: np.ndarray, at_start: np.ndarray) -> np.ndarray:
         """For each token the value of the token before, and ``at_start`` for a text's first."""
-        shifted = np.roll(values, 1, axis=0)
+        shifted = np.roll(values, 1)
         shifted[self.offsets[:-1]] = at_start
         return shifted
 
-    def _counts_elsewhere(self, order: int, totals: np.ndarray) -> np.ndarray:
-        """How often the n-gram that ends at each token occurs in each model's other documents."""
-        stretch = slice(order * len(self.owners), (order + 1) * len(self.owners))
-        in_text = self.keys[stretch] + self.owners.astype(np.uint64)
-        _, gram, uses = np.unique(in_text, return_inverse=True, return_counts=True)
-        return totals[stretch] - self.amounts[stretch] * uses[gram, None]
+    def _uses_in_own_text(self) -> np.ndarray:
+        """How often each of the keys occurs among those of the same text."""
+        uses = []
+        for grams in self.keys[: -len(self.rows)].reshape(self.smoothing.order, -1):
+            _, places = distinct_hashes(grams + self.owners.view(np.uint64))
+            uses.append(np.bincount(places).take(places))
+        return np.concatenate([*uses, np.ones(len(self.rows), np.int64)])

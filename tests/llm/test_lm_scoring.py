@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from quillstat.llm import corpus_counts, jobs
-from quillstat.llm.arrays import bytes_of
+from quillstat.llm.arrays import bytes_of, distinct_hashes
 from quillstat.llm.lm_scoring import Smoothing, cross_entropy_difference
 from tests.llm.support import frame, numbered_texts, prose, words_of
 from tests.support import assert_same_rows, plan_of, sample_tables
@@ -103,3 +103,9 @@ def test_counts_of_any_size_survive_their_packing():
     packed = corpus_counts._to_varints(counts, np.array([0, 1, 4]))
     assert packed[0].as_py() == b"\x00\x7f"
     assert corpus_counts._from_varints(bytes_of(packed)[0]).tolist() == counts.ravel().tolist()
+
+
+@pytest.mark.parametrize("values", [[], [5], [3, 2**64 - 1, 2, 3, 0, 2**63, 1]])
+def test_hashes_that_differ_only_in_their_low_bits_are_told_apart(values):
+    distinct, places = distinct_hashes(np.array(values, np.uint64))
+    assert distinct.tolist() == sorted(set(values)) and distinct[places].tolist() == values
