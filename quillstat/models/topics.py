@@ -1,31 +1,37 @@
-"""Themes by non-negative factorisation of which books have which words.
+"""Themes by non-negative matrix factorisation of the books' TF-IDF vectors.
 
-MLlib's alternating least squares fits the factors of books and words in distributed blocks, and
-trusts each occurrence by its TF-IDF weight (Hu, Koren and Volinsky, 2008). Every word takes part,
-and the vocabulary stays a table throughout. Only sums per pair of themes leave the executors.
+Books and words each have a weight in every theme, and the two sides are fitted in turn. A step
+joins the vectors' entries with the weights of one side, adds them up for the other, and solves a
+small least-squares problem per row. Every word takes part, and both sides stay tables throughout.
+Only sums per pair of themes leave the executors.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillstat.functions import vectors
 from quillstat.operators.joins import lookup
 from quillstat.operators.matrices import gram_matrix
-from quillstat.operators.ordering import numbered, top_k
+from quillstat.operators.ordering import top_k
 from quillstat.sources.outputs import Output, Version
 from quillstat.sources.scratch import ship_library, stage
 
-ITERATIONS = 10
-CONFIDENCE = 1.0
-REGULARIZATION = 0.1
-SWEEPS = 30
-SEED = 1
+START_ITERATIONS = 4
+ITERATIONS = 8
+SWEEPS = 10
+
+
+def _orthogonalise(products: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    """A step of subspace iteration, which tends towards the leading singular vectors."""
+    variances, axes = np.linalg.eigh(gram)
+    is_used = variances > 1e-12 * variances.max()
+    return products @ (axes * is_used / np.sqrt(np.where(is_used, variances, 1)))
 
 
 def _solve(products: np.ndarray, gram: np.ndarray) -> np.ndarray:
@@ -38,9 +44,32 @@ def _solve(products: np.ndarray, gram: np.ndarray) -> np.ndarray:
     return solution
 
 
-def _tf_idf() -> Column:
-    """Counts enter by their logarithm, so no pet word becomes a theme."""
-    return F.log1p("count") * F.col("rarity")
+def _entries(book_counts: DataFrame, rarities: DataFrame) -> DataFrame:
+    """Each book's vector, of length 1. Counts enter by their logarithm, so pet words stay small."""
+    value = (F.log1p("count") * F.zeroifnull("rarity")).alias("value")
+    known = lookup(book_counts, rarities, "words", "left")
+    entries = stage(known.select("book_id", "words", value))
+    lengths = entries.groupBy("book_id").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
+    scaled = F.try_divide("value", "length").alias("value")
+    return lookup(entries, lengths, "book_id").select("book_id", "words", scaled)
+
+
+def _fit(
+    entries: DataFrame, given: DataFrame, side: str, n_topics: int, solve: Callable = _solve
+) -> DataFrame:
+    """The best ``weights`` of one side, given those of the other."""
+    ship_library(entries.sparkSession)
+    gram = gram_matrix(given, "weights", n_topics)
+
+    @F.arrow_udf("array<double>")
+    def best(products: pa.Array) -> pa.Array:
+        weights = solve(products.flatten().to_numpy().reshape(-1, n_topics), gram)
+        return pa.ListArray.from_arrays(np.arange(len(weights) + 1) * n_topics, weights.ravel())
+
+    sums = ", ".join(f"coalesce(sum(value * weights[{topic}]), 0)" for topic in range(n_topics))
+    joined = lookup(entries, given, given.columns[0], "left")
+    products = joined.groupBy(side).agg(F.expr(f"array({sums})").alias("products"))
+    return products.select(side, best("products").alias("weights"))
 
 
 @dataclass(frozen=True)
@@ -52,26 +81,25 @@ class TopicModel:
     @classmethod
     def train(cls, book_counts: DataFrame, n_topics: int) -> Self:
         """Learn ``n_topics`` themes from a frequency table by ``book_id`` that has some row."""
-        books = stage(numbered(book_counts.select("book_id").distinct(), [], ["book_id"], "user"))
-        rarity = F.ln((books.count() + 1) / F.count("*")).alias("rarity")
-        words = stage(numbered(book_counts.groupBy("words").agg(rarity), [], ["words"], "item"))
-        uses = lookup(lookup(book_counts, books, "book_id"), words, "words")
-        blocks = book_counts.sparkSession.sparkContext.defaultParallelism
-        fitted = ALS(
-            rank=n_topics,
-            maxIter=ITERATIONS,
-            regParam=REGULARIZATION,
-            alpha=CONFIDENCE,
-            implicitPrefs=True,
-            nonnegative=True,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            seed=SEED,
-        ).fit(stage(uses.select("user", "item", _tf_idf().alias("rating"))))
-
-        factors = words.join(fitted.itemFactors.toDF("item", "factors"), "item")
-        weights = F.transform("factors", lambda factor: factor * F.col("rarity"))
-        return cls(stage(factors.select("words", "rarity", weights.alias("weights"))))
+        n_books = book_counts.select("book_id").distinct().count()
+        rarity = F.ln((n_books + 1) / F.count("*")).alias("rarity")
+        rarities = stage(book_counts.groupBy("words").agg(rarity))
+        entries = stage(_entries(book_counts, rarities))
+
+        # From random weights, a large theme is often split in two and a small one missed. The
+        # magnitudes of the singular vectors make a start that has them all.
+        draws = (F.xxhash64("words", F.lit(topic)) / 2.0**63 for topic in range(n_topics))
+        fitted = rarities.select("words", F.array(*draws).alias("weights"))
+        for side in ["book_id", "words"] * START_ITERATIONS:
+            fitted = stage(_fit(entries, fitted, side, n_topics, _orthogonalise))
+        fitted = fitted.withColumn("weights", F.transform("weights", F.abs))
+        for side in ["book_id", "words"] * ITERATIONS:
+            fitted = stage(_fit(entries, fitted, side, n_topics))
+
+        lengths = np.sqrt(gram_matrix(fitted, "weights", n_topics).diagonal())
+        scales = F.lit([1 / length if length else 0.0 for length in lengths.tolist()])
+        weights = F.zip_with("weights", scales, lambda weight, scale: weight * scale)
+        return cls(stage(rarities.join(fitted, "words").withColumn("weights", weights)))
 
     def leading_words(self, k: int) -> DataFrame:
         """``words, topic, weight, rank``: the ``k`` weightiest words of each theme."""
@@ -83,21 +111,10 @@ class TopicModel:
 
         The shares of a book that fits no theme, as one of unknown words doesn't, are null.
         """
-        ship_library(book_counts.sparkSession)
         n_topics = len(self.vocabulary.first()["weights"])
-        gram = gram_matrix(self.vocabulary, "weights", n_topics)
-
-        @F.arrow_udf("array<double>")
-        def amounts(products: pa.Array) -> pa.Array:
-            mixes = _solve(products.flatten().to_numpy().reshape(-1, n_topics), gram)
-            return pa.array(list(mixes * np.sqrt(gram.diagonal())), pa.list_(pa.float64()))
-
-        sums = (F.sum(_tf_idf() * F.get("weights", topic)) for topic in range(n_topics))
-        known = lookup(book_counts, self.vocabulary, "words", "left")
-        books = known.groupBy("book_id").agg(F.array(*map(F.zeroifnull, sums)).alias("products"))
-        mixed = books.withColumn("mix", amounts("products"))
-        mixed = mixed.withColumn("total", vectors.total(F.col("mix")))
-        topics = mixed.select("*", F.posexplode_outer("mix").alias("topic", "amount"))
+        mixed = _fit(_entries(book_counts, self.vocabulary), self.vocabulary, "book_id", n_topics)
+        mixed = mixed.withColumn("total", vectors.total(F.col("weights")))
+        topics = mixed.select("*", F.posexplode_outer("weights").alias("topic", "amount"))
         return topics.select("book_id", "topic", F.try_divide("amount", "total").alias("share"))
 
     def save(self, version: Version) -> None:
