@@ -6,10 +6,14 @@ that share a key are compared. As a key is almost the whole string, a common fir
 does not bring its bearers together.
 """
 
+from os.path import commonprefix
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillstat.operators.joins import fan_out, lookup
+from quillstat.sources.scratch import ship_library
 
 MAX_EDITS = 2
 
@@ -49,11 +53,33 @@ def _keyed(tagged: DataFrame, column: str) -> DataFrame:
     return tags.withColumn("key", F.explode(_deletion_keys(F.col(f"{column}_tag.core"))))
 
 
+def _edits(one: str, other: str, allowed: int) -> int:
+    """The edit distance, or ``allowed + 1`` if it is greater, in time linear in the lengths."""
+    same = len(commonprefix([one, other]))
+    one, other = one[same:], other[same:]
+    if not (one and other and allowed):
+        return min(max(len(one), len(other)), allowed + 1)
+    return 1 + min(_edits(one[i:], other[j:], allowed - 1) for i, j in ((0, 1), (1, 0), (1, 1)))
+
+
+def _distance(left: str, right: str, is_long: Column) -> Column:
+    """The edit distance, exact up to ``MAX_EDITS``. Spark's own is quadratic even with a limit."""
+
+    @F.arrow_udf("int")
+    def measure(ones: pa.Array, others: pa.Array) -> pa.Array:
+        pairs = zip(ones.to_pylist(), others.to_pylist())
+        return pa.array([None if a is None else _edits(a, b, MAX_EDITS) for a, b in pairs], "int32")
+
+    long_distance = measure(*(F.when(is_long, F.col(side)) for side in (left, right)))
+    return F.coalesce(long_distance, F.levenshtein(left, right))
+
+
 def near_matches(typed: DataFrame, known: DataFrame, end_chars: int = END_CHARS) -> DataFrame:
     """Every pair from two one-column tables within ``MAX_EDITS``, with its ``distance``.
 
     Neither table may have a string twice.
     """
+    ship_library(typed.sparkSession)
     (left,), (right,) = typed.columns, known.columns
     typed, known = _tagged(typed, left, end_chars), _tagged(known, right, end_chars)
     # The keys are hundreds of times larger than Spark estimates, so neither side may be broadcast.
@@ -62,5 +88,5 @@ def near_matches(typed: DataFrame, known: DataFrame, end_chars: int = END_CHARS)
     is_long = F.coalesce(one["digest"], other["digest"]).isNotNull()
     close = candidates.where(is_long | (F.levenshtein(one["core"], other["core"], MAX_EDITS) >= 0))
     whole = lookup(lookup(close.distinct(), typed, f"{left}_tag"), known, f"{right}_tag")
-    measured = whole.select(left, right, F.levenshtein(left, right, MAX_EDITS).alias("distance"))
-    return measured.where(F.col("distance") >= 0)
+    measured = whole.select(left, right, _distance(left, right, is_long).alias("distance"))
+    return measured.where(F.col("distance") <= MAX_EDITS)
