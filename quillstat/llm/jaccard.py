@@ -82,8 +82,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity | None = None)
     """Per input row: ``doc_id``, ``n_shingles``, and ``component_id``, the least id linked to it.
 
     Links count over any number of steps. A text that is null or has no words links with nothing,
-    not even its like. Repeated rows are exact copies, and rows that share only their id are separate
-    documents. Rows with a null id link as others do, but can't give a group its id.
+    not even its like. Repeated rows are exact copies, and rows that share only their id are
+    separate documents. Rows with a null id link as others do, but can't give a group its id.
     """
     rows = _grouped_rows(docs, similarity or Similarity())
     return rows.select("doc_id", F.col("size").alias("n_shingles"), "component_id")
@@ -92,8 +92,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity | None = None)
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity | None = None) -> DataFrame:
     """Of each group of ``near_duplicate_groups`` one row, unchanged: one with the least id.
 
-    Of repeated rows one stays, and all rows without words stay. Only the rows of groups with several
-    members are shuffled.
+    Of repeated rows one stays, and all rows without words stay. Only the rows of groups with
+    several members are shuffled.
     """
     rows = _grouped_rows(docs, similarity or Similarity()).where("size > 0")
     rows = stage(rows.select("doc_id", "text_digest", "group"))
@@ -132,7 +132,7 @@ class _Shingles:
         self.similarity, self.rows = similarity, rows
         words = Words.of(pc.ascii_lower(rows["text"]))
         word_hashes, n_words = words.hashes(), np.diff(words.offsets)
-        offsets = offsets_of(np.where(n_words > 0, np.maximum(n_words - similarity.width, 0) + 1, 0))
+        offsets = offsets_of(np.maximum(n_words - similarity.width, 0) + (n_words > 0))
         owners = owners_of(offsets)
         starts = np.arange(len(owners)) + (words.offsets - offsets)[owners]
 

@@ -48,7 +48,7 @@ class Rules:
 
 
 def rate_quality(docs: DataFrame, rules: Rules | None = None) -> DataFrame:
-    """Add the measures of each row's ``text`` and the verdict on it.
+    """Add the measures of each row's ``text`` and the decision on it.
 
     - ``n_words``, ``word_chars`` and ``n_symbols``: its words, their code points, and ``SYMBOLS``.
     - ``n_dup_lines``: the lines with a word that equal an earlier line.
@@ -59,7 +59,7 @@ def rate_quality(docs: DataFrame, rules: Rules | None = None) -> DataFrame:
     - ``kept``: it has not failed, and no coverage is over its limit.
 
     A text that is null or has no words measures 0 throughout and fails. Every row is rated on its
-    own, so repeated rows get the same verdict.
+    own, so repeated rows get the same decision.
     """
     rated = _rated(docs, rules or Rules())
     return unnested(rated, *rated.columns[1:])

@@ -151,11 +151,11 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
 
 
 def _known_spans(text: Column, form: Form, turn: int) -> Column:
-    def judge(match: Column) -> tuple[Column, Column]:
+    def classify(match: Column) -> tuple[Column, Column]:
         length = F.length(F.regexp_extract(match, form.pattern, form.group))
         return F.when(length >= form.min_length, form.kind), length
 
-    return _spans(text, form.pattern, judge, turn)
+    return _spans(text, form.pattern, classify, turn)
 
 
 def _random_spans(
@@ -165,7 +165,7 @@ def _random_spans(
         runs = F.regexp_extract_all(candidate, F.lit(_runs_of(of.alphabet, of.window)), 0)
         return F.exists(runs, lambda run: peak_entropy(run, of.alphabet, of.window) >= of.min_bits)
 
-    def judge(candidate: Column) -> tuple[Column, Column]:
+    def classify(candidate: Column) -> tuple[Column, Column]:
         kind = F.coalesce(*(F.when(looks_random(candidate, of), of.kind) for of in classes))
         if allow_list:
             allowed = "|".join(f"(?:{pattern})" for pattern in allow_list)
@@ -173,7 +173,7 @@ def _random_spans(
         return kind, F.length(candidate)
 
     runs = _runs_of("".join(of.alphabet for of in classes), min(of.window for of in classes))
-    return _spans(text, runs + "={0,2}", judge, turn)
+    return _spans(text, runs + "={0,2}", classify, turn)
 
 
 def _runs_of(alphabet: str, min_length: int) -> str:
@@ -182,16 +182,16 @@ def _runs_of(alphabet: str, min_length: int) -> str:
 
 
 def _spans(
-    text: Column, pattern: str, judge: Callable[[Column], tuple[Column, Column]], turn: int
+    text: Column, pattern: str, classify: Callable[[Column], tuple[Column, Column]], turn: int
 ) -> Column:
     """The spans among the matches of a pattern.
 
-    ``judge`` gives a match's kind, or null to drop it, and the length of the secret at its end.
+    ``classify`` gives a match's kind, or null to drop it, and the length of the secret at its end.
     Spark reports no positions, so they are added up from the matches and the gaps between them.
     """
 
     def span(match: Column, end: Column) -> Column:
-        kind, length = judge(match)
+        kind, length = classify(match)
         return F.struct(end - length, F.lit(turn), end, kind)
 
     def located(matches: Column) -> Column:

@@ -70,7 +70,8 @@ def test_other_orders(spark, order):
     target = range(0, 100, 3)
     smoothing = Smoothing(order, prior=2.0)
     result = cross_entropy_difference(frame(spark, docs), id_frame(spark, target), smoothing)
-    assert_same_rows(in_order(result.collect()), in_order(expected_scores(docs, target, order, 2.0)))
+    expected = expected_scores(docs, target, order, 2.0)
+    assert_same_rows(in_order(result.collect()), in_order(expected))
 
 
 def test_word_order_alone_tells_unlabelled_documents_of_the_target_kind(spark):
@@ -85,7 +86,8 @@ def test_word_order_alone_tells_unlabelled_documents_of_the_target_kind(spark):
 
 def test_without_a_target_all_scores_are_zero(spark):
     docs = frame(spark, numbered_texts("a b", "b c", None))
-    assert {row.score for row in cross_entropy_difference(docs, id_frame(spark, [])).collect()} == {0}
+    result = cross_entropy_difference(docs, id_frame(spark, []))
+    assert {row.score for row in result.collect()} == {0}
 
 
 def test_the_job_prefers_good_documents_and_shuffles_its_texts_once(spark):

@@ -60,8 +60,8 @@ def test_each_rule_rejects_its_own_case(spark):
         "\nAdvertisement-advertisement\n".join(prose(seed, 10) for seed in range(8)),
     ]
     docs = frame(spark, numbered_texts(*texts))
-    verdicts = bag(rate_quality(docs).select("doc_id", "base_failed", "kept"))
-    assert [verdict[1:] for verdict in verdicts] == [
+    decisions = bag(rate_quality(docs).select("doc_id", "base_failed", "kept"))
+    assert [decision[1:] for decision in decisions] == [
         (False, True),
         (True, False),
         (True, False),
@@ -78,5 +78,5 @@ def test_good_documents_of_the_sample_are_kept(spark):
     labels = pq.read_table(f"{data_dir}/labels.parquet").to_pylist()
     good = {label["doc_id"] for label in labels if label["quality"]}
     rated = jobs.repetition_report(spark, data_dir).where("NOT base_failed").collect()
-    verdicts = [row.kept for row in rated if row.doc_id in good]
-    assert sum(verdicts) >= 0.99 * len(verdicts) > 0
+    decisions = [row.kept for row in rated if row.doc_id in good]
+    assert sum(decisions) >= 0.99 * len(decisions) > 0
