@@ -144,8 +144,8 @@ def test_reports_and_checks_on_a_folder_of_text_files(spark, tmp_path):
         ("good.txt", "king ", 8),
         ("good.txt", "richard ", 1),
     ]
-    verdicts = report.where("section = 'checks'").groupBy("file_name", "passed").count()
-    assert rows_of(verdicts) == [("empty.txt", False, 4), ("good.txt", True, 4)]
+    outcomes = report.where("section = 'checks'").groupBy("file_name", "passed").count()
+    assert rows_of(outcomes) == [("empty.txt", False, 4), ("good.txt", True, 4)]
     failing = Output(spark, str(tmp_path / "out")).read("failing_files")
     assert rows_of(failing.select("corpus")) == [("empty.txt",)]
 
