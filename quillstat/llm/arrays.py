@@ -7,10 +7,25 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
+
+from quillstat.sources.scratch import ship_library
 
 # Tasks work on this much text at a time, or on one longer text, which bounds their arrays.
 SLICE_BYTES = 4 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_tasks(spark: SparkSession) -> None:
+    """Ship the library, and unless the session says otherwise, send tasks a slice at a time.
+
+    Several copies of a batch exist at once, in the JVM and in Python, all outside Spark's heap.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, SLICE_BYTES * 15 // 16)
+
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive items of these sizes start, followed by where the last one ends."""
@@ -32,8 +47,10 @@ def bounded_ranges(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def text_ranges(texts: pa.Array) -> Iterator[slice]:
-    """Ranges of texts that are worked on together."""
-    return bounded_ranges(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
+    """Ranges of texts that are worked on together. Arrow's spare memory is freed in between."""
+    for rows in bounded_ranges(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
+        yield rows
+        pa.default_memory_pool().release_unused()
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,9 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from quillstat.llm.arrays import binaries_of, bytes_of, distinct_hashes, offsets_of, text_slices
+from quillstat.llm.arrays import (
+    binaries_of,
+    bytes_of,
+    distinct_hashes,
+    offsets_of,
+    prepare_tasks,
+    text_slices,
+)
 from quillstat.operators.joins import fan_out, shuffle_partitions
-from quillstat.sources.scratch import ship_library
 
 KEYS_PER_BUCKET = 1_000_000
 
@@ -55,7 +61,7 @@ def map_with_counts(
     bucket, keys are told apart by their last ``key_bytes`` bytes. A key's totals are never too low,
     and are too high with a chance of at most ``KEYS_PER_BUCKET / 256 ** key_bytes``.
     """
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     n_buckets = max(shuffle_partitions(docs), expected_keys // KEYS_PER_BUCKET + 1)
     message = from_arrow_schema(_MESSAGE)
 

@@ -21,10 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillstat.llm.arrays import offsets_of, scramble
+from quillstat.llm.arrays import offsets_of, prepare_tasks, scramble
 from quillstat.llm.groups import with_component_id
 from quillstat.operators.joins import fan_out, lookup
-from quillstat.sources.scratch import ship_library, stage
+from quillstat.sources.scratch import stage
 
 BLOCK_DIMENSIONS = 8
 STRIPE_ROWS = 2048
@@ -52,7 +52,7 @@ def near_duplicate_vectors(
     """
     if not -1 < min_cosine <= 1:
         raise ValueError("min_cosine must be above -1 and at most 1")
-    ship_library(vectors.sparkSession)
+    prepare_tasks(vectors.sparkSession)
     rows = vectors.select("vec_id", "label", "embedding")
     is_finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
     usable = rows.where(F.col("label").isNotNull() & is_finite)

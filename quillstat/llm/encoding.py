@@ -103,7 +103,7 @@ class _KnownIds:
 
     def word_ends(self, data: np.ndarray) -> np.ndarray:
         """The positions in UTF-8 text at which it may be cut."""
-        at = np.flatnonzero(self.kinds.take(data[2:]) != 0) + 2
+        at = np.flatnonzero(self.kinds[data[2:]] != 0) + 2
         return at[self.allowed[data[at - 2], data[at - 1]] & self.kinds[data[at]] != 0]
 
     def ids_of(self, parts: pa.Array) -> pa.Array:

@@ -15,11 +15,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillstat.llm.arrays import Words, distinct_hashes, owners_of, roll, scramble, text_slices
+from quillstat.llm.arrays import (
+    Words,
+    distinct_hashes,
+    owners_of,
+    prepare_tasks,
+    roll,
+    scramble,
+    text_slices,
+)
 from quillstat.llm.columns import whole_text
 from quillstat.llm.corpus_counts import map_with_counts
 from quillstat.operators.joins import lookup, sieve
-from quillstat.sources.scratch import ship_library
 
 # Stand-ins for word hashes: the end of a document, and the empty n-gram that counts all tokens.
 _END, _ANY_TOKEN = scramble(np.array([-1, -2]))
@@ -63,7 +70,7 @@ def cross_entropy_difference(
     A null or empty text is its end token alone. Repeated rows all count, repeated target ids count
     once, and a null id is never in the target. With no target at all, every score is 0.
     """
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     smoothing = smoothing or Smoothing()
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
     n_words, n_distinct = _count_words(texts)

@@ -18,14 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from quillstat.llm.arrays import text_slices
+from quillstat.llm.arrays import prepare_tasks, text_slices
 from quillstat.llm.columns import whole_text
 from quillstat.llm.encoding import ID, TokenizerFile, encode
-from quillstat.sources.scratch import ship_library
 
-POOL_TOKENS = 8_000_000
+POOL_TOKENS = 4_000_000
 
-_BATCH_TOKENS = 1_000_000
+_BATCH_TOKENS = 250_000
 _SEQUENCE_BITS = 33
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
@@ -65,7 +64,7 @@ def pack(
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
 
     def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
         for batch in text_slices(batches):

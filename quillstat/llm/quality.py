@@ -15,9 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillstat.llm.arrays import Words, bytes_of, owners_of, roll, scramble, text_ranges
+from quillstat.llm.arrays import (
+    Words,
+    bytes_of,
+    owners_of,
+    prepare_tasks,
+    roll,
+    scramble,
+    text_ranges,
+)
 from quillstat.llm.columns import nested, unnested, whole_text
-from quillstat.sources.scratch import ship_library
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
@@ -71,7 +78,7 @@ def keep_good(docs: DataFrame, rules: Rules | None = None) -> DataFrame:
 
 
 def _rated(docs: DataFrame, rules: Rules) -> DataFrame:
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     sizes = sorted(rules.max_gram_coverage)
     measured = nested(docs, _measures(whole_text(), sizes).alias("found")).select("row", "found.*")
     limits = {"line_coverage": ("dup_line_chars", rules.max_line_coverage)} | {

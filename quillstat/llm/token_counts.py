@@ -14,11 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillstat.llm.arrays import text_ranges
+from quillstat.llm.arrays import prepare_tasks, text_ranges
 from quillstat.llm.columns import whole_text
 from quillstat.llm.encoding import TokenizerFile
 from quillstat.llm.transducer import START, WORD_START, Transducer, check_supported
-from quillstat.sources.scratch import ship_library
 
 CHUNK_BYTES = 128
 CHUNKS_AT_ONCE = 4096
@@ -32,7 +31,7 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     No begin or end token is added, and the string of a special token counts as that one token. A
     null or empty text has 0 tokens. Every row is counted on its own, repeated or not.
     """
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     check_supported(tokenizer)
 
     @F.arrow_udf("long")

@@ -16,13 +16,20 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quillstat.llm.arrays import binaries_of, bounded_ranges, bytes_of, offsets_of, text_slices
+from quillstat.llm.arrays import (
+    binaries_of,
+    bounded_ranges,
+    bytes_of,
+    offsets_of,
+    prepare_tasks,
+    text_slices,
+)
 from quillstat.llm.columns import whole_text
 from quillstat.llm.encoding import ID, TokenizerFile, encode
 from quillstat.llm.token_files import DIGEST, PLACE, TokenFiles, records_of
 from quillstat.operators.joins import fan_out, lookup, shuffle_partitions
 from quillstat.sources import files
-from quillstat.sources.scratch import ship_library, stage
+from quillstat.sources.scratch import stage
 
 KEYS_PER_INDEX_PART = 250_000
 
@@ -35,7 +42,7 @@ class TokenStore:
     """A finished store. A document's key is its ``doc_id`` and ``copy``, which is normally 0."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        ship_library(spark)
+        prepare_tasks(spark)
         self.spark = spark
         self.folder = folder
         self.files = TokenFiles.open(files.full_uri(spark, folder))
@@ -76,7 +83,7 @@ def write_store(docs: DataFrame, folder: str, tokenizer: TokenizerFile, end_id:
     spark, partitions = docs.sparkSession, shuffle_partitions(docs)
     if files.exists(spark, folder):
         raise FileExistsError(folder)
-    ship_library(spark)
+    prepare_tasks(spark)
     greatest_id = max(end_id, *tokenizer.build().get_vocab().values())
     stored = TokenFiles(files.full_uri(spark, folder), 2 if greatest_id < 1 << 16 else 4)
 
