@@ -67,7 +67,7 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_similar_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each author, five others with close stop word rates, as partners for a comparison.
 
-    The distances are exact, and about 19 in 20 of the authors named are among the true closest.
+    The distances are exact, and most of the authors named are among the true closest.
     """
     library = Library(spark, data_dir)
     habits = library.by_author(

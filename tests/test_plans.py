@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quillstat import Library, library
 from quillstat.jobs import JOBS
-from quillstat.operators import feed, spelling
+from quillstat.operators import feed, joins, spelling
 from quillstat.operators.joins import lookup
 from tests.support import (
     LARGE_DATA_PLANS,
@@ -129,3 +129,12 @@ def test_a_huge_name_is_matched_whole(spark):
     typed = spark.createDataFrame([(name[:500] + name[501:],), (name[:500] + name[503:],)], ["a"])
     found = spelling.near_matches(typed, spark.createDataFrame([(name,)], ["b"]))
     assert rows_of(found.select("b", "distance")) == [(name, 1)]
+
+
+@pytest.mark.parametrize(("words", "most_passed"), [(4, 4000), (joins.SIEVE_WORDS, 101)])
+def test_a_sieve_holds_back_no_partner_however_full_it_is(spark, monkeypatch, words, most_passed):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    rows, keys = spark.range(10_000), spark.range(0, 10_000, 100)
+    passed, held = (rows_of(joins.sieve(rows, keys, "id", how)) for how in ("semi", "anti"))
+    assert set(rows_of(keys)) <= set(passed) and len(passed) <= most_passed
+    assert sorted(passed + held) == sorted(rows_of(rows))
