@@ -6,7 +6,8 @@ many tasks, and keeps neighbouring lines together, so that word counts shrink be
 shuffle. Inside a block, reading order is the order of an array. Between blocks only small summaries
 are passed on, such as a number of tokens or the last few words.
 
-Where the order of lines doesn't matter, a block is split further into *bundles* of bounded bytes.
+A very long line is a block of its own and cuts the lines around it in two, which bounds the bytes
+of a block. Where the order of lines doesn't matter, long lines are dealt into *bundles* instead.
 """
 
 from collections.abc import Callable
@@ -18,15 +19,16 @@ from quillstat.operators.joins import lookup
 from quillstat.operators.tokenizer import Tokenizer
 
 BLOCK_KEY = ["book_id", "block"]
+BUNDLE_KEY = [*BLOCK_KEY, "bundle"]
+HOME_KEY = ["book_id", "home"]
 BLOCK_BITS = 10
 
-# A bundle has at most 2**24 bytes of text, or else a single line.
-BUNDLE_KEY = [*BLOCK_KEY, "bundle"]
-BUNDLE_BITS = 24
+# A block or bundle has at most 2**24 bytes of text, or else a single line.
+BYTE_BITS = 24
 
-# Summaries are passed on within sections of 4096 blocks, and then from section to section.
+# Summaries are passed on within sections of 2**22 line numbers, and then from section to section.
 SECTION_KEY = ["book_id", "section"]
-SECTION_BITS = 12
+SECTION_BITS = 22
 
 
 def _with_block(feed: DataFrame) -> DataFrame:
@@ -36,21 +38,46 @@ def _with_block(feed: DataFrame) -> DataFrame:
     return feed.where(F.col("book_id").isNotNull()).withColumn("block", block)
 
 
-def _block_keys(feed: DataFrame) -> DataFrame:
-    return _with_block(feed).select(*BLOCK_KEY).distinct()
+def _is_long() -> Column:
+    return F.zeroifnull(F.octet_length("value")) > 2 ** (BYTE_BITS - BLOCK_BITS)
 
 
 def _gather(feed: DataFrame, *content: str) -> DataFrame:
-    lines = F.collect_set(F.struct("line_no", *content))
-    return _with_block(feed).groupBy(*BLOCK_KEY).agg(lines.alias("lines"))
+    """``lines`` per ``home``. A long line has its own, and leaves one of the ``gaps`` behind."""
+    own = F.array(F.lit(0), F.pmod("line_no", 2**BLOCK_BITS) + 1)
+    places = F.when(_is_long(), own).otherwise(F.array(F.lit(0)))
+    is_gap = _is_long() & (F.col("place") == 0)
+    lines = F.collect_set(F.when(~is_gap, F.struct("line_no", *content)))
+    gaps = F.collect_set(F.when(is_gap, F.col("line_no")))
+    return (
+        _with_block(feed)
+        .withColumn("place", F.explode(places))
+        .withColumn("home", F.struct("block", "place"))
+        .groupBy("book_id", "home")
+        .agg(F.sort_array(lines).alias("lines"), F.sort_array(gaps).alias("gaps"))
+    )
+
+
+def _between_gaps() -> Column:
+    """The runs of ``lines`` that no gap interrupts."""
+
+    def before_gap(index: Column) -> Column:
+        def is_inside(line: Column) -> Column:
+            ends = (F.coalesce(F.get("gaps", i), line["line_no"]) for i in (index - 1, index))
+            return line["line_no"].between(*ends)
+
+        return F.filter("lines", is_inside)
+
+    runs = F.transform(F.sequence(F.lit(0), F.size("gaps")), before_gap)
+    filled = F.filter(runs, lambda run: F.size(run) > 0)
+    return F.when(F.size("gaps") == 0, F.array("lines")).otherwise(filled)
 
 
 def _bundles(feed: DataFrame) -> DataFrame:
     """``lines`` per bundle. The longer a line is, the fewer line numbers its bundle spans."""
     length_bits = F.ceil(F.log2(F.octet_length("value")))
-    n_bundles = F.pow(2, F.least(length_bits - BUNDLE_BITS, F.lit(0)) + BLOCK_BITS).cast("int")
-    is_long = F.octet_length("value") > 2 ** (BUNDLE_BITS - BLOCK_BITS)
-    bundle = F.zeroifnull(F.when(is_long, n_bundles + F.pmod("line_no", n_bundles)))
+    n_bundles = F.pow(2, F.least(length_bits - BYTE_BITS, F.lit(0)) + BLOCK_BITS).cast("int")
+    bundle = F.zeroifnull(F.when(_is_long(), n_bundles + F.pmod("line_no", n_bundles)))
     lines = F.collect_set(F.struct("line_no", "value")).alias("lines")
     return _with_block(feed).withColumn("bundle", bundle).groupBy(*BUNDLE_KEY).agg(lines)
 
@@ -64,15 +91,34 @@ def _unpack(bundles: DataFrame) -> DataFrame:
     return bundles.select("*", F.inline_outer("lines")).drop("bundle", "lines")
 
 
-def _attach(blocks: DataFrame, per_block: DataFrame, how: str = "inner") -> DataFrame:
+def _join_in_place(
+    rows: DataFrame, small: DataFrame, key: list[str], how: str = "inner"
+) -> DataFrame:
     """Join small rows to blocks or bundles where those lie, so no text is moved or sorted."""
-    key = BUNDLE_KEY if "bundle" in blocks.columns else BLOCK_KEY
-    return blocks.join(per_block.hint("shuffle_hash"), key, how)
+    return rows.join(small.hint("shuffle_hash"), key, how)
+
+
+def _summaries(blocks: DataFrame, summary: Column) -> DataFrame:
+    home = ["home"] if "home" in blocks.columns else []
+    return blocks.select(*BLOCK_KEY, *home, summary.alias("summary"))
+
+
+def _attach(blocks: DataFrame, per_block: DataFrame) -> DataFrame:
+    if "home" not in blocks.columns:
+        return _join_in_place(blocks, per_block, BLOCK_KEY)
+    # An equality would become part of the join's key, and move the blocks away from their homes.
+    addressed = per_block.withColumnRenamed("block", "address")
+    is_addressed = F.col("block").between(F.col("address"), F.col("address"))
+    return _join_in_place(blocks, addressed, HOME_KEY).where(is_addressed).drop("address")
 
 
 def line_blocks(feed: DataFrame, *content: str) -> DataFrame:
-    """``book_id, block, lines``: each line once and in order, as ``line_no`` and ``content``."""
-    return _gather(feed, *content).withColumn("lines", F.sort_array("lines"))
+    """``book_id, block, lines``: each line once and in order, as ``line_no`` and ``content``.
+
+    A block is named after its first line, and ``home`` is the key that it was shuffled by.
+    """
+    runs = _gather(feed, *content).select(*HOME_KEY, F.explode(_between_gaps()).alias("lines"))
+    return runs.withColumn("block", F.col("lines")[0]["line_no"])
 
 
 def token_blocks(feed: DataFrame, tokenizer: Tokenizer, *content: str) -> DataFrame:
@@ -91,18 +137,19 @@ def distinct_lines(feed: DataFrame) -> DataFrame:
     return _unpack(_bundles(feed))
 
 
-def describe(blocks: DataFrame, feed: DataFrame, books: DataFrame, how: str = "inner") -> DataFrame:
-    """Join the blocks of a feed with a table that has one row per ``book_id``.
+def describe(rows: DataFrame, blocks: DataFrame, books: DataFrame) -> DataFrame:
+    """Join ``rows``, which extend some ``blocks``, with a table that has one row per ``book_id``.
 
     A book's row is copied to each of its blocks first, so a long book is no hot key for the text.
     """
-    return _attach(blocks, lookup(_block_keys(feed), books, "book_id"), how)
+    return _attach(rows, lookup(blocks.select(*BLOCK_KEY, "home"), books, "book_id"))
 
 
 def described_lines(feed: DataFrame, books: DataFrame, how: str = "inner") -> DataFrame:
     """``distinct_lines`` joined with a table that has one row per ``book_id``."""
     bundles = _bundles(feed)
-    return _unpack(_attach(bundles, lookup(_bundle_keys(bundles), books, "book_id"), how))
+    per_bundle = lookup(_bundle_keys(bundles), books, "book_id")
+    return _unpack(_join_in_place(bundles, per_bundle, BUNDLE_KEY, how))
 
 
 def block_passages(feed: DataFrame) -> DataFrame:
@@ -112,7 +159,7 @@ def block_passages(feed: DataFrame) -> DataFrame:
     books = _bundle_keys(bundles).groupBy("book_id").agg(*first, F.count("*").alias("n_bundles"))
     is_whole = F.col("n_bundles").eqNullSafe(1).alias("is_whole")
     text = F.array_join("lines.value", "\n").alias("value")
-    return _attach(bundles, books, "left").select("book_id", is_whole, text)
+    return _join_in_place(bundles, books, BUNDLE_KEY, "left").select("book_id", is_whole, text)
 
 
 def line_ranges(feed: DataFrame) -> DataFrame:
@@ -170,8 +217,7 @@ def offsets(blocks: DataFrame, amount: Column) -> DataFrame:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return start + F.zeroifnull(F.sum("summary").over(earlier))
 
-    summaries = blocks.select(*BLOCK_KEY, amount.alias("summary"))
-    passed = _pass_on(summaries, add_up, add_earlier, zero)
+    passed = _pass_on(_summaries(blocks, amount), add_up, add_earlier, zero)
     return passed.withColumnsRenamed({"summary": "amount", "around": "offset"})
 
 
@@ -202,11 +248,11 @@ def with_context(blocks: DataFrame, width: int) -> DataFrame:
         earlier = (neighbour(distance, "tail") for distance in range(-width, 0))
         return ends(F.concat(*later, beyond["head"]), F.concat(beyond["tail"], *earlier))
 
-    summaries = blocks.select(*BLOCK_KEY, ends(F.col("tokens"), F.col("tokens")).alias("summary"))
-    context = _pass_on(summaries, merge, add_neighbours, ends(none, none)).select(
-        *BLOCK_KEY, F.col("around.tail").alias("before"), F.col("around.head").alias("after")
+    summaries = _summaries(blocks, ends(F.col("tokens"), F.col("tokens")))
+    context = _pass_on(summaries, merge, add_neighbours, ends(none, none)).withColumns(
+        {"before": F.col("around.tail"), "after": F.col("around.head")}
     )
-    return _attach(blocks, context)
+    return _attach(blocks, context.drop("summary", "around"))
 
 
 def word_pairs(blocks: DataFrame, width: int = 1) -> DataFrame:

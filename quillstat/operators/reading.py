@@ -47,7 +47,7 @@ def growth_curves(blocks: DataFrame, step: int) -> DataFrame:
     )
     steps = materialize(
         arrivals.unionByName(progress, allowMissingColumns=True)
-        .groupBy("book_id", F.col("step").alias("block"))
+        .groupBy("book_id", F.shiftleft("step", feed.BLOCK_BITS).alias("block"))
         .agg(F.max("reached").alias("tokens_read"), F.count("words").alias("new_words"))
     )
     distinct_words = (F.col("offset") + F.col("new_words")).alias("distinct_words")

@@ -32,13 +32,12 @@ def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def concordance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every use of each book's most frequent word, between the five tokens on either side."""
-    library = Library(spark, data_dir)
-    blocks = library.token_blocks("value")
+    blocks = Library(spark, data_dir).token_blocks("value")
     words = blocks.select("book_id", F.explode_outer("tokens").alias("words"))
     counts = frequency.word_counts(words, ["book_id"])
     keywords = ordering.first_rows(counts, ["book_id"], frequency.most_frequent_first())
     surrounded = feed.with_context(blocks, CONTEXT_TOKENS)
-    searched = feed.describe(surrounded, library.tables.read("book_lines"), keywords)
+    searched = feed.describe(surrounded, blocks, keywords)
     return reading.uses_in_context(searched, CONTEXT_TOKENS)
 
 

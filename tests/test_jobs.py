@@ -3,7 +3,8 @@
 import pytest
 
 from quillstat.jobs import JOBS
-from quillstat.plans import folders
+from quillstat.operators import feed
+from quillstat.plans import folders, reading
 from quillstat.statements import FILES
 from tests import awkward
 from tests.support import (
@@ -35,3 +36,18 @@ def test_job_runs_and_agrees_with_its_sql(runs, name):
     result = finished[name].result()
     if name in FILES:
         assert_matches_sql(result, name, data_dir)
+
+
+@pytest.fixture(scope="module")
+def cut_runs(request, spark, tmp_path_factory):
+    """``runs`` on the awkward library, where every line of over 32 bytes counts as very long."""
+    data_dir = write_tables(tmp_path_factory.mktemp("cut"), **awkward.tables())
+    with pytest.MonkeyPatch.context() as patch, settings(spark, LARGE_DATA_PLANS):
+        patch.setattr(feed, "BYTE_BITS", feed.BLOCK_BITS + 5)
+        return data_dir, side_by_side(request, lambda name: JOBS[name](spark, data_dir).toArrow())
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if hasattr(reading, name)])
+def test_cutting_blocks_at_long_lines_changes_no_result(cut_runs, name):
+    data_dir, finished = cut_runs
+    assert_matches_sql(finished[name].result(), name, data_dir)

@@ -102,7 +102,7 @@ def test_downloaded_texts_are_scanned_once(spark, monkeypatch, job):
 
 
 def test_long_lines_are_gathered_into_rows_of_bounded_size(spark, monkeypatch):
-    monkeypatch.setattr(feed, "BUNDLE_BITS", 14)
+    monkeypatch.setattr(feed, "BYTE_BITS", 14)
     lines = spark.range(1000).selectExpr(
         "1L AS book_id", "id % 500 AS line_no", "repeat('x', pow(2, id % 500 % 14)) AS value"
     )
@@ -112,6 +112,20 @@ def test_long_lines_are_gathered_into_rows_of_bounded_size(spark, monkeypatch):
     assert rows_of(feed.distinct_lines(lines).select(*lines.columns)) == rows_of(lines.distinct())
 
 
+def test_blocks_in_reading_order_have_a_bounded_size_and_stay_in_place(spark, monkeypatch):
+    monkeypatch.setattr(feed, "BYTE_BITS", 14)
+    lines = spark.range(3000).selectExpr(
+        "1L AS book_id", "id % 1500 AS line_no", "repeat('x', pow(2, id % 1500 % 14)) AS value"
+    )
+    placed = feed.with_offset(feed.line_blocks(lines, "value"), F.size("lines"))
+    blocks = sorted(placed.collect(), key=lambda row: row.block)
+    assert max(sum(len(line.value) for line in row.lines) for row in blocks) <= 2**14
+    expected = [(n, "x" * 2 ** (n % 14)) for n in range(1500)]
+    assert [line for row in blocks for line in row.lines] == expected
+    assert all(row.offset == row.block for row in blocks)
+    assert not re.search(r"Exchange hashpartitioning\([^)]*block#", plan_of(placed))
+
+
 @pytest.mark.parametrize(
     "job", ["top_words", "author_profile", "author_exclusive_words", "word_length_spectrum"]
 )
