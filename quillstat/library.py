@@ -135,11 +135,13 @@ class Library:
 
     def current_texts(self, urls: DataFrame | None = None) -> DataFrame:
         """The current text of every URL, or only of those in column ``text_url`` of ``urls``."""
-        log = self.tables.read("book_downloads")
         if urls is None:
-            return downloads.current_texts(log)
-        likely = downloads.current_texts(sieve(log, urls, "text_url"))
-        return likely.join(urls.select("text_url").distinct(), "text_url")
+            return downloads.current_texts(self.tables.read("book_downloads"))
+        return self._likely_texts(urls).join(urls.select("text_url").distinct(), "text_url")
+
+    def _likely_texts(self, urls: DataFrame) -> DataFrame:
+        """The current texts of ``urls``, and those of a few other URLs."""
+        return downloads.current_texts(sieve(self.tables.read("book_downloads"), urls, "text_url"))
 
     def passages(self, texts: DataFrame) -> DataFrame:
         """Downloaded texts, cut up and spread for tokenizing."""
@@ -179,7 +181,7 @@ class Library:
         """``request_outcomes`` and the texts that they may need, from one scan of the downloads."""
         directory = stage(responses.author_directory(self.latest_answers()))
         asked_for = self.requested_authors().select("name").distinct()
-        texts = stage(self.current_texts(directory.join(asked_for, "name")))
+        texts = stage(self._likely_texts(directory.join(asked_for, "name")))
         directory = responses.with_has_text(directory, texts)
         return stage(requests.outcomes(self.parsed_requests(), directory)), texts
 

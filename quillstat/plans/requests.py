@@ -28,8 +28,8 @@ def compare_authors(spark: SparkSession, data_dir: str, output_dir: str | None =
         outcomes, texts = library.outcomes_and_texts()
         authors = requests.accepted_authors(outcomes)
         comparisons = lookup(authors, library.text_profiles(_chosen(texts, authors)), "text_url")
-        version.write("refused_requests", requests.refusals(outcomes))
-        return version.write("comparisons", comparisons)
+        tables = {"comparisons": comparisons, "refused_requests": requests.refusals(outcomes)}
+        return version.write_all(tables)["comparisons"]
 
 
 def comparison_report(

@@ -39,12 +39,14 @@ def corpus_report(
             texts = corpus_files.read_text_files(spark, text_dir).toDF(*TEXT, "value")
         with_empty_texts = stage(library.count_words(texts, *TEXT, keep_empty=True))
         counts = with_empty_texts.dropna()
-        classed = counts.withColumn("length_class", length_class("words"))
-        version.write("word_counts", classed, ["length_class"])
         profiles = version.write("profiles", frequency.profiles(with_empty_texts, TEXT))
-        version.write("word_cloud", frequency.cloud_weights(counts, TEXT))
-        version.write("length_classes", frequency.class_shares(profiles, TEXT))
-        return version.write("report", report.report_lines(counts, profiles, TEXT))
+        tables = {
+            "report": report.report_lines(counts, profiles, TEXT),
+            "word_counts": counts.withColumn("length_class", length_class("words")),
+            "word_cloud": frequency.cloud_weights(counts, TEXT),
+            "length_classes": frequency.class_shares(profiles, TEXT),
+        }
+        return version.write_all(tables, {"word_counts": ["length_class"]})["report"]
 
 
 def book_chapters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

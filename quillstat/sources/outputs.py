@@ -15,10 +15,12 @@ that stops half way changes nothing, and no table is ever overwritten or deleted
 import json
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -73,6 +75,21 @@ class Version:
         rows.write.parquet(self.path(table), partitionBy=list(partition_by) or None)
         return self.read(table, rows.schema).select(*rows.columns)
 
+    def write_all(
+        self,
+        tables: Mapping[str, DataFrame],
+        partition_by: Mapping[str, Sequence[str]] | None = None,
+    ) -> dict[str, DataFrame]:
+        """``write`` several tables at once, so that each uses the cores the others leave idle."""
+
+        def write(table: str) -> DataFrame:
+            return self.write(table, tables[table], (partition_by or {}).get(table, ()))
+
+        in_this_job = inheritable_thread_target(self.spark)
+        with ThreadPoolExecutor() as pool:
+            writes = {table: pool.submit(in_this_job(write), table) for table in tables}
+        return {table: written.result() for table, written in writes.items()}
+
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Like ``write``, but the rows add to those of earlier versions."""
         return self.write(table + ADDITIONS, rows)

@@ -188,3 +188,16 @@ def test_looking_up_a_word_reads_one_bucket(spark, tmp_path):
     found = postings.look_up(Output(spark, str(tmp_path / "out")), "king ")
     assert rows_of(found) == [("king ", 1, 3, [2, 5000])]
     assert re.search(r"PartitionFilters: \[[^\]]*bucket#\d+ = \d+", plan_of(found))
+
+
+def test_tables_written_at_once_are_committed_together_or_not_at_all(spark, tmp_path):
+    output, rows = Output(spark, str(tmp_path)), spark.range(4).selectExpr("id", "id % 2 AS half")
+    with output.commit() as version:
+        stored = version.write_all({"plain": rows, "split": rows}, {"split": ["half"]})
+    assert rows_of(stored["plain"]) == rows_of(stored["split"]) == rows_of(rows)
+    assert version.has("split/half=1") and not version.has("plain/half=1")
+
+    failing = spark.range(1).selectExpr("raise_error('stopped')::string AS id")
+    with pytest.raises(Exception, match="stopped"), output.commit() as version:
+        version.write_all({"plain": rows.limit(1), "split": failing})
+    assert rows_of(output.read("plain")) == rows_of(rows)
