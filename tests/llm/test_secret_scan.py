@@ -25,7 +25,7 @@ FORMS = [
 
 def expected_report(doc_id, text):
     spans = sorted(
-        (match.start(group), turn, match.end(group), kind)
+        (match.start(), turn, match.end(), kind)
         for turn, (kind, pattern, group, least) in enumerate(FORMS)
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -69,6 +69,26 @@ def test_known_forms_in_random_company(spark, tmp_path):
     assert_reports_match(jobs.secret_findings(spark, write_documents(tmp_path, docs)), docs)
 
 
+def test_an_assignment_is_reported_from_its_keyword_on(spark, tmp_path):
+    docs = numbered_texts(f'\U0001f600 Token = "{"a" * 24}" password=short')
+    (row,) = jobs.secret_findings(spark, write_documents(tmp_path, docs)).collect()
+    assert row.spans == "assign:2:35,hex:11:35"
+    assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
+
+
+def test_positions_hold_among_control_characters_and_odd_letters(spark, tmp_path):
+    parts = [
+        *"\x00\t\r\n\x85\xa0\u2028\ufeff\ufffd\uffff\u0301\u0130\u0131\xdf\U0010ffff \"':=",
+        *["passwd=", "Api_Key: ", "secret", "AKIA", "AKIA" + "7" * 16, "0a1b2c3d4e5f" * 2, "abc"],
+    ]
+    texts = [None, "", *(random_string(seed, parts, 60) for seed in range(400))]
+    docs = numbered_texts(*texts)
+    assert_reports_match(jobs.secret_findings(spark, write_documents(tmp_path, docs)), docs)
+    for text, spans in zip(texts, spans_of(spark, texts), strict=True):
+        values = [match.span(2) for match in FORMS[0][1].finditer(text or "") if len(match[2]) >= 6]
+        assert [(start, end) for kind, start, end in spans if kind == "assign"] == values
+
+
 def test_incremental_entropy_equals_that_of_each_window_counted_afresh(spark):
     def entropy(window):
         return -sum(n / 8 * math.log2(n / 8) for n in Counter(window).values())
