@@ -8,6 +8,8 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from types import ModuleType
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import numpy as np
@@ -70,6 +72,20 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue().rsplit("\n+- == Initial Plan ==", 1)[0]
 
 
+def staged_sizes(monkeypatch: pytest.MonkeyPatch, module: ModuleType) -> list[int]:
+    """A list that grows by the bytes of every table that a module stages."""
+    stage, sizes = module.stage, []
+
+    def measuring(rows: DataFrame) -> DataFrame:
+        staged = stage(rows)
+        paths = (Path(unquote(urlparse(file).path)) for file in staged.inputFiles())
+        sizes.append(sum(path.stat().st_size for path in paths))
+        return staged
+
+    monkeypatch.setattr(module, "stage", measuring)
+    return sizes
+
+
 def spelled(number: int) -> str:
     """A made-up word for a number."""
     return str(number).translate(str.maketrans("0123456789", "bcdfghjklq"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quillstat.operators import neighbours, pairs, spelling
 from quillstat.operators.components import connected_components
 from tests import brute_force
+from tests.support import staged_sizes
 
 
 def as_points(spark, vectors):
@@ -101,3 +102,20 @@ def test_comparisons_per_point_stay_level_at_ten_times_the_points(spark, monkeyp
         some = found[found["id"] < 300]
         assert (some["distance"] <= np.take(fifth, some["id"]) + 1e-12).mean() > 0.9
     assert comparisons[1] / 30_000 < 1.4 * comparisons[0] / 3000
+
+
+def test_points_are_not_stored_again_for_each_level_of_the_trees(spark, monkeypatch):
+    sizes = staged_sizes(monkeypatch, neighbours)
+    vectors = np.random.default_rng(5).normal(size=(900, 8))
+    assert share_within_true_neighbours(spark, vectors) > 0.9
+    assert sum(sizes) < 2 * len(vectors) * neighbours.TREES * neighbours.DIRECTIONS * 8
+
+
+def test_coarse_codes_find_the_nearest_item_at_its_exact_distance(spark):
+    queries, items = np.random.default_rng(6).normal(size=(2, 200, 256))
+    queries[0] = 0
+    tables = (as_points(spark, side).withColumn("group", F.lit(0)) for side in (queries, items))
+    found = neighbours.nearest(*tables, 1, coarse=True).toPandas().sort_values("id")
+    distances = np.linalg.norm(queries[:, None] - items, axis=2)
+    assert list(found["neighbour"]) == list(distances.argmin(axis=1))
+    assert np.allclose(found["distance"], distances.min(axis=1), rtol=1e-12, atol=0)
