@@ -1,21 +1,27 @@
 """Themes by non-negative matrix factorisation of the books' TF-IDF vectors.
 
 Books and words each have a weight in every theme, and the two sides are fitted in turn. A step
-joins the vectors' entries with the weights of one side, adds them up for the other, and solves a
-small least-squares problem per row. Every word takes part, and both sides stay tables throughout.
-Only sums per pair of themes leave the executors.
+multiplies the vectors' entries by the weights of one side, adds them up for the other, and solves a
+small least-squares problem per row. Every word takes part, and only sums per pair of themes leave
+the executors.
+
+Where the books' weights are of checked, modest size, they travel to the entries, which are then
+shuffled only once; see ``topic_slices``. Otherwise each step joins the entries with a table of
+weights. Both ways give the same model.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import cycle
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillstat.functions import vectors
+from quillstat.models.topic_slices import Solver, fit_in_turn
 from quillstat.operators.joins import lookup
 from quillstat.operators.matrices import gram_matrix
 from quillstat.operators.ordering import top_k
@@ -26,6 +32,9 @@ START_ITERATIONS = 4
 ITERATIONS = 8
 SWEEPS = 10
 
+# Books times themes; 256 MiB of doubles.
+MAX_WEIGHTS_IN_TASK = 2**25
+
 
 def _orthogonalise(products: np.ndarray, gram: np.ndarray) -> np.ndarray:
     """A step of subspace iteration, which tends towards the leading singular vectors."""
@@ -34,9 +43,13 @@ def _orthogonalise(products: np.ndarray, gram: np.ndarray) -> np.ndarray:
     return products @ (axes * is_used / np.sqrt(np.where(is_used, variances, 1)))
 
 
+def _magnitudes(products: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    return np.abs(_orthogonalise(products, gram))
+
+
 def _solve(products: np.ndarray, gram: np.ndarray) -> np.ndarray:
     """Non-negative least squares from the normal equations, by coordinate descent."""
-    solution = np.zeros(products.shape)
+    solution = np.zeros(products.shape, order="F")
     for _ in range(SWEEPS):
         for topic in np.flatnonzero(gram.diagonal()):
             step = (products[:, topic] - solution @ gram[topic]) / gram[topic, topic]
@@ -54,11 +67,15 @@ def _entries(book_counts: DataFrame, rarities: DataFrame) -> DataFrame:
     return lookup(entries, lengths, "book_id").select("book_id", "words", scaled)
 
 
-def _fit(
-    entries: DataFrame, given: DataFrame, side: str, n_topics: int, solve: Callable = _solve
-) -> DataFrame:
-    """The best ``weights`` of one side, given those of the other."""
-    ship_library(entries.sparkSession)
+def _products(n_topics: int) -> Column:
+    """An aggregate: the sum of the entries' ``weights``, each times its ``value``."""
+    sums = ", ".join(f"coalesce(sum(value * weights[{topic}]), 0)" for topic in range(n_topics))
+    return F.expr(f"array({sums})").alias("products")
+
+
+def _best(products: Column, given: DataFrame, n_topics: int, solve: Solver) -> Column:
+    """The best ``weights`` of one side, from its products with the ``given`` ones of the other."""
+    ship_library(given.sparkSession)
     gram = gram_matrix(given, "weights", n_topics)
 
     @F.arrow_udf("array<double>")
@@ -66,10 +83,49 @@ def _fit(
         weights = solve(products.flatten().to_numpy().reshape(-1, n_topics), gram)
         return pa.ListArray.from_arrays(np.arange(len(weights) + 1) * n_topics, weights.ravel())
 
-    sums = ", ".join(f"coalesce(sum(value * weights[{topic}]), 0)" for topic in range(n_topics))
-    joined = lookup(entries, given, given.columns[0], "left")
-    products = joined.groupBy(side).agg(F.expr(f"array({sums})").alias("products"))
-    return products.select(side, best("products").alias("weights"))
+    return best(products).alias("weights")
+
+
+def _fit_books(uses: DataFrame, vocabulary: DataFrame, n_topics: int, solve: Solver) -> DataFrame:
+    """``book_id, length, weights``, from word counts with the columns of the ``vocabulary``."""
+    # Nearly every task has a sum for nearly every book, so there is only one task per core.
+    entries = uses.coalesce(uses.sparkSession.sparkContext.defaultParallelism)
+    entries = entries.withColumn("value", F.log1p("count") * F.zeroifnull("rarity"))
+    length = F.sqrt(F.sum(F.col("value") ** 2)).alias("length")
+    sums = entries.groupBy("book_id").agg(_products(n_topics), length)
+    scaled = F.transform("products", lambda product: F.zeroifnull(F.try_divide(product, "length")))
+    return sums.select("book_id", "length", _best(scaled, vocabulary, n_topics, solve))
+
+
+def _with_start(words: DataFrame, n_books: int, n_topics: int) -> DataFrame:
+    """Add ``rarity`` and random ``weights`` to ``words`` that occur in ``n_using`` books."""
+    draws = (F.xxhash64("words", F.lit(topic)) / 2.0**63 for topic in range(n_topics))
+    rarity = F.ln((n_books + 1) / F.col("n_using"))
+    return words.withColumns({"rarity": rarity, "weights": F.array(*draws)}).drop("n_using")
+
+
+def _fit_in_slices(
+    book_counts: DataFrame, n_books: int, n_topics: int, solvers: Sequence[Solver]
+) -> DataFrame:
+    uses = F.collect_list(F.struct("book_id", "count")).alias("uses")
+    postings = stage(book_counts.groupBy("words").agg(uses))
+    start = _with_start(postings.withColumn("n_using", F.size("uses")), n_books, n_topics)
+    entries = start.select("rarity", "weights", F.inline("uses"))
+    return fit_in_turn(postings, _fit_books(entries, start, n_topics, solvers[0]), solvers[1:])
+
+
+def _fit_by_joins(
+    book_counts: DataFrame, n_books: int, n_topics: int, solvers: Sequence[Solver]
+) -> DataFrame:
+    words = stage(book_counts.groupBy("words").agg(F.count("*").alias("n_using")))
+    start = _with_start(words, n_books, n_topics)
+    rarities, fitted = start.drop("weights"), start.drop("rarity")
+    entries = stage(_entries(book_counts, rarities))
+    for side, solve in zip(cycle(["book_id", "words"]), solvers):
+        joined = lookup(entries, fitted, fitted.columns[0], "left")
+        sums = joined.groupBy(side).agg(_products(n_topics))
+        fitted = stage(sums.select(side, _best(F.col("products"), fitted, n_topics, solve)))
+    return rarities.join(fitted, "words")
 
 
 @dataclass(frozen=True)
@@ -82,24 +138,18 @@ class TopicModel:
     def train(cls, book_counts: DataFrame, n_topics: int) -> Self:
         """Learn ``n_topics`` themes from a frequency table by ``book_id`` that has some row."""
         n_books = book_counts.select("book_id").distinct().count()
-        rarity = F.ln((n_books + 1) / F.count("*")).alias("rarity")
-        rarities = stage(book_counts.groupBy("words").agg(rarity))
-        entries = stage(_entries(book_counts, rarities))
 
         # From random weights, a large theme is often split in two and a small one missed. The
         # magnitudes of the singular vectors make a start that has them all.
-        draws = (F.xxhash64("words", F.lit(topic)) / 2.0**63 for topic in range(n_topics))
-        fitted = rarities.select("words", F.array(*draws).alias("weights"))
-        for side in ["book_id", "words"] * START_ITERATIONS:
-            fitted = stage(_fit(entries, fitted, side, n_topics, _orthogonalise))
-        fitted = fitted.withColumn("weights", F.transform("weights", F.abs))
-        for side in ["book_id", "words"] * ITERATIONS:
-            fitted = stage(_fit(entries, fitted, side, n_topics))
+        solvers = [_orthogonalise] * (2 * START_ITERATIONS - 1) + [_magnitudes]
+        solvers += [_solve] * (2 * ITERATIONS)
+        fit = _fit_in_slices if n_books * n_topics <= MAX_WEIGHTS_IN_TASK else _fit_by_joins
+        fitted = stage(fit(book_counts, n_books, n_topics, solvers))
 
         lengths = np.sqrt(gram_matrix(fitted, "weights", n_topics).diagonal())
         scales = F.lit([1 / length if length else 0.0 for length in lengths.tolist()])
         weights = F.zip_with("weights", scales, lambda weight, scale: weight * scale)
-        return cls(stage(rarities.join(fitted, "words").withColumn("weights", weights)))
+        return cls(stage(fitted.withColumn("weights", weights)))
 
     def leading_words(self, k: int) -> DataFrame:
         """``words, topic, weight, rank``: the ``k`` weightiest words of each theme."""
@@ -112,7 +162,8 @@ class TopicModel:
         The shares of a book that fits no theme, as one of unknown words doesn't, are null.
         """
         n_topics = len(self.vocabulary.first()["weights"])
-        mixed = _fit(_entries(book_counts, self.vocabulary), self.vocabulary, "book_id", n_topics)
+        uses = lookup(book_counts, self.vocabulary, "words", "left")
+        mixed = _fit_books(uses, self.vocabulary, n_topics, _solve)
         mixed = mixed.withColumn("total", vectors.total(F.col("weights")))
         topics = mixed.select("*", F.posexplode_outer("weights").alias("topic", "amount"))
         return topics.select("book_id", "topic", F.try_divide("amount", "total").alias("share"))

@@ -9,7 +9,7 @@ import pytest
 
 from quillstat import Library
 from quillstat.functions.stop_words import ENGLISH
-from quillstat.models import word_vectors
+from quillstat.models import topic_slices, topics, word_vectors
 from quillstat.models.authors import AuthorModel
 from quillstat.models.eras import EraModel
 from quillstat.models.subjects import SubjectModel
@@ -17,7 +17,7 @@ from quillstat.models.topics import TopicModel
 from quillstat.operators import style
 from quillstat.plans import learning
 from quillstat.sources.outputs import Output
-from tests.support import at, rows_of, spelled, sql_rows, write_tables
+from tests.support import at, rows_of, spelled, sql_rows, staged_sizes, write_tables
 
 N_BOOKS, N_AUTHORS = 300, 60
 SUBJECTS = ["sea", "war", "law", "art"]
@@ -185,6 +185,25 @@ def test_three_books_have_topics_and_a_book_of_unknown_words_has_none(spark, tmp
     assert rows_of(mixed) == [(9, topic, None) for topic in range(3)]
 
 
+def test_topics_in_slices_equal_those_by_joins_and_store_nothing_per_step(spark, monkeypatch):
+    monkeypatch.setattr(topics, "START_ITERATIONS", 1)
+    monkeypatch.setattr(topics, "ITERATIONS", 1)
+    monkeypatch.setattr(topic_slices, "PORTION_ENTRIES", 200)
+    counted = ((b, Counter(" ".join(text(b)).split())) for b in range(30))
+    rows = [(b, word, count) for b, words in counted for word, count in words.items()]
+    counts = spark.createDataFrame(rows, ["book_id", "words", "count"])
+
+    sizes = staged_sizes(monkeypatch, topics)
+    in_slices = sorted(TopicModel.train(counts, 4).vocabulary.collect())
+    assert len(sizes) == 3
+    monkeypatch.setattr(topics, "MAX_WEIGHTS_IN_TASK", 0)
+    by_joins = sorted(TopicModel.train(counts, 4).vocabulary.collect())
+    for got, wanted in zip(in_slices, by_joins, strict=True):
+        assert got.words == wanted.words
+        expected = pytest.approx([wanted.rarity, *wanted.weights], abs=1e-9)
+        assert [got.rarity, *got.weights] == expected
+
+
 def test_a_common_word_among_rare_ones_has_neighbours(spark, tmp_path):
     def lines(book_id):
         if book_id:
