@@ -5,14 +5,20 @@ needs one aggregation over the text instead of a model that every task updates.
 a table throughout; contexts are hashed, so only a matrix of fixed size is ever decomposed.
 """
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillstat.functions import vectors
 from quillstat.operators import feed, matrices
-from quillstat.operators.joins import fan_out, lookup
-from quillstat.sources.scratch import stage
+from quillstat.operators.joins import fan_out, lookup, shuffle_partitions, sieve
+from quillstat.operators.portions import pack, portions, unpack
+from quillstat.sources.scratch import ship_library, stage
 
 WINDOW = 3
 CONTEXT_BUCKETS = 384
@@ -21,6 +27,15 @@ DIMENSIONS = 48
 # Raising context counts to this power keeps rare contexts from getting the highest weights.
 CONTEXT_SMOOTHING = 0.75
 
+# The numbers of tokens whose pairs a task lists at a time, and adds up at a time.
+PORTION_TOKENS = 2**19
+SHARD_TOKENS = 2**19
+# A word's pairs lie in this many shards, by their context's bucket, so no word fills a task.
+LANES = 8
+
+# The figures of at most this many frequent words are broadcast. Those of all others are joined.
+BROADCAST_WORDS = 2**22
+
 
 def common_words(blocks: DataFrame, min_count: int) -> DataFrame:
     """The ``words`` that have at least ``min_count`` uses."""
@@ -29,29 +44,111 @@ def common_words(blocks: DataFrame, min_count: int) -> DataFrame:
 
 
 def co_occurrences(blocks: DataFrame) -> DataFrame:
-    """How often any two different words, common or rare, stand within ``WINDOW`` tokens."""
-    ends = ["first_word", "second_word"]
-    pairs = (
-        feed.word_pairs(blocks, WINDOW)
-        .where("first_word != second_word")
-        .groupBy(F.least(*ends).alias("first_word"), F.greatest(*ends).alias("second_word"))
-        .count()
+    """How often any two different words, common or rare, stand within ``WINDOW`` tokens.
+
+    There are several pairs per token, so they are shuffled in packs and not as a row each.
+    """
+    ship_library(blocks.sparkSession)
+    n_tokens = blocks.agg(F.sum(F.size("tokens"))).first()[0] or 0
+    n_shards = max(shuffle_partitions(blocks), math.ceil(n_tokens / SHARD_TOKENS))
+    size = PORTION_TOKENS
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for runs in portions(batches, "run", size):
+            if packs := dict(_packed_pairs(runs, n_shards)):
+                yield pa.record_batch({"shard": list(packs), "pairs": list(packs.values())})
+
+    run = F.concat("tokens", "after")
+    runs = feed.with_context(blocks, WINDOW).select(
+        F.size("tokens").alias("n_tokens"),
+        run.alias("run"),
+        F.transform(run, lambda token: F.hash(token)).alias("hashes"),
     )
-    return feed.both_ways(stage(pairs)).withColumnRenamed("neighbour", "context")
+    packs = runs.mapInArrow(count, "shard long, pairs binary").repartition(n_shards, "shard")
+    schema = "words string, context string, count long"
+    return stage(packs.groupBy("shard").applyInArrow(_add_up, schema), compression="zstd")
+
+
+def _packed_pairs(runs: pa.RecordBatch, n_shards: int) -> Iterator[tuple[int, bytes]]:
+    """Per shard, the pairs that begin among the first ``n_tokens`` of a ``run``, both ways round.
+
+    A pack is a text in which each line has a word and then its contexts, all apart by tabs.
+    """
+    coded = runs["run"].flatten().dictionary_encode()
+    word_at, names = coded.indices.to_numpy().astype(np.int64), coded.dictionary
+    hashes = np.empty(len(names), np.int64)
+    hashes[word_at] = runs["hashes"].flatten().to_numpy()
+    run_at = pc.list_parent_indices(runs["run"]).to_numpy()
+    ends = runs["run"].offsets.to_numpy()[:-1] + runs["n_tokens"].to_numpy()
+    may_begin = np.arange(len(run_at)) < ends[run_at]
+
+    def at_distance(distance: int) -> np.ndarray:
+        first, second = word_at[:-distance], word_at[distance:]
+        is_pair = may_begin[:-distance] & (run_at[:-distance] == run_at[distance:])
+        is_pair &= first != second
+        first, second = first[is_pair], second[is_pair]
+        return np.concatenate([first * len(names) + second, second * len(names) + first])
+
+    pairs = np.concatenate([at_distance(distance) for distance in range(1, WINDOW + 1)])
+    word, context = np.divmod(np.sort(pairs), len(names))
+    shards = (hashes[word] + hashes[context] % LANES) % n_shards
+    order = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
+    for shard, own in enumerate(np.split(order, np.cumsum(np.bincount(shards)))):
+        if len(own):
+            starts = np.flatnonzero(np.diff(word[own], prepend=-1, append=-1))
+            words = names.take(word[own[starts[:-1]]])
+            contexts = pa.ListArray.from_arrays(starts, names.take(context[own]))
+            lines = pc.binary_join_element_wise(words, pc.binary_join(contexts, "\t"), "\t")
+            text = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), "\n")
+            yield shard, pack(pa.record_batch({"text": text}))
+
+
+def _add_up(packs: pa.Table) -> pa.Table:
+    """``words, context, count`` of one shard, in order of spelling, which compresses well."""
+    texts = pa.chunked_array([unpack(packed.as_buffer())["text"] for packed in packs["pairs"]])
+    lines = pc.split_pattern(pc.list_flatten(pc.split_pattern(texts, "\n")), "\t")
+    lengths = pc.list_value_length(lines).to_numpy()
+    coded = pc.list_flatten(lines).dictionary_encode().combine_chunks()
+    names, starts = coded.dictionary.sort(), np.cumsum(lengths) - lengths
+    codes = (pc.rank(coded.dictionary).to_numpy().astype(np.int64) - 1)[coded.indices.to_numpy()]
+    pairs = np.repeat(codes[starts] * len(names), lengths - 1) + np.delete(codes, starts)
+    pairs, counts = np.unique(pairs, return_counts=True)
+    words, contexts = map(names.take, np.divmod(pairs, len(names)))
+    return pa.table({"words": words, "context": contexts, "count": counts})
+
+
+def _with_figures(counts: DataFrame, figures: DataFrame) -> DataFrame:
+    """The counts of wanted ``words``, with their ``uses`` and the ``chance`` of their context."""
+
+    def of_words(table: DataFrame) -> DataFrame:
+        return table.select("words", "uses", "is_wanted")
+
+    def of_contexts(table: DataFrame) -> DataFrame:
+        return table.select(F.col("words").alias("context"), "chance")
+
+    # So few words can each have more than this share of all uses.
+    total = figures.agg(F.sum("uses")).scalar()
+    most_used = stage(figures.where(F.col("uses") > total / BROADCAST_WORDS))
+    tried = counts.join(F.broadcast(of_words(most_used)), "words", "left")
+    tried = tried.join(F.broadcast(of_contexts(most_used)), "context", "left")
+    is_known = F.col("uses").isNotNull() & F.col("chance").isNotNull()
+    wanted = of_words(figures).where("is_wanted")
+    others = sieve(tried.where(~is_known).select(*counts.columns), wanted, "words")
+    others = lookup(lookup(others, wanted, "words"), of_contexts(figures), "context")
+    return tried.where(is_known & F.col("is_wanted")).unionByName(others)
 
 
 def embed(counts: DataFrame, words: DataFrame) -> DataFrame:
     """A unit ``vector`` of ``DIMENSIONS`` for each of ``words`` that has ``co_occurrences``."""
     uses = stage(counts.groupBy("words").agg(F.sum("count").alias("uses")))
     weight = F.pow("uses", CONTEXT_SMOOTHING)
-    contexts = uses.select(
-        F.col("words").alias("context"), (weight / uses.agg(F.sum(weight)).scalar()).alias("chance")
-    )
+    figures = uses.withColumn("chance", weight / uses.agg(F.sum(weight)).scalar())
+    figures = stage(figures.join(words.withColumn("is_wanted", F.lit(True)), "words", "left"))
     association = F.greatest(F.ln(F.col("count") / F.col("uses") / F.col("chance")), F.lit(0.0))
     # A random sign makes contexts that share a bucket cancel out instead of adding up.
     sign = F.signum(F.xxhash64("context"))
     sparse = (
-        lookup(lookup(counts, uses.join(words, "words"), "words"), contexts, "context")
+        _with_figures(counts, figures)
         .groupBy("words", F.pmod(F.hash("context"), CONTEXT_BUCKETS).alias("bucket"))
         .agg(F.sum(sign * association).alias("weight"))
         .groupBy("words")

@@ -226,6 +226,16 @@ def test_word_vectors_have_one_shape_for_any_number_of_words(spark, n_words):
     assert np.allclose(np.linalg.norm(vectors, axis=1), 1)
 
 
+def test_rare_words_get_their_figures_although_only_frequent_ones_are_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(word_vectors, "BROADCAST_WORDS", 5)
+    known = [("a", 50, 0.4, True), ("b", 40, 0.3, None), ("c", 2, 0.2, True), ("d", 1, 0.1, None)]
+    figures = spark.createDataFrame(known, ["words", "uses", "chance", "is_wanted"])
+    pairs = [(word, context, 1) for word in "abcd" for context in "abcd"]
+    counts = spark.createDataFrame(pairs, ["words", "context", "count"])
+    found = word_vectors._with_figures(counts, figures).select("words", "context", "uses", "chance")
+    assert rows_of(found) == [(w[0], c[0], w[1], c[2]) for w in known if w[3] for c in known]
+
+
 def test_two_spellings_of_a_word_are_each_others_nearest(spark, tmp_path):
     def phrases(book_id):
         rng = random.Random(book_id)

@@ -2,10 +2,12 @@
 
 import random
 import statistics
+from collections import Counter
 
 import pytest
 
 from quillstat import Tokenizer
+from quillstat.models import word_vectors
 from quillstat.operators import feed, ordering, text_rank
 from quillstat.sources.tables import SCHEMAS
 from tests import awkward, brute_force
@@ -96,3 +98,17 @@ def test_text_rank_is_the_same_in_a_task_and_distributed(book_lines, blocks, lin
     ]
     scores = text_rank.word_scores(blocks, text_rank.find_long_books(book_lines, max_bytes))
     assert_same_rows(sorted(scores.collect()), sorted(expected))
+
+
+def test_co_occurrences_add_up_over_portions_and_blocks(blocks, lines, monkeypatch):
+    monkeypatch.setattr(word_vectors, "PORTION_TOKENS", 50)
+    expected = Counter(
+        pair[::turn]
+        for words in brute_force.books(lines).values()
+        for distance in range(1, word_vectors.WINDOW + 1)
+        for pair in zip(words, words[distance:], strict=False)
+        for turn in (1, -1)
+        if pair[0] != pair[1]
+    )
+    found = word_vectors.co_occurrences(blocks).collect()
+    assert sorted(found) == sorted((*pair, count) for pair, count in expected.items())
