@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from quillstat.operators import feed
 from quillstat.operators.joins import fan_out, lookup
-from quillstat.sources.scratch import materialize, stage
+from quillstat.operators.portions import portions
+from quillstat.sources.scratch import materialize, ship_library, stage
 
 ITERATIONS = 10
 DAMPING = 0.85
@@ -23,6 +24,9 @@ BASE_SCORE = 0.15
 
 MAX_BYTES_IN_TASK = 16 * 1024 * 1024
 
+# Books are iterated together until they have this many tokens.
+PORTION_TOKENS = 2**17
+
 
 def find_long_books(book_lines: DataFrame, max_bytes: int = MAX_BYTES_IN_TASK) -> DataFrame:
     """The ``book_id`` of the books in a line feed that are too long for one task."""
@@ -42,9 +46,12 @@ def word_scores(blocks: DataFrame, long_books: DataFrame) -> DataFrame:
 
 
 def _scores_in_task(blocks: DataFrame) -> DataFrame:
+    ship_library(blocks.sparkSession)
+    size = PORTION_TOKENS
+
     def score_books(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """All books of a batch are iterated at once, as one graph without links between them."""
-        for books in batches:
+        """The books of a portion are iterated at once, as one graph without links between them."""
+        for books in portions(batches, "tokens", size):
             coded = pc.list_flatten(books["tokens"]).dictionary_encode()
             word_of, n_words = coded.indices.to_numpy(), len(coded.dictionary)
             book_of = pc.list_parent_indices(books["tokens"]).to_numpy()

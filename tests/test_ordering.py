@@ -4,11 +4,13 @@ import random
 import statistics
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from quillstat import Tokenizer
 from quillstat.models import word_vectors
 from quillstat.operators import feed, ordering, text_rank
+from quillstat.operators.portions import portions
 from quillstat.sources.tables import SCHEMAS
 from tests import awkward, brute_force
 from tests.support import LARGE_DATA_PLANS, assert_same_rows, at, settings
@@ -112,3 +114,21 @@ def test_co_occurrences_add_up_over_portions_and_blocks(blocks, lines, monkeypat
     )
     found = word_vectors.co_occurrences(blocks).collect()
     assert sorted(found) == sorted((*pair, count) for pair, count in expected.items())
+
+
+def test_portions_keep_every_row_and_stay_within_their_size():
+    rows = [[n] * length for n, length in enumerate([3, 0, 4, 25, 1, 1, 9, 2, 30, 0])]
+    batches = pa.table({"tokens": rows}).to_batches(4)
+    cut = [portion["tokens"].to_pylist() for portion in portions(batches, "tokens", 10)]
+    assert [row for portion in cut for row in portion] == rows
+    assert [len(portion) for portion in cut] == [3, 1, 2, 1, 1, 1, 1]
+
+
+def test_text_rank_works_through_a_large_batch_a_few_books_at_a_time(blocks, monkeypatch):
+    monkeypatch.setattr(type(blocks), "mapInArrow", lambda rows, function, schema: function)
+    score_books = text_rank._scores_in_task(blocks)
+    tokens = [f"w{n} " for n in range(1000)]
+    batch = pa.record_batch({"book_id": range(400), "tokens": [tokens] * 400})
+    sizes = [len(scores) for scores in score_books([batch])]
+    assert sum(sizes) == 400_000
+    assert max(sizes) < 150_000
