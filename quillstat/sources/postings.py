@@ -1,19 +1,22 @@
 """A stored index from words to the lines that have them.
 
-Postings are kept per block of a book, so no stored row is large. They are filed in folders by the
-hash of the word and sorted by word inside, so a lookup opens one folder and skips most of it by
-Parquet statistics.
+Postings are kept per block of 65,536 line numbers of a book, so no stored row is large and most
+books have only one. They are filed in folders by the hash of the word and sorted by word inside, so
+a lookup opens one folder and skips most of it by Parquet statistics.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillstat.operators.feed import BLOCK_KEY
+from quillstat.operators.joins import shuffle_partitions, sieve
 from quillstat.operators.tokenizer import Tokenizer
 from quillstat.sources.outputs import Output
 
 TABLE = "word_index"
 BUCKETS = 32
+BLOCK_BITS = 16
 
 
 def _bucket(word: Column) -> Column:
@@ -21,23 +24,37 @@ def _bucket(word: Column) -> Column:
 
 
 def write_postings(lines: DataFrame, tokenizer: Tokenizer, output: Output) -> DataFrame:
-    """Index the lines of the feed and return the stored postings."""
-    occurrences = tokenizer.words(lines, [*BLOCK_KEY, "line_no"])
-    postings = occurrences.groupBy(*BLOCK_KEY, "words").agg(
-        F.count("*").alias("count"), F.sort_array(F.collect_set("line_no")).alias("line_nos")
+    """Index the lines of the feed and return the stored postings.
+
+    An occurrence is shuffled once, to the task that gathers its posting and writes its file.
+    """
+    files_per_bucket = math.ceil(shuffle_partitions(lines) / BUCKETS)
+    bucket, block = _bucket(F.col("words")), F.shiftright("line_no", BLOCK_BITS)
+    file = bucket * files_per_bucket + F.pmod(F.hash("book_id", block, "words"), files_per_bucket)
+    occurrences = tokenizer.words(lines, ["book_id", "line_no"]).withColumn("file", file)
+    postings = (
+        occurrences.repartitionById(BUCKETS * files_per_bucket, "file")
+        .groupBy("file", "book_id", block.alias("block"), "words")
+        .agg(F.count("*").alias("count"), F.sort_array(F.collect_set("line_no")).alias("line_nos"))
     )
-    filed = postings.withColumn("bucket", _bucket(F.col("words")))
-    # Unlike a plain repartition, a rebalance splits a large bucket between tasks.
-    arranged = filed.hint("rebalance", "bucket").sortWithinPartitions("bucket", "words", "book_id")
+    filed = postings.drop("file").withColumn("bucket", bucket)
+    arranged = filed.sortWithinPartitions("bucket", "words", "book_id")
     return output.publish(TABLE, arranged, partition_by=["bucket"])
 
 
 def entries(postings: DataFrame) -> DataFrame:
-    """``words, book_id, count, line_nos``: the postings of each word and book put together."""
+    """``words, book_id, count, line_nos``: the postings of each word and book put together.
+
+    Those of a book that ends in its first block are whole already, and are not shuffled.
+    """
+    later = postings.where(~F.col("block").eqNullSafe(0))
     line_nos = F.flatten(F.sort_array(F.collect_list("line_nos")))
-    return postings.groupBy("words", "book_id").agg(
-        F.sum("count").alias("count"), line_nos.alias("line_nos")
+    joined = (
+        sieve(postings, later, "book_id")
+        .groupBy("words", "book_id")
+        .agg(F.sum("count").alias("count"), line_nos.alias("line_nos"))
     )
+    return sieve(postings, later, "book_id", "left_anti").select(*joined.columns).union(joined)
 
 
 def look_up(output: Output, token: str) -> DataFrame:

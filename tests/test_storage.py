@@ -201,3 +201,16 @@ def test_tables_written_at_once_are_committed_together_or_not_at_all(spark, tmp_
     with pytest.raises(Exception, match="stopped"), output.commit() as version:
         version.write_all({"plain": rows.limit(1), "split": failing})
     assert rows_of(output.read("plain")) == rows_of(rows)
+
+
+def test_only_very_long_books_have_several_postings_for_a_word(spark, tmp_path):
+    places = [(1, 1), (1, 2000), (1, 9000), (2, 5), (2, 70_000), (2, 2**40), (3, -1), (3, 1)]
+    lines = [(book_id, line_no, "king King", at(0)) for book_id, line_no in places * 2]
+    data_dir, output_dir = write_tables(tmp_path / "in", book_lines=lines), str(tmp_path / "out")
+    assert rows_of(word_index(spark, data_dir, output_dir)) == [
+        ("king ", 1, 6, [1, 2000, 9000]),
+        ("king ", 2, 6, [5, 70_000, 2**40]),
+        ("king ", 3, 4, [-1, 1]),
+    ]
+    stored = Output(spark, output_dir).read(postings.TABLE)
+    assert rows_of(stored.groupBy("book_id").count()) == [(1, 1), (2, 3), (3, 2)]
