@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from quillstat.functions.numbers import log_likelihood, to_places
 from quillstat.functions.readability import profile_scores
 from quillstat.operators.frequency import count_spectrum, most_frequent_first, profiles
-from quillstat.operators.joins import fan_out, lookup
+from quillstat.operators.joins import fan_out, lookup, sieve
 from quillstat.operators.ordering import numbered, top_k
-from quillstat.sources.scratch import materialize
+from quillstat.sources.scratch import materialize, stage
 
 PAIR = ["url_a", "url_b"]
 KEYNESS_DECIMALS = 6
@@ -21,6 +21,11 @@ KEYNESS_DECIMALS = 6
 # A vocabulary is joined with its pairs in this many shards, so a popular text fills no single task.
 SHARDS = 32
 
+# Keywords are first sought among this many times as many of a text's most frequent words.
+HEAD_FACTOR = 3
+
+_VIEW = ["text_url", "other_url"]
+
 
 def paired_urls(pairs: DataFrame) -> DataFrame:
     """The ``text_url`` of both sides of every pair."""
@@ -96,41 +101,66 @@ def overlaps(pairs: DataFrame, counts: DataFrame) -> DataFrame:
 def keywords(pairs: DataFrame, counts: DataFrame, k: int) -> DataFrame:
     """For each side of a pair, the ``k`` words it overuses most by log-likelihood ``keyness``.
 
-    Keyness rises with a word's count and is highest when the other text lacks the word. Among a
-    text's most frequent ``k`` + (other vocabulary) words the other text lacks at least ``k``, so
-    no word further down can make the list and only those are scored.
+    Keyness rises with a word's count and is highest when the other text lacks the word. Going down
+    a text's words by frequency, none can therefore make the list after ``k`` that the other lacks.
+    Most sides get there within a short head of their words. The others go on, for at most
+    ``k`` + (other vocabulary) words.
     """
-    counts = materialize(counts)
-    sides = _by_side(with_sides(pairs, _sizes(counts)))
+    counts = stage(counts)
     n, m = F.col("own.total_words"), F.col("other.total_words")
     # Against a vanishingly short text, rounding makes different counts tie; then all words compete.
     counts_tell_apart = F.log1p(m / n) > 10.0**-KEYNESS_DECIMALS
     enough = F.when(counts_tell_apart, F.col("other.distinct_words") + k)
-    depth = F.least("own.distinct_words", enough)
-    places = fan_out(sides, *PAIR).select(
-        *PAIR,
-        "side",
-        "own.text_url",
-        F.col("other.text_url").alias("other_url"),
-        n.alias("n"),
-        m.alias("m"),
-        F.explode(F.sequence(F.lit(1), depth)).alias("place"),
+    sides = stage(
+        _by_side(with_sides(pairs, _sizes(counts))).select(
+            *PAIR,
+            "side",
+            "own.text_url",
+            F.col("other.text_url").alias("other_url"),
+            n.alias("n"),
+            m.alias("m"),
+            F.least("own.distinct_words", enough).alias("depth"),
+            counts_tell_apart.alias("may_stop"),
+        )
     )
-    ranked = numbered(counts, ["text_url"], most_frequent_first(), "place")
-    own_words = lookup(places, ranked, ["text_url", "place"])
-    both = lookup(own_words, _as_other(counts), ["other_url", "words"], "left")
+    views = sides.drop(*PAIR, "side").distinct()
+
+    head_length = HEAD_FACTOR * k
+    leading = top_k(counts, ["text_url"], most_frequent_first(), head_length)
+    head = F.collect_list(F.struct("words", "count")).alias("head")
+    with_heads = fan_out(lookup(views, leading.groupBy("text_url").agg(head), "text_url"), *_VIEW)
+    first = stage(_overused(with_heads.select(*_VIEW, "n", "m", F.inline("head")), counts))
+
+    lacking = first.groupBy(*_VIEW).agg(F.count_if(F.col("other_count") == 0).alias("n_lacking"))
+    is_settled = F.col("may_stop") & (F.zeroifnull("n_lacking") >= k)
+    longer = views.where(F.col("depth") > head_length)
+    unsettled = stage(lookup(longer, lacking, _VIEW, "left").where(~is_settled))
+    place = F.explode(F.sequence(F.lit(head_length + 1), "depth")).alias("place")
+    places = fan_out(unsettled, *_VIEW).select(*_VIEW, "n", "m", place)
+    own = sieve(counts, unsettled, "text_url")
+    other = sieve(counts, unsettled.select(F.col("other_url").alias("text_url")), "text_url")
+    # Spark judges the places by their size before they are exploded, and would broadcast them.
+    ranked = numbered(own, ["text_url"], most_frequent_first(), "place").hint("merge")
+    further = _overused(lookup(places, ranked, ["text_url", "place"]).drop("place"), other)
 
     x, y, n, m = map(F.col, ("count", "other_count", "n", "m"))
     rate = (x + y) / (n + m)
     keyness = 2 * (log_likelihood(x, n * rate) + log_likelihood(y, m * rate))
-    overused = (y == 0) | (x.cast("decimal(19)") * m > y.cast("decimal(19)") * n)
-    scored = both.fillna({"other_count": 0}).where(overused).withColumn("keyness", keyness)
+    scored = first.unionByName(further).withColumn("keyness", keyness).drop("n", "m")
     order = [to_places(F.col("keyness"), KEYNESS_DECIMALS).desc(), "words"]
-    return top_k(scored, [*PAIR, "side"], order, k).select(
+    return sides.join(top_k(scored, _VIEW, order, k), _VIEW).select(
         *PAIR, "side", "rank", "words", "count", "other_count", "keyness"
     )
 
 
+def _overused(own_words: DataFrame, counts: DataFrame) -> DataFrame:
+    """The words whose ``count`` of ``n`` is a greater share than their ``other_count`` of ``m``."""
+    both = lookup(own_words, _as_other(counts), ["other_url", "words"], "left")
+    x, y, n, m = map(F.col, ("count", "other_count", "n", "m"))
+    overused = (y == 0) | (x.cast("decimal(19)") * m > y.cast("decimal(19)") * n)
+    return both.fillna({"other_count": 0}).where(overused)
+
+
 def equal_size_scores(pairs: DataFrame, counts: DataFrame) -> DataFrame:
     """Each side's scores with the longer text thinned, in expectation, to the other's size."""
     counts = materialize(counts)

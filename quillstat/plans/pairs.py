@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quillstat.library import Library
 from quillstat.operators import pairs, style
+from quillstat.sources.scratch import stage
 
 KEYWORDS = 10
 MIN_AUTHOR_BOOKS = 3
@@ -11,17 +12,18 @@ MIN_AUTHOR_BOOKS = 3
 
 def pair_vocabulary_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much vocabulary the two books of each requested comparison have in common."""
-    return pairs.overlaps(*_pairs_and_counts(spark, data_dir))
+    return pairs.overlaps(*_pairs_and_counts(Library(spark, data_dir)))
 
 
 def pair_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words that most set each book of a comparison apart from the other."""
-    return pairs.keywords(*_pairs_and_counts(spark, data_dir), KEYWORDS)
+    library = Library(spark, data_dir).sized_for("book_downloads")
+    return stage(pairs.keywords(*_pairs_and_counts(library), KEYWORDS), spark)
 
 
 def pair_equal_size_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of both books of a comparison as if they were equally long."""
-    return pairs.equal_size_scores(*_pairs_and_counts(spark, data_dir))
+    return pairs.equal_size_scores(*_pairs_and_counts(Library(spark, data_dir)))
 
 
 def pair_style_distance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +41,7 @@ def author_style_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return style.outliers(habits.join(library.signed_books(), "book_id"), MIN_AUTHOR_BOOKS)
 
 
-def _pairs_and_counts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    library = Library(spark, data_dir)
+def _pairs_and_counts(library: Library) -> tuple[DataFrame, DataFrame]:
     compared = library.compared_pairs()
     passages = library.passages(library.current_texts(pairs.paired_urls(compared)))
     return compared, library.count_words(passages, "text_url")

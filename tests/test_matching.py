@@ -66,6 +66,24 @@ def test_keywords_against_a_vanishingly_short_text_are_still_exact(spark):
     assert [row.words for row in listed.collect()] == ["w01 ", "w02 ", "w03 "]
 
 
+def test_keywords_go_past_the_frequent_words_only_where_the_other_text_has_them(spark, monkeypatch):
+    overused, tried = pairs._overused, []
+
+    def counting(own_words, counts):
+        tried.append(own_words.where("other_url = 'apart'").count())
+        return overused(own_words, counts)
+
+    monkeypatch.setattr(pairs, "_overused", counting)
+    texts = {"own": "w", "alike": "w", "apart": "x"}
+    rows = [(url, f"{stem}{n:03d} ", 500 - n) for url, stem in texts.items() for n in range(200)]
+    rows += [("own", "rare ", 2), ("own", "rarer ", 1)]
+    counts = spark.createDataFrame(rows, "text_url STRING, words STRING, count BIGINT")
+    compared = spark.createDataFrame([("own", "alike"), ("own", "apart")], pairs.PAIR)
+    listed = sorted(pairs.keywords(compared, counts, 2).where("side = 'a'").collect())
+    assert [row.words for row in listed] == ["rare ", "rarer ", "w000 ", "w001 "]
+    assert sum(tried) == 2 * pairs.HEAD_FACTOR
+
+
 def test_neighbours_are_found_in_pure_noise(spark):
     vectors = np.random.default_rng(1).normal(size=(2500, 40))
     assert share_within_true_neighbours(spark, vectors) > 0.9
