@@ -7,7 +7,7 @@ from statistics import mode
 import numpy as np
 import pytest
 
-from quillstat import Library
+from quillstat import Library, session
 from quillstat.functions.stop_words import ENGLISH
 from quillstat.models import topic_slices, topics, word_vectors
 from quillstat.models.authors import AuthorModel
@@ -15,6 +15,7 @@ from quillstat.models.eras import EraModel
 from quillstat.models.subjects import SubjectModel
 from quillstat.models.topics import TopicModel
 from quillstat.operators import style
+from quillstat.operators.joins import shuffle_partitions
 from quillstat.plans import learning
 from quillstat.sources.outputs import Output
 from tests.support import at, rows_of, spelled, sql_rows, staged_sizes, write_tables
@@ -104,6 +105,23 @@ def test_books_are_dated(spark, planted, new_books, tmp_path):
     assert mean_error(EraModel.load(output).predict(new_books.book_counts())) < 40
 
 
+def test_more_text_is_dated_by_more_tasks(spark, tmp_path, monkeypatch):
+    partitions, before = [], spark.conf.getAll
+
+    def note_and_stop(words):
+        partitions.append(shuffle_partitions(words))
+        raise InterruptedError
+
+    monkeypatch.setattr(session, "TASK_BYTES", 2000)
+    monkeypatch.setattr(learning, "materialize", note_and_stop)
+    for n_books in (50, 200):
+        data_dir = write_library(tmp_path / str(n_books), {b: truth(b) for b in range(n_books)})
+        with pytest.raises(InterruptedError):
+            learning.era_estimation(spark, data_dir)
+    assert partitions[1] > 3 * partitions[0]
+    assert spark.conf.getAll == before
+
+
 def test_subjects_are_recognised(spark, planted, new_books, tmp_path):
     predictions = learning.subject_prediction(spark, planted, str(tmp_path))
     unlabelled = {row.book_id for row in predictions.collect() if not row.labelled}
