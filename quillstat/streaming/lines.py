@@ -1,18 +1,26 @@
 """Tables that follow a stream of book lines."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillstat.functions.numbers import period_start
 from quillstat.operators import frequency
 from quillstat.operators.ordering import first_rows, top_k
+from quillstat.operators.portions import portions
 from quillstat.operators.repeats import once
 from quillstat.operators.tokenizer import Tokenizer
 from quillstat.sources.outputs import KeyedTable, Output, Version
+from quillstat.sources.scratch import ship_library
 from quillstat.streaming.runner import StreamJob, commit_batches, upsert_rows
 
 DAY_SECONDS = 24 * 3600
 MAX_PAUSE_SECONDS = 30 * 60
+PORTION_TOKENS = 2**20
 
 PROFILE_SCHEMA = (
     f"book_id BIGINT, n_lines BIGINT, last_read_at TIMESTAMP, {frequency.PROFILE_SCHEMA}"
@@ -38,11 +46,32 @@ def word_counts(lines: DataFrame, tokenizer: Tokenizer, output: Output) -> Strea
 def first_uses(lines: DataFrame, tokenizer: Tokenizer, output: Output) -> StreamJob:
     """Each word's earliest line. A repeat can't change a minimum, so no line is remembered."""
     place = F.struct(F.col("read_at").alias("first_read_at"), "book_id", "line_no")
-    words = tokenizer.words(lines, ["read_at", "book_id", "line_no"])
+    words = _early_uses(lines, tokenizer)
     earliest = words.groupBy("words").agg(F.min(place).alias("place")).select("words", "place.*")
     return upsert_rows(earliest, output, "first_uses", ["words"])
 
 
+def _early_uses(lines: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Each word's earliest line within every portion of the lines.
+
+    Spark finds the least of a struct by sorting, so it should not be given a row for every token.
+    """
+    ship_library(lines.sparkSession)
+    place, size = ["read_at", "book_id", "line_no"], PORTION_TOKENS
+    order = [(name, "ascending") for name in place]
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in portions(batches, "tokens", size):
+            ordered = portion.sort_by(order, null_placement="at_start")
+            coded = ordered["tokens"].flatten().dictionary_encode()
+            first = np.unique(coded.indices.to_numpy(), return_index=True)[1]
+            line = pc.list_parent_indices(ordered["tokens"]).take(first)
+            yield ordered.select(place).take(line).append_column("words", coded.dictionary)
+
+    tokenized = lines.select(*place, tokenizer.tokens("value").alias("tokens"))
+    return tokenized.mapInArrow(thin_out, tokenizer.words(lines, place).schema)
+
+
 def daily_lists(lines: DataFrame, tokenizer: Tokenizer, output: Output) -> StreamJob:
     """The most frequent words of each UTC day.
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameReader
 
-from quillstat import Library
+from quillstat import Library, Tokenizer
 from quillstat.incremental.texts import ProfileStore, WordCountStore
 from quillstat.jobs import JOBS
 from quillstat.sources import files
@@ -223,3 +223,11 @@ def test_a_small_batch_reads_only_the_versions_and_buckets_it_touches(spark, tmp
     assert [path for path in opened if "text_words" in path and "-batch1-" not in path] == []
     assert len({path.rpartition("/")[2] for path in opened if "word_counts" in path}) == 1
     assert rows_of(store.read().where("count > 2")) == [(f"{spelled(0)} ", 4, 3)]
+
+
+def test_a_task_passes_on_only_the_earliest_use_of_each_word(spark):
+    rows = [(2, n, "whale sea whale", at(500 - n)) for n in range(500)]
+    rows += [(1, 9, "sea", at(1)), (1, 7, "sea", at(1)), (1, 1, None, at(0)), (1, 2, "", at(0))]
+    feed = spark.createDataFrame(rows, SCHEMAS["book_lines"]).coalesce(1)
+    passed = lines._early_uses(feed, Tokenizer()).select("words", "book_id", "line_no")
+    assert rows_of(passed) == [("sea ", 1, 7), ("whale ", 2, 499)]
