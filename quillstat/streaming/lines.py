@@ -22,6 +22,7 @@ DAY_SECONDS = 24 * 3600
 MAX_PAUSE_SECONDS = 30 * 60
 PORTION_TOKENS = 2**20
 
+COUNT_SCHEMA = "book_id BIGINT, words STRING, count BIGINT"
 PROFILE_SCHEMA = (
     f"book_id BIGINT, n_lines BIGINT, last_read_at TIMESTAMP, {frequency.PROFILE_SCHEMA}"
 )
@@ -37,10 +38,18 @@ def _first_deliveries(lines: DataFrame) -> DataFrame:
 
 
 def word_counts(lines: DataFrame, tokenizer: Tokenizer, output: Output) -> StreamJob:
-    """Each book's frequency table."""
-    words = tokenizer.words(_first_deliveries(lines), ["book_id"])
-    counts = frequency.word_counts(words, ["book_id"])
-    return upsert_rows(counts, output, "word_counts", ["book_id", "words"])
+    """Each book's frequency table.
+
+    A batch adds the counts of its new lines to the table, so the stream keeps no state per word.
+    """
+    table = KeyedTable(output, "word_counts", COUNT_SCHEMA, ["book_id", "words"], summed=True)
+
+    def add_counts(version: Version, new_lines: DataFrame) -> None:
+        words = tokenizer.words(new_lines, ["book_id"])
+        table.upsert(version, frequency.word_counts(words, ["book_id"]))
+
+    new_lines = _first_deliveries(lines.select("book_id", "line_no", "value"))
+    return commit_batches(new_lines, output, add_counts, table.read)
 
 
 def first_uses(lines: DataFrame, tokenizer: Tokenizer, output: Output) -> StreamJob:

@@ -231,3 +231,14 @@ def test_a_task_passes_on_only_the_earliest_use_of_each_word(spark):
     feed = spark.createDataFrame(rows, SCHEMAS["book_lines"]).coalesce(1)
     passed = lines._early_uses(feed, Tokenizer()).select("words", "book_id", "line_no")
     assert rows_of(passed) == [("sea ", 1, 7), ("whale ", 2, 499)]
+
+
+def test_streamed_counts_add_up_without_state_per_word(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("quillstat.sources.outputs.MAX_LAYERS", 1)
+    data_dir, output_dir = write_tables(tmp_path / "in"), tmp_path / "out"
+    for n in (1, 2):
+        append_rows(data_dir, "book_lines", [(1, line, "sea sea", at(0)) for line in range(n)])
+        counts = JOBS["stream_word_count"](spark, data_dir, str(output_dir))
+        assert rows_of(counts) == [(1, "sea ", 2 * n)]
+    state = spark.read.format("state-metadata").load(str(output_dir / "stream_state"))
+    assert {row.operatorName for row in state.collect()} == {"dedupe"}
