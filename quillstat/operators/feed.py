@@ -192,18 +192,20 @@ def _pass_on(
     around a whole window by the summaries that a row sees inside it. It is applied to the sections
     of a book and then to the blocks of a section, so no task holds all blocks of a long book.
     """
-    section = F.shiftright("block", SECTION_BITS)
-    sectioned = summaries.withColumn("section", section).repartition(*SECTION_KEY)
-    in_order = F.sort_array(F.collect_list(F.struct("block", "summary")))["summary"]
+    # All uses of the summaries share this one shuffle, so the blocks are read once for them.
+    section = F.shiftright("block", SECTION_BITS).alias("section")
+    entry = F.struct("block", *summaries.drop(*BLOCK_KEY).columns)
+    in_order = F.sort_array(F.collect_list(entry)).alias("entries")
+    sectioned = summaries.groupBy("book_id", section).agg(in_order)
     in_book = Window.partitionBy("book_id").orderBy("section")
-    sections = (
-        sectioned.groupBy(*SECTION_KEY)
-        .agg(merge(in_order).alias("summary"))
-        .select(*SECTION_KEY, look_around(in_book, nothing).alias("around"))
-    )
+    merged = sectioned.withColumn("summary", merge(F.col("entries.summary")))
+    sections = merged.select(*SECTION_KEY, look_around(in_book, nothing).alias("around"))
+    # An inner join would put a null filter ahead of the shuffle on one side, and end the sharing.
+    joined = _join_in_place(sectioned, sections, SECTION_KEY, "left")
+    entries = joined.select(*SECTION_KEY, F.inline_outer("entries"), "around")
     in_section = Window.partitionBy(*SECTION_KEY).orderBy("block")
-    joined = sectioned.join(sections.hint("shuffle_hash"), SECTION_KEY)
-    return joined.withColumn("around", look_around(in_section, F.col("around"))).drop("section")
+    around = look_around(in_section, F.col("around")).alias("around")
+    return entries.select(*summaries.columns, around)
 
 
 def offsets(blocks: DataFrame, amount: Column) -> DataFrame:
@@ -226,8 +228,8 @@ def with_offset(blocks: DataFrame, amount: Column) -> DataFrame:
     return _attach(blocks, offsets(blocks, amount))
 
 
-def with_context(blocks: DataFrame, width: int) -> DataFrame:
-    """Add ``before`` and ``after``: the up to ``width`` tokens on each side of a block in its book.
+def contexts(blocks: DataFrame, width: int) -> DataFrame:
+    """Each block's key, and the up to ``width`` tokens ``before`` and ``after`` it in its book.
 
     Every block has a token, so they come from at most ``width`` blocks away.
     """
@@ -252,7 +254,12 @@ def with_context(blocks: DataFrame, width: int) -> DataFrame:
     context = _pass_on(summaries, merge, add_neighbours, ends(none, none)).withColumns(
         {"before": F.col("around.tail"), "after": F.col("around.head")}
     )
-    return _attach(blocks, context.drop("summary", "around"))
+    return context.drop("summary", "around")
+
+
+def with_context(blocks: DataFrame, width: int) -> DataFrame:
+    """The blocks with the columns of ``contexts``."""
+    return _attach(blocks, contexts(blocks, width))
 
 
 def word_pairs(blocks: DataFrame, width: int = 1) -> DataFrame:

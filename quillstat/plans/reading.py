@@ -33,11 +33,13 @@ def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 def concordance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every use of each book's most frequent word, between the five tokens on either side."""
     blocks = Library(spark, data_dir).token_blocks("value")
+    # The contexts list every block, which saves reading all text again just for the blocks' keys.
+    contexts = feed.contexts(blocks, CONTEXT_TOKENS)
     words = blocks.select("book_id", F.explode_outer("tokens").alias("words"))
     counts = frequency.word_counts(words, ["book_id"])
     keywords = ordering.first_rows(counts, ["book_id"], frequency.most_frequent_first())
     surrounded = feed.with_context(blocks, CONTEXT_TOKENS)
-    searched = feed.describe(surrounded, blocks, keywords)
+    searched = feed.describe(surrounded, contexts, keywords)
     return reading.uses_in_context(searched, CONTEXT_TOKENS)
 
 
