concordance: shuffle a line's tokens as one string

Symptom: gathering 75 MB of stored lines into blocks wrote 285 MB, which is then read three times.
Evidence: the lines hold only 120 MB of text. Tokens travelled as an array, in which each short word has an eight-byte offset and is padded to eight bytes.
Fix: a line's tokens are joined before the shuffle and split after it, for every job that uses token blocks. Lines are still tokenized once.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1017 -> 973 s, shuffle 5.81 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 34 -> 29 s, peak JVM execution memory of a task 738 -> 84 MB; at 6 GB of input CPU 4060 -> 3841 s, shuffle 27.51 -> 11.35 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 4.49 GB, longest task 36 -> 39 s, peak JVM execution memory of a task 503 -> 268 MB; with hot keys, at 1 GB of input CPU 952 -> 969 s, shuffle 5.81 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 738 -> 84 MB.

@@ -125,10 +125,16 @@ def token_blocks(feed: DataFrame, tokenizer: Tokenizer, *content: str) -> DataFr
     """``line_blocks`` of the lines that have ``tokens``, and all ``tokens`` of each block.
 
     Lines are tokenized ahead of the shuffle, so a plan that uses the blocks twice does so once.
+    A line's tokens pass the shuffle as one string.
     """
+
+    def split(line: Column) -> Column:
+        return line.withField("tokens", tokenizer.split_tokens(line["tokens"]))
+
     # Going through a generator keeps the filter from tokenizing every line a second time.
-    lines = feed.withColumn("tokens", F.explode(F.array(tokenizer.tokens("value"))))
-    blocks = line_blocks(lines.where(F.size("tokens") > 0), "tokens", *content)
+    lines = feed.withColumn("tokens", F.explode(F.array(tokenizer.joined_tokens("value"))))
+    joined = line_blocks(lines.where(F.col("tokens") != ""), "tokens", *content)
+    blocks = joined.withColumn("lines", F.transform("lines", split))
     return blocks.withColumn("tokens", F.flatten("lines.tokens"))
 
 

@@ -42,6 +42,14 @@ class Tokenizer:
         """The tokens of a text as an array, in order; null for null."""
         return F.transform(self.kept_pieces(text), self._finish)
 
+    def joined_tokens(self, text: Column | str) -> Column:
+        """``tokens`` as one string, which takes about half the bytes of the array in a shuffle."""
+        return F.array_join(self.tokens(text), "" if self.pad else " ")
+
+    def split_tokens(self, joined: Column | str) -> Column:
+        """The array behind ``joined_tokens``. No piece has a space, so nothing is lost."""
+        return T.matches(joined, "[^ ]+ " if self.pad else "[^ ]+")
+
     def kept_pieces(self, text: Column | str) -> Column:
         """``tokens`` without the trailing space, which is cheaper where they are only counted."""
         return F.filter(self._candidates(text), lambda piece: ~self.is_stop_word(piece))

@@ -3,6 +3,7 @@
 import io
 import math
 import os
+import re
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
@@ -72,6 +73,22 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue().rsplit("\n+- == Initial Plan ==", 1)[0]
 
 
+def shuffled(rows: DataFrame, key: str, metric: str) -> int:
+    """Run ``rows`` and add up a metric of the shuffles whose key matches the pattern ``key``."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        children = node.children()
+        total = sum(below(children.apply(i)) for i in range(children.size()))
+        if node.nodeName() == "Exchange" and re.search(key, node.outputPartitioning().toString()):
+            total += node.metrics().apply(metric).value()
+        return total
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def staged_sizes(monkeypatch: pytest.MonkeyPatch, module: ModuleType) -> list[int]:
     """A list that grows by the bytes of every table that a module stages."""
     stage, sizes = module.stage, []

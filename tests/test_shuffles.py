@@ -1,11 +1,26 @@
 """What the jobs on the line feed shuffle, and that saving on it keeps odd rows as they are."""
 
+import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from quillstat import Library, Tokenizer
 from quillstat.jobs import JOBS
-from tests.support import LARGE_DATA_PLANS, at, plan_of, rows_of, settings, write_tables
+from quillstat.operators import feed
+from quillstat.sources.tables import SCHEMAS
+from tests import awkward
+from tests.support import (
+    LARGE_DATA_PLANS,
+    at,
+    plan_of,
+    rows_of,
+    settings,
+    shuffled,
+    spelled,
+    write_tables,
+)
 
 # Made up for the tests: missing keys and texts, copies, and two texts under one line number.
 ODD_LINES = [
@@ -33,6 +48,16 @@ def library_of(folder, lines):
     return write_tables(folder, book_lines=dated, stop_words=[("the", "en")])
 
 
+def made_up_lines(n_books, n_lines):
+    """Lines of ten random words."""
+    rng = random.Random(5)
+    return [
+        (book_id, line_no, " ".join(spelled(rng.randrange(5000)) for _ in range(10)))
+        for book_id in range(n_books)
+        for line_no in range(n_lines)
+    ]
+
+
 @pytest.mark.parametrize(("job", "passes"), [("concordance", 3), ("segment_readability", 2)])
 def test_the_shuffled_text_is_fetched_only_once_for_all_summaries(spark, tmp_path, job, passes):
     result = JOBS[job](spark, library_of(tmp_path, ODD_LINES))
@@ -40,6 +65,21 @@ def test_the_shuffled_text_is_fetched_only_once_for_all_summaries(spark, tmp_pat
     assert len(re.findall(r"home#\d+\], functions=\[collect_set", plan_of(result))) == passes
 
 
+def test_shuffled_tokens_take_little_more_room_than_their_text(spark, tmp_path):
+    library = Library(spark, library_of(tmp_path, made_up_lines(2, 1500)))
+    as_text = shuffled(library.line_blocks(), "home", "dataSize")
+    assert 0 < shuffled(library.token_blocks(), "home", "dataSize") < 1.2 * as_text
+
+
+@pytest.mark.parametrize("options", [{}, {"pad": False, "all_pieces": True}])
+def test_tokens_come_out_of_their_shuffle_unchanged(spark, options):
+    tokenizer = Tokenizer(**options)
+    lines = spark.createDataFrame(awkward.book_lines(random.Random(2)), SCHEMAS["book_lines"])
+    cut = lines.distinct().select("book_id", "line_no", tokenizer.tokens("value").alias("tokens"))
+    gathered = feed.token_blocks(lines, tokenizer).select("book_id", F.inline("lines"))
+    assert rows_of(gathered) == rows_of(cut.where(F.size("tokens") > 0))
+
+
 def test_concordance_of_odd_lines(spark, tmp_path):
     assert rows_of(JOBS["concordance"](spark, library_of(tmp_path, ODD_LINES))) == [
         (1, 1, 2, "sea ", "whale ", "sea whale ship ", "whale sea"),
