concordance: find a short book's keyword where its text lies

Symptom: choosing one keyword for each of 20,000 books shuffled 107 MB of word counts.
Evidence: 7.9 million rows of book and word were sent, although a book that fits one block has all its words in one row already.
Fix: such a book passes on only its most frequent word. Books of several blocks are counted as before and stay spread over many tasks.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1017 -> 973 s, shuffle 5.81 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 34 -> 29 s, peak JVM execution memory of a task 738 -> 84 MB; at 6 GB of input CPU 4060 -> 3841 s, shuffle 27.51 -> 11.35 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 4.49 GB, longest task 36 -> 39 s, peak JVM execution memory of a task 503 -> 268 MB; with hot keys, at 1 GB of input CPU 952 -> 969 s, shuffle 5.81 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 738 -> 84 MB.

@@ -268,6 +268,17 @@ def with_context(blocks: DataFrame, width: int) -> DataFrame:
     return _attach(blocks, contexts(blocks, width))
 
 
+def _is_whole() -> Column:
+    """Whether a block is all of its book, which is when its context is empty."""
+    return F.size("before") + F.size("after") == 0
+
+
+def mark_whole_books(blocks: DataFrame, contexts: DataFrame) -> DataFrame:
+    """Add whether each block ``is_whole`` book, going by the blocks' ``contexts``."""
+    whole = contexts.where(_is_whole()).select(*HOME_KEY, F.lit(True).alias("is_whole"))
+    return _join_in_place(blocks, whole, HOME_KEY, "left").fillna({"is_whole": False})
+
+
 def word_pairs(blocks: DataFrame, width: int = 1) -> DataFrame:
     """``book_id, first_word, second_word`` for every two tokens at most ``width`` places apart."""
     runs = with_context(blocks, width).select(

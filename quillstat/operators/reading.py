@@ -101,6 +101,27 @@ def collocation_strengths(blocks: DataFrame, min_count: int) -> DataFrame:
     return common.select(*pair, "count", "n_books", F.log2(lift).alias("pmi"))
 
 
+def keyword_candidates(blocks: DataFrame) -> DataFrame:
+    """``book_id, words``: the tokens that must be counted to find each book's most frequent one.
+
+    A block that ``is_whole`` book gives only the winner, on a tie the least. Others give all.
+    """
+
+    def challenge(leader: Column, index: Column) -> Column:
+        # In sorted tokens, a word has over n uses if it also stands n places earlier.
+        word = F.get("sorted", index)
+        overtakes = word == F.get("sorted", index - leader["count"])
+        better = F.struct(word.alias("words"), (leader["count"] + 1).alias("count"))
+        return F.when(overtakes, better).otherwise(leader)
+
+    nobody = F.struct(F.lit(None).cast("string").alias("words"), F.lit(0).alias("count"))
+    winner = F.aggregate(F.sequence(F.lit(0), F.size("sorted") - 1), nobody, challenge)["words"]
+    is_whole = F.col("is_whole")
+    candidates = F.when(is_whole, F.array(winner)).otherwise(F.col("tokens"))
+    ordered = blocks.withColumn("sorted", F.when(is_whole, F.sort_array("tokens")))
+    return ordered.select("book_id", F.explode_outer(candidates).alias("words"))
+
+
 def uses_in_context(blocks: DataFrame, width: int) -> DataFrame:
     """Every use of the word in column ``words``, in blocks from ``feed.with_context``."""
 

@@ -35,7 +35,7 @@ def concordance(spark: SparkSession, data_dir: str) -> DataFrame:
     blocks = Library(spark, data_dir).token_blocks("value")
     # The contexts list every block, which saves reading all text again just for the blocks' keys.
     contexts = feed.contexts(blocks, CONTEXT_TOKENS)
-    words = blocks.select("book_id", F.explode_outer("tokens").alias("words"))
+    words = reading.keyword_candidates(feed.mark_whole_books(blocks, contexts))
     counts = frequency.word_counts(words, ["book_id"])
     keywords = ordering.first_rows(counts, ["book_id"], frequency.most_frequent_first())
     surrounded = feed.with_context(blocks, CONTEXT_TOKENS)

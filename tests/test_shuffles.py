@@ -13,6 +13,7 @@ from quillstat.sources.tables import SCHEMAS
 from tests import awkward
 from tests.support import (
     LARGE_DATA_PLANS,
+    assert_matches_sql,
     at,
     plan_of,
     rows_of,
@@ -80,6 +81,15 @@ def test_tokens_come_out_of_their_shuffle_unchanged(spark, options):
     assert rows_of(gathered) == rows_of(cut.where(F.size("tokens") > 0))
 
 
+def test_a_book_of_one_block_shuffles_only_its_keyword(spark, tmp_path):
+    # The keyword of this book leads in neither of its two blocks.
+    split_book = [(99, 1, "ash ash ash yew yew"), (99, 5000, "elm elm elm yew yew")]
+    data_dir = library_of(tmp_path, made_up_lines(20, 30) + split_book)
+    result = JOBS["concordance"](spark, data_dir)
+    assert 20 < shuffled(result, "words", "shuffleRecordsWritten") <= 20 + 4
+    assert_matches_sql(result, "concordance", data_dir)
+
+
 def test_concordance_of_odd_lines(spark, tmp_path):
     assert rows_of(JOBS["concordance"](spark, library_of(tmp_path, ODD_LINES))) == [
         (1, 1, 2, "sea ", "whale ", "sea whale ship ", "whale sea"),
