collocations: shuffle a short book's bigrams once, not twice

Symptom: collocations wrote 866 MB of shuffle data for 75 MB of stored lines.
Evidence: 284 MB went into grouping 12 million bigrams by book, only to count each book once, before they were shuffled again by bigram.
Fix: a book that fits one block marks its different bigrams in place and goes straight into the totals. Only books of several blocks are still grouped by book, which takes one more pass over the blocks (99 MB).
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1800 -> 1857 s, shuffle 9.73 -> 5.20 GB, spill 0.00 -> 0.06 GB, read 0.75 -> 0.75 GB, longest task 45 -> 35 s, peak JVM execution memory of a task 570 -> 671 MB; at 6 GB of input CPU 7867 -> 7600 s, shuffle 47.55 -> 21.09 GB, spill 0.00 -> 0.59 GB, read 4.49 -> 4.49 GB, longest task 46 -> 46 s, peak JVM execution memory of a task 805 -> 638 MB; with hot keys, at 1 GB of input CPU 1894 -> 1892 s, shuffle 9.73 -> 5.20 GB, spill 0.00 -> 0.06 GB, read 0.75 -> 0.75 GB, longest task 36 -> 35 s, peak JVM execution memory of a task 570 -> 671 MB.

@@ -279,18 +279,32 @@ def mark_whole_books(blocks: DataFrame, contexts: DataFrame) -> DataFrame:
     return _join_in_place(blocks, whole, HOME_KEY, "left").fillna({"is_whole": False})
 
 
-def word_pairs(blocks: DataFrame, width: int = 1) -> DataFrame:
-    """``book_id, first_word, second_word`` for every two tokens at most ``width`` places apart."""
+def word_pairs(blocks: DataFrame, width: int = 1, marked: bool = False) -> DataFrame:
+    """``book_id, first_word, second_word`` for every two tokens at most ``width`` places apart.
+
+    ``marked`` rows also say whether their block ``is_whole`` book. If it is, ``is_first`` is true
+    for exactly one row of each different pair of that book.
+    """
     runs = with_context(blocks, width).select(
-        "book_id", F.size("tokens").alias("n_tokens"), F.concat("tokens", "after").alias("run")
+        "book_id",
+        _is_whole().alias("is_whole"),
+        F.size("tokens").alias("n_tokens"),
+        F.concat("tokens", "after").alias("run"),
     )
 
     def at_distance(distance: int) -> Column:
         seconds = F.slice("run", distance + 1, "n_tokens")
         return F.arrays_zip(F.slice("run", 1, F.size(seconds)), seconds)
 
+    def mark(pair: Column, index: Column) -> Column:
+        return pair.withField("is_first", ~pair.eqNullSafe(F.get("pairs", index - 1)))
+
     pairs = F.concat(*map(at_distance, range(1, width + 1)))
-    return runs.select("book_id", F.inline(pairs).alias("first_word", "second_word"))
+    if not marked:
+        return runs.select("book_id", F.inline(pairs).alias("first_word", "second_word"))
+    ordered = F.when(F.col("is_whole"), F.sort_array(pairs)).otherwise(pairs)
+    rows = F.inline(F.transform("pairs", mark)).alias("first_word", "second_word", "is_first")
+    return runs.withColumn("pairs", ordered).select("book_id", "is_whole", rows)
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:

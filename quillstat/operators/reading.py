@@ -86,11 +86,19 @@ def segment_profiles(blocks: DataFrame, size: int) -> DataFrame:
 
 
 def collocation_strengths(blocks: DataFrame, min_count: int) -> DataFrame:
-    """Bigrams seen ``min_count`` times, with their pointwise mutual information in bits."""
+    """Bigrams seen ``min_count`` times, with their pointwise mutual information in bits.
+
+    Only a book of several blocks shuffles its pairs to find those that the blocks have in common.
+    The pairs of all other books go straight into the library's totals.
+    """
     pair = ["first_word", "second_word"]
-    per_book = feed.word_pairs(blocks).groupBy(*pair, "book_id").count()
+    pairs, is_whole = feed.word_pairs(blocks, marked=True), F.col("is_whole")
+    short = pairs.where(is_whole).drop(is_whole).withColumn("count", F.lit(1))
+    long = pairs.where(~is_whole).groupBy(*pair, "book_id").count()
     counts = materialize(
-        per_book.groupBy(*pair).agg(F.sum("count").alias("count"), F.count("*").alias("n_books"))
+        short.unionByName(long.withColumn("is_first", F.lit(True)))
+        .groupBy(*pair)
+        .agg(F.sum("count").alias("count"), F.count_if("is_first").alias("n_books"))
     )
     common = counts.where(F.col("count") >= min_count)
     for word in pair:

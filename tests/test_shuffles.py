@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quillstat import Library, Tokenizer
 from quillstat.jobs import JOBS
-from quillstat.operators import feed
+from quillstat.operators import feed, reading
 from quillstat.sources.tables import SCHEMAS
 from tests import awkward
 from tests.support import (
@@ -44,6 +44,19 @@ def large_data_plans(spark):
         yield
 
 
+@pytest.fixture
+def bigram_counts(spark, monkeypatch):
+    """For an input folder, the counts that ``collocations`` checkpoints, with their plan."""
+
+    def count(data_dir):
+        kept = []
+        monkeypatch.setattr(reading, "materialize", lambda rows: kept.append(rows) or rows)
+        JOBS["collocations"](spark, data_dir)
+        return kept[0]
+
+    return count
+
+
 def library_of(folder, lines):
     dated = [(*line, at(0)) for line in lines]
     return write_tables(folder, book_lines=dated, stop_words=[("the", "en")])
@@ -90,6 +103,31 @@ def test_a_book_of_one_block_shuffles_only_its_keyword(spark, tmp_path):
     assert_matches_sql(result, "concordance", data_dir)
 
 
+def test_only_books_of_several_blocks_shuffle_bigrams_by_book(tmp_path, bigram_counts):
+    split_book = [(99, 1, "ash elm"), (99, 5000, "oak yew")]
+    counts = bigram_counts(library_of(tmp_path, made_up_lines(20, 30) + split_book))
+    assert shuffled(counts, ", book_id", "shuffleRecordsWritten") == 3
+
+
+def test_a_book_counts_once_for_a_bigram_however_many_blocks_have_it(spark, tmp_path):
+    lines = [(1, 1, "red fox red fox"), (2, 1, "red fox"), (2, 5000, "red"), (2, 2**40, "fox")]
+    found = JOBS["collocations"](spark, library_of(tmp_path, [*lines, (3, 1, "red fox")]))
+    assert rows_of(found.drop("pmi")) == [("red ", "fox ", 5, 3)]
+
+
+def test_collocations_of_odd_lines(spark, tmp_path):
+    blocks = Library(spark, library_of(tmp_path, ODD_LINES)).token_blocks()
+    found = reading.collocation_strengths(blocks, 1)
+    assert rows_of(found.withColumn("pmi", F.round(F.pow(2, "pmi"), 9))) == [
+        ("elm ", "oak ", 1, 1, 6),
+        ("oak ", "elm ", 1, 1, 6),
+        ("sea ", "sea ", 1, 1, 1.5),
+        ("sea ", "whale ", 1, 1, 3),
+        ("whale ", "sea ", 1, 1, 1.5),
+        ("whale ", "ship ", 1, 1, 3),
+    ]
+
+
 def test_concordance_of_odd_lines(spark, tmp_path):
     assert rows_of(JOBS["concordance"](spark, library_of(tmp_path, ODD_LINES))) == [
         (1, 1, 2, "sea ", "whale ", "sea whale ship ", "whale sea"),
