collocations: key the bigram counts by one string

Symptom: counting bigrams still wrote 279 of the job's 605 MB of shuffle data.
Evidence: each of 11.6 million rows carried two short strings, each with its own offset and padding, at 24 compressed bytes a row.
Fix: the two words are joined by a tab, which no token has, and parted again once they are counted. This helps books of any length.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1800 -> 1857 s, shuffle 9.73 -> 5.20 GB, spill 0.00 -> 0.06 GB, read 0.75 -> 0.75 GB, longest task 45 -> 35 s, peak JVM execution memory of a task 570 -> 671 MB; at 6 GB of input CPU 7867 -> 7600 s, shuffle 47.55 -> 21.09 GB, spill 0.00 -> 0.59 GB, read 4.49 -> 4.49 GB, longest task 46 -> 46 s, peak JVM execution memory of a task 805 -> 638 MB; with hot keys, at 1 GB of input CPU 1894 -> 1892 s, shuffle 9.73 -> 5.20 GB, spill 0.00 -> 0.06 GB, read 0.75 -> 0.75 GB, longest task 36 -> 35 s, peak JVM execution memory of a task 570 -> 671 MB.

@@ -92,14 +92,17 @@ def collocation_strengths(blocks: DataFrame, min_count: int) -> DataFrame:
     The pairs of all other books go straight into the library's totals.
     """
     pair = ["first_word", "second_word"]
-    pairs, is_whole = feed.word_pairs(blocks, marked=True), F.col("is_whole")
-    short = pairs.where(is_whole).drop(is_whole).withColumn("count", F.lit(1))
-    long = pairs.where(~is_whole).groupBy(*pair, "book_id").count()
+    # One string is a smaller shuffle key than two, and no token has a tab.
+    pairs = feed.word_pairs(blocks, marked=True).withColumn("bigram", F.concat_ws("\t", *pair))
+    short = pairs.where("is_whole").select("bigram", F.lit(1).alias("count"), "is_first")
+    long = pairs.where("NOT is_whole").groupBy("bigram", "book_id").count()
     counts = materialize(
-        short.unionByName(long.withColumn("is_first", F.lit(True)))
-        .groupBy(*pair)
+        short.unionByName(long.select("bigram", "count", F.lit(True).alias("is_first")))
+        .groupBy("bigram")
         .agg(F.sum("count").alias("count"), F.count_if("is_first").alias("n_books"))
     )
+    first, second = (F.substring_index("bigram", "\t", side) for side in (1, -1))
+    counts = counts.withColumns({"first_word": first, "second_word": second})
     common = counts.where(F.col("count") >= min_count)
     for word in pair:
         uses = counts.groupBy(word).agg(F.sum("count").alias(f"{word}_uses"))

@@ -109,6 +109,12 @@ def test_only_books_of_several_blocks_shuffle_bigrams_by_book(tmp_path, bigram_c
     assert shuffled(counts, ", book_id", "shuffleRecordsWritten") == 3
 
 
+def test_a_bigram_is_shuffled_as_one_string(tmp_path, bigram_counts):
+    counts = bigram_counts(library_of(tmp_path, [(1, 1, "ox ax")]))
+    # Eight bytes each for the null bits, the string's place, its text and the two counts.
+    assert shuffled(counts, "bigram|word", "dataSize") == 40
+
+
 def test_a_book_counts_once_for_a_bigram_however_many_blocks_have_it(spark, tmp_path):
     lines = [(1, 1, "red fox red fox"), (2, 1, "red fox"), (2, 5000, "red"), (2, 2**40, "fox")]
     found = JOBS["collocations"](spark, library_of(tmp_path, [*lines, (3, 1, "red fox")]))
