@@ -4,21 +4,33 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 
-def once(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def once(rows: DataFrame, key: Sequence[str], clustered: bool = False) -> DataFrame:
     """One row for each ``key``.
 
     For a table, Spark drops the copies within each task before it shuffles. For a stream it would
     send all copies of a row to one task, so there they are first thinned out where they are read.
+
+    ``clustered`` then sorts each thinned batch by the length of its string keys and by ``key``.
+    Neighbours differ in few bytes that way, so rows that are mostly key compress better.
     """
     key = list(key)
+    lengths = {f"{name}_length": name for name in key if (name, "string") in rows.dtypes}
+
+    def cluster(keys: pa.Table) -> pa.Table:
+        for length, name in lengths.items():
+            keys = keys.append_column(length, pc.binary_length(keys[name]))
+        return keys.sort_by([(name, "ascending") for name in (*lengths, *key)])
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             numbered = pa.table(batch.select(key)).append_column("row", [np.arange(len(batch))])
             first = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
+            if clustered:
+                first = cluster(first)
             yield batch.take(first["row_min"].combine_chunks())
 
     if rows.isStreaming:

@@ -131,13 +131,15 @@ def profiles(lines: DataFrame, tokenizer: Tokenizer, output: Output) -> StreamJo
     entries = F.array_prepend(F.array_distinct(F.coalesce("kept_pieces", F.array())), F.lit(None))
     measured = frequency.with_token_totals(lines, tokenizer).withColumn("word", F.explode(entries))
     is_line = F.col("word").isNull()
-    figures = {"line_no": F.col("line_no"), "n_lines": F.lit(1), "last_read_at": F.col("read_at")}
-    figures |= {name: F.col(name) for name in frequency.TOKEN_TOTALS}
+    figures = ("line_no", *frequency.TOKEN_TOTALS, "read_at")
+    # With book_id last, a word's row repeats the row before it right up to the word's own bytes.
     rows = measured.select(
-        "book_id", "word", *(F.when(is_line, value).alias(name) for name, value in figures.items())
+        "word", *(F.when(is_line, F.col(name)).alias(name) for name in figures), "book_id"
+    )
+    new_rows = once(rows, ["book_id", "line_no", "word"], clustered=True)
+    increments = new_rows.withColumnRenamed("read_at", "last_read_at").withColumns(
+        {"n_lines": F.when(is_line, 1), "distinct_words": F.when(~is_line, 1)}
     )
-    increments = once(rows, ["book_id", "line_no", "word"])
-    increments = increments.withColumn("distinct_words", F.when(~is_line, 1))
     return commit_batches(increments, output, revise_profiles, table.read)
 
 

@@ -19,6 +19,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from quillstat.sources.tables import SCHEMAS
@@ -73,8 +74,11 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue().rsplit("\n+- == Initial Plan ==", 1)[0]
 
 
-def shuffled(rows: DataFrame, key: str, metric: str) -> int:
-    """Run ``rows`` and add up a metric of the shuffles whose key matches the pattern ``key``."""
+def shuffled(rows: DataFrame | StreamingQuery, key: str, metric: str) -> int:
+    """Run ``rows`` and add up a metric of the shuffles whose key matches the pattern ``key``.
+
+    For a stream, the figure is that of its last batch.
+    """
 
     def below(node) -> int:
         if node.nodeName().endswith("QueryStage"):
@@ -85,6 +89,9 @@ def shuffled(rows: DataFrame, key: str, metric: str) -> int:
             total += node.metrics().apply(metric).value()
         return total
 
+    if isinstance(rows, StreamingQuery):
+        rows.processAllAvailable()
+        return below(rows._jsq.streamingQuery().lastExecution().executedPlan())
     rows.collect()
     return below(rows._jdf.queryExecution().executedPlan().executedPlan())
 

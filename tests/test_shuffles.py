@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 from quillstat import Library, Tokenizer
 from quillstat.jobs import JOBS
 from quillstat.operators import feed, reading
+from quillstat.operators.repeats import once
+from quillstat.sources.outputs import Output
 from quillstat.sources.tables import SCHEMAS
+from quillstat.streaming import lines as streams
 from tests import awkward
 from tests.support import (
     LARGE_DATA_PLANS,
+    append_rows,
     assert_matches_sql,
     at,
     plan_of,
@@ -121,6 +125,40 @@ def test_a_book_counts_once_for_a_bigram_however_many_blocks_have_it(spark, tmp_
     assert rows_of(found.drop("pmi")) == [("red ", "fox ", 5, 3)]
 
 
+def test_a_streamed_profile_shuffles_its_words_in_an_order_that_compresses(
+    spark, tmp_path, monkeypatch
+):
+    lines = made_up_lines(50, 100)
+    random.Random(6).shuffle(lines)
+    library = Library(spark, library_of(tmp_path, lines))
+
+    def bytes_written():
+        arriving = library.tables.stream("book_lines")
+        query = streams.profiles(arriving, library.tokenizer, Output(spark)).follow("1 second")
+        try:
+            return shuffled(query, "word", "shuffleBytesWritten")
+        finally:
+            query.stop()
+
+    clustered = bytes_written()
+    monkeypatch.setattr(streams, "once", lambda rows, key, **options: once(rows, key))
+    assert 0 < clustered < 0.9 * bytes_written()
+
+
+def test_streamed_profiles_of_odd_lines(spark, tmp_path):
+    lines = [line for line in ODD_LINES if line != (1, 4, "sea")]
+    arguments = (spark, library_of(tmp_path / "in", lines), str(tmp_path / "out"))
+    JOBS["stream_corpus_profile"](*arguments)
+    append_rows(tmp_path / "in", "book_lines", [(1, 4, "mast", at(9)), (2, None, "oak", at(9))])
+    totals = ("book_id", "n_lines", "last_read_at", "total_words", "distinct_words")
+    assert rows_of(JOBS["stream_corpus_profile"](*arguments).select(*totals)) == [
+        (1, 4, at(0), 4, 4),
+        (2, 2, at(0), 6, 2),
+        (3, 1, at(0), 0, 0),
+        (None, 1, at(0), 3, 1),
+    ]
+
+
 def test_collocations_of_odd_lines(spark, tmp_path):
     blocks = Library(spark, library_of(tmp_path, ODD_LINES)).token_blocks()
     found = reading.collocation_strengths(blocks, 1)
